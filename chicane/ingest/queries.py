@@ -38,7 +38,8 @@ def _table_after(store: Store, load: Load, endpoint: str) -> DataFrame:
     """The endpoint's table as stored, with ``is_new`` set on the rows that the load added."""
     table = ENDPOINTS[endpoint]
     added = load.inserted[endpoint].select(*table.key, F.lit(True).alias("is_new"))
-    return store.read(table).join(added, list(table.key), "left").select(*table.columns, "is_new").fillna({"is_new": False})
+    rows = store.read(table).join(added, list(table.key), "left")
+    return rows.select(*table.columns, F.isnotnull("is_new").alias("is_new"))
 
 
 def store_bootstrap(spark: SparkSession, folder: str) -> DataFrame:

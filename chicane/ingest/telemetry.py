@@ -42,5 +42,6 @@ def load_race_series(api: Api, store: Store, endpoint: str, chunk: timedelta | N
     plan = materialize(plan_requests(store, endpoint, chunk).drop("url"), "plan")
     load = load_requests(api, store, requests_for(plan, "endpoint", _CHUNK_PARAMETERS), [endpoint])
     done = present_in(plan, load.loaded_requests(), [*DRIVER_SESSION, "date_from"], nullable=["date_from"])
-    store.append(CHUNK_LEDGER, done.withColumns({"table_name": F.col("endpoint"), "last_ingested": F.current_timestamp()}))
+    entries = done.withColumnRenamed("endpoint", "table_name").withColumn("last_ingested", F.current_timestamp())
+    store.append(CHUNK_LEDGER, entries)
     return load

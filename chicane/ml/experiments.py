@@ -104,7 +104,8 @@ def error_breakdown(trial: Trial, by: Sequence[str] = ("circuit_key", "current_t
 def cross_validate(features: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Test the linear model on every session once, each time fitted, encoding and all, on the other folds."""
     laps = materialize(training_set(features).withColumn("fold", splits.session_fold(folds, seed)), "folds")
-    sizes = {row.fold: row for row in laps.groupBy("fold").agg(F.count("*").alias("laps"), F.sum(LABEL).alias("time")).collect()}
+    totals = laps.groupBy("fold").agg(F.count("*").alias("laps"), F.sum(LABEL).alias("time"))
+    sizes = {row.fold: row for row in totals.collect()}
 
     def scored(fold: int) -> DataFrame:
         others = [size for number, size in sizes.items() if number != fold]

@@ -89,7 +89,7 @@ class Network:
         def predict(column: pa.Array) -> pa.Array:
             return pa.array(self.predict(_matrix(column, self.widths[0])))
 
-        return F.arrow_udf(predict, "double", F.ArrowUDFType.SCALAR)(inputs)
+        return F.arrow_udf(predict, "double")(inputs)
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -175,7 +175,9 @@ def _initial_network(train: DataFrame, settings: Settings) -> tuple[Network, int
     return network, int(counts[0])
 
 
-def fit_network(rows: DataFrame, key: tuple[str, ...], settings: Settings = Settings()) -> tuple[Network | None, list[Epoch]]:
+def fit_network(
+    rows: DataFrame, key: tuple[str, ...], settings: Settings = Settings()
+) -> tuple[Network | None, list[Epoch]]:
     """Fit ``label`` from the array ``inputs`` on the rows whose ``split`` is ``train``.
 
     Returns the network, or None without train rows, and its errors from epoch 0 on. One pass both measures

@@ -5,15 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chicane.ml import splits
 from chicane.ml.metrics import rmse
 from chicane.ml.network import Epoch, Network, Settings, fit_network
-from chicane.ml.regression import INPUTS
 from chicane.ml.splits import SEED, Split
-from chicane.ml.training import LABEL, STRICT_SLOW_LAP_FACTOR, training_set
+from chicane.ml.training import INPUTS, LABEL, STRICT_SLOW_LAP_FACTOR, training_set
 from chicane.scratch import materialize
 from chicane.tables import LAP_KEY
 
@@ -71,6 +70,15 @@ def train_and_forecast(features: DataFrame, holdout: str | None = None, seed: in
     return NeuralTrial(network, history, predictions, error)
 
 
+def history_table(spark: SparkSession, history: list[Epoch]) -> DataFrame:
+    """A network's errors, with one row per epoch."""
+    return spark.createDataFrame(
+        history,
+        """epoch int, train_rows bigint, validation_rows bigint,
+        train_mse double, train_mae double, validation_mse double, validation_mae double""",
+    )
+
+
 def predicted_vs_actual(predictions: DataFrame, prediction: str = PREDICTION, label: str = LABEL) -> DataFrame:
     """Points for a scatter chart of any model's forecasts, with the two ends of its ideal line."""
     least, greatest = predictions.agg(F.min(label), F.max(label)).collect()[0]

@@ -5,13 +5,12 @@ Each first computes the lap features. Intermediate tables and models go to the c
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chicane.ml import experiments, neural, serving, splits, training
 from chicane.ml.network import fit_network
-from chicane.ml.regression import INPUTS, fit_encoding, prediction_column
+from chicane.ml.regression import feature_table, prediction_column
 from chicane.ml.training import LABEL
 from chicane.plans import races
 from chicane.plans.features import features_of
@@ -20,12 +19,9 @@ from chicane.sources.exports import Exports
 from chicane.sources.store import Store
 from chicane.tables import LAP_KEY, PREDICTIONS
 
-MODEL_COLUMNS = (*LAP_KEY, "date", "circuit_key", "session_type", "current_tire", *INPUTS)
 
-
-def model_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The features that the models use, as a stored table. Leaving out the race order saves a shuffle."""
-    return materialize(features_of(Exports(spark, folder)).select(*MODEL_COLUMNS), "features")
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    return training.model_features(Exports(spark, folder))
 
 
 def _forecasts(trial: experiments.Trial) -> DataFrame:
@@ -39,43 +35,39 @@ def training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_set_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Per session, the laps that each cleaning rule removes."""
-    return training.cleaning_losses(model_features(spark, folder))
+    return training.cleaning_losses(_features(spark, folder))
 
 
 def slow_lap_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's fastest lap per circuit and season, and the laps within 120% and 115% of it."""
-    return training.slow_lap_limits(model_features(spark, folder))
+    return training.slow_lap_limits(_features(spark, folder))
 
 
 def tyre_degradation(spark: SparkSession, folder: str) -> DataFrame:
     """Tyre wear curves from the clean race laps."""
-    return races.tyre_degradation(materialize(training.training_set(model_features(spark, folder)), "training"))
+    return races.tyre_degradation(materialize(training.training_set(_features(spark, folder)), "training"))
 
 
 def split_by_row(spark: SparkSession, folder: str) -> DataFrame:
     """The side of each complete lap in a repeatable 80/20 split."""
-    return splits.by_row(training.complete_laps(model_features(spark, folder))).rows.select(*LAP_KEY, "split")
+    return splits.by_row(training.complete_laps(_features(spark, folder))).rows.select(*LAP_KEY, "split")
 
 
 def split_by_session(spark: SparkSession, folder: str) -> DataFrame:
     """Write the training set as a train and a test set of whole sessions, and list each session's side."""
-    return splits.session_summary(splits.by_session(training.training_set(model_features(spark, folder))))
+    return splits.session_summary(splits.by_session(training.training_set(_features(spark, folder))))
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each training lap's tyre index and model inputs, with the encoding learnt on the train sessions."""
-    split = splits.by_session(training.training_set(model_features(spark, folder)))
-    if split.counts["train"]:
-        encoded = fit_encoding(split.side("train")).transform(split.rows)
-        encoded = encoded.withColumns({"tire_index": F.col("tire_index").cast("int"), "features": vector_to_array("features")})
-    else:
-        encoded = split.rows.withColumns({"tire_index": F.lit(0), "features": F.array(*INPUTS)})
+    split = splits.by_session(training.training_set(_features(spark, folder)))
+    encoded = feature_table(split.rows, split.side("train"))
     return encoded.select(*LAP_KEY, "split", "current_tire", "tire_index", "features", LABEL)
 
 
 def current_lap_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save a linear model of the current lap's time, and return its test predictions."""
-    trial = experiments.current_lap_baseline(model_features(spark, folder), scratch_path(spark, "model"))
+    trial = experiments.current_lap_baseline(_features(spark, folder), scratch_path(spark, "model"))
     prediction = F.col(prediction_column("lr")).alias("prediction")
     error = F.lit(trial.rmse["lr"]).cast("double").alias("rmse")
     return trial.predictions.select(*LAP_KEY, "current_lap_time", prediction, error)
@@ -83,37 +75,37 @@ def current_lap_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """The linear, forest and boosted forecasts for the laps of unseen races."""
-    return _forecasts(experiments.compare_models(model_features(spark, folder)))
+    return _forecasts(experiments.compare_models(_features(spark, folder)))
 
 
 def forecast_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Those three models' errors on all unseen sessions, by circuit and tyre."""
-    return experiments.error_breakdown(experiments.compare_models(model_features(spark, folder), races_only=False))
+    return experiments.error_breakdown(experiments.compare_models(_features(spark, folder), races_only=False))
 
 
 def holdout_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     """Four models' forecasts, and their mean, for the latest race."""
-    return _forecasts(experiments.holdout_ensemble(model_features(spark, folder)))
+    return _forecasts(experiments.holdout_ensemble(_features(spark, folder)))
 
 
 def holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The errors on the latest race of the four models, their mean and two naive forecasts."""
-    return experiments.against_naive_forecasts(experiments.holdout_ensemble(model_features(spark, folder)))
+    return experiments.against_naive_forecasts(experiments.holdout_ensemble(_features(spark, folder)))
 
 
 def session_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The linear model's error on each of five folds of whole sessions."""
-    return experiments.cross_validate(model_features(spark, folder))
+    return experiments.cross_validate(_features(spark, folder))
 
 
 def boosting_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The boosted model's train and test error after each tree."""
-    return experiments.boosting_curve(model_features(spark, folder))
+    return experiments.boosting_curve(_features(spark, folder))
 
 
 def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Save a next-lap model, load it back, and store and return its forecast for every lap."""
-    features, model_folder, store = model_features(spark, folder), scratch_path(spark, "model"), Store.working(spark)
+    features, model_folder, store = _features(spark, folder), scratch_path(spark, "model"), Store.working(spark)
     if serving.save_next_lap_model(training.training_set(features), model_folder):
         serving.score_history(features, model_folder, store)
     return store.read(PREDICTIONS)
@@ -121,32 +113,28 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def neural_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """The network's laps, each marked train, validation or test."""
-    laps = neural.neural_split(model_features(spark, folder)).rows
+    laps = neural.neural_split(_features(spark, folder)).rows
     return laps.select(*LAP_KEY, "current_tire", "current_lap_time", LABEL, "split")
 
 
 def neural_input_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The network's single-precision inputs and labels."""
-    matrix = neural.input_matrix(neural.neural_split(model_features(spark, folder)))
+    matrix = neural.input_matrix(neural.neural_split(_features(spark, folder)))
     return matrix.select(*LAP_KEY, "split", "dummy_name", "inputs", "label")
 
 
 def neural_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The network's forecasts for the latest race, with their RMSE."""
-    trial = neural.train_and_forecast(model_features(spark, folder))
+    trial = neural.train_and_forecast(_features(spark, folder))
     return trial.predictions.withColumn("rmse", F.lit(trial.rmse).cast("double"))
 
 
 def predicted_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     """Chart data: the network's forecasts against the real times, with the ends of the ideal line."""
-    return neural.predicted_vs_actual(neural.train_and_forecast(model_features(spark, folder)).predictions)
+    return neural.predicted_vs_actual(neural.train_and_forecast(_features(spark, folder)).predictions)
 
 
 def network_training_history(spark: SparkSession, folder: str) -> DataFrame:
     """The network's train and validation errors before training and after each epoch."""
-    _, history = fit_network(neural.input_matrix(neural.neural_split(model_features(spark, folder))), LAP_KEY)
-    return spark.createDataFrame(
-        history,
-        """epoch int, train_rows bigint, validation_rows bigint,
-        train_mse double, train_mae double, validation_mse double, validation_mae double""",
-    )
+    _, history = fit_network(neural.input_matrix(neural.neural_split(_features(spark, folder))), LAP_KEY)
+    return neural.history_table(spark, history)

@@ -14,15 +14,15 @@ from pyspark.ml.feature import (
     VectorAssembler,
     VectorSlicer,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.ml.splits import SEED
-from chicane.ml.training import LABEL, TIMES
+from chicane.ml.training import INPUTS, LABEL
 from chicane.session import cached, run_together
 
-INPUTS = (*TIMES, "laps_on_current_tire", "box_stops")
 TREE_DEPTH = 5
 FOREST_TREES = 20
 BOOSTING_ROUNDS = 20
@@ -48,6 +48,14 @@ def fit_encoding(train: DataFrame, inputs: Sequence[str] = INPUTS) -> PipelineMo
     return Pipeline(stages=stages).fit(train)
 
 
+def feature_table(laps: DataFrame, train: DataFrame) -> DataFrame:
+    """The laps with a plain ``tire_index`` and ``features`` array, by the encoding that ``train`` gives."""
+    if train.isEmpty():
+        return laps.withColumns({"tire_index": F.lit(0), "features": F.array(*INPUTS)})
+    encoded = fit_encoding(train).transform(laps)
+    return encoded.select(*laps.columns, F.col("tire_index").cast("int"), vector_to_array("features").alias("features"))
+
+
 def tire_count(model: PipelineModel) -> int:
     """How many tyres a model was trained on. A ``tire_index`` below this is one of them."""
     return next(len(stage.labels) for stage in model.stages if isinstance(stage, StringIndexerModel))
@@ -91,11 +99,15 @@ def fit_models(
     tree). The pipeline adds a ``prediction_<kind>`` column for each, so their outputs never need a join.
     """
     with cached(train.select("current_tire", label, *inputs)) as laps:
-        if laps.isEmpty():
+        size = laps.count()
+        if not size:
             return None
         encoding = fit_encoding(laps, inputs)
         stages = [*encoding.stages, _independent_features(inputs, tire_count(encoding))]
         encoded = PipelineModel(stages).transform(laps)
+        if size == 1:
+            # Trees refuse a categorical input with more values than there are rows, but take it as a number.
+            encoded = encoded.withMetadata("features", {})
         fits = [partial(_regressor(kind, label, seed).fit, encoded) for kind in kinds]
         return PipelineModel([*stages, *run_together(train.sparkSession, fits)])
 

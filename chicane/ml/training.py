@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from chicane.functions.times import utc_year
 from chicane.operators.keyed import broadcast_if_small
-from chicane.tables import DRIVER_SESSION
+from chicane.plans.features import features_of
+from chicane.scratch import materialize
+from chicane.sources.exports import Tables
+from chicane.tables import DRIVER_SESSION, LAP_KEY
 
 LABEL = "next_lap_time"
 TIMES = ("previous_lap_time", "current_lap_time", "lap_time_delta", "accumulated_time")
+INPUTS = (*TIMES, "laps_on_current_tire", "box_stops")
 SLOW_LAP_FACTOR = 1.20
 STRICT_SLOW_LAP_FACTOR = 1.15
 EXCLUDED_TIRE = "TEST_UNKNOWN"
@@ -21,6 +25,12 @@ RULES = ("unusable", "too_slow", "incomplete", "excluded_tire", "unlabelled")
 _PACE_GROUP = ["circuit_key", "season", "driver_number"]
 
 
+def model_features(tables: Tables) -> DataFrame:
+    """Compute just the features that the models use, as a stored table. The race order's shuffle is saved."""
+    columns = [*LAP_KEY, "date", "circuit_key", "session_type", "current_tire", *INPUTS]
+    return materialize(features_of(tables).select(*columns), "features")
+
+
 def _all_filled(names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 

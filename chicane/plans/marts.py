@@ -121,8 +121,8 @@ def build_best_laps(store: Store) -> DataFrame:
 
 
 def build_speed_traces(store: Store) -> DataFrame:
-    """Build the best-laps mart, add the missing samples to the speed-trace mart, and return that."""
-    store.insert_new(BEST_LAP_SPEED, best_lap_speed(build_best_laps(store), store.scan(CAR_DATA)))
+    """Add the missing samples of the laps in the best-laps mart to the speed-trace mart, and return that."""
+    store.insert_new(BEST_LAP_SPEED, best_lap_speed(store.read(BEST_LAPS), store.scan(CAR_DATA)))
     return store.read(BEST_LAP_SPEED)
 
 

@@ -92,8 +92,10 @@ def best_laps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_lap_speed(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the mart of the speed trace of every best lap."""
-    return marts.build_speed_traces(Store.working(spark, folder))
+    """Build the best-laps mart, and from it the mart of the speed trace of every best lap."""
+    store = Store.working(spark, folder)
+    marts.build_best_laps(store)
+    return marts.build_speed_traces(store)
 
 
 def best_laps_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,4 +53,5 @@ def speed_quantiles(car_data: DataFrame) -> DataFrame:
     """Each session's top speed and percentiles. Speeds are whole numbers, so counting them is exact."""
     percents = {"top_speed": 100, "p05": 5, "p50": 50, "p95": 95}
     ranks = {name: percentile_rank(percent) for name, percent in percents.items()}
-    return order_statistics(car_data, ["session_key"], "speed", ranks, _SPEED_BAND).withColumnRenamed("count", "samples")
+    quantiles = order_statistics(car_data, ["session_key"], "speed", ranks, _SPEED_BAND)
+    return quantiles.withColumnRenamed("count", "samples")

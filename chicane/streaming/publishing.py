@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chicane.functions.json_text import encode_object
 from chicane.functions.times import floor_time, shift_time
 from chicane.operators.keyed import union_all
+from chicane.operators.temporal import trailing_slice
 from chicane.plans.telemetry import FEED_SLICE
 from chicane.sources.exports import Tables
 from chicane.sources.topics import Topics
@@ -27,9 +28,22 @@ def in_slices(rows: DataFrame, feed: Feed, width: timedelta = FEED_SLICE) -> Dat
     return rows.select(F.explode(ends).alias("received_at"), F.lit(feed.topic).alias("topic"), *rows.columns)
 
 
-def publish_history(tables: Tables, topics: Topics, feeds: Sequence[Feed] = FEEDS, width: timedelta = FEED_SLICE) -> None:
-    """Publish every stored row of the feeds as a JSON message, slice by slice."""
+def publish_history(
+    tables: Tables,
+    topics: Topics,
+    feeds: Sequence[Feed] = FEEDS,
+    width: timedelta = FEED_SLICE,
+    period: Sequence[datetime] | None = None,
+) -> None:
+    """Publish the stored rows of the feeds as JSON messages, slice by slice.
+
+    ``period`` limits this to the slices that end after its first instant and no later than its second.
+    """
     rows = union_all(in_slices(tables.read(feed.table), feed, width) for feed in feeds)
+    if period:
+        after, until = period
+        rows = trailing_slice(rows, "date", until, until - after + width, include_start=True)
+        rows = trailing_slice(rows, "received_at", until, until - after, include_start=False)
     payload = F.coalesce(*(F.when(F.col("topic") == feed.topic, encode_object(feed.fields)) for feed in feeds))
     topics.publish(rows, payload, then_by=["date", *DRIVER_SESSION])
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from chicane import tables
 from chicane.ml import serving, splits
-from chicane.ml.queries import model_features
-from chicane.ml.training import training_set
+from chicane.ml.training import model_features, training_set
 from chicane.scratch import scratch_path
 from chicane.sources.exports import Exports
 from chicane.sources.store import Store
@@ -149,7 +148,8 @@ def stream_best_laps(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_next_lap_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Save a next-lap model, then forecast from each race lap as it arrives."""
-    features, model_folder, store = model_features(spark, folder), scratch_path(spark, "model"), Store.working(spark)
+    features = model_features(Exports(spark, folder))
+    model_folder, store = scratch_path(spark, "model"), Store.working(spark)
     if serving.save_next_lap_model(splits.by_session(training_set(features)).side("train"), model_folder):
         boards.run_next_lap_forecast(_arriving(features), model_folder, store, _checkpoint(spark))
     return store.read(tables.FORECASTS)

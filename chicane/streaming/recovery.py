@@ -17,7 +17,9 @@ class SinkOutage(RuntimeError):
     """The failure that the drill causes."""
 
 
-def drill_live_restart(messages: DataFrame, topics: Topics, sink: Sink, checkpoint: str, stop_share: float = 0.5) -> None:
+def drill_live_restart(
+    messages: DataFrame, topics: Topics, sink: Sink, checkpoint: str, stop_share: float = 0.5
+) -> None:
     """Run the live job on recorded messages, with a failure after about ``stop_share`` of them.
 
     The job first finishes an earlier part. Its next batch then reaches the sink but is not recorded as

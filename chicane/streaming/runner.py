@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chicane.session import SHUFFLE_PARTITIONS, shuffle_width
-from chicane.sources.database import Database
+from chicane.sources.database import DatabaseTables
 from chicane.sources.store import Store
 from chicane.tables import Table
 
 Sink = Callable[[DataFrame, int], None]
 
 
-def insert_into(store: Store, table: Table) -> Sink:
+def insert_into(output: Store | DatabaseTables, table: Table) -> Sink:
     """Append each batch's rows to a table, leaving out the keys that it has."""
-    return lambda batch, _: store.insert_new(table, batch)
+    return lambda batch, _: output.insert_new(table, batch)
 
 
 def upsert_into(store: Store, table: Table) -> Sink:
@@ -28,11 +28,6 @@ def upsert_into(store: Store, table: Table) -> Sink:
     return lambda batch, _: store.upsert(table, batch)
 
 
-def insert_into_database(database: Database, name: str, table: Table) -> Sink:
-    """Append each batch's rows to the database table ``name``, leaving out the keys that it has."""
-    return lambda batch, _: database.insert_new(name, table, batch)
-
-
 def run_stream(
     rows: DataFrame, sink: Sink, checkpoint: str, every: str | None = None, mode: str = "append"
 ) -> StreamingQuery:

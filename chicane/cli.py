@@ -85,7 +85,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 def _load_series(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch a high-volume table for the race drivers who have none of it."""
     chunk = timedelta(minutes=args.chunk_minutes) or None
-    load = telemetry.load_race_series(_api(spark, args), _store(spark, args), args.table, chunk)
+    load = telemetry.load_race_series(_api(spark, args), _store(spark, args), args.table, chunk, args.repair)
     return load.batch.answers().groupBy("outcome").count()
 
 
@@ -203,6 +203,7 @@ def _parser() -> ArgumentParser:
     option = command("load-series", _load_series, store, api)
     option("table", choices=("intervals", "car_data", "location"))
     option("--chunk-minutes", type=float, default=10, help="the time that one request spans; 0 for all of it")
+    option("--repair", action="store_true", help="fetch the empty chunks of the drivers who have some rows")
 
     option = command("backfill", _backfill, store, api)
     option("table", choices=ENDPOINTS, metavar="table")

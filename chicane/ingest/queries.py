@@ -21,11 +21,11 @@ from chicane.ingest.incremental import RECENT_MEETINGS, backfill, list_sessions,
 from chicane.ingest.loader import Load, load_endpoints
 from chicane.ingest.records import accepted_records, scan_endpoint
 from chicane.ingest.recovery import LOADED_ENDPOINTS, drill_load_restart
-from chicane.ingest.telemetry import load_race_series, plan_requests
+from chicane.ingest.telemetry import load_race_series, plan_repairs, plan_requests
 from chicane.operators.keyed import union_all
 from chicane.scratch import materialize, scratch_path
 from chicane.session import run_together
-from chicane.sources.api import ENDPOINTS, RecordedApi
+from chicane.sources.api import ENDPOINTS, RecordedApi, request_health
 from chicane.sources.exports import Exports
 from chicane.sources.store import Store
 
@@ -132,6 +132,16 @@ def telemetry_request_plan(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(plan_requests(store, endpoint) for endpoint in ("car_data", "location"))
 
 
+def telemetry_repair_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten-minute requests that would fill the holes of race drivers whose telemetry is partly stored."""
+    return plan_repairs(Store.working(spark, folder), "car_data")
+
+
+def api_request_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per endpoint, how its requests ended and how much retrying and waiting they took."""
+    return request_health(RecordedApi.from_exports(spark, folder).answers())
+
+
 def load_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each exported table of each session is logged, stored, both or neither."""
     return ledger.coverage(Exports(spark, folder), ["drivers", "laps", "pit", "position", "stints"])

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.functions.racing import is_main_race
-from chicane.functions.times import shift_time, time_grid
+from chicane.functions.times import shift_time, time_bucket, time_grid
 from chicane.ingest.loader import Load, load_requests
-from chicane.operators.keyed import absent_from, present_in
+from chicane.operators.keyed import absent_from, present_in, union_all
+from chicane.operators.temporal import interval_join
 from chicane.scratch import materialize
 from chicane.sources.api import ENDPOINTS, Api, request_url, requests_for
 from chicane.sources.store import Store
@@ -20,26 +21,56 @@ CHUNK = timedelta(minutes=10)
 _CHUNK_PARAMETERS = (*DRIVER_SESSION, "date_from", "date_to")
 
 
-def plan_requests(store: Store, endpoint: str, chunk: timedelta | None = CHUNK) -> DataFrame:
-    """The requests owed for the race drivers who have no row at all in the endpoint's table.
-
-    Chunks start at the session's start and go on up to and including its end. With ``chunk`` None, each
-    driver gets a single request with no time bounds.
-    """
+def _race_drivers(store: Store) -> DataFrame:
     races = store.read(SESSIONS).where(is_main_race()).select("session_key", "meeting_key", "date_start", "date_end")
-    entrants = store.read(DRIVERS).select(*DRIVER_SESSION).join(races, "session_key")
-    owed = absent_from(entrants, store.scan(ENDPOINTS[endpoint]).select(*CAR).distinct(), CAR)
+    return store.read(DRIVERS).select(*DRIVER_SESSION).join(races, "session_key")
+
+
+def _chunks(race_drivers: DataFrame, endpoint: str, chunk: timedelta | None) -> DataFrame:
     start = F.explode(time_grid("date_start", "date_end", chunk)) if chunk else F.lit(None).cast("timestamp")
     return (
-        owed.select(F.lit(endpoint).alias("endpoint"), *CAR, start.alias("date_from"))
+        race_drivers.select(F.lit(endpoint).alias("endpoint"), *CAR, start.alias("date_from"))
         .withColumn("date_to", shift_time("date_from", chunk or timedelta()))
         .withColumn("url", request_url("endpoint", _CHUNK_PARAMETERS))
     )
 
 
-def load_race_series(api: Api, store: Store, endpoint: str, chunk: timedelta | None = CHUNK) -> Load:
-    """Make the planned requests and store their records; then log those that loaded, with driver and chunk."""
-    plan = materialize(plan_requests(store, endpoint, chunk).drop("url"), "plan")
+def plan_requests(store: Store, endpoint: str, chunk: timedelta | None = CHUNK) -> DataFrame:
+    """The requests owed for the race drivers who have no row at all in the endpoint's table.
+
+    Chunks start at the session's start and go on up to and including its end. With ``chunk`` None, each
+    driver gets a single request with no time bounds.
+    """
+    loaded = store.scan(ENDPOINTS[endpoint]).select(*CAR).distinct()
+    return _chunks(absent_from(_race_drivers(store), loaded, CAR), endpoint, chunk)
+
+
+def plan_repairs(store: Store, endpoint: str, chunk: timedelta = CHUNK) -> DataFrame:
+    """The requests for the empty, unlogged chunks of the race drivers whom ``plan_requests`` skips.
+
+    Against a fixed grid of the same length, a chunk covers the end of one period and the start of the
+    next. So it holds a row only if it holds the first or last row of a period, and just those are joined.
+    """
+    periods = store.scan(ENDPOINTS[endpoint]).groupBy(*CAR, time_bucket("date", chunk))
+    edges = periods.agg(F.array(F.min("date"), F.max("date")).alias("dates"))
+    edges = materialize(edges.select(*CAR, F.explode("dates").alias("date")), "edges")
+    chunks = _chunks(present_in(_race_drivers(store), edges, CAR), endpoint, chunk)
+    filled = interval_join(edges, chunks, CAR, "date", "date_from", "date_to", chunk)
+    logged = store.scan(CHUNK_LEDGER).where(F.col("table_name") == endpoint)
+    return absent_from(chunks, union_all([filled, logged]), [*CAR, "date_from"])
+
+
+def load_race_series(
+    api: Api, store: Store, endpoint: str, chunk: timedelta | None = CHUNK, repair: bool = False
+) -> Load:
+    """Make the planned requests and store their records; then log those that loaded, with driver and chunk.
+
+    With ``repair``, the holes that failed chunks left behind are fetched, and not the unloaded drivers.
+    """
+    if repair and not chunk:
+        raise ValueError("a repair needs a chunk length")
+    plan = plan_repairs(store, endpoint, chunk) if repair else plan_requests(store, endpoint, chunk)
+    plan = materialize(plan.drop("url"), "plan")
     load = load_requests(api, store, requests_for(plan, "endpoint", _CHUNK_PARAMETERS), [endpoint])
     done = present_in(plan, load.loaded_requests(), [*DRIVER_SESSION, "date_from"], nullable=["date_from"])
     entries = done.withColumnRenamed("endpoint", "table_name").withColumn("last_ingested", F.current_timestamp())

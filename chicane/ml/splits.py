@@ -31,11 +31,12 @@ class Split:
     rows: DataFrame
     counts: Counter[str]
 
+    def __post_init__(self) -> None:
+        log.info("rows per split: %s", dict(self.counts))
+
     @classmethod
     def of(cls, rows: DataFrame) -> Split:
-        counts = Counter(dict(rows.groupBy("split").count().collect()))
-        log.info("rows per split: %s", dict(counts))
-        return cls(rows, counts)
+        return cls(rows, Counter(dict(rows.groupBy("split").count().collect())))
 
     def side(self, *names: str) -> DataFrame:
         return self.rows.where(F.col("split").isin(*names))
@@ -101,9 +102,12 @@ def by_holdout_and_tail(laps: DataFrame, session: str | None = None, share: Frac
 
     The rest validate. The cut is exact, and may fall inside a session.
     """
-    laps = materialize(laps, "laps")
-    marked = laps.withColumn("held_out", _held_out(laps, session))
-    numbered = write_in_order(marked, ["held_out", *LAP_KEY], scratch_path(laps.sparkSession, "ordered"), "place")
-    train_rows = int(numbered.where("NOT held_out").count() * share)
-    side = F.when(F.col("held_out"), "test").when(F.col("place") <= train_rows, "train").otherwise("validation")
-    return Split.of(numbered.select(*laps.columns, side.alias("split")))
+    numbered = write_in_order(laps, LAP_KEY, scratch_path(laps.sparkSession, "ordered"), "place")
+    held_out, place = _held_out(numbered, session), F.col("place")
+    total, test, test_end = numbered.agg(F.count("*"), F.count_if(held_out), F.max(F.when(held_out, place))).first()
+    train = int((total - test) * share)
+    # The held-out laps are consecutive, so the laps after them just move up by their number.
+    place_among_others = F.when(place > F.lit(test_end), place - test).otherwise(place)
+    side = F.when(held_out, "test").when(place_among_others <= train, "train").otherwise("validation")
+    counts = Counter(train=train, validation=total - test - train, test=test)
+    return Split(numbered.select(*laps.columns, side.alias("split")), counts)

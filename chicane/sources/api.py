@@ -42,6 +42,7 @@ API_FIELDS = {"gap_ahead": "interval"}
 
 PARAMETERS = ("page_number", "meeting_key", "session_key", "driver_number", "date_from")
 REQUEST = ("endpoint", *PARAMETERS)
+OUTCOMES = ("loaded", "empty", "malformed", "refused", "exhausted")
 OK = 200
 RATE_LIMITED = 429
 SERVER_ERRORS = range(500, 600)
@@ -133,6 +134,17 @@ def settle(attempts: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFram
     return answers.withColumns({"outcome": outcome, "records": records}).select(*tables.ANSWERS.columns)
 
 
+def request_health(answers: DataFrame) -> DataFrame:
+    """Per endpoint, the number of requests with each outcome, and the retries and waiting that they cost."""
+    return answers.groupBy("endpoint").agg(
+        F.count("*").alias("requests"),
+        *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES),
+        F.sum(F.col("attempts") - 1).alias("retries"),
+        F.sum("wait_seconds").alias("wait_seconds"),
+        F.sum("records").alias("records"),
+    )
+
+
 @dataclass(frozen=True)
 class RecordedApi:
     """Answers requests from a table of recorded attempts. An unrecorded request gets no answer."""

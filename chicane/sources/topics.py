@@ -73,11 +73,15 @@ class FolderTopics:
     batches: int = 2
 
     def publish(self, rows: DataFrame, payload: Column, then_by: Sequence[str]) -> None:
-        """Rows keep their ``message_id`` if they have one; otherwise they are numbered after the log."""
+        """Rows keep their ``message_id`` if they have one; otherwise they are numbered after the log.
+
+        The ``then_by`` columns stay in the files, so the log can be searched without parsing its payloads.
+        """
         numbered = "message_id" in rows.columns
         number = F.col("message_id") if numbered else F.monotonically_increasing_id() + self._next_id()
         columns = [number.alias("message_id"), "topic", "received_at", payload.alias("payload")]
-        write_arrivals(rows, self.path, ["received_at", *then_by], columns)
+        kept = [name for name in then_by if name not in TOPIC_MESSAGES.types]
+        write_arrivals(rows, self.path, ["received_at", *then_by], [*columns, *kept])
 
     def subscribe(self, *names: str) -> DataFrame:
         messages = read_arrivals(self.spark, self.path, TOPIC_MESSAGES.ddl, self.batches)
@@ -85,7 +89,7 @@ class FolderTopics:
 
     def messages(self) -> DataFrame:
         """Everything published so far, as a table."""
-        return self.spark.read.schema(TOPIC_MESSAGES.ddl).parquet(self.path)
+        return self.spark.read.parquet(self.path, mergeSchema=True)
 
     def _next_id(self) -> int:
         if not Folder(self.spark, self.path).names():

@@ -8,50 +8,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chicane.operators.keyed import absent_from
+from chicane.operators.keyed import absent_from, union_all
 from chicane.sources.folders import Folder
-from chicane.streaming.messages import CAR_FEED, POSITION_FEED, expiring, feed_events
+from chicane.streaming.messages import CAR_FEED, POSITION_FEED, Feed, expiring, feed_events
 from chicane.streaming.runner import Sink, run_stream
 from chicane.tables import CAR, CAR_SECONDS, POSITION_SPEED, UNMATCHED_POSITIONS
 
 CAR_SECOND = [*CAR, "event_second"]
+NO_SLACK = timedelta()
 
 
-def car_seconds(car_messages: DataFrame, slack: timedelta = timedelta()) -> DataFrame:
-    """The on-time telemetry, thinned to the first sample that arrives for each car and second."""
-    samples = expiring(feed_events(car_messages, CAR_FEED), "event_second", slack)
-    return samples.select(*CAR_SECONDS.columns).dropDuplicates(CAR_SECOND)
-
+def _on_time(messages: DataFrame, feed: Feed, slack: timedelta) -> DataFrame:
+    return expiring(feed_events(messages, feed), "event_second", slack)
 
-def _matched(position_messages: DataFrame, car_messages: DataFrame, how: str, slack: timedelta) -> DataFrame:
-    """Distinct updates joined to the thinned telemetry, so a dense feed holds one row of state a second."""
-    updates = (
-        expiring(feed_events(position_messages, POSITION_FEED), "event_second", slack)
-        .select(*CAR_SECOND, F.col("event_time").alias("position_time"), "position")
-        .distinct()
-    )
-    samples = car_seconds(car_messages, slack).select(*CAR_SECOND, "event_time", "speed")
-    return updates.join(samples, CAR_SECOND, how)
 
+def car_seconds(car_messages: DataFrame, slack: timedelta = NO_SLACK) -> DataFrame:
+    """The on-time telemetry, thinned to the first sample that arrives for each car and second."""
+    return _on_time(car_messages, CAR_FEED, slack).select(*CAR_SECONDS.columns).dropDuplicates(CAR_SECOND)
 
-def position_speed(position_messages: DataFrame, car_messages: DataFrame, slack: timedelta = timedelta()) -> DataFrame:
-    """Each update with its car's speed in that second, as soon as both have arrived."""
-    return _matched(position_messages, car_messages, "inner", slack).select(*POSITION_SPEED.columns)
 
+def run_position_speed(
+    position_messages: DataFrame,
+    car_messages: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    every: str | None = None,
+    slack: timedelta = NO_SLACK,
+) -> StreamingQuery:
+    """The live job: send each update to ``sink`` with its car's speed in that second, once both have arrived.
 
-def unmatched_positions(
-    position_messages: DataFrame, car_messages: DataFrame, slack: timedelta = timedelta()
-) -> DataFrame:
-    """The updates with no sample in their second, each as soon as none can arrive in time any more."""
-    joined = _matched(position_messages, car_messages, "left", slack)
-    return joined.where(F.isnull("event_time")).select(*UNMATCHED_POSITIONS.columns)
+    The feeds meet in one aggregation per car and second, which holds that second's updates and a single
+    sample. Unlike a join, it thins dense or resent telemetry before the shuffle, and keeps one state store
+    in place of six. A second that gains a message is sent again whole; the sink ignores the rows it has.
+    """
+    update = F.struct(F.col("event_time").alias("position_time"), "position")
+    # Led by the batch's time, so that neither a later batch nor a replayed one changes the chosen sample.
+    sample = F.struct(F.current_timestamp().alias("batch_time"), "event_time", "speed")
+    events = [
+        _on_time(position_messages, POSITION_FEED, slack).select(*CAR_SECOND, update.alias("update")),
+        _on_time(car_messages, CAR_FEED, slack).select(*CAR_SECOND, sample.alias("sample")),
+    ]
+    enriched = (
+        union_all(events)
+        .groupBy(*CAR_SECOND)
+        .agg(F.collect_set("update").alias("updates"), F.min("sample").alias("sample"))
+        .where(F.isnotnull("sample"))
+        .select(*CAR, F.inline("updates"), "sample.speed")
+    )
+    return run_stream(enriched.select(*POSITION_SPEED.columns), sink, checkpoint, every, mode="update")
 
 
-def run_position_speed(
-    position_messages: DataFrame, car_messages: DataFrame, sink: Sink, checkpoint: str, every: str | None = None
+def run_unmatched_positions(
+    position_messages: DataFrame,
+    car_messages: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    every: str | None = None,
+    slack: timedelta = NO_SLACK,
 ) -> StreamingQuery:
-    """The live job: enrich the position topic from the telemetry topic, and send the result to ``sink``."""
-    return run_stream(position_speed(position_messages, car_messages), sink, checkpoint, every)
+    """Send the updates that have no sample in their second, each as soon as none can arrive in time."""
+    updates = (
+        _on_time(position_messages, POSITION_FEED, slack)
+        .select(*CAR_SECOND, F.col("event_time").alias("position_time"), "position")
+        .distinct()
+    )
+    samples = car_seconds(car_messages, slack).select(*CAR_SECOND, "event_time")
+    unmatched = updates.join(samples, CAR_SECOND, "left").where(F.isnull("event_time"))
+    return run_stream(unmatched.select(*UNMATCHED_POSITIONS.columns), sink, checkpoint, every)
 
 
 def flush_unmatched(spark: SparkSession, sink: Sink, checkpoint: str) -> None:

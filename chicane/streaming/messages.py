@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chicane.functions.json_text import decode_whole
-from chicane.functions.times import SECOND, floor_time, micros, parse_time
+from chicane.functions.times import SECOND, floor_time, micros, parse_time, seconds_between
 from chicane.tables import CAR, CAR_DATA, POSITIONS, Table
 
 LATENESS = timedelta(minutes=1)
@@ -95,6 +95,20 @@ def feed_events(messages: DataFrame, feed: Feed, include_late: bool = False) ->
     return _decode(messages, {feed: F.lit(True)}).where(F.col("verdict").isin(verdicts))
 
 
+def arrival_delays(messages: DataFrame) -> DataFrame:
+    """Per topic and session of a recording, the delays against which to judge the lateness limit."""
+    events = decode_messages(messages).where(F.col("verdict").isin("ok", "late"))
+    delay = seconds_between("event_time", "received_at")
+    return events.groupBy("topic", "session_key").agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.col("verdict") == "late").alias("late"),
+        F.count_if(delay < 0).alias("dated_ahead"),
+        F.avg(delay).alias("mean_delay"),
+        F.max(F.when(F.col("verdict") == "ok", delay)).alias("max_accepted_delay"),
+        F.max(delay).alias("max_delay"),
+    )
+
+
 def expiring(events: DataFrame, time: str, slack: timedelta = timedelta()) -> DataFrame:
     """Let state that is keyed by ``time`` be dropped once no on-time message can still add to it.
 

@@ -19,7 +19,7 @@ from chicane.sources.exports import Exports
 from chicane.sources.store import Store
 from chicane.sources.topics import FolderTopics, read_arrivals, write_arrivals
 from chicane.streaming import boards, enrichment, landing
-from chicane.streaming.messages import CAR_FEED, FEEDS, POSITION_FEED, Feed, decode_messages
+from chicane.streaming.messages import CAR_FEED, FEEDS, POSITION_FEED, Feed, arrival_delays
 from chicane.streaming.publishing import publish_history, republish
 from chicane.streaming.recovery import drill_live_restart
 from chicane.streaming.runner import insert_into, run_stream
@@ -46,16 +46,15 @@ def _published(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> Folde
 
 
 def _read_back(topics: FolderTopics) -> DataFrame:
-    events = decode_messages(topics.messages()).withColumnsRenamed({"received_at": "slice_end", "event_time": "date"})
-    return events.select("topic", "slice_end", *tables.SAMPLE_KEY, "payload")
+    return topics.messages().select("topic", F.col("received_at").alias("slice_end"), *tables.SAMPLE_KEY, "payload")
 
 
-def _arriving(laps: DataFrame) -> DataFrame:
-    """Lap rows as a stream of files, in which all first laps arrive before the later ones."""
+def _arriving(laps: DataFrame, table: tables.Table) -> DataFrame:
+    """Rows of a lap table as a stream of files, in which all first laps arrive before the later ones."""
     spark = laps.sparkSession
     path = scratch_path(spark, "arrivals")
     write_arrivals(laps, path, ["lap_number", *tables.DRIVER_SESSION], laps.columns)
-    return read_arrivals(spark, path, laps.schema.toDDL(), _ARRIVAL_BATCHES)
+    return read_arrivals(spark, path, table.ddl, _ARRIVAL_BATCHES)
 
 
 def _enriched(topics: FolderTopics) -> DataFrame:
@@ -112,7 +111,7 @@ def stream_unmatched_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The position updates that the live job loses for lack of telemetry in their second."""
     store, topics, checkpoint = Store.working(spark), _recorded(spark, folder), _checkpoint(spark)
     sink = insert_into(store, tables.UNMATCHED_POSITIONS)
-    run_stream(enrichment.unmatched_positions(*(topics.subscribe(feed.topic) for feed in FEEDS)), sink, checkpoint)
+    enrichment.run_unmatched_positions(*(topics.subscribe(feed.topic) for feed in FEEDS), sink, checkpoint)
     enrichment.flush_unmatched(spark, sink, checkpoint)
     return store.read(tables.UNMATCHED_POSITIONS)
 
@@ -142,7 +141,7 @@ def stream_best_laps(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's best lap, kept up to date while the laps arrive."""
     store = Store.working(spark)
     laps = Exports(spark, folder).scan(tables.LAPS).select(*tables.LAP_KEY, "lap_duration")
-    boards.run_best_laps(_arriving(laps), store, _checkpoint(spark))
+    boards.run_best_laps(_arriving(laps, tables.LAPS), store, _checkpoint(spark))
     return store.read(tables.RUNNING_BEST_LAPS)
 
 
@@ -151,5 +150,10 @@ def stream_next_lap_forecast(spark: SparkSession, folder: str) -> DataFrame:
     features = model_features(Exports(spark, folder))
     model_folder, store = scratch_path(spark, "model"), Store.working(spark)
     if serving.save_next_lap_model(splits.by_session(training_set(features)).side("train"), model_folder):
-        boards.run_next_lap_forecast(_arriving(features), model_folder, store, _checkpoint(spark))
+        boards.run_next_lap_forecast(_arriving(features, tables.FEATURES), model_folder, store, _checkpoint(spark))
     return store.read(tables.FORECASTS)
+
+
+def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and session, how long the recorded messages took to arrive and how many came too late."""
+    return arrival_delays(Exports(spark, folder).raw(tables.TOPIC_MESSAGES))

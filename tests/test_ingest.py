@@ -120,7 +120,7 @@ def test_a_load_stopped_before_its_ledger_entry_is_finished_by_a_restart(spark,
     ]
 
 
-def test_a_failed_chunk_does_not_hold_up_the_others(spark, race_store):
+def test_a_failed_chunk_does_not_hold_up_the_others_and_can_be_repaired(spark, race_store):
     request = {"endpoint": "location", "session_key": 1, "driver_number": 7}
     api = api_of(
         spark,
@@ -138,6 +138,11 @@ def test_a_failed_chunk_does_not_hold_up_the_others(spark, race_store):
     failures = rows_of(race_store.read(FAILED_REQUESTS), "date_from", "outcome")
     assert failures == [(at(0), "refused"), (at(600), "missing")]
 
+    recovered = api_of(spark, request | {"date_from": at(0), "body": [CAR | {"date": text_at(1), "x": 3}]})
+    load_race_series(recovered, race_store, "location", timedelta(minutes=5), repair=True)
+    assert recovered.asked == [api.asked[0], api.asked[2]]
+    assert rows_of(race_store.scan(LOCATION), "x") == [(3,), (4,)]
+
 
 def test_a_backfill_ignores_the_ledger(spark, race_store):
     race_store.append(SESSION_LEDGER, frame(spark, SESSION_LEDGER.ddl, [(10, 1, "pit", at(0))]))

@@ -16,7 +16,7 @@ from chicane.streaming import boards, enrichment, landing, queries
 from chicane.streaming.messages import CAR_FEED, FEEDS, POSITION_FEED
 from chicane.streaming.publishing import publish_history, republish
 from chicane.streaming.recovery import drill_live_restart
-from chicane.streaming.runner import insert_into, run_stream
+from chicane.streaming.runner import insert_into
 from tests.support import at, frame, rows_of, run_sql, settings, text_at, write_exports
 
 CAR = {"session_key": 1, "driver_number": 7, "meeting_key": 10}
@@ -131,7 +131,7 @@ def test_state_does_not_outlive_the_lateness_limit(wire, store):
         wire.send(*(make(start + tenth / 10, 1) for tenth in range(100) for make in (update, sample)))
         query = enrichment.run_position_speed(*wire.streams(), sink, wire.checkpoint)
         held.append(sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators))
-    assert held == [2 * (100 + 10)] * 3
+    assert held == [10, 10, 10]
     assert store.scan(tables.POSITION_SPEED).count() == 300
 
 
@@ -140,7 +140,7 @@ def test_an_update_is_reported_unmatched_only_once_its_sample_cannot_come(spark,
 
     def reported_after(*events):
         wire.send(*events)
-        run_stream(enrichment.unmatched_positions(*wire.streams()), sink, wire.checkpoint)
+        enrichment.run_unmatched_positions(*wire.streams(), sink, wire.checkpoint)
         return rows_of(store.scan(tables.UNMATCHED_POSITIONS), "position")
 
     assert reported_after(update(1, 1), update(2, 2), sample(50, 0)) == []

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from chicane.functions.conditions import Condition, all_of
 from chicane.functions.json_text import encode_object
 from chicane.ingest.records import Batch
-from chicane.operators.keyed import absent_from, present_in, union_all
+from chicane.operators.constraints import missing_parents
+from chicane.operators.keyed import Lookup, absent_from, union_all
 from chicane.scratch import materialize
 from chicane.session import run_together
 from chicane.sources.api import ENDPOINTS, PARAMETERS, REQUEST, Api
@@ -68,14 +69,16 @@ def _store_batch(
     wanted = {name: batch.accepted(name).where(all_of(conditions)) for name in batch.endpoints}
     rejects = [_rejected(batch.keyless(), "no_key", F.col("keyless_text"))]
     inserted = {}
-    if check_drivers:
+    checked = [name for name in wanted if name != "drivers" and "driver_number" in ENDPOINTS[name].key]
+    if check_drivers and checked:
         if "drivers" in wanted:
             inserted["drivers"] = _insert(store, batch, "drivers", wanted.pop("drivers"))
-        drivers = store.read(DRIVERS)
-        for name in [name for name in wanted if "driver_number" in ENDPOINTS[name].key]:
-            strangers = absent_from(wanted[name], drivers, DRIVER_SESSION)
-            rejects.append(_rejected(strangers, "unknown_driver", encode_object(ENDPOINTS[name].columns)))
-            wanted[name] = present_in(wanted[name], drivers, DRIVER_SESSION)
+        strangers = _unknown_drivers(store, batch)
+        for name in checked:
+            table = ENDPOINTS[name]
+            refused = strangers.join_to(wanted[name], "left_semi", spread_by=table.key)
+            rejects.append(_rejected(refused, "unknown_driver", encode_object(table.columns)))
+            wanted[name] = strangers.join_to(wanted[name], "left_anti", spread_by=table.key)
 
     rejected = union_all(rejects)
     writes = [partial(_insert, store, batch, name, rows) for name, rows in wanted.items()]
@@ -84,6 +87,12 @@ def _store_batch(
     return Load(batch, inserted, rejected)
 
 
+def _unknown_drivers(store: Store, batch: Batch) -> Lookup:
+    """The batch's driver-sessions that the store lacks. They are usually few, so no record is shuffled for them."""
+    missing = missing_parents(batch.driver_sessions(), store.scan(DRIVERS), DRIVER_SESSION)
+    return Lookup.counted(materialize(missing, "unknown-drivers"), DRIVER_SESSION)
+
+
 def _insert(store: Store, batch: Batch, endpoint: str, rows: DataFrame) -> DataFrame:
     table = ENDPOINTS[endpoint]
     extent = Extent.of(batch.records(endpoint), table)

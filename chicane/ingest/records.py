@@ -113,6 +113,10 @@ class Batch:
     def accepted(self, endpoint: str) -> DataFrame:
         return accepted_records(self.records(endpoint), endpoint)
 
+    def driver_sessions(self) -> DataFrame:
+        """The driver-session of every record, with repeats and nulls."""
+        return self._landed.select(*DRIVER_SESSION)
+
     def keyless(self) -> DataFrame:
         """The records that lack a required column, with their fields as sent in ``keyless_text``."""
         return self._landed.where("keyless_text IS NOT NULL").drop("answer")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,11 +73,9 @@ def train_and_forecast(features: DataFrame, holdout: str | None = None, seed: in
 
 def history_table(spark: SparkSession, history: list[Epoch]) -> DataFrame:
     """A network's errors, with one row per epoch."""
-    return spark.createDataFrame(
-        history,
-        """epoch int, train_rows bigint, validation_rows bigint,
-        train_mse double, train_mae double, validation_mse double, validation_mae double""",
-    )
+    types = [pa.int32(), pa.int64(), pa.int64(), *[pa.float64()] * 4]
+    schema = pa.schema(zip(Epoch._fields, types, strict=True))
+    return spark.createDataFrame(pa.Table.from_pylist([epoch._asdict() for epoch in history], schema))
 
 
 def predicted_vs_actual(predictions: DataFrame, prediction: str = PREDICTION, label: str = LABEL) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chicane.functions.times import utc_year
-from chicane.operators.keyed import broadcast_if_small
+from chicane.operators.keyed import Lookup
 from chicane.plans.features import features_of
 from chicane.scratch import materialize
 from chicane.sources.exports import Tables
@@ -60,7 +60,7 @@ def _with_personal_best(features: DataFrame) -> DataFrame:
     """
     laps = features.withColumn("season", utc_year("date"))
     bests = laps.where(_usable()).groupBy(*_PACE_GROUP).agg(F.min("current_lap_time").alias("min_lap_time"))
-    return laps.join(broadcast_if_small(bests), _PACE_GROUP, "left")
+    return Lookup.counted(bests, _PACE_GROUP).join_to(laps, "left", spread_by=LAP_KEY)
 
 
 def _within(factor: float) -> Column:

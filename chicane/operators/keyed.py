@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,7 @@ from chicane.functions import ColumnOrName
 
 # The most rows of a few narrow columns that are ever sent to every executor.
 BROADCAST_ROWS = 500_000
+SALTS = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -57,6 +59,26 @@ def absent_from(
     return _match(rows, other, on, nullable, "left_anti")
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow lookup table and mark it for broadcast if it is small; otherwise it is shuffled."""
-    return F.broadcast(rows) if rows.count() <= limit else rows
+@dataclass(frozen=True)
+class Lookup:
+    """A narrow table with one row per key, to be joined to rows of which one key may hold a large share.
+
+    It is broadcast if it has been counted and found small. Otherwise the rows of each key are dealt into
+    ``SALTS`` parts, and every part meets its own copy of the key's row.
+    """
+
+    rows: DataFrame
+    key: Sequence[str]
+    size: int
+
+    @classmethod
+    def counted(cls, rows: DataFrame, key: Sequence[str]) -> Lookup:
+        return cls(rows, key, rows.count())
+
+    def join_to(self, rows: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
+        """Join with ``rows`` on the left. The ``spread_by`` columns should differ between a key's rows."""
+        if self.size <= BROADCAST_ROWS:
+            return rows.join(F.broadcast(self.rows), list(self.key), how)
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+        return dealt.join(copies, [*self.key, "_salt"], how).drop("_salt")

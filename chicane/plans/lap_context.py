@@ -65,14 +65,11 @@ def incidents(laps: DataFrame, race_control: DataFrame, team_radio: DataFrame) -
     """
     messages = race_control.select(*SAMPLE_KEY, "category", "flag", "message").distinct().drop("message")
     clips = team_radio.select(*SAMPLE_KEY, F.lit(True).alias("clip"))
-    personal = union_all([messages.dropna(subset=["driver_number"]), clips])
-    general = messages.where(F.isnull("driver_number")).drop("driver_number")
-    spans = lap_spans(laps)
-    events = union_all(
-        interval_join(points, spans, key, "date", "date_start", "next_date_start", _INCIDENT_SLICE)
-        for points, key in ((personal, DRIVER_SESSION), (general, ["session_key"]))
-    )
-    return events.groupBy(*LAP_KEY).agg(
+    events = union_all([messages, clips]).withColumnRenamed("driver_number", "concerned")
+    during = interval_join(
+        events, lap_spans(laps), ["session_key"], "date", "date_start", "next_date_start", _INCIDENT_SLICE
+    ).where(F.isnull("concerned") | (F.col("concerned") == F.col("driver_number")))
+    return during.groupBy(*LAP_KEY).agg(
         F.count_if(F.isnull("clip")).alias("messages"),
         F.count_if(F.col("flag") == "YELLOW").alias("yellow_flags"),
         F.count_if(F.col("category") == "SafetyCar").alias("safety_car_messages"),

@@ -14,6 +14,13 @@ def in_stint() -> Column:
     return F.col("lap_number").between(F.col("lap_start"), F.col("lap_end"))
 
 
+def join_stints(laps: DataFrame, stints: DataFrame, condition: Column, how: str = "inner") -> DataFrame:
+    """Add to each lap the number and bounds of its driver's stints that meet the condition."""
+    bounds = stints.select(*STINTS.key, "lap_start", "lap_end")
+    same_driver = [laps[name] == bounds[name] for name in DRIVER_SESSION]
+    return laps.join(bounds, [*same_driver, condition], how).drop(*(bounds[name] for name in DRIVER_SESSION))
+
+
 def with_next_start(laps: DataFrame) -> DataFrame:
     """Add ``next_date_start``: the start of the driver's following lap, going by start and not by number."""
     by_start = Window.partitionBy(*DRIVER_SESSION).orderBy(F.asc_nulls_last("date_start"), "lap_number")
@@ -38,31 +45,30 @@ def ideal_laps(laps: DataFrame) -> DataFrame:
 
 def stint_summary(stints: DataFrame, laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each stint's compound code, start time and pace. Where stints overlap, a lap counts for the later."""
-    covered = laps.select(*LAP_KEY, "lap_duration").join(stints, list(DRIVER_SESSION)).where(in_stint())
+    opens = F.col("lap_number") == F.col("lap_start")
+    owner = F.max(F.when(in_stint(), F.col("stint_number"))).over(Window.partitionBy(*LAP_KEY))
+    own_time = F.when(F.col("owned"), F.col("lap_duration"))
     pace = (
-        covered.groupBy(*LAP_KEY, "lap_duration")
-        .agg(F.max("stint_number").alias("stint_number"))
+        join_stints(laps, stints, in_stint() | opens)
+        .withColumn("owned", F.col("stint_number") == owner)
         .groupBy(*STINTS.key)
         .agg(
-            F.count("*").alias("lap_count"),
-            F.min("lap_duration").alias("best_lap_time"),
-            F.avg("lap_duration").alias("mean_lap_time"),
+            F.bool_or(opens).alias("has_first_lap"),
+            F.max(F.when(opens, F.col("date_start"))).alias("first_lap_start"),
+            F.count_if("owned").alias("lap_count"),
+            F.min(own_time).alias("best_lap_time"),
+            F.avg(own_time).alias("mean_lap_time"),
         )
     )
-    session_starts = sessions.select("session_key", F.col("date_start").alias("session_start"))
-    lap_starts = laps.join(session_starts, "session_key", "left").select(
-        *DRIVER_SESSION,
-        F.col("lap_number").alias("lap_start"),
-        lap_start_time("lap_number", "date_start", "session_start").alias("start_time"),
-    )
+    start = lap_start_time("lap_start", "first_lap_start", "session_start")
     return (
         stints.join(pace, list(STINTS.key), "left")
-        .join(lap_starts, [*DRIVER_SESSION, "lap_start"], "left")
+        .join(sessions.select("session_key", F.col("date_start").alias("session_start")), "session_key", "left")
         .select(
             *STINTS.key,
             "compound",
             compound_code("compound").alias("compound_code"),
-            "start_time",
+            F.when(F.col("has_first_lap"), start).alias("start_time"),
             F.coalesce("lap_count", F.lit(0)).alias("lap_count"),
             "best_lap_time",
             "mean_lap_time",

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from chicane.functions.json_text import encode_object
 from chicane.operators.constraints import key_health, missing_parents
-from chicane.operators.keyed import present_in, union_all
-from chicane.plans.laps import in_stint
+from chicane.operators.keyed import Lookup, union_all
+from chicane.plans.laps import in_stint, join_stints
 from chicane.scratch import materialize
 from chicane.sources.exports import Exports, Tables
 from chicane.sources.quarantine import quarantine, rejection
@@ -45,22 +45,23 @@ def quarantine_orphans(source: Tables, output: Store, foreign_keys: Sequence[For
     """Quarantine the distinct rows whose parent is missing, and count them per missing key.
 
     The missing keys are found from the key columns alone. Whole rows are then read only from the tables
-    that have orphans, and against a list of keys whose size Spark knows when it plans the join.
+    that have orphans, and are not shuffled unless very many keys are missing.
     """
     missing = union_all(
         missing_parents(source.scan(link.child), source.scan(link.parent), link.parent.key).select(*_key_parts(link))
         for link in foreign_keys
     )
     missing = materialize(missing, "missing-parents", partition_by=_LINK)
-    broken = set(missing.select(*_LINK).distinct().collect())
+    broken = {(child, parent): keys for child, parent, keys in missing.groupBy(*_LINK).count().collect()}
     if not broken:
         return missing.select(*_LINK, *_KEY_PARTS, F.lit(0).cast("bigint").alias("orphans"))
 
     def orphans(link: ForeignKey) -> DataFrame:
-        keys = missing.where((F.col("child_table") == link.child.name) & (F.col("parent_table") == link.parent.name))
-        rows = present_in(source.scan(link.child), keys, link.parent.key)
-        record = encode_object(link.child.columns)
-        described = rejection(rows, link.child.name, "missing_parent", link.parent.name, record)
+        child, parent = link.child, link.parent
+        keys = missing.where((F.col("child_table") == child.name) & (F.col("parent_table") == parent.name))
+        lookup = Lookup(keys.select(*parent.key), parent.key, broken[child.name, parent.name])
+        rows = lookup.join_to(source.scan(child), "left_semi", spread_by=child.key)
+        described = rejection(rows, child.name, "missing_parent", parent.name, encode_object(child.columns))
         return rows.select(F.struct(*_key_parts(link)).alias("missing"), *described)
 
     found = union_all(orphans(link) for link in foreign_keys if (link.child.name, link.parent.name) in broken)
@@ -71,25 +72,22 @@ def quarantine_orphans(source: Tables, output: Store, foreign_keys: Sequence[For
 
 def lap_join_audit(laps: DataFrame, stints: DataFrame, pit: DataFrame) -> DataFrame:
     """Per session, the laps that are in no stint, in several, have several stops, are untimed or missing."""
-    covering = (
-        laps.select(*LAP_KEY)
-        .join(stints, list(DRIVER_SESSION))
-        .where(in_stint())
+    covered = (
+        join_stints(laps.select(*LAP_KEY, "lap_duration"), stints, in_stint(), "left")
         .groupBy(*LAP_KEY)
-        .agg(F.count("*").alias("stints"))
+        .agg(F.count("stint_number").alias("stints"), F.first("lap_duration").alias("lap_duration"))
     )
     stops = pit.groupBy(*LAP_KEY).agg(F.count("*").alias("stops"))
     counts = {
         "lap_count": F.count("*"),
-        "uncovered": F.count_if(F.isnull("stints")),
+        "uncovered": F.count_if(F.col("stints") == 0),
         "overlapped": F.count_if(F.col("stints") > 1),
         "multi_stop": F.count_if(F.col("stops") > 1),
         "untimed": F.count_if(F.isnull("lap_duration")),
         "missing_laps": F.max("lap_number").cast("bigint") - F.min("lap_number") + 1 - F.count("*"),
     }
     return (
-        laps.join(covering, list(LAP_KEY), "left")
-        .join(stops, list(LAP_KEY), "left")
+        covered.join(stops, list(LAP_KEY), "left")
         .groupBy(*DRIVER_SESSION)
         .agg(*(count.alias(name) for name, count in counts.items()))
         .groupBy("session_key")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chicane.functions.racing import is_main_race, is_race
-from chicane.operators.keyed import present_in
 from chicane.operators.ordering import order_statistics, percentile_rank, upper_middle_rank
 from chicane.operators.temporal import slice_changes
 from chicane.tables import DRIVER_SESSION
@@ -17,12 +16,8 @@ _BAND_SECONDS = 0.1
 
 def classification(sessions: DataFrame, positions: DataFrame, laps: DataFrame, pit: DataFrame) -> DataFrame:
     """Every race driver's start, finish and changes of position, with their laps and timed stops."""
-
-    def raced(rows: DataFrame) -> DataFrame:
-        return present_in(rows, sessions.where(is_race()), ["session_key"])
-
     order = (
-        slice_changes(raced(positions).dropna(subset=["position"]), DRIVER_SESSION, "date", "position")
+        slice_changes(positions.dropna(subset=["position"]), DRIVER_SESSION, "date", "position")
         .groupBy(*DRIVER_SESSION)
         .agg(
             F.min_by("opening", "slice").alias("start_position"),
@@ -30,12 +25,13 @@ def classification(sessions: DataFrame, positions: DataFrame, laps: DataFrame, p
             F.sum("changes").alias("position_changes"),
         )
     )
-    lap_counts = raced(laps).groupBy(*DRIVER_SESSION).agg(F.count("*").alias("lap_count"))
-    stops = raced(pit).groupBy(*DRIVER_SESSION).agg(F.count("pit_duration").alias("stops"))
+    lap_counts = laps.groupBy(*DRIVER_SESSION).agg(F.count("*").alias("lap_count"))
+    stops = pit.groupBy(*DRIVER_SESSION).agg(F.count("pit_duration").alias("stops"))
     return (
         order.join(lap_counts, list(DRIVER_SESSION), "left")
         .join(stops, list(DRIVER_SESSION), "left")
         .fillna({"lap_count": 0, "stops": 0})
+        .join(sessions.where(is_race()).select("session_key"), "session_key")
         .select(
             *DRIVER_SESSION,
             "start_position",

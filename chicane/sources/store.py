@@ -111,17 +111,24 @@ class Store:
         if table.replaced_by:
             latest = max((int(name.partition("=")[2]) for name in self._entries(table)), default=0)
             path = f"{path}/{REVISION}={latest + 1}"
+        # A write stages its files under its attempt id. With the default id, the files that a killed write
+        # left behind would be committed along with this one's.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        if not table.clustered:
+            rows.select(*table.columns).write.options(**attempt).parquet(path, mode="append")
+            return
         with measured(rows, table, extent) as (batch, extent):
             if extent.rows:
-                # A write stages its files under its attempt id. With the default id, the files that a
-                # killed write left behind would be committed along with this one's.
-                attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
                 arranged(batch, table, extent).options(**attempt).parquet(path, mode="append")
 
     def insert_new(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> None:
         """Write the rows whose key is not stored; a stored row wins. Keys in ``rows`` must be unique."""
+        if self.is_empty(table):
+            self.append(table, rows, extent)
+            return
         with measured(rows, table, extent) as (batch, extent):
-            self.append(table, self.new_rows(table, batch, extent), extent)
+            if extent.rows:
+                self.append(table, self.new_rows(table, batch, extent), extent)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Write rows that replace the stored ones with the same ``table.replaced_by`` values."""
@@ -149,4 +156,5 @@ class Store:
         # Spark takes two reads of one folder for the same data, and would reuse an earlier one's shuffle or
         # cache for a later one. An option that differs tells them apart.
         options = {"basePath": folder, "readId": secrets.token_hex(8)}
-        return self.spark.read.schema(table.ddl).options(**options).parquet(*paths)
+        schema = f"{table.ddl}, {REVISION} int" if table.replaced_by else table.ddl
+        return self.spark.read.schema(schema).options(**options).parquet(*paths)

@@ -27,6 +27,7 @@ class Table:
         time: The column that dates a row. If it is part of the key, the table is laid out by day.
         newest: For logs, in which a key can repeat: the column whose greatest value stands.
         replaced_by: For tables that take upserts: the columns naming what a new revision replaces.
+        clustered: Whether each write is shuffled into key ranges. Logs, which are read whole, are not.
     """
 
     namespace: str
@@ -37,6 +38,7 @@ class Table:
     time: str | None = None
     newest: str | None = None
     replaced_by: tuple[str, ...] = ()
+    clustered: bool = True
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -161,6 +163,7 @@ SESSION_LEDGER = Table(
     "meeting_key bigint, session_key bigint, table_name string, last_ingested timestamp",
     key=LOAD_UNIT,
     newest="last_ingested",
+    clustered=False,
 )
 CHUNK_LEDGER = Table(
     "ledgers",
@@ -169,6 +172,7 @@ CHUNK_LEDGER = Table(
     key=(*CAR, "table_name", "date_from"),
     not_null=(*CAR, "table_name"),
     newest="last_ingested",
+    clustered=False,
 )
 ANSWERS = Table(
     "ledgers",
@@ -176,6 +180,7 @@ ANSWERS = Table(
     f"""response_id bigint, {_REQUEST}, attempts int, status int, outcome string, records bigint,
     wait_seconds bigint, fetched_at timestamp, body string""",
     key=("response_id",),
+    clustered=False,
 )
 FAILED_REQUESTS = Table(
     "ledgers",
@@ -184,12 +189,14 @@ FAILED_REQUESTS = Table(
     key=("endpoint", "page_number", "meeting_key", "session_key", "driver_number", "date_from"),
     not_null=("endpoint",),
     newest="failed_at",
+    clustered=False,
 )
 QUARANTINE = Table(
     "ledgers",
     "quarantine",
     f"table_name string, fingerprint string, reason string, detail string, {_CAR}, record string",
     key=("table_name", "fingerprint"),
+    clustered=False,
 )
 
 FEATURES = Table(
@@ -247,13 +254,14 @@ CIRCUIT_POINTS = Table(
 
 _EVENT = f"message_id bigint, {_CAR}, event_time timestamp, event_second timestamp"
 
-POSITION_EVENTS = Table("live", "position_events", f"{_EVENT}, position int", key=("message_id",))
-CAR_EVENTS = Table("live", "car_data_events", f"{_EVENT}, {_CHANNELS}", key=("message_id",))
+POSITION_EVENTS = Table("live", "position_events", f"{_EVENT}, position int", key=("message_id",), clustered=False)
+CAR_EVENTS = Table("live", "car_data_events", f"{_EVENT}, {_CHANNELS}", key=("message_id",), clustered=False)
 REJECTED_MESSAGES = Table(
     "live",
     "rejected_messages",
     f"{_EVENT}, position int, {_CHANNELS}, topic string, verdict string, payload string",
     key=("message_id", "topic"),
+    clustered=False,
 )
 POSITION_SPEED = Table(
     "live",

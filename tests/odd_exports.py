@@ -27,7 +27,8 @@ class Championship:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
         self.tables: dict[str, list[dict]] = {}
-        for number in range(6):
+        self.served: dict[str, list[dict]] = {}
+        for number in range(10):
             self.meeting(number)
         for name, id_column in (("api_responses", "response_id"), ("topic_messages", "message_id")):
             for place, row in enumerate(self.tables[name]):
@@ -69,6 +70,10 @@ class Championship:
         return record | ({"Session_Key": 1, "note": 'a "b":1.50,'} if self.chance(0.05) else {})
 
     def serve(self, endpoint: str, rows: list[dict], **parameters: object) -> None:
+        """Record the attempts at one request. An answer may include a stray row from another request."""
+        served = self.served.setdefault(endpoint, [])
+        served.extend(rows)
+        rows = rows + self.random.sample(served, self.pick(0, 1))
         failures = [self.pick(None, 429, 429, 500, 599) for _ in range(self.pick(0, 0, 0, 0, 0, 0, 1, 1, 2, 4, 6))]
         statuses = [*failures, 404 if self.chance(0.05) else 200, *([200] if self.chance(0.2) else [])]
         for status in statuses if self.chance(0.93) else failures:
@@ -99,7 +104,7 @@ class Championship:
 
     def meeting(self, number: int) -> None:
         key = number + self.pick(10, BIG)
-        day = datetime(2023, 12, 31, 23, 55, tzinfo=UTC) + timedelta(days=90 * (number - 3))
+        day = datetime(2023, 12, 31, 23, 55, tzinfo=UTC) + timedelta(days=60 * (number - 5))
         venue = {
             "meeting_key": key,
             "location": self.pick('São "P", SP', " two\nlines ", "a\r\nb\\", "", None),
@@ -112,7 +117,7 @@ class Championship:
         self.serve("meetings", [row, row], page_number=number)
         first_key = self.pick(90, BIG) + 4 * number
         sessions = [self.session(first_key + n, venue, day + timedelta(days=n - 3), n) for n in range(4)]
-        self.export("sessions", sessions, 0 if number == 4 else 0.95)
+        self.export("sessions", sessions, 0 if number in (4, 7) else 0.95)
         self.serve("sessions", sessions, meeting_key=key)
 
     def session(self, key: int, venue: dict, start: datetime, kind: int) -> dict:

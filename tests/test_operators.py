@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chicane.operators.constraints import key_health, missing_parents
-from chicane.operators.keyed import absent_from, broadcast_if_small, first_per_key, present_in
+from chicane.operators.keyed import BROADCAST_ROWS, Lookup, absent_from, first_per_key, present_in
 from chicane.operators.ordering import (
     number_by_time,
     order_statistics,
@@ -135,10 +135,14 @@ def test_first_per_key_limits_rows_before_the_shuffle(spark):
     assert "Partial" in physical_plan(firsts).partition("Exchange")[2]
 
 
-def test_only_a_small_table_is_marked_for_broadcast(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_is_salted_and_gives_the_same_rows(spark, entries, how):
+    rows, names = frame(spark, SERIES, entries), frame(spark, "k int, name string", [(0, "a"), (1, None), (9, "z")])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plans = [physical_plan(spark.range(50).join(broadcast_if_small(spark.range(n), 10), "id")) for n in (10, 11)]
-    assert ["Broadcast" in plan for plan in plans] == [True, False]
+        for size, broadcast in ((3, True), (BROADCAST_ROWS + 1, False)):
+            joined = Lookup(names, ["k"], size).join_to(rows, how, spread_by=["t"])
+            assert ("Broadcast" in physical_plan(joined)) == broadcast
+            assert rows_of(joined) == rows_of(rows.join(names, "k", how))
 
 
 def test_key_health_tells_copies_from_conflicts(spark):

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from chicane.operators.keyed import union_all
 from chicane.session import run_together
 from chicane.sources.exports import Exports
-from chicane.sources.layout import DAY, Extent
-from chicane.sources.store import REVISION, Store
+from chicane.sources.layout import DAY, REVISION, Extent
+from chicane.sources.store import Store
 from chicane.tables import EXPORTED_TABLES, STORE_TABLES, Table
 
 

@@ -19,7 +19,7 @@ from chicane.plans.features import build_features, features_of
 from chicane.scratch import materialize, scratch_path
 from chicane.sources.api import RecordedApi
 from chicane.sources.exports import Exports
-from chicane.sources.layout import DAY, rewrite_days
+from chicane.sources.layout import DAY, DailyTable
 from chicane.sources.store import Store
 from chicane.tables import (
     BEST_LAPS,
@@ -171,7 +171,9 @@ def lap_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 def telemetry_day_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Write the telemetry by day, ordered by car and time, and count what each day holds per session."""
-    written = rewrite_days(*_scan(spark, folder, CAR_DATA), CAR_DATA, scratch_path(spark, "telemetry"))
+    days = DailyTable(spark, CAR_DATA, scratch_path(spark, "telemetry"))
+    days.rewrite(Exports(spark, folder).scan(CAR_DATA))
+    written = days.read()
     return written.groupBy(DAY, "session_key").agg(
         F.count("*").alias("samples"),
         F.count_distinct("driver_number").alias("drivers"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
 
@@ -9,10 +10,10 @@ class Folder:
     """A folder on local disk, HDFS or an object store. It offers no way to remove anything."""
 
     def __init__(self, spark: SparkSession, path: str):
-        context = spark.sparkContext
-        self._new_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
-        self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+        self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def create(self) -> None:
         if not self._system.mkdirs(self._path):
@@ -20,17 +21,25 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark would read; none if the folder is absent."""
-        return sorted(self._entries())
+        paths = self._paths(self._system.listStatus(self._path)) if self._system.exists(self._path) else []
+        names = (path.rpartition("/")[2] for path in paths)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def modified(self) -> dict[str, int]:
-        """When each entry was last changed, in milliseconds since the epoch."""
-        return {name: entry.getModificationTime() for name, entry in self._entries().items()}
+    def find(self, pattern: str) -> list[str]:
+        """The full paths under the folder that match a glob pattern."""
+        return self._paths(self._system.globStatus(self._new_path(self._path, pattern)))
+
+    def modified(self, name: str) -> int:
+        """When an entry was last changed, in milliseconds since the epoch."""
+        return self._system.getFileStatus(self._new_path(self._path, name)).getModificationTime()
 
     def set_modified(self, name: str, millis: int) -> None:
         self._system.setTimes(self._new_path(self._path, name), millis, -1)
-
-    def _entries(self) -> dict:
-        if not self._system.exists(self._path):
-            return {}
-        named = ((entry.getPath().getName(), entry) for entry in self._system.listStatus(self._path))
-        return {name: entry for name, entry in named if not name.startswith(("_", "."))}
+        if self.modified(name) != millis:
+            raise OSError(f"the file system of {self._path} does not let modification times be set")
+
+    def _paths(self, entries: JavaArray) -> list[str]:
+        """Joined inside the JVM, because fetching them one by one takes several calls each."""
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return listed.mkString("\n").splitlines()

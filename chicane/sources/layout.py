@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import secrets
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 
 from chicane.functions.times import utc_day
 from chicane.session import cached
+from chicane.sources.folders import Folder
 from chicane.tables import Table
 
 DAY = "event_day"
+REVISION = "revision"
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 5_000_000
 
@@ -63,27 +66,60 @@ def measured(rows: DataFrame, table: Table, extent: Extent | None = None) -> Ite
         yield batch, Extent.of(batch, table)
 
 
-def arranged(rows: DataFrame, table: Table, extent: Extent) -> DataFrameWriter:
-    """A writer that puts ``rows`` into files sorted by key, in one folder per UTC day for a time series.
+def arranged(rows: DataFrame, table: Table, extent: Extent, revision: int | None = None) -> DataFrameWriter:
+    """An appending writer that sorts ``rows`` by key, into one folder per UTC day and per revision, if any.
 
     Files cover ranges of the whole key, so a very large day or session is divided among many tasks.
     """
     rows = rows.select(*table.columns)
-    order = list(table.key)
+    folders = [DAY] if table.by_day else []
     if table.by_day:
         rows = rows.withColumn(DAY, utc_day(table.time))
-        order.insert(0, DAY)
-    writer = rows.repartitionByRange(extent.tasks(rows.sparkSession), *order).sortWithinPartitions(*order).write
-    return writer.partitionBy(DAY) if table.by_day else writer
+    rows = rows.repartitionByRange(extent.tasks(rows.sparkSession), *folders, *table.key)
+    if revision is not None:
+        rows = rows.withColumn(REVISION, F.lit(revision))
+        folders.append(REVISION)
+    return appending(rows.sortWithinPartitions(*folders, *table.key)).partitionBy(*folders)
 
 
-def rewrite_days(rows: DataFrame, table: Table, path: str) -> DataFrame:
-    """Write the distinct rows of a time series by day, and return the whole table at ``path``.
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files, none of which shows before all have been written."""
+    # A write stages its files under its attempt id. With the default id, the files that a killed write left
+    # behind would be committed along with this one's.
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
 
-    A day that occurs in ``rows`` is replaced by them; every other day is left as it is.
+
+def next_revision(revision_folders: Iterable[str]) -> int:
+    return max(map(_revision_of, revision_folders), default=0) + 1
+
+
+def _revision_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+@dataclass(frozen=True)
+class DailyTable:
+    """A time series in ``<path>/event_day=<day>/revision=<n>``, which is rewritten a whole day at a time.
+
+    A day's newest revision stands. Earlier ones stay on disk, so a rewrite never breaks a running reader.
     """
-    if not table.by_day:
-        raise ValueError(f"{table.name} is not a time series")
-    writer = arranged(rows.dropDuplicates(list(table.key)), table, Extent.of(rows, table))
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(f"{table.ddl}, {DAY} date").parquet(path)
+
+    spark: SparkSession
+    table: Table
+    path: str
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace each day that occurs in ``rows`` by its distinct rows. Other days are left as they are."""
+        if not self.table.by_day:
+            raise ValueError(f"{self.table.name} is not a time series")
+        distinct, extent = rows.dropDuplicates(list(self.table.key)), Extent.of(rows, self.table)
+        arranged(distinct, self.table, extent, next_revision(self._revisions())).parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """The current rows with their ``event_day``, a filter on which opens only those days."""
+        newest = {folder.rpartition("/")[0]: folder for folder in sorted(self._revisions(), key=_revision_of)}
+        reader = self.spark.read.schema(f"{self.table.ddl}, {DAY} date").option("basePath", self.path)
+        return reader.parquet(*newest.values()).drop(REVISION)
+
+    def _revisions(self) -> list[str]:
+        return Folder(self.spark, self.path).find(f"{DAY}=*/{REVISION}=*")

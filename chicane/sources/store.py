@@ -16,11 +16,9 @@ from chicane.operators.keyed import BROADCAST_ROWS, absent_from, newest_per_key,
 from chicane.scratch import scratch_path
 from chicane.sources.exports import Exports
 from chicane.sources.folders import Folder
-from chicane.sources.layout import DAY, Extent, arranged, measured
+from chicane.sources.layout import DAY, REVISION, Extent, appending, arranged, measured, next_revision
 from chicane.tables import EXPORTED_TABLES, SESSION_LEDGER, Table
 
-REVISION = "revision"
-
 
 class Store:
     """The tables under ``root``, in ``v<edition>/<namespace>/<table>``.
@@ -107,19 +105,13 @@ class Store:
         that knows an ``extent`` containing the rows saves caching and measuring them.
         """
         self.create(table)
-        path = self.path(table)
-        if table.replaced_by:
-            latest = max((int(name.partition("=")[2]) for name in self._entries(table)), default=0)
-            path = f"{path}/{REVISION}={latest + 1}"
-        # A write stages its files under its attempt id. With the default id, the files that a killed write
-        # left behind would be committed along with this one's.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         if not table.clustered:
-            rows.select(*table.columns).write.options(**attempt).parquet(path, mode="append")
+            appending(rows.select(*table.columns)).parquet(self.path(table))
             return
+        revision = next_revision(self._entries(table)) if table.replaced_by else None
         with measured(rows, table, extent) as (batch, extent):
             if extent.rows:
-                arranged(batch, table, extent).options(**attempt).parquet(path, mode="append")
+                arranged(batch, table, extent, revision).parquet(self.path(table))
 
     def insert_new(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> None:
         """Write the rows whose key is not stored; a stored row wins. Keys in ``rows`` must be unique."""

@@ -36,17 +36,18 @@ def write_arrivals(rows: DataFrame, path: str, order: Sequence[str], columns: Se
     by modification time, so the new files are stamped one after the other.
     """
     spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
-    earlier = folder.modified()
+    earlier = set(folder.names())
     ordered = rows.repartitionByRange(shuffle_width(spark), *order).sortWithinPartitions(*order)
     ordered.select(*columns).write.option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(path, mode="append")
 
-    added = sorted(set(folder.names()) - set(earlier), key=lambda name: (int(name.split("-")[1]), len(name), name))
-    start = max(int(time.time()), max(earlier.values(), default=0) // 1000 + 1)
-    stamps = {name: (start + place) * 1000 for place, name in enumerate(added)}
-    for name, stamp in stamps.items():
-        folder.set_modified(name, stamp)
-    if folder.modified() != earlier | stamps:
-        raise OSError(f"{path} does not keep modification times, so its files cannot be put in order")
+    latest = max([int(time.time()), *(folder.modified(name) // 1000 for name in earlier)])
+    for second, name in enumerate(sorted(set(folder.names()) - earlier, key=_file_order), latest + 1):
+        folder.set_modified(name, second * 1000)
+
+
+def _file_order(name: str) -> tuple[int, int, str]:
+    """Sorts ``part-<task>-<write>-c<file>`` by number, also where a number outgrows its padding."""
+    return int(name.split("-")[1]), len(name), name
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: str, batches: int = 1) -> DataFrame:

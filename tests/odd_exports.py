@@ -15,6 +15,7 @@ from tests.support import write_exports
 
 BIG = 5_000_000_000
 DRIVERS = (1, 7, 44, BIG + 3)
+TEAMS = ("Arrow", "Arrow", "Arrow", "Arrow", "Arrow ", None)
 COMPOUNDS = ("SOFT", "SOFT", "HARD", "HARD", "MEDIUM", "TEST_UNKNOWN", "soft ", "", "ÜBER", None)
 UNREADABLE = ("", "n/a", "2024-02-30T10:00:00", "2024-05-01", "2024-05-01T10:00:00+0200", "2024-05-01T24:00:00Z")
 SESSION_KINDS = (("Practice 1", "Practice"), ("Qualifying", "Qualifying"), ("Sprint", "Race"), ("Race", "Race"))
@@ -196,7 +197,7 @@ class Championship:
             self.send("position_topic", positions)
             self.send("car_data_topic", samples)
         return {
-            "drivers": [car | {"broadcast_name": self.often("Š ONE"), "team_name": self.pick("A", "A", "A ", None)}],
+            "drivers": [car | {"broadcast_name": self.often("Š ONE"), "team_name": self.pick(*TEAMS)}],
             "laps": laps,
             "stints": stints,
             "pit": series(3, pit_duration=(21.5, 22.0, 22.05, 900.0), lap_number=(2, 2, 5)),

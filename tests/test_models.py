@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chicane.duckdb_sql import complete, statement
+from chicane.duckdb_sql import statement
 from chicane.ml import experiments, neural, queries, serving, splits
 from chicane.ml.network import Network, Settings, _descend, fit_network
 from chicane.ml.regression import feature_table, fit_models, score
@@ -30,8 +30,7 @@ def features(spark, sample):
 @pytest.fixture(scope="module")
 def laps(sample):
     """The training set with each session's draw and side, from SQL."""
-    sql = "-- uses: split_by_session\nFROM training_set JOIN split_by_session USING (circuit_key, session_key)"
-    return run_sql(sample, complete(sql)).to_pandas()
+    return run_sql(sample, statement("sided_training_set")).to_pandas()
 
 
 def least_squares(train, test):

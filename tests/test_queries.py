@@ -5,7 +5,7 @@ from importlib.resources import files
 import pytest
 
 from chicane.cli import named_queries
-from chicane.duckdb_sql import complete, statement
+from chicane.duckdb_sql import statement
 from tests.support import assert_same_table, rows_of, run_sql, write_exports
 
 QUERIES = named_queries()
@@ -45,10 +45,7 @@ def test_empty_exports_give_an_empty_result(spark, tmp_path, name):
 
 
 def test_sketched_lap_quantiles_are_within_a_percent_of_their_rank(spark, folder):
-    sql = """SELECT circuit_key, year, session_type, list(lap_duration)
-             FROM (SELECT DISTINCT * FROM laps) JOIN sessions USING (session_key)
-             WHERE lap_duration IS NOT NULL GROUP BY ALL"""
-    groups = {row[:3]: row[3] for row in rows_of(run_sql(folder, sql))}
+    groups = {row[:3]: row[3] for row in rows_of(run_sql(folder, statement("grouped_lap_times")))}
     found = rows_of(QUERIES["lap_time_quantiles"](spark, folder))
     assert [row[:5] for row in found] == [(*key, len(times), min(times)) for key, times in groups.items()]
     for row in found:
@@ -60,8 +57,7 @@ def test_sketched_lap_quantiles_are_within_a_percent_of_their_rank(spark, folder
 
 
 def test_sketched_distinct_counts_are_close_to_the_exact_ones(spark, folder):
-    sql = "-- uses: record_fields\nSELECT endpoint, field_name, count(text) AS n, count(DISTINCT text) AS d"
-    exact = rows_of(run_sql(folder, complete(f"{sql} FROM record_fields GROUP BY ALL")))
+    exact = rows_of(run_sql(folder, statement("exact_distinct_counts")))
     found = rows_of(QUERIES["field_distinct_counts"](spark, folder))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     for (*_, estimate), (*_, count) in zip(found, exact):

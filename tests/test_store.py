@@ -3,6 +3,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from chicane.ingest.bootstrap import bootstrap, register_tables
 from chicane.scratch import materialize, shared_folder
 from chicane.sources import store as store_module
 from chicane.sources.exports import Exports
-from chicane.sources.layout import rewrite_days
+from chicane.sources.layout import DailyTable
 from chicane.sources.store import Store
 from chicane.tables import BEST_LAPS, CIRCUIT_POINTS, DRIVERS, POSITION_SPEED, POSITIONS, STORE_TABLES
 from tests.support import at, frame, rows_of, write_exports
@@ -99,12 +100,14 @@ def test_an_upsert_replaces_a_whole_outline_and_no_other(spark, store):
 
 
 def test_a_rewritten_day_replaces_only_itself_and_is_sorted(spark, tmp_path):
-    path = tmp_path / "days"
-    rewrite_days(positions(spark, update(1, 0, 1), update(1, DAY, 1)), POSITIONS, str(path))
+    days = DailyTable(spark, POSITIONS, str(tmp_path / "days"))
+    days.rewrite(positions(spark, update(1, 0, 1), update(1, DAY, 1)))
     again = [update(2, 1, 2), update(1, 9, 2), update(1, 5, 2), update(1, 5, 2)]
-    table = rewrite_days(positions(spark, *again), POSITIONS, str(path))
-    assert rows_of(table, "event_day", "position") == [(date(2024, 5, 1), 2)] * 3 + [(date(2024, 5, 2), 1)]
-    assert pq.read_table(path / "event_day=2024-05-01")["driver_number"].to_pylist() == [1, 1, 2]
+    for _ in range(2):
+        days.rewrite(positions(spark, *again))
+    assert rows_of(days.read(), "event_day", "position") == [(date(2024, 5, 1), 2)] * 3 + [(date(2024, 5, 2), 1)]
+    in_file = pq.read_table(tmp_path / "days" / "event_day=2024-05-01" / "revision=3")
+    assert in_file["date"].cast(pa.timestamp("us", "UTC")).to_pylist() == [at(5), at(9), at(1)]
 
 
 def test_bootstrap_can_be_repeated_and_declares_its_tables(spark, store, tmp_path):

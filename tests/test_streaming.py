@@ -97,13 +97,15 @@ def test_a_restart_replays_only_the_unfinished_batch(spark, odd_folder, wire, st
 
 
 def test_replayed_history_equals_a_brute_force_match(spark, folder):
-    def stored(table, *columns):
-        second = "driver_number, session_key, meeting_key, date_trunc('second', date)"
-        sql = f"SELECT {second}, {', '.join(columns)} FROM {table} WHERE meeting_key IS NOT NULL"
-        return rows_of(run_sql(folder, sql))
-
-    found = rows_of(queries.replay_position_speed(spark, folder))
-    assert_enriched(found, stored("positions", "date", "position"), stored("car_data", "speed"))
+    updates, samples = [], []
+    columns = ("feed", *CAR_SECOND[:3], "date", "position", "speed")
+    for feed, *car, time, position, speed in rows_of(run_sql(folder, statement("feed_events")), *columns):
+        second = (*car, time.replace(microsecond=0))
+        if feed == "position":
+            updates.append((*second, time, position))
+        elif None not in car:
+            samples.append((*second, speed))
+    assert_enriched(rows_of(queries.replay_position_speed(spark, folder)), updates, samples)
 
 
 def test_thinning_keeps_one_whole_sample_per_car_and_second(spark, folder):

@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chicane import tables
 from chicane.ingest import bootstrap, incremental, profile, telemetry
@@ -57,8 +58,10 @@ def _api(spark: SparkSession, args: Namespace) -> Api:
     return RecordedApi.from_exports(spark, args.recorded)
 
 
-def _topics(spark: SparkSession, args: Namespace) -> Topics:
-    return KafkaTopics(spark, args.kafka) if args.kafka else FolderTopics(spark, args.topic_folder)
+def _topics(spark: SparkSession, args: Namespace, pause_seconds: float = 0.0) -> Topics:
+    if args.kafka:
+        return KafkaTopics(spark, args.kafka, pause_seconds=pause_seconds)
+    return FolderTopics(spark, args.topic_folder)
 
 
 def _database(spark: SparkSession, settings_file: str) -> DatabaseTables:
@@ -103,7 +106,8 @@ def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Add the features of all new laps to the features table."""
     store = _store(spark, args)
-    features.build_features(_source(spark, args), store)
+    only_sessions = F.col("session_key").isin(args.sessions) if args.sessions else None
+    features.build_features(_source(spark, args), store, only_sessions)
     if args.to_database:
         _database(spark, args.to_database).insert_new(tables.FEATURES, store.read(tables.FEATURES))
 
@@ -150,7 +154,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Replay stored positions and telemetry onto their topics, in 30-second slices."""
-    publishing.publish_history(_source(spark, args), _topics(spark, args), period=args.period)
+    publishing.publish_history(_source(spark, args), _topics(spark, args, args.pause), period=args.period)
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:
@@ -159,7 +163,8 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     output = _database(spark, args.to_database) if args.to_database else _store(spark, args)
     streams = topics.subscribe(args.position_topic), topics.subscribe(args.car_topic)
     sink = runner.insert_into(output, tables.POSITION_SPEED)
-    enrichment.run_position_speed(*streams, sink, args.checkpoint, args.every).awaitTermination()
+    slack = timedelta(seconds=args.slack)
+    enrichment.run_position_speed(*streams, sink, args.checkpoint, args.every, slack).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -213,7 +218,8 @@ def _parser() -> ArgumentParser:
     option("--tables", nargs="+", default=list(ENDPOINTS), metavar="TABLE")
     option("--output", required=True, help="a new folder for the statements")
 
-    command("features", _features, store, source, sink)
+    option = command("features", _features, store, source, sink)
+    option("--sessions", nargs="+", type=int, metavar="KEY", help="compute only these sessions")
     command("marts", _marts, store)
 
     option = command("evaluate", _evaluate, store, source)
@@ -227,10 +233,12 @@ def _parser() -> ArgumentParser:
 
     option = command("publish", _publish, store, source, topics)
     option("--period", nargs=2, type=datetime.fromisoformat, metavar=("AFTER", "UNTIL"), help="the slices to send")
+    option("--pause", type=float, default=0, help="seconds to wait after each slice sent to Kafka")
 
     option = command("live", _live, store, topics, sink)
     option("--checkpoint", required=True, help="the folder in which progress is saved")
     option("--every", help="keep running, with a batch this often, such as '2 seconds'")
+    option("--slack", type=float, default=0, help="seconds by which a topic's partitions may be read out of step")
     option("--position-topic", default=POSITION_FEED.topic)
     option("--car-topic", default=CAR_FEED.topic)
 

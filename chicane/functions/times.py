@@ -23,10 +23,20 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The same instant in UTC. A ``datetime`` without a zone is taken to be UTC already."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def instant(moment: datetime) -> Column:
-    """A literal instant. A ``datetime`` without a zone is taken as UTC."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return F.timestamp_micros(F.lit(micros(aware - EPOCH)))
+    """A literal instant."""
+    return F.timestamp_micros(F.lit(micros(in_utc(moment) - EPOCH)))
+
+
+def days_before(end: datetime, width: timedelta) -> list[str]:
+    """The UTC days, as ``YYYY-MM-DD``, that the ``width`` up to and including ``end`` touches."""
+    first, last = (in_utc(end) - width).date(), in_utc(end).date()
+    return [str(first + timedelta(days=days)) for days in range((last - first).days + 1)]
 
 
 def parse_time(text: ColumnOrName) -> Column:

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chicane.functions.times import instant, micros, seconds_between, time_bucket
+from chicane.functions.times import in_utc, instant, micros, seconds_between, time_bucket
 
 SLICE = timedelta(minutes=1)
 SLOT = "time_slot"
@@ -138,6 +138,6 @@ def trailing_slice(
     series: DataFrame, time: str, end: datetime, width: timedelta, include_start: bool
 ) -> DataFrame:
     """The entries in the ``width`` up to and including ``end``. The bounds reach the file scan."""
-    start = instant(end - width)
+    start = instant(in_utc(end) - width)
     after_start = F.col(time) >= start if include_start else F.col(time) > start
     return series.where(after_start & (F.col(time) <= instant(end)))

@@ -9,7 +9,7 @@ from chicane.functions.json_text import encode_object
 from chicane.functions.racing import is_race, lap_start_time
 from chicane.functions.times import seconds_between
 from chicane.operators.constraints import null_columns
-from chicane.operators.keyed import first_per_key, present_in
+from chicane.operators.keyed import Lookup, first_per_key
 from chicane.plans.laps import in_stint
 from chicane.scratch import materialize
 from chicane.session import run_together
@@ -107,10 +107,12 @@ def _with_race_order(laps: DataFrame) -> DataFrame:
 
 def features_of(tables: Tables, only_sessions: Column | None = None) -> DataFrame:
     """The features of all stored laps, or of the sessions that meet a condition."""
-    sessions, laps = tables.read(SESSIONS), tables.read(LAPS)
+    sessions = tables.read(SESSIONS)
+    facts = [tables.read(LAPS), tables.scan(POSITIONS), tables.read(PIT), tables.read(STINTS)]
     if only_sessions is not None:
-        laps = present_in(laps, sessions.where(only_sessions), ["session_key"])
-    return lap_features(sessions, laps, tables.scan(POSITIONS), tables.read(PIT), tables.read(STINTS))
+        chosen = Lookup.counted(sessions.where(only_sessions).select("session_key"), ["session_key"])
+        facts = [chosen.join_to(rows, "left_semi", spread_by=["driver_number"]) for rows in facts]
+    return lap_features(sessions, *facts)
 
 
 def build_features(source: Tables, output: Store, only_sessions: Column | None = None) -> DataFrame:

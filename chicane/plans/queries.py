@@ -185,9 +185,8 @@ def telemetry_day_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 def trailing_time_slice(spark: SparkSession, folder: str) -> DataFrame:
     """The 30 seconds of both feeds that end with the last position update of a car with telemetry."""
-    feeds = _scan(spark, folder, POSITIONS, CAR_DATA)
-    end = telemetry.last_update_with_telemetry(*feeds)
-    return telemetry.recent_events(*feeds, end or times.EPOCH).where(F.lit(end is not None))
+    end = telemetry.last_update_with_telemetry(*_scan(spark, folder, POSITIONS, CAR_DATA))
+    return telemetry.recent_events(Exports(spark, folder), end or times.EPOCH).where(F.lit(end is not None))
 
 
 def ordered_event_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.functions.conditions import Condition, all_of
-from chicane.functions.times import EPOCH, floor_time
+from chicane.functions.times import EPOCH, days_before, floor_time
 from chicane.operators.keyed import present_in, union_all
 from chicane.operators.ordering import write_in_order
 from chicane.operators.temporal import interval_join, slice_changes, trailing_slice
 from chicane.plans.laps import lap_spans
-from chicane.tables import CAR, DRIVER_SESSION, LAP_KEY, POSITION_SPEED, SAMPLE_KEY
+from chicane.sources.exports import Tables
+from chicane.tables import CAR, CAR_DATA, DRIVER_SESSION, LAP_KEY, POSITION_SPEED, POSITIONS, SAMPLE_KEY
 
 FEED_SLICE = timedelta(seconds=30)
 FULLY_PRESSED = 100
@@ -42,17 +43,17 @@ def last_update_with_telemetry(positions: DataFrame, car_data: DataFrame) -> dat
 
 
 def recent_events(
-    positions: DataFrame,
-    car_data: DataFrame,
+    tables: Tables,
     end: datetime,
     width: timedelta = FEED_SLICE,
     positions_include_start: bool = False,
     car_data_includes_start: bool = True,
 ) -> DataFrame:
     """The distinct position updates and samples in the ``width`` up to and including ``end``."""
+    days = days_before(end, width)
     return _both_feeds(
-        trailing_slice(positions, "date", end, width, positions_include_start),
-        trailing_slice(car_data, "date", end, width, car_data_includes_start),
+        trailing_slice(tables.scan(POSITIONS, days), "date", end, width, positions_include_start),
+        trailing_slice(tables.scan(CAR_DATA, days), "date", end, width, car_data_includes_start),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -17,14 +18,17 @@ _WITHOUT_REPEATS = (MEETINGS, SESSIONS)
 
 
 class Tables(Protocol):
-    """Anything that serves typed tables: a folder of exports, or a store."""
+    """Anything that serves typed tables: a folder of exports, a store or a database.
+
+    ``days`` are the UTC days of a time series that the caller needs. Rows of other days may be left out.
+    """
 
     spark: SparkSession
 
-    def scan(self, table: Table) -> DataFrame:
+    def scan(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """Every row, perhaps more than once. It saves a shuffle where repeats do no harm."""
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """One row per key."""
 
 
@@ -53,18 +57,16 @@ class Exports:
 
     def check_columns(self, table: Table) -> None:
         """Refuse an export that lacks a declared column, which would otherwise be read as nulls."""
-        found = self.spark.read.parquet(self.path(table)).columns
-        if missing := [name for name in table.columns if name not in found]:
-            raise ValueError(f"{self.path(table)} lacks the columns {missing}")
+        table.check_columns(self.spark.read.parquet(self.path(table)).columns, self.path(table))
 
     def raw(self, table: Table) -> DataFrame:
         """The rows exactly as exported, with time text unparsed."""
         return self.spark.read.schema(export_schema(table)).parquet(self.path(table))
 
-    def scan(self, table: Table) -> DataFrame:
+    def scan(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         return with_store_types(self.raw(table), table)
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         rows = self.scan(table)
         if table.newest:
             return newest_per_key(rows, table.key, table.newest)

@@ -7,7 +7,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from email.utils import parsedate_to_datetime
 from functools import partial
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chicane.functions.conditions import Condition
-from chicane.scratch import materialize
+from chicane.scratch import scratch_path
+from chicane.session import cached
 from chicane.sources.api import (
     API_FIELDS,
     RATE_LIMITED,
@@ -31,6 +32,7 @@ from chicane.sources.api import (
     requests_for,
     settle,
 )
+from chicane.tables import API_RESPONSES
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -100,12 +102,14 @@ class LiveApi:
     """Answers requests over HTTP, with at most ``connections`` of them open across the cluster.
 
     The attempts are written to the shared folder before anything reads them, so later steps never repeat
-    a request. A task that is lost asks again for its own share, and only one copy of it is kept.
+    a request. Requests go out in waves of about ``requests_per_task`` per connection. A task that is lost
+    asks again for just that share, and only one copy of it is kept.
     """
 
     spark: SparkSession
     base_url: str
     connections: int = 4
+    requests_per_task: int = 1000
     policy: RetryPolicy = RetryPolicy()
     get: Callable[[str], Reply] = http_get
     sleep: Callable[[float], None] = time.sleep
@@ -113,16 +117,17 @@ class LiveApi:
     def record(self, requests: DataFrame) -> DataFrame:
         """Make the requests and return every attempt, in the form that ``RecordedApi`` replays."""
         url = F.concat(F.lit(f"{self.base_url.rstrip('/')}/"), "url").alias("url")
-        shares = requests.select(*REQUEST, url).distinct().repartition(self.connections, "url")
-        work = partial(
-            _attempt_all,
-            get=self.get,
-            sleep=self.sleep,
-            attempts=self.policy.attempts,
-            backoff_seconds=self.policy.backoff_seconds,
-        )
-        attempts = shares.mapInArrow(work, f"{shares.drop('url').schema.toDDL()}, {_ATTEMPT_DDL}")
-        return materialize(attempts.select(F.monotonically_increasing_id().alias("response_id"), "*"), "attempts")
+        work = partial(_attempt_all, get=self.get, sleep=self.sleep, **asdict(self.policy))
+        schema = f"{requests.select(*REQUEST).schema.toDDL()}, {_ATTEMPT_DDL}"
+        path = scratch_path(self.spark, "attempts")
+        with cached(requests.select(*REQUEST, url).distinct()) as owed:
+            waves = ceil(owed.count() / (self.connections * self.requests_per_task)) or 1
+            for wave in range(waves):
+                in_wave = F.pmod(F.xxhash64("url"), F.lit(waves)) == wave
+                shares = owed.where(in_wave).repartition(self.connections, "url")
+                response_id = F.monotonically_increasing_id() * waves + wave
+                shares.mapInArrow(work, schema).withColumn("response_id", response_id).write.parquet(path, "append")
+        return self.spark.read.schema(API_RESPONSES.ddl).parquet(path)
 
     def fetch(self, requests: DataFrame, endpoints: Sequence[str]) -> DataFrame:
         return settle(self.record(requests), self.policy)

@@ -8,12 +8,15 @@ from __future__ import annotations
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 from math import ceil
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chicane.functions.times import time_bucket
+from chicane.scratch import materialize
 from chicane.session import shuffle_width
 from chicane.sources.folders import Folder
 from chicane.tables import TOPIC_MESSAGES
@@ -105,10 +108,19 @@ class KafkaTopics:
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    step: timedelta = timedelta(seconds=30)
+    pause_seconds: float = 0.0
 
     def publish(self, rows: DataFrame, payload: Column, then_by: Sequence[str]) -> None:
-        """Tasks send side by side, so order holds within a task and between calls."""
-        records = to_kafka(rows.sortWithinPartitions("received_at", *then_by), payload)
+        """Tasks send side by side, so order is kept by sending one ``step`` of arrival time after another."""
+        order = ["step", "received_at", *then_by]
+        stepped = rows.withColumn("step", time_bucket("received_at", self.step))
+        outbox = materialize(stepped.repartitionByRange(*order).sortWithinPartitions(*order), "outbox")
+        for (step,) in outbox.select("step").distinct().sort("step").toLocalIterator():
+            self.send(to_kafka(outbox.where(F.col("step") == step), payload))
+            time.sleep(self.pause_seconds)
+
+    def send(self, records: DataFrame) -> None:
         records.write.format("kafka").options(**self._options()).save()
 
     def subscribe(self, *names: str) -> DataFrame:

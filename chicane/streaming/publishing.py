@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.functions.json_text import encode_object
-from chicane.functions.times import floor_time, shift_time
+from chicane.functions.times import days_before, floor_time, in_utc, shift_time
 from chicane.operators.keyed import union_all
 from chicane.operators.temporal import trailing_slice
 from chicane.plans.telemetry import FEED_SLICE
@@ -28,6 +28,15 @@ def in_slices(rows: DataFrame, feed: Feed, width: timedelta = FEED_SLICE) -> Dat
     return rows.select(F.explode(ends).alias("received_at"), F.lit(feed.topic).alias("topic"), *rows.columns)
 
 
+def _sliced(tables: Tables, feed: Feed, width: timedelta, period: Sequence[datetime] | None) -> DataFrame:
+    if not period:
+        return in_slices(tables.read(feed.table), feed, width)
+    after, until = map(in_utc, period)
+    reach = until - after + width
+    rows = trailing_slice(tables.read(feed.table, days_before(until, reach)), "date", until, reach, include_start=True)
+    return trailing_slice(in_slices(rows, feed, width), "received_at", until, until - after, include_start=False)
+
+
 def publish_history(
     tables: Tables,
     topics: Topics,
@@ -39,11 +48,7 @@ def publish_history(
 
     ``period`` limits this to the slices that end after its first instant and no later than its second.
     """
-    rows = union_all(in_slices(tables.read(feed.table), feed, width) for feed in feeds)
-    if period:
-        after, until = period
-        rows = trailing_slice(rows, "date", until, until - after + width, include_start=True)
-        rows = trailing_slice(rows, "received_at", until, until - after, include_start=False)
+    rows = union_all(_sliced(tables, feed, width, period) for feed in feeds)
     payload = F.coalesce(*(F.when(F.col("topic") == feed.topic, encode_object(feed.fields)) for feed in feeds))
     topics.publish(rows, payload, then_by=["date", *DRIVER_SESSION])
 

@@ -6,6 +6,7 @@ on one set of tyres. Most tables hang off a *driver-session*: one driver's part
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -60,6 +61,10 @@ class Table:
     def by_day(self) -> bool:
         return self.time in self.key
 
+    def check_columns(self, found: Collection[str], source: str) -> None:
+        if missing := [name for name in self.columns if name not in found]:
+            raise ValueError(f"{source} lacks the columns {missing}")
+
 
 @dataclass(frozen=True)
 class ForeignKey:

@@ -23,6 +23,7 @@ def test_a_store_is_built_modelled_and_scored(store, tmp_path, capsys):
         f"load --recorded {exports} --tables drivers laps stints",
         f"load-series location --recorded {exports}",
         f"backfill pit 501000 --recorded {exports}",
+        "features --sessions 501000",
         "features",
         "marts",
         "evaluate folds",
@@ -42,7 +43,7 @@ def test_history_is_published_and_enriched_into_a_database(spark, store, odd_fol
     main(f"publish {shared}".split())
     main(f"live {shared} --checkpoint {tmp_path / 'ck'} --to-database {tmp_path / 'database.json'}".split())
     expected = run_sql(odd_folder, statement("position_speed_history"))
-    assert Database(spark, url).table("enriched").count() == expected.num_rows
+    assert Database(spark, url).query("SELECT * FROM enriched").count() == expected.num_rows
 
 
 def test_a_named_query_writes_its_result(spark, odd_folder, tmp_path):

@@ -5,7 +5,7 @@ import json
 import urllib.error
 import urllib.request
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -199,13 +199,14 @@ def scripted_api(spark, journal, script):
     return LiveApi(spark, "https://timing.invalid/v1/", connections=2, get=get, sleep=note)
 
 
-def test_the_live_api_backs_off_and_lands_each_answer_once(spark, tmp_path):
+@pytest.mark.parametrize(("requests_per_task", "waves"), [(1000, 1), (1, 2)])
+def test_the_live_api_backs_off_and_lands_each_answer_once(spark, tmp_path, requests_per_task, waves):
     script = {
         "pit?session_key=1": [Reply(429, 7), Reply(503), Reply(200, body="[{}]")],
         "pit?session_key=2": [Reply(404)],
         "pit?session_key=3": [Reply(None)] * 5,
     }
-    api = scripted_api(spark, tmp_path / "journal", script)
+    api = replace(scripted_api(spark, tmp_path / "journal", script), requests_per_task=requests_per_task)
     sessions = frame(spark, "session_key bigint", [(1,), (2,), (3,), (1,)])
     answers = api.fetch(requests_for(sessions, F.lit("pit"), ["session_key"]), ["pit"])
     for _ in range(2):
@@ -217,7 +218,7 @@ def test_the_live_api_backs_off_and_lands_each_answer_once(spark, tmp_path):
     journal = (tmp_path / "journal").read_text().split()
     assert sorted(int(line) for line in journal if line.isdigit()) == [2, 4, 4, 6, 7, 8]
     assert len(journal) == 9 + 6
-    assert len(answers.inputFiles()) <= api.connections
+    assert len(answers.inputFiles()) <= api.connections * waves
 
 
 def test_a_scan_sends_its_conditions_to_the_live_api(spark, tmp_path):

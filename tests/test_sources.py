@@ -9,7 +9,7 @@ from chicane.plans.features import features_of
 from chicane.sources.calendar import CALENDAR_COLUMNS, read_calendar, write_calendar
 from chicane.sources.database import Database, DatabaseTables, range_predicates
 from chicane.sources.exports import Exports, export_schema
-from chicane.sources.topics import FolderTopics, from_kafka, to_kafka
+from chicane.sources.topics import FolderTopics, KafkaTopics, from_kafka, to_kafka
 from chicane.streaming.publishing import republish
 from chicane.streaming.runner import run_stream
 from chicane.tables import INTERVALS, LAPS, PIT, POSITION_SPEED, POSITIONS, SESSIONS, STINTS, TOPIC_MESSAGES
@@ -114,6 +114,15 @@ def test_unnumbered_messages_are_numbered_after_the_log(spark, tmp_path):
     assert list(log.values()) == [at(n) for n in range(40)]
 
 
+def test_kafka_is_sent_one_step_of_time_after_another(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(KafkaTopics, "send", lambda _, records: sent.append(rows_of(records, "value")))
+    messages = [("a", at(n), str(n)) for n in (900, 31, 0, 30)]
+    rows = frame(spark, "topic string, received_at timestamp, n string", messages)
+    KafkaTopics(spark, "broker.invalid:9092").publish(rows, F.col("n"), then_by=["n"])
+    assert sent == [[(b"0",)], [(b"30",), (b"31",)], [(b"900",)]]
+
+
 def test_kafka_records_are_unkeyed_and_keep_a_replayed_arrival_time(spark):
     sent = to_kafka(frame(spark, "topic string, received_at timestamp", [("a", at(30))]), F.lit('{"é": 1}'))
     assert sent.columns == ["topic", "value", "headers"]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chicane.ingest.bootstrap import bootstrap, register_tables
+from chicane.plans.telemetry import recent_events
 from chicane.scratch import materialize, shared_folder
 from chicane.sources import store as store_module
 from chicane.sources.exports import Exports
@@ -66,6 +67,14 @@ def test_a_lookup_opens_only_the_days_that_it_needs(spark, store):
     assert {Path(file).parent.name for file in found.inputFiles()} == {"event_day=2024-05-02"}
 
 
+def test_a_time_slice_opens_only_the_days_that_it_spans(spark, store):
+    midnight = 11 * 3600
+    store.append(POSITIONS, positions(spark, *(update(1, midnight + time, 1) for time in (-DAY - 5, -5, 5, DAY))))
+    events = recent_events(store, at(midnight + 10))
+    assert rows_of(events, "date") == [(at(midnight - 5),), (at(midnight + 5),)]
+    assert len({Path(file).parent for file in events.inputFiles()}) == 2
+
+
 def test_a_failed_write_shows_no_rows(spark, store):
     rows = positions(spark, update(1, 0, 1), update(2, DAY, 0)).withColumn("position", F.expr("int(1 / position)"))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):

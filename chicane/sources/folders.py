@@ -38,6 +38,12 @@ class Folder:
         if self.modified(name) != millis:
             raise OSError(f"the file system of {self._path} does not let modification times be set")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Move an entry to a place within the folder that is still free."""
+        source, target = self._new_path(self._path, name), self._new_path(self._path, new_name)
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise OSError(f"cannot move {source} to {target}")
+
     def _paths(self, entries: JavaArray) -> list[str]:
         """Joined inside the JVM, because fetching them one by one takes several calls each."""
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)

@@ -6,6 +6,7 @@ Subscribers see the columns of ``tables.TOPIC_MESSAGES``, whichever carries the
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -36,16 +37,17 @@ def write_arrivals(rows: DataFrame, path: str, order: Sequence[str], columns: Se
     """Add rows to a folder so that a file stream takes them in ``order``, after those already there.
 
     ``columns`` are computed after the sort, which keeps wide values out of the shuffle. A file stream goes
-    by modification time, so the new files are stamped one after the other.
+    by modification time, so the files are written out of its sight, stamped, and moved in one by one.
     """
-    spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
-    earlier = set(folder.names())
+    spark, staging = rows.sparkSession, f"_staging/{uuid.uuid4().hex}"
     ordered = rows.repartitionByRange(shuffle_width(spark), *order).sortWithinPartitions(*order)
-    ordered.select(*columns).write.option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(path, mode="append")
+    ordered.select(*columns).write.option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(f"{path}/{staging}")
 
-    latest = max([int(time.time()), *(folder.modified(name) // 1000 for name in earlier)])
-    for second, name in enumerate(sorted(set(folder.names()) - earlier, key=_file_order), latest + 1):
-        folder.set_modified(name, second * 1000)
+    folder = Folder(spark, path)
+    latest = max([int(time.time()), *(folder.modified(name) // 1000 for name in folder.names())])
+    for second, name in enumerate(sorted(Folder(spark, f"{path}/{staging}").names(), key=_file_order), latest + 1):
+        folder.set_modified(f"{staging}/{name}", second * 1000)
+        folder.move(f"{staging}/{name}", name)
 
 
 def _file_order(name: str) -> tuple[int, int, str]:

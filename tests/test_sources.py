@@ -54,7 +54,7 @@ def test_range_predicates_take_every_value_once(spark, least, greatest, parts):
 
 def test_rows_survive_a_divided_read(spark, database):
     rows = [(5_000_000_000 + n // 4, n - 3, (None, "", "é ")[n % 3], 0.1 + n) for n in range(20)]
-    database.append("laps", frame(spark, "s bigint, lap int, text string, time double", rows), key=["s", "lap"])
+    database.append("laps", frame(spark, "s bigint, lap int, text string, time double", rows))
     read = database.read("laps", split_on="s", stripe_on="lap")
     assert read.select(F.spark_partition_id()).distinct().count() == 4
     assert rows_of(read) == rows
@@ -63,11 +63,27 @@ def test_rows_survive_a_divided_read(spark, database):
     assert rows_of(database.query(selection)) == rows_of(database.read_query(selection, "lap")) == expected
 
 
-def test_the_database_enforces_the_key(spark, database):
-    rows = frame(spark, "s bigint", [(1,)])
-    database.append("sessions", rows, key=["s"])
-    with pytest.raises(Exception, match="duplicate key"):
-        database.append("sessions", rows, key=["s"])
+@pytest.mark.parametrize("table", [POSITIONS, POSITION_SPEED])
+def test_a_write_survives_a_task_that_is_rerun_after_committing(spark, database, monkeypatch, table):
+    car = {"session_key": 1, "meeting_key": 10, table.time: at(0), "position": 1}
+    rows = frame(spark, table.ddl, [car | {"driver_number": number} for number in range(40)])
+    append, sizes = Database.append, []
+
+    def append_after_a_lost_commit(self, name, batch):
+        sizes.append(batch.count())
+        if len(sizes) == 1:
+            append(self, name, batch.where("driver_number = 0"))
+        append(self, name, batch)
+
+    monkeypatch.setattr(Database, "append", append_after_a_lost_commit)
+    DatabaseTables(database).insert_new(table, rows)
+    assert sizes[0] == 40 and sizes[1] < 40
+    assert rows_of(DatabaseTables(database).read(table)) == rows_of(rows)
+
+
+def test_a_write_that_keeps_failing_fails_the_job(spark, database):
+    with pytest.raises(Exception, match="cannot accept a NULL"):
+        DatabaseTables(database).insert_new(POSITIONS, frame(spark, POSITIONS.ddl, [{"session_key": 1, "date": at(0)}]))
 
 
 def test_inserting_twice_adds_nothing(spark, database):

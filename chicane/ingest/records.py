@@ -40,15 +40,11 @@ def _objects(endpoints: Sequence[str]) -> Column:
 
 
 def _typed_fields(endpoints: Sequence[str]) -> list[Column]:
-    """The columns of all the endpoints, read from ``fields``; each is null where an endpoint lacks it."""
-    typed = []
-    for name, sql_type in _column_types(endpoints).items():
-        value = parse_as(f"fields.`{API_FIELDS.get(name, name)}`", sql_type)
-        owners = [endpoint for endpoint in endpoints if name in ENDPOINTS[endpoint].types]
-        if len(owners) < len(endpoints):
-            value = F.when(F.col("endpoint").isin(owners), value)
-        typed.append(value.alias(name))
-    return typed
+    """The columns of all the endpoints' tables, read from the texts in ``fields``."""
+    return [
+        parse_as(f"fields.`{API_FIELDS.get(name, name)}`", sql_type).alias(name)
+        for name, sql_type in _column_types(endpoints).items()
+    ]
 
 
 def typed_records(answers: DataFrame, endpoint: str) -> DataFrame:
@@ -124,14 +120,15 @@ class Batch:
     def verdicts(self) -> DataFrame:
         """Every record's ``verdict``: ``accepted``, ``duplicate`` or ``no_key``."""
         firsts = union_all(self.accepted(endpoint).select(*RECORD_ID) for endpoint in self.endpoints)
-        verdict = F.when(F.isnotnull("keyless_text"), "no_key").when(F.col("first"), "accepted")
+        verdict = F.when(F.isnotnull("keyless_text"), "no_key").when(F.col("first"), "accepted").otherwise("duplicate")
         return (
             self._landed.where("record_index IS NOT NULL")
             .join(firsts.withColumn("first", F.lit(True)), list(RECORD_ID), "left")
-            .select(
-                *RECORD_ID,
-                "endpoint",
-                *(name for name in DRIVER_SESSION if name in self._landed.columns),
-                verdict.otherwise("duplicate").alias("verdict"),
-            )
+            .select(*RECORD_ID, "endpoint", *map(self._if_declared, DRIVER_SESSION), verdict.alias("verdict"))
         )
+
+    def _if_declared(self, name: str) -> Column:
+        """A key column, null for the endpoints whose table lacks it even if their records have it."""
+        owners = [endpoint for endpoint in self.endpoints if name in ENDPOINTS[endpoint].types]
+        value = F.when(F.col("endpoint").isin(owners), F.col(name)) if owners else F.lit(None).cast("bigint")
+        return value.alias(name)

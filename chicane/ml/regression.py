@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
+from itertools import compress
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import (
@@ -61,17 +62,17 @@ def tire_count(model: PipelineModel) -> int:
     return next(len(stage.labels) for stage in model.stages if isinstance(stage, StringIndexerModel))
 
 
-def _independent_features(inputs: Sequence[str], tires: int) -> VectorSlicer:
-    """Drop the features that are sums of others, which would make the least-squares system singular.
+def _independent_features(inputs: Sequence[str], varying: Collection[str], tires: int) -> VectorSlicer:
+    """Drop the features that would make the least-squares system singular, which leaves the fit the same.
 
-    These are the delta between two given times and, beside an intercept, one tyre's indicator. The fit is
-    the same without them, and an unseen tyre is then scored like the most common one.
+    These are constant inputs, the delta between two given times, and the first tyre's indicator. An unseen
+    tyre is then scored like the most common one.
     """
-    redundant = {len(inputs)}
-    if {"previous_lap_time", "current_lap_time", "lap_time_delta"} <= set(inputs):
-        redundant.add(inputs.index("lap_time_delta"))
-    kept = [index for index in range(len(inputs) + tires) if index not in redundant]
-    return VectorSlicer(inputCol="features", outputCol="independent_features", indices=kept)
+    if {"previous_lap_time", "current_lap_time"} <= set(inputs):
+        varying = set(varying) - {"lap_time_delta"}
+    numbers = [index for index, name in enumerate(inputs) if name in varying]
+    indicators = range(len(inputs) + 1, len(inputs) + tires)
+    return VectorSlicer(inputCol="features", outputCol="independent_features", indices=[*numbers, *indicators] or [0])
 
 
 def _regressor(kind: str, label: str, seed: int) -> Estimator:
@@ -79,7 +80,7 @@ def _regressor(kind: str, label: str, seed: int) -> Estimator:
     trees = {**columns, "maxDepth": TREE_DEPTH, "seed": seed}
     match kind:
         case "lr":
-            # The iteration settings matter only if a constant input leaves the system singular after all.
+            # The iteration settings matter only if too few laps leave the system singular after all.
             return LinearRegression(**columns, featuresCol="independent_features", maxIter=1000, tol=1e-12)
         case "rf":
             return RandomForestRegressor(**trees, numTrees=FOREST_TREES)
@@ -99,11 +100,12 @@ def fit_models(
     tree). The pipeline adds a ``prediction_<kind>`` column for each, so their outputs never need a join.
     """
     with cached(train.select("current_tire", label, *inputs)) as laps:
-        size = laps.count()
+        size, *varies = laps.agg(F.count("*"), *(F.min(name) < F.max(name) for name in inputs)).collect()[0]
         if not size:
             return None
         encoding = fit_encoding(laps, inputs)
-        stages = [*encoding.stages, _independent_features(inputs, tire_count(encoding))]
+        varying = list(compress(inputs, varies))
+        stages = [*encoding.stages, _independent_features(inputs, varying, tire_count(encoding))]
         encoded = PipelineModel(stages).transform(laps)
         if size == 1:
             # Trees refuse a categorical input with more values than there are rows, but take it as a number.

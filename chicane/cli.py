@@ -89,7 +89,7 @@ def _load_series(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch a high-volume table for the race drivers who have none of it."""
     chunk = timedelta(minutes=args.chunk_minutes) or None
     load = telemetry.load_race_series(_api(spark, args), _store(spark, args), args.table, chunk, args.repair)
-    return load.batch.answers().groupBy("outcome").count()
+    return load.batch.answers.groupBy("outcome").count()
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:

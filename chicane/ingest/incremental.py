@@ -10,22 +10,30 @@ from pyspark.sql import functions as F
 
 from chicane.functions.conditions import Condition, all_of
 from chicane.ingest.ledger import SESSION_ENDPOINTS, logged_units, session_units
-from chicane.ingest.loader import Load, load_endpoints, load_requests
+from chicane.ingest.loader import Load, load_endpoints, load_requests, store_answers
+from chicane.ingest.records import Batch
 from chicane.operators.keyed import absent_from, present_in, union_all
 from chicane.scratch import materialize
 from chicane.sources.api import Api, requests_for
 from chicane.sources.store import Store
-from chicane.tables import LOAD_UNIT, SESSION_LEDGER, SESSIONS
+from chicane.tables import LOAD_UNIT, SESSION_LEDGER, SESSION_LISTINGS, SESSIONS
 
 RECENT_MEETINGS = (Condition("year", ">", 2020),)
 
 
 @dataclass(frozen=True)
 class SessionListing:
-    """The sessions of some meetings: those found in the store, and the load that fetched the rest."""
+    """The sessions of some meetings.
+
+    Attributes:
+        stored: The sessions that the store had for them.
+        fetched: The load that asked for the sessions of the other meetings.
+        keys: The distinct ``meeting_key`` and ``session_key`` of them all.
+    """
 
     stored: DataFrame
     fetched: Load
+    keys: DataFrame
 
 
 def load_meetings(api: Api, store: Store, conditions: Sequence[Condition] = RECENT_MEETINGS) -> DataFrame:
@@ -34,12 +42,23 @@ def load_meetings(api: Api, store: Store, conditions: Sequence[Condition] = RECE
 
 
 def list_sessions(api: Api, store: Store, meetings: DataFrame) -> SessionListing:
-    """Find the meetings' sessions in the store; fetch and store them only for meetings that have none."""
+    """Find the meetings' sessions in the store; fetch and store them only for meetings that have none.
+
+    The API can list a session that is filed under another meeting. Its listings are therefore noted first,
+    so that a restart, which will not ask again, still knows of such a session.
+    """
     meetings = meetings.select("meeting_key").distinct()
     sessions = store.read(SESSIONS)
     unknown = absent_from(meetings, sessions.select("meeting_key").distinct(), ["meeting_key"])
-    fetched = load_requests(api, store, requests_for(unknown, F.lit("sessions"), ["meeting_key"]), ["sessions"])
-    return SessionListing(present_in(sessions, meetings, ["meeting_key"]), fetched)
+    requests = requests_for(unknown, F.lit("sessions"), ["meeting_key"])
+    batch = Batch.land(api.fetch(requests, ["sessions"]), ["sessions"])
+    asked = batch.answers.select("response_id", F.col("meeting_key").alias("listed_for"))
+    store.insert_new(SESSION_LISTINGS, batch.accepted("sessions").join(asked, "response_id"))
+    fetched = store_answers(store, requests, batch)
+
+    stored = present_in(sessions, meetings, ["meeting_key"])
+    listed = present_in(store.read(SESSION_LISTINGS), meetings.toDF("listed_for"), ["listed_for"])
+    return SessionListing(stored, fetched, union_all([stored, listed]).select("meeting_key", "session_key").distinct())
 
 
 def load_new_sessions(
@@ -53,9 +72,7 @@ def load_new_sessions(
     Units are logged last, and only if they brought records. So empty and failed units are asked for again
     by the next run, and a run that stops early leaves nothing logged that is not stored.
     """
-    listing = list_sessions(api, store, load_meetings(api, store, conditions))
-    sessions = union_all([listing.stored, listing.fetched.batch.accepted("sessions")])
-    units = session_units(sessions.select("meeting_key", "session_key").distinct(), endpoints)
+    units = session_units(list_sessions(api, store, load_meetings(api, store, conditions)).keys, endpoints)
     units = materialize(units.join(logged_units(store).drop("last_ingested"), list(LOAD_UNIT), "left"), "units")
 
     owed = units.where(F.isnull("logged"))
@@ -74,8 +91,7 @@ def _report(units: DataFrame, load: Load) -> DataFrame:
         .agg(F.count_if(~F.col("stored")).alias("rejected"), F.count_if("stored").alias("inserted"))
     )
     answers = (
-        load.batch.answers()
-        .withColumnsRenamed({"endpoint": "table_name", "records": "fetched"})
+        load.batch.answers.withColumnsRenamed({"endpoint": "table_name", "records": "fetched"})
         .select("response_id", "session_key", "table_name", "outcome", "fetched")
         .join(counts, "response_id", "left")
     )

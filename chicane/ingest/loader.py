@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from chicane.functions.conditions import Condition, all_of
 from chicane.functions.json_text import encode_object
-from chicane.ingest.records import Batch
+from chicane.ingest.records import RECORD_ID, Batch
 from chicane.operators.constraints import missing_parents
 from chicane.operators.keyed import Lookup, absent_from, union_all
 from chicane.scratch import materialize
 from chicane.session import run_together
-from chicane.sources.api import ENDPOINTS, PARAMETERS, REQUEST, Api
+from chicane.sources.api import ENDPOINTS, PARAMETERS, REQUEST, Api, request_url
 from chicane.sources.layout import Extent
 from chicane.sources.quarantine import quarantine, rejection
 from chicane.sources.store import Store
@@ -46,28 +46,32 @@ class Load:
 
     def loaded_requests(self) -> DataFrame:
         """The requests that brought records, and so may be logged as done."""
-        return self.batch.answers().where(F.col("outcome") == "loaded").select(*REQUEST)
+        return self.batch.answers.where(F.col("outcome") == "loaded").select(*REQUEST)
 
 
 def load_requests(api: Api, store: Store, requests: DataFrame, endpoints: Sequence[str]) -> Load:
-    """Make the requests and store their records. Records of drivers that the store lacks are rejected."""
-    batch = Batch.land(api.fetch(requests, endpoints), endpoints)
-    unanswered = absent_from(requests.select(*REQUEST), batch.answers(), REQUEST, PARAMETERS)
-    outcomes = union_all([batch.answers(), unanswered.withColumn("outcome", F.lit("missing"))])
+    """Make the requests and store their records."""
+    return store_answers(store, requests, Batch.land(api.fetch(requests, endpoints), endpoints))
+
+
+def store_answers(store: Store, requests: DataFrame, batch: Batch) -> Load:
+    """Store the records that answer the requests. Those of drivers whom the store lacks are rejected."""
+    unanswered = absent_from(requests.select(*REQUEST), batch.answers, REQUEST, PARAMETERS)
+    outcomes = union_all([batch.answers, unanswered.withColumn("outcome", F.lit("missing"))])
     return _store_batch(store, batch, outcomes, check_drivers=True)
 
 
 def load_endpoints(api: Api, store: Store, endpoints: Sequence[str], conditions: Sequence[Condition] = ()) -> Load:
     """Store every accepted record of the endpoints that meets the conditions, whoever its driver is."""
     batch = Batch.land(api.fetch_all(endpoints, conditions), endpoints)
-    return _store_batch(store, batch, batch.answers(), check_drivers=False, conditions=conditions)
+    return _store_batch(store, batch, batch.answers, check_drivers=False, conditions=conditions)
 
 
 def _store_batch(
     store: Store, batch: Batch, outcomes: DataFrame, check_drivers: bool, conditions: Sequence[Condition] = ()
 ) -> Load:
-    wanted = {name: batch.accepted(name).where(all_of(conditions)) for name in batch.endpoints}
-    rejects = [_rejected(batch.keyless(), "no_key", F.col("keyless_text"))]
+    wanted = {name: batch.accepted(name).where(all_of(conditions)) for name in batch.records}
+    rejects = [_rejected(batch.outline().dropna(subset=["keyless_text"]), "no_key", F.col("keyless_text"))]
     inserted = {}
     checked = [name for name in wanted if name != "drivers" and "driver_number" in ENDPOINTS[name].key]
     if check_drivers and checked:
@@ -82,28 +86,35 @@ def _store_batch(
 
     rejected = union_all(rejects)
     writes = [partial(_insert, store, batch, name, rows) for name, rows in wanted.items()]
-    notes = [partial(quarantine, store, rejected.drop("response_id")), partial(_keep_failures, store, outcomes)]
+    notes = [partial(_quarantine, store, batch, rejected), partial(_keep_failures, store, outcomes)]
     inserted.update(zip(wanted, run_together(store.spark, writes + notes)))
     return Load(batch, inserted, rejected)
 
 
 def _unknown_drivers(store: Store, batch: Batch) -> Lookup:
     """The batch's driver-sessions that the store lacks. They are usually few, so no record is shuffled for them."""
-    missing = missing_parents(batch.driver_sessions(), store.scan(DRIVERS), DRIVER_SESSION)
+    missing = missing_parents(batch.outline(), store.scan(DRIVERS), DRIVER_SESSION)
     return Lookup.counted(materialize(missing, "unknown-drivers"), DRIVER_SESSION)
 
 
 def _insert(store: Store, batch: Batch, endpoint: str, rows: DataFrame) -> DataFrame:
     table = ENDPOINTS[endpoint]
-    extent = Extent.of(batch.records(endpoint), table)
-    new = materialize(store.new_rows(table, rows.drop("endpoint", "request"), extent), f"new-{endpoint}")
+    extent = Extent.of(batch.records[endpoint], table)
+    new = materialize(store.new_rows(table, rows, extent), f"new-{endpoint}")
     store.append(table, new, extent)
     return new
 
 
 def _rejected(records: DataFrame, reason: str, text: Column) -> DataFrame:
-    origin = F.format_string("%s#%d", "request", "record_index")
-    return records.select("response_id", *rejection(records, F.col("endpoint"), reason, origin, text))
+    return records.select(*RECORD_ID, *DRIVER_SESSION, F.lit(reason).alias("reason"), text.alias("text"))
+
+
+def _quarantine(store: Store, batch: Batch, rejected: DataFrame) -> None:
+    """A record is known by its request and place, which stay the same when the request is made again."""
+    requests = batch.answers.select("response_id", "endpoint", request_url("endpoint", PARAMETERS).alias("url"))
+    rows = rejected.join(requests, "response_id")
+    origin = F.format_string("%s#%d", "url", "record_index")
+    quarantine(store, rows.select(*rejection(rows, F.col("endpoint"), F.col("reason"), origin, F.col("text"))))
 
 
 def _keep_failures(store: Store, outcomes: DataFrame) -> None:

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.functions.conditions import Condition, all_of
@@ -18,117 +19,79 @@ from chicane.functions.values import parse_as
 from chicane.operators.constraints import null_columns
 from chicane.operators.keyed import first_per_key, union_all
 from chicane.scratch import materialize
-from chicane.sources.api import API_FIELDS, ENDPOINTS, OK, PARAMETERS, Api, request_url
+from chicane.session import run_together
+from chicane.sources.api import API_FIELDS, ENDPOINTS, OK, Api
 from chicane.tables import DRIVER_SESSION
 
 RECORD_ID = ("response_id", "record_index")
 
 
-def _column_types(endpoints: Sequence[str]) -> dict[str, str]:
-    return {name: kind for endpoint in endpoints for name, kind in ENDPOINTS[endpoint].types.items()}
+def _parsed(answers: DataFrame, endpoint: str) -> DataFrame:
+    """An endpoint's typed records. Those that lack a required column keep what was sent in ``keyless_text``.
 
-
-def _objects(endpoints: Sequence[str]) -> Column:
-    """An answer's records with every declared field as text, so that one bad field spoils no other."""
-    types = _column_types(endpoints)
-    body = F.when(F.col("status") == OK, F.col("body"))
-    with_text = [name for name in endpoints if "string" in ENDPOINTS[name].types.values()]
-    if with_text:
-        body = F.when(F.col("endpoint").isin(with_text), keep_spelling(body)).otherwise(body)
-    fields = ", ".join(f"`{API_FIELDS.get(name, name)}`: string" for name in types)
-    return decode_objects(body, f"struct<{fields}>")
-
-
-def _typed_fields(endpoints: Sequence[str]) -> list[Column]:
-    """The columns of all the endpoints' tables, read from the texts in ``fields``."""
-    return [
-        parse_as(f"fields.`{API_FIELDS.get(name, name)}`", sql_type).alias(name)
-        for name, sql_type in _column_types(endpoints).items()
-    ]
-
-
-def typed_records(answers: DataFrame, endpoint: str) -> DataFrame:
-    """Every record in one endpoint's answers, with the columns of its table and its ``RECORD_ID``."""
-    records = answers.select("response_id", F.posexplode(_objects([endpoint])).alias("record_index", "fields"))
-    return records.select(*RECORD_ID, *_typed_fields([endpoint]))
+    Every field is first read as text, so that one bad field spoils no other.
+    """
+    table = ENDPOINTS[endpoint]
+    fields = {name: f"`{API_FIELDS.get(name, name)}`" for name in table.columns}
+    body = keep_spelling("body") if "string" in table.types.values() else "body"
+    objects = decode_objects(body, f"struct<{', '.join(f'{field}: string' for field in fields.values())}>")
+    typed = (parse_as(f"sent.{fields[name]}", sql_type).alias(name) for name, sql_type in table.types.items())
+    return (
+        answers.where((F.col("endpoint") == endpoint) & (F.col("status") == OK))
+        .select("response_id", F.posexplode(objects).alias("record_index", "sent"))
+        .select(*RECORD_ID, *typed, "sent")
+        .withColumn("keyless_text", F.when(null_columns(table.required) != "", F.to_json("sent")))
+        .drop("sent")
+    )
 
 
 def accepted_records(records: DataFrame, endpoint: str) -> DataFrame:
     """The accepted ones among an endpoint's typed records."""
     table = ENDPOINTS[endpoint]
-    return first_per_key(records.dropna(subset=list(table.required)), table.key, RECORD_ID)
+    keyed = records.select(*RECORD_ID, *table.columns).dropna(subset=list(table.required))
+    return first_per_key(keyed, table.key, RECORD_ID)
 
 
 def scan_endpoint(api: Api, endpoint: str, conditions: Sequence[Condition] = ()) -> DataFrame:
-    """An endpoint as a typed table. The conditions go to the API, and are checked again on what it sends."""
-    return typed_records(api.fetch_all([endpoint], conditions), endpoint).where(all_of(conditions))
+    """An endpoint as a table: every record with its ``RECORD_ID`` and the declared columns.
+
+    The conditions go to the API, and are checked again on what it sends.
+    """
+    return _parsed(api.fetch_all([endpoint], conditions), endpoint).drop("keyless_text").where(all_of(conditions))
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Answers of some endpoints, parsed once and kept in the shared folder."""
+    """Answers and, per endpoint, their records: parsed once, and kept in the shared folder."""
 
-    endpoints: tuple[str, ...]
-    _landed: DataFrame
+    answers: DataFrame
+    records: dict[str, DataFrame]
 
     @classmethod
     def land(cls, answers: DataFrame, endpoints: Sequence[str]) -> Batch:
-        """One pass writes a row per record. An answer rides on its first row, or on a row of its own."""
-        lacking = F.coalesce(
-            *(F.when(F.col("endpoint") == name, null_columns(ENDPOINTS[name].required)) for name in endpoints)
-        )
-        records = answers.select(
-            "endpoint",
-            "response_id",
-            request_url("endpoint", PARAMETERS).alias("request"),
-            F.struct(*answers.drop("body").columns).alias("answer"),
-            "status",
-            "body",
-        ).select("*", F.posexplode_outer(_objects(endpoints)).alias("record_index", "fields"))
-        typed = records.select(
-            "endpoint",
-            *RECORD_ID,
-            "request",
-            F.when(F.coalesce("record_index", F.lit(0)) == 0, F.col("answer")).alias("answer"),
-            "fields",
-            *_typed_fields(endpoints),
-        )
-        landed = typed.withColumn("keyless_text", F.when(lacking != "", F.to_json("fields"))).drop("fields")
-        by_endpoint = ["endpoint"] if len(endpoints) > 1 else []
-        return cls(tuple(endpoints), materialize(landed, "records", by_endpoint))
-
-    def answers(self) -> DataFrame:
-        """The answers, without their bodies."""
-        return self._landed.where("answer IS NOT NULL").select("answer.*")
-
-    def records(self, endpoint: str) -> DataFrame:
-        """The endpoint's typed records, each with the ``request`` that it came from."""
-        rows = self._landed.where((F.col("endpoint") == endpoint) & F.isnotnull("record_index"))
-        return rows.select("endpoint", "request", *RECORD_ID, *ENDPOINTS[endpoint].columns)
+        answers = materialize(answers, "answers", partition_by=["endpoint"])
+        parses = (partial(materialize, _parsed(answers, endpoint), endpoint) for endpoint in endpoints)
+        return cls(answers, dict(zip(endpoints, run_together(answers.sparkSession, parses))))
 
     def accepted(self, endpoint: str) -> DataFrame:
-        return accepted_records(self.records(endpoint), endpoint)
+        return accepted_records(self.records[endpoint], endpoint)
+
+    def outline(self) -> DataFrame:
+        """The records of all endpoints with just their id, driver-session and ``keyless_text``."""
 
-    def driver_sessions(self) -> DataFrame:
-        """The driver-session of every record, with repeats and nulls."""
-        return self._landed.select(*DRIVER_SESSION)
+        def narrowed(endpoint: str) -> DataFrame:
+            declared = ENDPOINTS[endpoint].types
+            keys = (name if name in declared else f"CAST(NULL AS bigint) AS {name}" for name in DRIVER_SESSION)
+            return self.records[endpoint].selectExpr(*RECORD_ID, f"'{endpoint}' AS endpoint", *keys, "keyless_text")
 
-    def keyless(self) -> DataFrame:
-        """The records that lack a required column, with their fields as sent in ``keyless_text``."""
-        return self._landed.where("keyless_text IS NOT NULL").drop("answer")
+        return union_all(map(narrowed, self.records))
 
     def verdicts(self) -> DataFrame:
         """Every record's ``verdict``: ``accepted``, ``duplicate`` or ``no_key``."""
-        firsts = union_all(self.accepted(endpoint).select(*RECORD_ID) for endpoint in self.endpoints)
+        firsts = union_all(self.accepted(endpoint).select(*RECORD_ID) for endpoint in self.records)
         verdict = F.when(F.isnotnull("keyless_text"), "no_key").when(F.col("first"), "accepted").otherwise("duplicate")
         return (
-            self._landed.where("record_index IS NOT NULL")
+            self.outline()
             .join(firsts.withColumn("first", F.lit(True)), list(RECORD_ID), "left")
-            .select(*RECORD_ID, "endpoint", *map(self._if_declared, DRIVER_SESSION), verdict.alias("verdict"))
+            .select(*RECORD_ID, "endpoint", *DRIVER_SESSION, verdict.alias("verdict"))
         )
-
-    def _if_declared(self, name: str) -> Column:
-        """A key column, null for the endpoints whose table lacks it even if their records have it."""
-        owners = [endpoint for endpoint in self.endpoints if name in ENDPOINTS[endpoint].types]
-        value = F.when(F.col("endpoint").isin(owners), F.col(name)) if owners else F.lit(None).cast("bigint")
-        return value.alias(name)

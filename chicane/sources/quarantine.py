@@ -10,7 +10,7 @@ from chicane.tables import CAR, QUARANTINE
 
 
 def rejection(
-    rows: DataFrame, table_name: Column | str, reason: str, detail: Column | str, record: Column
+    rows: DataFrame, table_name: Column | str, reason: Column | str, detail: Column | str, record: Column
 ) -> list[Column]:
     """The columns that describe each of ``rows`` to the quarantine. Plain strings are constants.
 

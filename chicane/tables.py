@@ -170,6 +170,13 @@ SESSION_LEDGER = Table(
     newest="last_ingested",
     clustered=False,
 )
+SESSION_LISTINGS = Table(
+    "ledgers",
+    "session_listings",
+    "listed_for bigint, meeting_key bigint, session_key bigint",
+    key=("listed_for", "meeting_key", "session_key"),
+    clustered=False,
+)
 CHUNK_LEDGER = Table(
     "ledgers",
     "chunk_logs",
@@ -329,7 +336,7 @@ EXPORTED_TABLES = (MEETINGS, SESSIONS, DRIVERS, *DRIVER_FACTS)
 STORE_TABLES = (
     *EXPORTED_TABLES,
     *(LOCATION, RACE_CONTROL, TEAM_RADIO, WEATHER),
-    *(SESSION_LEDGER, CHUNK_LEDGER, ANSWERS, FAILED_REQUESTS, QUARANTINE),
+    *(SESSION_LEDGER, SESSION_LISTINGS, CHUNK_LEDGER, ANSWERS, FAILED_REQUESTS, QUARANTINE),
     *(FEATURES, PREDICTIONS),
     *(ROSTER, BEST_LAPS, BEST_LAP_SPEED, CIRCUIT_POINTS),
     *(POSITION_EVENTS, CAR_EVENTS, REJECTED_MESSAGES, POSITION_SPEED, UNMATCHED_POSITIONS),

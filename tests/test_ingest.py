@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.conditions import Condition
 from chicane.ingest import ledger, profile
-from chicane.ingest.incremental import backfill, load_new_sessions
+from chicane.ingest.incremental import backfill, list_sessions, load_new_sessions
 from chicane.ingest.loader import load_endpoints
 from chicane.ingest.records import scan_endpoint
 from chicane.ingest.recovery import LedgerOutage, StoreWithoutLedger
@@ -120,6 +120,14 @@ def test_a_load_stopped_before_its_ledger_entry_is_finished_by_a_restart(spark,
     ]
 
 
+def test_a_session_filed_under_another_meeting_is_still_listed_when_the_api_is_not_asked_again(spark, store):
+    stray = {"session_key": 2, "meeting_key": 9}
+    api = api_of(spark, {"endpoint": "sessions", "meeting_key": 10, "body": [RACE, stray]})
+    for _ in range(2):
+        assert rows_of(list_sessions(api, store, frame(spark, "meeting_key bigint", [(10,)])).keys) == [(9, 2), (10, 1)]
+    assert api.asked == ["sessions?meeting_key=10"]
+
+
 def test_a_failed_chunk_does_not_hold_up_the_others_and_can_be_repaired(spark, race_store):
     request = {"endpoint": "location", "session_key": 1, "driver_number": 7}
     api = api_of(

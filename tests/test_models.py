@@ -5,32 +5,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from chicane.duckdb_sql import statement
-from chicane.ml import experiments, neural, queries, serving, splits
+from chicane.ml import experiments, queries, serving, splits
 from chicane.ml.network import Network, Settings, _descend, fit_network
 from chicane.ml.regression import feature_table, fit_models, score
 from chicane.ml.training import INPUTS, LABEL, model_features, training_set
 from chicane.sources.exports import Exports
 from chicane.streaming.queries import stream_next_lap_forecast
 from chicane.tables import LAP_KEY
+from tests.planted_exports import write_planted_exports
 from tests.support import data_folder, frame, rows_of, run_sql
 
 KEY = list(LAP_KEY)
 
 
 @pytest.fixture(scope="module")
-def sample():
-    return data_folder("sf0.01")
+def season(tmp_path_factory):
+    return write_planted_exports(tmp_path_factory.mktemp("planted"))
 
 
 @pytest.fixture(scope="module")
-def features(spark, sample):
-    return model_features(Exports(spark, sample))
+def features(spark, season):
+    return model_features(Exports(spark, season))
 
 
 @pytest.fixture(scope="module")
-def laps(sample):
+def laps(season):
     """The training set with each session's draw and side, from SQL."""
-    return run_sql(sample, statement("sided_training_set")).to_pandas()
+    return run_sql(season, statement("sided_training_set")).to_pandas()
 
 
 def least_squares(train, test):
@@ -102,45 +103,63 @@ def test_the_baseline_recovers_the_current_lap(spark, folder):
     assert scored.rmse.to_numpy() == pytest.approx(rmse(scored.prediction, scored.current_lap_time))
 
 
-def test_compared_models_beat_the_mean_on_unseen_sessions(features, laps):
-    trial = experiments.compare_models(features, races_only=False)
-    train, test = laps[laps.split == "train"], laps[laps.split == "test"]
-    scored = trial.predictions.drop("date").toPandas()
-    assert trial.split.counts == {"train": len(train), "test": len(test)}
-    assert max(trial.rmse.values()) < rmse(train[LABEL].mean(), test[LABEL]) / 2
+def test_compared_models_beat_the_mean_on_unseen_races(spark, season, laps):
+    train, test = laps[laps.split == "train"], laps[(laps.split == "test") & (laps.session_type == "Race")]
+    forecasts = queries.compare_models(spark, season).toPandas()
+    scored = test.merge(forecasts)
+    assert len(scored) == len(forecasts) == len(test) > 0
+    for kind in experiments.COMPARED:
+        assert rmse(scored[f"prediction_{kind}"], scored[LABEL]) < rmse(train[LABEL].mean(), test[LABEL]) / 2
     known = scored[scored.current_tire.isin(train.current_tire)]
     assert known.prediction_lr.to_numpy() == pytest.approx(least_squares(train, known), abs=1e-3)
 
-    groups = experiments.error_breakdown(trial).toPandas()
-    assert len(groups) == test.groupby(["circuit_key", "current_tire"]).ngroups
-    for kind, error in trial.rmse.items():
-        assert np.average(groups[f"rmse_{kind}"] ** 2, weights=groups.test_rows) == pytest.approx(error**2)
-
 
-def test_the_comparison_returns_only_unseen_race_laps(spark, sample, laps):
-    expected = laps[(laps.split == "test") & (laps.session_type == "Race")][KEY]
-    assert rows_of(queries.compare_models(spark, sample), *KEY) == sorted(expected.itertuples(index=False, name=None))
+def test_errors_are_broken_down_by_circuit_and_tyre(spark, season, laps):
+    train, test = laps[laps.split == "train"], laps[laps.split == "test"]
+    groups = test.groupby(["circuit_key", "current_tire"])
+    found = queries.forecast_error_breakdown(spark, season).toPandas()
+    assert len(found) == groups.ngroups
+    for row in found.itertuples():
+        group = groups.get_group((row.circuit_key, row.current_tire))
+        exact = (len(group), group[LABEL].mean(), rmse(group.current_lap_time, group[LABEL]))
+        assert (row.test_rows, row.mean_next_lap_time, row.last_lap_rmse) == pytest.approx(exact)
+        if row.current_tire in set(train.current_tire):
+            assert row.rmse_lr == pytest.approx(rmse(least_squares(train, group), group[LABEL]), abs=1e-3)
+    for kind in experiments.COMPARED:
+        pooled = np.sqrt(np.average(found[f"rmse_{kind}"] ** 2, weights=found.test_rows))
+        assert pooled < rmse(train[LABEL].mean(), test[LABEL]) / 2
+
+
+def around_the_latest_race(laps):
+    latest = laps[laps.session_type == "Race"].sort_values("date").session_key.iloc[-1]
+    return laps[laps.session_key != latest], laps[laps.session_key == latest]
 
 
-def test_the_ensemble_beats_the_mean_on_the_latest_race(features, laps):
-    latest = laps[laps.session_type == "Race"].sort_values("date").session_key.iloc[-1]
-    train, test = laps[laps.session_key != latest], laps[laps.session_key == latest]
-    trial = experiments.holdout_ensemble(features)
-    scored = trial.predictions.drop("date").toPandas()
+def test_the_ensemble_forecasts_the_latest_race_even_on_a_new_tyre(spark, season, laps):
+    train, test = around_the_latest_race(laps)
+    assert not set(test.current_tire) <= set(train.current_tire)
+    scored = queries.holdout_ensemble(spark, season).toPandas()
+    assert len(test.merge(scored)) == len(scored) == len(test)
     members = scored[[f"prediction_{kind}" for kind in experiments.ENSEMBLE]]
     assert scored.prediction_mean.to_numpy() == pytest.approx(members.mean(axis=1).to_numpy())
-    assert set(scored.session_key) == {latest} and scored.prediction_dt.nunique() <= 32
+    assert scored.prediction_dt.nunique() <= 32
+    assert all(rmse(members[name], scored[LABEL]) < rmse(train[LABEL].mean(), test[LABEL]) / 2 for name in members)
+
 
-    errors = experiments.against_naive_forecasts(trial).toPandas().set_index("model")
+@pytest.mark.parametrize("planted", [True, False])
+def test_fitted_models_halve_the_error_of_the_train_mean(spark, season, planted):
+    folder = season if planted else data_folder("sf0.01")
+    train, test = around_the_latest_race(run_sql(folder, statement("training_set")).to_pandas())
+    errors = queries.holdout_metrics(spark, folder).toPandas().set_index("model")
     assert set(zip(errors.train_rows, errors.test_rows)) == {(len(train), len(test))}
     assert errors.rmse["train_mean"] == pytest.approx(rmse(train[LABEL].mean(), test[LABEL]))
     assert errors.mae["last_lap"] == pytest.approx((test.current_lap_time - test[LABEL]).abs().mean())
-    assert (errors.rmse[list(trial.rmse)] < errors.rmse["train_mean"] / 2).all()
+    assert (errors.rmse[[*experiments.ENSEMBLE, "mean"]] < errors.rmse["train_mean"] / 2).all()
 
 
-def test_cross_validation_agrees_with_exact_least_squares(spark, sample, laps):
+def test_cross_validation_agrees_with_exact_least_squares(spark, season, laps):
     folds = np.floor(laps.draw * 5)
-    found = rows_of(queries.session_cross_validation(spark, sample))
+    found = rows_of(queries.session_cross_validation(spark, season))
     assert [row[0] for row in found] == [0, 1, 2, 3, 4]
     for fold, *measures in found:
         train, test = laps[folds != fold], laps[folds == fold]
@@ -151,8 +170,8 @@ def test_cross_validation_agrees_with_exact_least_squares(spark, sample, laps):
         assert measures == pytest.approx(expected, rel=1e-4)
 
 
-def test_boosting_never_raises_the_train_error(spark, sample):
-    curve = queries.boosting_learning_curve(spark, sample).toPandas().sort_values("boosting_round")
+def test_boosting_never_raises_the_train_error(spark, season):
+    curve = queries.boosting_learning_curve(spark, season).toPandas().sort_values("boosting_round")
     assert list(curve.boosting_round) == list(range(1, 21))
     assert (np.diff(curve.train_rmse) <= 1e-9).all() and np.isfinite(curve.test_rmse).all()
 
@@ -164,22 +183,22 @@ def test_a_loaded_model_predicts_what_the_fitted_one_did(features, tmp_path):
     assert rows_of(loaded, *KEY, "prediction") == rows_of(score(model, labelled, ["lr"]), *KEY, "prediction_lr")
 
 
-def test_the_saved_model_scores_every_lap_with_inputs(spark, sample, laps):
-    scored = queries.saved_model_scoring(spark, sample).toPandas()
-    assert len(scored) == run_sql(sample, statement("lap_features")).to_pandas().lap_time_delta.count()
+def test_the_saved_model_scores_every_lap_with_inputs(spark, season, laps):
+    scored = queries.saved_model_scoring(spark, season).toPandas()
+    assert len(scored) == run_sql(season, statement("lap_features")).to_pandas().lap_time_delta.count()
     assert np.isfinite(scored.prediction).all()
     assert (scored.known_tire == scored.current_tire.isin(laps.current_tire)).all() and not scored.known_tire.all()
     trained = laps.merge(scored[[*KEY, "prediction"]])
     assert trained.prediction.to_numpy() == pytest.approx(least_squares(laps, trained), abs=1e-3)
 
 
-def test_streamed_forecasts_agree_with_exact_least_squares(spark, sample, laps):
-    everything = run_sql(sample, statement("lap_features")).to_pandas()
+def test_streamed_forecasts_agree_with_exact_least_squares(spark, season, laps):
+    everything = run_sql(season, statement("lap_features")).to_pandas()
     races = everything[(everything.session_type == "Race") & everything.lap_time_delta.notna()]
-    streamed = stream_next_lap_forecast(spark, sample).drop("date").toPandas()
+    streamed = stream_next_lap_forecast(spark, season).drop("date").toPandas()
     assert len(streamed) == len(races)
     train = laps[laps.split == "train"]
-    known = races[races.current_tire.isin(train.current_tire) & (races.box_stops == 0)].merge(streamed)
+    known = races[races.current_tire.isin(train.current_tire)].merge(streamed)
     assert known.predicted_next_lap_time.to_numpy() == pytest.approx(least_squares(train, known), abs=0.05)
 
 
@@ -221,15 +240,27 @@ def test_averaged_shards_learn_a_curve_and_validation_rows_change_nothing(spark)
     assert shifted.weights == pytest.approx(network.weights, abs=1e-6)
 
 
-def test_the_network_forecasts_the_held_out_race(features, sample):
-    expected = run_sql(sample, statement("neural_training_set")).to_pandas()
-    labels = {side: rows[LABEL] for side, rows in expected.groupby("split")}
-    trial = neural.train_and_forecast(features)
-    assert trial.rmse < rmse(labels["train"].mean(), labels["test"]) / 2
-    assert trial.history[-1].train_mse < labels["train"].var() / 4
-    assert all(epoch.train_mae**2 <= epoch.train_mse for epoch in trial.history)
+@pytest.fixture(scope="module")
+def labels(season):
+    """The network's labels on each side of its split, from SQL."""
+    rows = run_sql(season, statement("neural_training_set")).to_pandas()
+    return {side: group[LABEL] for side, group in rows.groupby("split")}
+
+
+def test_the_network_forecasts_the_held_out_race(spark, season, labels):
+    forecasts = queries.neural_forecast(spark, season).toPandas()
+    error = rmse(forecasts.predicted_next_lap_time, forecasts[LABEL])
+    assert forecasts.rmse.to_numpy() == pytest.approx(error)
+    assert error < rmse(labels["train"].mean(), labels["test"]) / 2
 
-    chart = neural.predicted_vs_actual(trial.predictions).toPandas()
+    chart = queries.predicted_vs_actual(spark, season).toPandas()
     assert sorted(chart.actual) == sorted(labels["test"])
-    assert rmse(chart.residual, 0) == pytest.approx(trial.rmse)
+    assert rmse(chart.residual, 0) == pytest.approx(error)
     assert set(zip(chart.line_min, chart.line_max)) == {(labels["test"].min(), labels["test"].max())}
+
+
+def test_the_history_follows_the_error_down(spark, season, labels):
+    history = queries.network_training_history(spark, season).toPandas().set_index("epoch")
+    assert set(zip(history.train_rows, history.validation_rows)) == {(len(labels["train"]), len(labels["validation"]))}
+    assert history.train_mse[5] < min(history.train_mse[0], labels["train"].var() / 4)
+    assert (history.train_mae**2 <= history.train_mse).all()

@@ -12,4 +12,5 @@ SELECT table_name,
        (SELECT count(*) FROM stored_keys WHERE endpoint = table_name)
            + (SELECT count(*) FROM added WHERE endpoint = table_name) AS rows_after,
        (SELECT count(*) FROM logged WHERE endpoint = table_name) AS units_logged
-FROM (SELECT unnest(['meetings', 'sessions', 'drivers', 'laps', 'pit', 'position', 'race_control', 'stints']) AS table_name)
+FROM (SELECT unnest(['meetings', 'sessions', 'drivers', 'laps', 'pit', 'position', 'race_control', 'stints'])
+             AS table_name)

@@ -1,6 +1,7 @@
 -- uses: stored_keys
 WITH units AS (
-    SELECT meeting_key, session_key, unnest(['drivers', 'laps', 'pit', 'position', 'stints']) AS table_name FROM sessions
+    SELECT meeting_key, session_key, unnest(['drivers', 'laps', 'pit', 'position', 'stints']) AS table_name
+    FROM sessions
 ), counts AS (
     SELECT endpoint AS table_name, split_part(record_key, '/', 1)::bigint AS session_key, count(*) AS n
     FROM stored_keys GROUP BY ALL

@@ -9,5 +9,6 @@ WITH firsts AS (
     FROM type_votes SEMI JOIN firsts USING (response_id, record_index) GROUP BY endpoint, field_name
 )
 SELECT endpoint, field_name, coalesce(votes, 0) AS sample_votes, sample_type, inferred_type AS full_type,
-       CASE WHEN sample_type IS NULL THEN 'unseen' WHEN sample_type = inferred_type THEN 'same' ELSE 'changed' END AS drift
+       CASE WHEN sample_type IS NULL THEN 'unseen'
+            WHEN sample_type = inferred_type THEN 'same' ELSE 'changed' END AS drift
 FROM endpoint_schema_profile LEFT JOIN sampled USING (endpoint, field_name)

@@ -1,6 +1,7 @@
 -- uses: loaded_records, record_fields
 WITH lookups AS (
-    SELECT response_id, record_index, map(list(field_name), list(id)) AS id, map(list(field_name), list(whole)) AS whole,
+    SELECT response_id, record_index,
+           map(list(field_name), list(id)) AS id, map(list(field_name), list(whole)) AS whole,
            map(list(field_name), list(number)) AS number, map(list(field_name), list(instant)) AS instant,
            map(list(field_name), list(text)) AS text
     FROM record_fields GROUP BY ALL

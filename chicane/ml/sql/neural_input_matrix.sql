@@ -1,6 +1,7 @@
 -- uses: neural_laps
 WITH with_tires AS (
-    SELECT *, (SELECT coalesce(list_sort(list_distinct(list(current_tire))), []) FROM neural_laps WHERE split <> 'test') AS tires
+    SELECT *, (SELECT coalesce(list_sort(list_distinct(list(current_tire))), [])
+               FROM neural_laps WHERE split <> 'test') AS tires
     FROM neural_laps
 )
 SELECT session_key, driver_number, lap_number, split,

@@ -1,7 +1,8 @@
 -- uses: usable_laps
 WITH labelled AS (
     SELECT *, lead(current_lap_time) OVER by_lap AS next_lap_time FROM usable_laps
-    WHERE current_lap_time <= 1.15::double * min_lap_time AND is_complete AND current_tire IS DISTINCT FROM 'TEST_UNKNOWN'
+    WHERE current_lap_time <= 1.15::double * min_lap_time AND is_complete
+      AND current_tire IS DISTINCT FROM 'TEST_UNKNOWN'
     WINDOW by_lap AS (PARTITION BY session_key, driver_number ORDER BY lap_number)
     QUALIFY lead(laps_on_current_tire) OVER by_lap = laps_on_current_tire + 1
 ), marked AS (

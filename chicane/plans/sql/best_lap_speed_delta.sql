@@ -8,4 +8,5 @@ WITH seconds AS (
 )
 SELECT s.*, reference_driver, r.mean_speed AS reference_speed, s.mean_speed - r.mean_speed AS speed_delta
 FROM seconds s JOIN fastest USING (session_key)
-LEFT JOIN seconds r ON r.session_key = s.session_key AND r.driver_number = reference_driver AND r.lap_second = s.lap_second
+LEFT JOIN seconds r
+       ON r.session_key = s.session_key AND r.driver_number = reference_driver AND r.lap_second = s.lap_second

@@ -4,7 +4,8 @@ WITH counted AS (
             WHERE session_key = l.session_key AND driver_number = l.driver_number
               AND l.lap_number BETWEEN lap_start AND lap_end) AS covering,
            (SELECT count(DISTINCT date) FROM pit
-            WHERE session_key = l.session_key AND driver_number = l.driver_number AND lap_number = l.lap_number) AS stops,
+            WHERE session_key = l.session_key AND driver_number = l.driver_number
+              AND lap_number = l.lap_number) AS stops,
            lap_number::bigint - 1
                - lag(lap_number) OVER (PARTITION BY session_key, driver_number ORDER BY lap_number) AS skipped
     FROM (SELECT DISTINCT * FROM laps) l

@@ -1,5 +1,6 @@
 WITH strategies AS (
-    SELECT session_key, driver_number, circuit_key, string_agg(coalesce(compound, '?'), '>' ORDER BY stint_number) AS strategy
+    SELECT session_key, driver_number, circuit_key,
+           string_agg(coalesce(compound, '?'), '>' ORDER BY stint_number) AS strategy
     FROM (SELECT DISTINCT * FROM stints) JOIN sessions USING (session_key)
     WHERE session_name = 'Race' AND circuit_key IS NOT NULL GROUP BY ALL
 ), finishes AS (

@@ -63,6 +63,13 @@ class Exports:
         """The rows exactly as exported, with time text unparsed."""
         return self.spark.read.schema(export_schema(table)).parquet(self.path(table))
 
+    def stream(self, table: Table) -> DataFrame:
+        """The typed rows as a stream in no particular order, with one of the export's files per core and batch."""
+        reader = self.spark.readStream.schema(export_schema(table))
+        reader = reader.option("maxFilesPerTrigger", self.spark.sparkContext.defaultParallelism)
+        # A stream refuses the path of a lone file, but takes a pattern that matches it.
+        return with_store_types(reader.parquet(f"{self.folder}/{{{table.name}}}.parquet"), table)
+
     def scan(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         return with_store_types(self.raw(table), table)
 

@@ -96,7 +96,7 @@ def feed_events(messages: DataFrame, feed: Feed, include_late: bool = False) ->
 
 
 def arrival_delays(messages: DataFrame) -> DataFrame:
-    """Per topic and session of a recording, the delays against which to judge the lateness limit."""
+    """Per topic and session of a recording, the delays that the lateness limit has to allow for."""
     events = decode_messages(messages).where(F.col("verdict").isin("ok", "late"))
     delay = seconds_between("event_time", "received_at")
     return events.groupBy("topic", "session_key").agg(

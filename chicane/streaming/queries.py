@@ -1,7 +1,8 @@
 """The streaming jobs, ready to run on a folder of exports.
 
-Each replays its input as a stream, in several batches, and returns the output table once the input ends.
-Topics, checkpoints and tables go to the cluster's shared folder.
+Each reads its input as a stream, and returns the output table once the input ends. Where arrival order
+matters, the input is first replayed onto topics. These, the checkpoints and the tables go to the cluster's
+shared folder.
 """
 
 from __future__ import annotations
@@ -95,7 +96,7 @@ def live_position_speed_restart(spark: SparkSession, folder: str) -> DataFrame:
 def stream_decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every recorded message into a typed event with a verdict."""
     store = Store.working(spark)
-    landing.run_decoding(_recorded(spark, folder).subscribe(), store, _checkpoint(spark))
+    landing.run_decoding(Exports(spark, folder).stream(tables.TOPIC_MESSAGES), store, _checkpoint(spark))
     return landing.decoded_messages(store)
 
 
@@ -126,7 +127,8 @@ def stream_car_data_append(spark: SparkSession, folder: str) -> DataFrame:
 def stream_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's current and best position, with name and team."""
     store = Store.working(spark, folder)
-    boards.run_leaderboard(_recorded(spark, folder, POSITION_FEED).subscribe(), store, _checkpoint(spark))
+    messages = Exports(spark, folder).stream(tables.TOPIC_MESSAGES).where(F.col("topic") == POSITION_FEED.topic)
+    boards.run_leaderboard(messages, store, _checkpoint(spark))
     return store.read(tables.LEADERBOARD)
 
 

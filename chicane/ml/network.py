@@ -33,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
 _MAX_ROWS_PER_TASK = 2_000_000
+# Even a small run averages shards, so that it behaves like a large one.
+_MIN_TASKS = 2
 
 
 @dataclass(frozen=True)
@@ -189,8 +191,8 @@ def fit_network(
     if start is None:
         return None, []
     network, train_rows = start
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(ceil(train_rows / settings.min_shard_rows), cores), ceil(train_rows / _MAX_ROWS_PER_TASK))
+    busy_cores = min(ceil(train_rows / settings.min_shard_rows), rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(_MIN_TASKS, busy_cores, ceil(train_rows / _MAX_ROWS_PER_TASK))
     dealt = rows.where(F.col("split").isin("train", "validation")).select(
         F.xxhash64(F.lit(settings.seed), *key).alias("draw"),
         F.concat(F.array(trains.cast("float")), "inputs", F.array("label")).alias("row"),

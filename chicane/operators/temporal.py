@@ -54,11 +54,15 @@ def as_of_join(
     time: str,
     series_time: str,
     width: timedelta = SLICE,
+    salts: int = 1,
 ) -> DataFrame:
     """Add to each row the columns of its key's latest ``series`` entry at or before its time.
 
     All added values come from that one entry. They are null without one, or if the row has no time.
     ``series`` must hold each key and time once, and share no column but the key with ``rows``.
+
+    A first window matches within each slice and keeps only its last entry. A second carries those entries
+    forward. If a key can have very many ``rows`` too, ``salts`` deals them into that many such windows.
     """
     own = [name for name in rows.columns if name not in on]
     added = [name for name in series.columns if name not in on]
@@ -71,7 +75,7 @@ def as_of_join(
         .withColumns({"_is_row": F.col("_row").isNotNull(), "_slice": time_bucket("_time", width)})
     )
     in_slice = Window.partitionBy(*on, "_slice").orderBy("_time", "_is_row")
-    in_key = Window.partitionBy(*on).orderBy("_time", "_is_row")
+    in_key = Window.partitionBy(*on, "_salt").orderBy("_time", "_is_row")
     latest = F.last("_entry", ignorenulls=True)
     so_far = (Window.unboundedPreceding, Window.currentRow)
 
@@ -81,9 +85,12 @@ def as_of_join(
             "_ends_slice": F.lead("_is_row").over(in_slice).isNull(),
         }
     ).where("_is_row OR _ends_slice")
+    own_salt = F.pmod(F.hash("_row"), F.lit(salts))
+    passes_on = F.col("_ends_slice") & F.isnotnull("_entry")
     return (
-        thinned.withColumn("_entry", latest.over(in_key.rowsBetween(*so_far)))
-        .where("_is_row")
+        thinned.withColumn("_salt", F.explode(F.when(passes_on, F.lit([*range(salts)])).otherwise(F.array(own_salt))))
+        .withColumn("_entry", latest.over(in_key.rowsBetween(*so_far)))
+        .where(F.col("_is_row") & (F.col("_salt") == own_salt))
         .select(*on, "_row.*", "_entry.*")
     )
 

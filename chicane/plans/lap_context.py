@@ -17,6 +17,7 @@ from chicane.tables import DRIVER_SESSION, LAP_KEY, SAMPLE_KEY
 CONDITIONS = ("air_temperature", "track_temperature", "humidity", "wind_speed", "rainfall")
 # Incidents are far rarer than laps, so wide slices pay: most laps then fall in a single one.
 _INCIDENT_SLICE = timedelta(minutes=5)
+_SESSION_SALTS = 8
 
 
 def reported_gaps(features: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def weather_at_start(laps: DataFrame, weather: DataFrame) -> DataFrame:
     """Each dated lap with its session's last weather reading before it began."""
     starts = laps.select(*LAP_KEY, F.col("date_start").alias("lap_start_time")).dropna()
     readings = weather.select("session_key", F.col("date").alias("weather_time"), *CONDITIONS)
-    return as_of_join(starts, readings, ["session_key"], "lap_start_time", "weather_time")
+    return as_of_join(starts, readings, ["session_key"], "lap_start_time", "weather_time", salts=_SESSION_SALTS)
 
 
 def incidents(laps: DataFrame, race_control: DataFrame, team_radio: DataFrame) -> DataFrame:

@@ -60,7 +60,9 @@ def read_arrivals(spark: SparkSession, path: str, schema: str, batches: int = 1)
 
     A batch never holds more files than there are cores, which bounds the state that it can add.
     """
-    files = len(Folder(spark, path).names())
+    folder = Folder(spark, path)
+    folder.create()
+    files = len(folder.names())
     cores = spark.sparkContext.defaultParallelism
     per_batch = min(ceil(files / batches), cores) or cores
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)

@@ -53,8 +53,9 @@ def test_interval_join_equals_a_nested_loop(spark, entries, width):
     assert rows_of(joined, "k", "t", "number") == expected
 
 
+@pytest.mark.parametrize("salts", [1, 5])
 @pytest.mark.parametrize("width", WIDTHS)
-def test_as_of_join_takes_all_values_from_the_latest_entry(spark, entries, width):
+def test_as_of_join_takes_all_values_from_the_latest_entry(spark, entries, width, salts):
     draw = random.Random(7)
     moments = [(draw.choice([*KEYS, 9]), at(draw.randrange(-20, 700))) for _ in range(150)]
     moments += [entry[:2] for entry in entries[::20]] + [(0, None), (0, at(1e9)), (0, at(1e9))]
@@ -64,7 +65,7 @@ def test_as_of_join_takes_all_values_from_the_latest_entry(spark, entries, width
         for number, key, time in rows
     ]
     asking = frame(spark, "number int, k int, asked timestamp", rows)
-    joined = as_of_join(asking, frame(spark, SERIES, [*entries, (0, None, 5)]), ["k"], "asked", "t", width)
+    joined = as_of_join(asking, frame(spark, SERIES, [*entries, (0, None, 5)]), ["k"], "asked", "t", width, salts)
     assert rows_of(joined, "number", "t", "v") == expected
 
 

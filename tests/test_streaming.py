@@ -127,6 +127,18 @@ def test_partners_match_across_runs_up_to_the_lateness_limit_despite_a_wild_cloc
     assert rows_of(store.scan(tables.POSITION_SPEED), "position", "speed") == [(3, 300), (5, 302)]
 
 
+def test_a_running_job_picks_up_messages_as_they_are_published(wire, store):
+    sink = insert_into(store, tables.POSITION_SPEED)
+    query = enrichment.run_position_speed(*wire.streams(), sink, wire.checkpoint, every="100 milliseconds")
+    try:
+        for start in (0, 2000):
+            wire.send(*(make(start + 100 * n, n) for n in range(20) for make in (update, sample)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert store.scan(tables.POSITION_SPEED).count() == 40
+
+
 def test_state_does_not_outlive_the_lateness_limit(wire, store):
     held, sink = [], insert_into(store, tables.POSITION_SPEED)
     for start in (0, 300, 600):

@@ -27,8 +27,8 @@ def lap_features(
 ) -> DataFrame:
     """Compute the features. Every input but ``positions`` must hold each key once.
 
-    Stops and positions are reduced before they meet the laps, so no join multiplies a lap. The windows
-    span one driver's laps in a session, or one lap's drivers, and never a whole session.
+    Stops and positions are reduced before they meet the laps, so a second stop never doubles a lap. The
+    windows span one driver's laps in a session, or one lap's drivers, and never a whole session.
     """
     stops = pit.groupBy(*LAP_KEY).agg(
         F.count("pit_duration").alias("box_stops"), F.min_by("pit_duration", "date").alias("box_stop_time")

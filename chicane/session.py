@@ -39,9 +39,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """Partitions for shuffles that Spark does not resize: the session's setting, or else one per core."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    """Partitions for work that Spark does not resize, such as streaming state.
+
+    This is the session's setting. A local session cannot grow, so it gets no more than one per core.
+    """
+    width = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(width, spark.sparkContext.defaultParallelism) if is_local(spark) else width
 
 
 @contextmanager

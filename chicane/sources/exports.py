@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chicane.functions.values import parse_as
 from chicane.operators.keyed import newest_per_key
+from chicane.session import shuffle_width
 from chicane.tables import MEETINGS, SESSIONS, Table
 
 # Columns that the exports hold as text, whatever their type in the store.
@@ -64,9 +65,9 @@ class Exports:
         return self.spark.read.schema(export_schema(table)).parquet(self.path(table))
 
     def stream(self, table: Table) -> DataFrame:
-        """The typed rows as a stream in no particular order, with one of the export's files per core and batch."""
+        """The typed rows as a stream in no particular order, with one of the export's files per task and batch."""
         reader = self.spark.readStream.schema(export_schema(table))
-        reader = reader.option("maxFilesPerTrigger", self.spark.sparkContext.defaultParallelism)
+        reader = reader.option("maxFilesPerTrigger", shuffle_width(self.spark))
         # A stream refuses the path of a lone file, but takes a pattern that matches it.
         return with_store_types(reader.parquet(f"{self.folder}/{{{table.name}}}.parquet"), table)
 

@@ -29,6 +29,10 @@ class Folder:
         """The full paths under the folder that match a glob pattern."""
         return self._paths(self._system.globStatus(self._new_path(self._path, pattern)))
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def modified(self, name: str) -> int:
         """When an entry was last changed, in milliseconds since the epoch."""
         return self._system.getFileStatus(self._new_path(self._path, name)).getModificationTime()

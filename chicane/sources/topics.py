@@ -23,6 +23,7 @@ from chicane.sources.folders import Folder
 from chicane.tables import TOPIC_MESSAGES
 
 MESSAGES_PER_FILE = 1_000_000
+_FULL_FILE_BYTES = 32 * 2**20
 
 
 class Topics(Protocol):
@@ -58,13 +59,13 @@ def _file_order(name: str) -> tuple[int, int, str]:
 def read_arrivals(spark: SparkSession, path: str, schema: str, batches: int = 1) -> DataFrame:
     """Stream a folder of Parquet files, taking those now present in about ``batches`` batches or more.
 
-    A batch never holds more files than there are cores, which bounds the state that it can add.
+    A batch holds no more than a full file's worth for each task, which bounds the state that it can add.
     """
     folder = Folder(spark, path)
     folder.create()
-    files = len(folder.names())
-    cores = spark.sparkContext.defaultParallelism
-    per_batch = min(ceil(files / batches), cores) or cores
+    files, tasks = len(folder.names()), shuffle_width(spark)
+    files_per_task = max(_FULL_FILE_BYTES * files // max(folder.size(), 1), 1)
+    per_batch = min(ceil(files / batches), tasks * files_per_task) or tasks
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 

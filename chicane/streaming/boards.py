@@ -12,7 +12,7 @@ from chicane.functions.racing import is_race
 from chicane.ml.serving import forecast
 from chicane.session import cached
 from chicane.sources.store import Store
-from chicane.streaming.messages import CAR_FEED, POSITION_FEED, expiring, feed_events
+from chicane.streaming.messages import CAR_FEED, NO_SLACK, POSITION_FEED, expiring, feed_events
 from chicane.streaming.runner import insert_into, run_stream, upsert_into
 from chicane.tables import DRIVER_SESSION, DRIVERS, FORECASTS, LEADERBOARD, RUNNING_BEST_LAPS, SPEED_WINDOWS
 
@@ -45,11 +45,16 @@ def run_leaderboard(
 
 
 def run_speed_windows(
-    car_messages: DataFrame, store: Store, checkpoint: str, every: str | None = None, width: timedelta = SPEED_WINDOW
+    car_messages: DataFrame,
+    store: Store,
+    checkpoint: str,
+    every: str | None = None,
+    slack: timedelta = NO_SLACK,
+    width: timedelta = SPEED_WINDOW,
 ) -> StreamingQuery:
     """Summarise each car's speed per window of event time. An open window's row is kept up to date."""
     windows = (
-        expiring(feed_events(car_messages, CAR_FEED).dropna(subset=["speed"]), "event_time")
+        expiring(feed_events(car_messages, CAR_FEED).dropna(subset=["speed"]), "event_time", slack)
         .select(*DRIVER_SESSION, "event_time", "speed")
         .distinct()
         .groupBy(*DRIVER_SESSION, F.window("event_time", f"{width.total_seconds()} seconds"))

@@ -10,12 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chicane.operators.keyed import absent_from, union_all
 from chicane.sources.folders import Folder
-from chicane.streaming.messages import CAR_FEED, POSITION_FEED, Feed, expiring, feed_events
+from chicane.streaming.messages import CAR_FEED, NO_SLACK, POSITION_FEED, Feed, expiring, feed_events
 from chicane.streaming.runner import Sink, run_stream
 from chicane.tables import CAR, CAR_SECONDS, POSITION_SPEED, UNMATCHED_POSITIONS
 
 CAR_SECOND = [*CAR, "event_second"]
-NO_SLACK = timedelta()
 
 
 def _on_time(messages: DataFrame, feed: Feed, slack: timedelta) -> DataFrame:

@@ -20,13 +20,18 @@ EVENT_TABLES = {POSITION_FEED.topic: POSITION_EVENTS, CAR_FEED.topic: CAR_EVENTS
 
 def run_decoding(messages: DataFrame, store: Store, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append sound events to their topic's table, and set all other messages aside with their payload."""
+    # A stream delivers each message once, so only a table with rows from an earlier run needs to be searched.
+    writers = {
+        table: store.append if store.is_empty(table) else store.insert_new
+        for table in (*EVENT_TABLES.values(), REJECTED_MESSAGES)
+    }
 
     def route(batch: DataFrame, _: int) -> None:
         ok = F.col("verdict") == "ok"
         with cached(batch.withColumn("payload", F.when(~ok, F.col("payload")))) as decoded:
             parts = {table: decoded.where(ok & (F.col("topic") == topic)) for topic, table in EVENT_TABLES.items()}
             parts[REJECTED_MESSAGES] = decoded.where(~ok)
-            run_together(store.spark, (partial(store.insert_new, table, rows) for table, rows in parts.items()))
+            run_together(store.spark, (partial(writers[table], table, rows) for table, rows in parts.items()))
 
     return run_stream(decode_messages(messages), route, checkpoint, every)
 

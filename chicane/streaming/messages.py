@@ -13,6 +13,7 @@ from chicane.functions.times import SECOND, floor_time, micros, parse_time, seco
 from chicane.tables import CAR, CAR_DATA, POSITIONS, Table
 
 LATENESS = timedelta(minutes=1)
+NO_SLACK = timedelta()
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,7 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
     )
 
 
-def expiring(events: DataFrame, time: str, slack: timedelta = timedelta()) -> DataFrame:
+def expiring(events: DataFrame, time: str, slack: timedelta = NO_SLACK) -> DataFrame:
     """Let state that is keyed by ``time`` be dropped once no on-time message can still add to it.
 
     The watermark follows arrival time and is applied to ``time``. Were it to follow event time, one

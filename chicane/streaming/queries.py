@@ -50,11 +50,11 @@ def _read_back(topics: FolderTopics) -> DataFrame:
     return topics.messages().select("topic", F.col("received_at").alias("slice_end"), *tables.SAMPLE_KEY, "payload")
 
 
-def _arriving(laps: DataFrame, table: tables.Table) -> DataFrame:
-    """Rows of a lap table as a stream of files, in which all first laps arrive before the later ones."""
+def _arriving(laps: DataFrame, table: tables.Table, order: Sequence[str]) -> DataFrame:
+    """Rows of a lap table as a stream of files."""
     spark = laps.sparkSession
     path = scratch_path(spark, "arrivals")
-    write_arrivals(laps, path, ["lap_number", *tables.DRIVER_SESSION], laps.columns)
+    write_arrivals(laps, path, order, laps.columns)
     return read_arrivals(spark, path, table.ddl, _ARRIVAL_BATCHES)
 
 
@@ -143,7 +143,8 @@ def stream_best_laps(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's best lap, kept up to date while the laps arrive."""
     store = Store.working(spark)
     laps = Exports(spark, folder).scan(tables.LAPS).select(*tables.LAP_KEY, "lap_duration")
-    boards.run_best_laps(_arriving(laps, tables.LAPS), store, _checkpoint(spark))
+    lap_by_lap = _arriving(laps, tables.LAPS, ["lap_number", *tables.DRIVER_SESSION])
+    boards.run_best_laps(lap_by_lap, store, _checkpoint(spark))
     return store.read(tables.RUNNING_BEST_LAPS)
 
 
@@ -152,7 +153,8 @@ def stream_next_lap_forecast(spark: SparkSession, folder: str) -> DataFrame:
     features = model_features(Exports(spark, folder))
     model_folder, store = scratch_path(spark, "model"), Store.working(spark)
     if serving.save_next_lap_model(splits.by_session(training_set(features)).side("train"), model_folder):
-        boards.run_next_lap_forecast(_arriving(features, tables.FEATURES), model_folder, store, _checkpoint(spark))
+        arriving = _arriving(features, tables.FEATURES, tables.LAP_KEY)
+        boards.run_next_lap_forecast(arriving, model_folder, store, _checkpoint(spark))
     return store.read(tables.FORECASTS)
 
 

@@ -5,9 +5,10 @@ After a failure Spark hands the unfinished batch to the sink again, so every sin
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chicane.session import SHUFFLE_PARTITIONS, shuffle_width
@@ -28,6 +29,17 @@ def upsert_into(store: Store, table: Table) -> Sink:
     return lambda batch, _: store.upsert(table, batch)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's shuffle setting when it starts, and commits that many stores per batch."""
+    setting, width = spark.conf.get(SHUFFLE_PARTITIONS), shuffle_width(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS, width)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, setting)
+
+
 def run_stream(
     rows: DataFrame, sink: Sink, checkpoint: str, every: str | None = None, mode: str = "append"
 ) -> StreamingQuery:
@@ -36,17 +48,10 @@ def run_stream(
     With ``every``, such as ``"2 seconds"``, the query is returned running. Without it, the query works
     through what has arrived and is returned finished.
     """
-    spark = rows.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
-    # State is never coalesced, so a session that sets no width would commit 200 stores per operator and batch.
-    width_is_unset = spark.conf.get(SHUFFLE_PARTITIONS, None) is None
-    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_width(spark))
-    try:
+    with _state_partitions(rows.sparkSession):
         query = writer.trigger(**trigger).start()
-    finally:
-        if width_is_unset:
-            spark.conf.unset(SHUFFLE_PARTITIONS)
     if not every:
         query.awaitTermination()
     return query

@@ -240,9 +240,9 @@ def test_publishing_period_by_period_sends_a_boundary_sample_in_both_slices(spar
     ]
 
 
-def test_a_session_without_a_shuffle_width_gets_one_state_store_per_core(spark, wire, store):
-    with settings(spark, {"spark.sql.shuffle.partitions": None}):
+def test_a_local_session_gets_one_state_store_per_core_and_keeps_its_setting(spark, wire, store):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
         wire.send(sample(1, 100))
         query = boards.run_speed_windows(wire.streams()[1], store, wire.checkpoint)
-        assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1000"
     assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism

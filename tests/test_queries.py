@@ -1,5 +1,6 @@
 """Every ready-made query against its statement in plain SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -12,11 +13,20 @@ QUERIES = named_queries()
 STATED = sorted(QUERIES.keys() & {path.stem for path in files("chicane").glob("*/sql/*.sql")})
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The results of the selected queries. They run several at a time, as each leaves most cores idle."""
+    tests = (test for test in request.session.items if "results" in test.fixturenames)
+    names = sorted({test.callspec.params["name"] for test in tests})
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query=QUERIES[name]: query(spark, folder).toArrow()) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, folder, name):
+def test_query_equals_its_sql(results, folder, name):
     expected = run_sql(folder, statement(name))
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, folder).toArrow(), expected)
+    assert_same_table(results[name].result(), expected)
 
 
 @pytest.mark.parametrize(

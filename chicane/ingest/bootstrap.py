@@ -32,19 +32,22 @@ def register_tables(store: Store, prefix: str) -> None:
         raise ValueError(f"{prefix!r} cannot start the name of a namespace")
     spark = store.spark
     for namespace in dict.fromkeys(table.namespace for table in STORE_TABLES):
-        location = store.namespace_path(namespace).replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}_{namespace} LOCATION '{location}'")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}_{namespace} {_location(store.namespace_path(namespace))}")
     run_together(spark, (partial(_register, store, table, prefix) for table in STORE_TABLES))
 
 
+def _location(path: str) -> str:
+    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
+
+
 def _register(store: Store, table: Table, prefix: str) -> None:
     name = f"{prefix}_{table.namespace}.{table.name}"
-    location = store.path(table).replace("\\", "\\\\").replace("'", "\\'")
     partition = f"{DAY} date" if table.by_day else f"{REVISION} int" if table.replaced_by else None
     store.spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet
         {f"PARTITIONED BY ({partition})" if partition else ""}
-        LOCATION '{location}' TBLPROPERTIES ('primary_key' = '{",".join(table.key)}')"""
+        {_location(store.path(table))} TBLPROPERTIES ('primary_key' = '{",".join(table.key)}')"""
     )
     if partition and not store.is_empty(table):
         store.spark.catalog.recoverPartitions(name)

@@ -48,8 +48,8 @@ class Trial:
         return cls(split, model, predictions, errors.asDict())
 
 
-def _side_sizes(split: Split) -> list[Column]:
-    return [F.lit(split.counts[side]).cast("bigint").alias(f"{side}_rows") for side in ("train", "test")]
+def _side_size(split: Split, side: str) -> Column:
+    return F.lit(split.counts[side]).cast("bigint").alias(f"{side}_rows")
 
 
 def current_lap_baseline(features: DataFrame, model_folder: str, seed: int = SEED) -> Trial:
@@ -88,7 +88,7 @@ def against_naive_forecasts(trial: Trial) -> DataFrame:
     forecasts = {kind: prediction_column(kind) for kind in trial.rmse}
     forecasts |= {"last_lap": "current_lap_time", "train_mean": F.lit(train_mean).cast("double")}
     errors = error_table(trial.predictions, LABEL, forecasts)
-    return errors.select("model", *_side_sizes(trial.split), "rmse", "mse", "mae")
+    return errors.select("model", _side_size(trial.split, "train"), "test_rows", "rmse", "mse", "mae")
 
 
 def error_breakdown(trial: Trial, by: Sequence[str] = ("circuit_key", "current_tire")) -> DataFrame:
@@ -143,8 +143,9 @@ def boosting_curve(features: DataFrame, seed: int = SEED) -> DataFrame:
         return F.lit([value**0.5 for value in squared]).alias(f"{side}_rmse")
 
     curve = F.posexplode(F.arrays_zip(errors("train"), errors("test"))).alias("trees_before", "errors")
+    sizes = (_side_size(split, side) for side in ("train", "test"))
     return (
         features.sparkSession.range(1)
         .select(curve)
-        .select((F.col("trees_before") + 1).alias("boosting_round"), *_side_sizes(split), "errors.*")
+        .select((F.col("trees_before") + 1).alias("boosting_round"), *sizes, "errors.*")
     )

@@ -24,10 +24,11 @@ def mae(prediction: ColumnOrName, label: str) -> Column:
 
 
 def error_table(rows: DataFrame, label: str, predictions: Mapping[str, ColumnOrName]) -> DataFrame:
-    """One row per named prediction with its ``rmse``, ``mse`` and ``mae``; no rows if there are none."""
+    """One row per named prediction with ``test_rows``, ``rmse``, ``mse`` and ``mae``; none without rows."""
     per_model = (
         F.struct(
             F.lit(name).alias("model"),
+            F.count("*").alias("test_rows"),
             rmse(prediction, label).alias("rmse"),
             mse(prediction, label).alias("mse"),
             mae(prediction, label).alias("mae"),

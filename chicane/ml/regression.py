@@ -24,6 +24,7 @@ from chicane.ml.splits import SEED
 from chicane.ml.training import INPUTS, LABEL
 from chicane.session import cached, run_together
 
+# The size of the tree models.
 TREE_DEPTH = 5
 FOREST_TREES = 20
 BOOSTING_ROUNDS = 20

@@ -17,6 +17,7 @@ from chicane.tables import DRIVER_SESSION, LAP_KEY
 LABEL = "next_lap_time"
 TIMES = ("previous_lap_time", "current_lap_time", "lap_time_delta", "accumulated_time")
 INPUTS = (*TIMES, "laps_on_current_tire", "box_stops")
+# How many times a personal best a lap may take: for the MLlib models, and for the network.
 SLOW_LAP_FACTOR = 1.20
 STRICT_SLOW_LAP_FACTOR = 1.15
 EXCLUDED_TIRE = "TEST_UNKNOWN"

@@ -121,7 +121,10 @@ def build_best_laps(store: Store) -> DataFrame:
 
 
 def build_speed_traces(store: Store) -> DataFrame:
-    """Add the missing samples of the laps in the best-laps mart to the speed-trace mart, and return that."""
+    """Add the missing samples of the laps in the best-laps mart to the speed-trace mart, and return that.
+
+    The trace of a lap that a refresh has since beaten stays, under its own ``lap_number``.
+    """
     store.insert_new(BEST_LAP_SPEED, best_lap_speed(store.read(BEST_LAPS), store.scan(CAR_DATA)))
     return store.read(BEST_LAP_SPEED)
 

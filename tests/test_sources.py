@@ -1,4 +1,4 @@
-"""CSV files, JDBC through an embedded database, and topics."""
+"""CSV files, JDBC through an embedded database, and topics. The rows are made up for these tests."""
 
 import uuid
 
@@ -35,12 +35,12 @@ def test_awkward_text_survives_the_calendar(spark, tmp_path):
 
 
 def test_a_hand_written_calendar_is_read_and_a_wrong_header_refused(spark, tmp_path):
-    record = "1,Race,2024-05-01T13:00:00+00:00,soon,-04:00:00,Race,10,Montréal,4,CAN,Canada,23,Montreal,2024"
+    record = "1,Race,2024-05-01T13:00:00+00:00,soon,-04:00:00,Race,10,Valéria,4,NOR,Norland,5,Valeria,2024"
     header = ",".join(CALENDAR_COLUMNS)
     (tmp_path / "good.csv").write_bytes(f"{header}\r\n{record}\r\n".encode())
     (tmp_path / "bad.csv").write_bytes(f"{header.replace('location', 'place')}\n{record}\n".encode())
     good = read_calendar(spark, str(tmp_path / "good.csv"))
-    assert rows_of(good, "location", "date_start", "date_end", "year") == [("Montréal", at(0), None, 2024)]
+    assert rows_of(good, "location", "date_start", "date_end", "year") == [("Valéria", at(0), None, 2024)]
     with pytest.raises(Exception, match="header does not conform"):
         read_calendar(spark, str(tmp_path / "bad.csv")).collect()
 

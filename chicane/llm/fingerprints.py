@@ -86,8 +86,7 @@ def likeness(tree: Column, other: Column) -> Column:
 
 def _unshared(nodes: DataFrame) -> DataFrame:
     """The nodes whose hash the document's other version lacks."""
-    opposite = nodes.select(F.col("doc_id").alias("other_id"), F.col("hash").alias("other_hash"), ~F.col("added"))
-    opposite = opposite.toDF("other_id", "other_hash", "other_side").distinct()
+    opposite = nodes.selectExpr("doc_id AS other_id", "hash AS other_hash", "NOT added AS other_side").distinct()
     return nodes.join(opposite, F.expr("doc_id <=> other_id AND hash = other_hash AND added = other_side"), "left_anti")
 
 
@@ -99,8 +98,8 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     reads no text. A paragraph that merely moved is no change. A document in one version only is reported whole.
     Rows that share an id, null included, are compared as one document.
     """
-    versions = [rows.select("doc_id", "tree", F.lit(rows is after).alias("added")) for rows in (before.alias("old"), after)]
-    roots = versions[0].unionByName(versions[1]).withColumn("hash", F.col("tree.root"))
+    versions = before.selectExpr("doc_id", "tree", "false AS added").union(after.selectExpr("doc_id", "tree", "true"))
+    roots = versions.withColumn("hash", F.col("tree.root"))
     sections = _unshared(roots).select("doc_id", "added", F.posexplode("tree.sections").alias("section", "node"))
     paragraphs = (
         _unshared(sections.withColumn("hash", F.col("node.hash")))

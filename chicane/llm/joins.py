@@ -27,7 +27,10 @@ def wrapped(documents: DataFrame, **columns: Column) -> DataFrame:
 
 def unwrapped(rows: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
     """The columns of ``row`` and the results. A result takes the place of a column of its name."""
-    added = dict(results or {})
+    # Results are computed first, or a name inside one of their lambdas could bind to a column of ``row``.
+    results = results or {}
+    rows = rows.select("row", *(value.alias(f"_result_{name}") for name, value in results.items()))
+    added = {name: F.col(f"_result_{name}") for name in results}
     own = [added.pop(name.lower(), F.col("row")[name]).alias(name) for name in rows.schema["row"].dataType.names]
     return rows.select(*own, *(value.alias(name) for name, value in added.items()))
 

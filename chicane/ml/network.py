@@ -1,18 +1,16 @@
 """A dense regression network, trained across the cluster.
 
-MLlib has no such regressor. In every epoch the train rows are dealt into shards; each shard takes a copy
-of the weights through mini-batch Adam, and Spark averages the copies by row count (McMahan et al., 2017,
-"Communication-Efficient Learning of Deep Networks from Decentralized Data"). Only that average leaves
-the executors, and a lost task is simply run again.
+MLlib has no such regressor. The train rows are dealt by key hash into rounds, and each round into replicas.
+Every replica takes the current weights through mini-batch Adam, and the next round starts from their average
+(McMahan et al., 2017, "Communication-Efficient Learning of Deep Networks from Decentralized Data"). So more
+rows mean more steps in sequence, the cluster's size has no say in the result, and a lost task is run again.
 """
 
 from __future__ import annotations
 
 import logging
 import sys
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
@@ -23,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chicane.session import cached
+from chicane.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,17 +30,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
-_MAX_ROWS_PER_TASK = 2_000_000
-# Even a small run averages shards, so that it behaves like a large one.
-_MIN_TASKS = 2
 
 
 @dataclass(frozen=True)
 class Settings:
     """The network's shape and training.
 
-    Below ``min_shard_rows`` a shard takes too few steps to learn much in an epoch. Above
-    ``max_shard_rows`` its copy of the weights drifts too far from the others to be averaged.
+    Attributes:
+        replicas: The copies of the weights that train side by side, each in one task. An epoch takes about
+            ``rows / (replicas * batch_size)`` steps in sequence, so raise it with the data and the cluster.
+        shard_rows: About the most rows that a replica takes before the copies are averaged. Far above it,
+            they drift too far apart for their average to be any good.
     """
 
     hidden: tuple[int, ...] = (64, 64)
@@ -50,8 +48,8 @@ class Settings:
     epochs: int = 5
     batch_size: int = 64
     seed: int = 99
-    min_shard_rows: int = 4096
-    max_shard_rows: int = 16384
+    replicas: int = 4
+    shard_rows: int = 16384
 
 
 class Epoch(NamedTuple):
@@ -68,12 +66,16 @@ class Epoch(NamedTuple):
 
 @dataclass(frozen=True)
 class Network:
-    """ReLU layers and one linear output, with the scaling of the inputs and, in the last place, the label."""
+    """ReLU layers and one linear output, with the scaling of the inputs and, in the last place, the label.
+
+    ``steps`` is the number of updates, one after another, that the weights have been through.
+    """
 
     widths: tuple[int, ...]
     weights: np.ndarray
     centre: np.ndarray
     spread: np.ndarray
+    steps: int = 0
 
     def layers(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of a vector shaped like the weights: one matrix per layer, whose last row is the bias."""
@@ -127,32 +129,28 @@ def _descend(network: Network, state: np.ndarray, rows: np.ndarray, settings: Se
     return state
 
 
-def _shards(batches: Iterator[pa.RecordBatch], width: int, size: int) -> Iterator[np.ndarray]:
-    """A task's rows in matrices of ``size`` rows, however Arrow happened to batch them."""
-    held = np.empty((0, width))
-    for batch in batches:
-        held = np.vstack([held, _matrix(batch["row"], width)])
-        while len(held) >= size:
-            shard, held = held[:size], held[size:]
-            yield shard
-    if len(held):
-        yield held
-
-
-def _run_task(
-    batches: Iterator[pa.RecordBatch], network: Network, state: np.ndarray, settings: Settings, learn: bool
-) -> Iterator[pa.RecordBatch]:
-    """Sum a task's shards: rows and errors of the given weights per side, then states weighted by rows."""
-    errors, states = np.zeros((2, 3)), np.zeros_like(state)
-    for shard in _shards(batches, network.widths[0] + 2, settings.max_shard_rows):
-        trains, rows = shard[:, 0] == 1, shard[:, 1:]
-        miss = np.abs(network.predict(rows[:, :-1]) - rows[:, -1])
-        errors += [[len(side), (side**2).sum(), side.sum()] for side in (miss[trains], miss[~trains])]
-        if learn:
-            scaled = (rows[trains] - network.centre) / network.spread
-            states += len(scaled) * _descend(network, state, scaled, settings)
-    sums = np.concatenate([errors.ravel(), states]) if learn else errors.ravel()
-    yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+def _train_round(rows: DataFrame, network: Network, state: np.ndarray, settings: Settings, epoch: int) -> np.ndarray:
+    """Let each replica descend through its shard of the rows, and average their states by row count."""
+
+    def descend(shard: pa.Table) -> pa.Table:
+        ordered = _matrix(shard.sort_by("place")["row"].combine_chunks(), network.widths[0] + 1)
+        after = _descend(network, state, (ordered - network.centre) / network.spread, settings)
+        return pa.table({"replica": shard["replica"][:1], "rows": [len(shard)], "state": [after]})
+
+    shards = rows.select("replica", "row", F.xxhash64("draw", F.lit(epoch)).alias("place")).groupBy("replica")
+    ends = shards.applyInArrow(descend, "replica bigint, rows bigint, state array<double>").toArrow().sort_by("replica")
+    if not len(ends):
+        return state
+    return np.average(_matrix(ends["state"].combine_chunks(), len(state)), axis=0, weights=ends["rows"].to_numpy())
+
+
+def _measure(rows: DataFrame, network: Network, epoch: int) -> Epoch:
+    missed = rows.select("split", F.abs(network.prediction() - F.col("label")).alias("miss"))
+    sides = [F.when(F.col("split") == side, F.col("miss")) for side in ("train", "validation")]
+    errors = (F.avg(error) for miss in sides for error in (miss * miss, miss))
+    measured = Epoch(epoch, *missed.agg(*map(F.count, sides), *errors).collect()[0])
+    log.info("%s", measured)
+    return measured
 
 
 def _initial_network(train: DataFrame, settings: Settings) -> tuple[Network, int] | None:
@@ -165,7 +163,9 @@ def _initial_network(train: DataFrame, settings: Settings) -> tuple[Network, int
     )
     if not columns:
         return None
-    _, counts, centre, deviation = np.array(sorted(columns)).T
+    _, counts, *moments = np.array(sorted(columns)).T
+    # Rounding removes the last digits, which depend on the order in which the partitions were summed.
+    centre, deviation = np.float32(moments).astype(np.float64).round(9)
     widths = (len(centre) - 1, *settings.hidden, 1)
     size = sum((fan_in + 1) * fan_out for fan_in, fan_out in pairwise(widths))
     # Nothing is magnified, so a rare indicator stays near 1 and a constant input at 0.
@@ -182,40 +182,30 @@ def fit_network(
 ) -> tuple[Network | None, list[Epoch]]:
     """Fit ``label`` from the array ``inputs`` on the rows whose ``split`` is ``train``.
 
-    Returns the network, or None without train rows, and its errors from epoch 0 on. One pass both measures
-    the current weights, also on the ``validation`` rows, and trains the next. ``key`` identifies a row,
-    and with the seed decides its shard and its place in each epoch.
+    Returns the network, or None without train rows, and its errors from epoch 0 on, also on the ``validation``
+    rows. ``key`` identifies a row, and with the seed decides its round, its replica and its place in each epoch.
     """
-    trains = F.col("split") == "train"
-    start = _initial_network(rows.where(trains), settings)
+    train = rows.where(F.col("split") == "train")
+    start = _initial_network(train, settings)
     if start is None:
         return None, []
     network, train_rows = start
-    busy_cores = min(ceil(train_rows / settings.min_shard_rows), rows.sparkSession.sparkContext.defaultParallelism)
-    tasks = max(_MIN_TASKS, busy_cores, ceil(train_rows / _MAX_ROWS_PER_TASK))
-    dealt = rows.where(F.col("split").isin("train", "validation")).select(
-        F.xxhash64(F.lit(settings.seed), *key).alias("draw"),
-        F.concat(F.array(trains.cast("float")), "inputs", F.array("label")).alias("row"),
+    rounds = ceil(train_rows / (settings.replicas * settings.shard_rows))
+    draw = F.xxhash64(F.lit(settings.seed), *key)
+    dealt = train.select(
+        draw.alias("draw"),
+        F.pmod(draw, F.lit(settings.replicas)).alias("replica"),
+        F.array_append("inputs", F.col("label")).alias("row"),
+        F.pmod(F.shiftright(draw, 32), F.lit(rounds)).alias("round"),
     )
+    dealt = materialize(dealt.repartition("round", "replica"), "shards", partition_by=["round"])
 
-    size = len(network.weights)
+    judged, size = rows.where(F.col("split").isin("train", "validation")), len(network.weights)
     state = np.concatenate([network.weights, np.zeros(2 * size + 1)])
-    history = []
-    with cached(dealt.repartition(tasks, "draw")) as dealt:
-        for epoch in range(settings.epochs + 1):
-            learn = epoch < settings.epochs
-            task = partial(_run_task, network=network, state=state, settings=settings, learn=learn)
-            shuffled = dealt.sortWithinPartitions(F.xxhash64("draw", F.lit(epoch))).select("row")
-            totals = shuffled.mapInArrow(task, "place bigint, value double").groupBy("place").sum("value")
-            sums = totals.toArrow().sort_by("place").column(1).to_numpy()
-            history.append(_epoch(epoch, *sums[:6].reshape(2, 3).tolist()))
-            log.info("%s", history[-1])
-            if learn:
-                state = sums[6:] / train_rows
-                network = replace(network, weights=state[:size])
+    history, random = [_measure(judged, network, 0)], np.random.default_rng(settings.seed)
+    for epoch in range(1, settings.epochs + 1):
+        for number in random.permutation(rounds).tolist():
+            state = _train_round(dealt.where(F.col("round") == number), network, state, settings, epoch)
+        network = replace(network, weights=state[:size], steps=round(state[-1]))
+        history.append(_measure(judged, network, epoch))
     return network, history
-
-
-def _epoch(number: int, train: list[float], validation: list[float]) -> Epoch:
-    means = (total / rows if rows else None for rows, *totals in (train, validation) for total in totals)
-    return Epoch(number, int(train[0]), int(validation[0]), *means)

@@ -14,13 +14,14 @@ from chicane.ml.metrics import rmse
 from chicane.ml.network import Epoch, Network, Settings, fit_network
 from chicane.ml.splits import SEED, Split
 from chicane.ml.training import INPUTS, LABEL, STRICT_SLOW_LAP_FACTOR, training_set
-from chicane.scratch import materialize
+from chicane.operators.keyed import Lookup
+from chicane.operators.ordering import write_in_order
+from chicane.scratch import materialize, scratch_path
 from chicane.tables import LAP_KEY
 
 log = logging.getLogger(__name__)
 
 PREDICTION = "predicted_next_lap_time"
-MAX_TIRES = 10_000
 
 
 @dataclass(frozen=True)
@@ -45,24 +46,23 @@ def input_matrix(split: Split) -> DataFrame:
     ``dummy_name`` names the dummy that is set; it is null for a null or unseen tyre, which sets none.
     """
     seen = split.side("train", "validation").select("current_tire").dropna().distinct()
-    tires = [row.current_tire for row in seen.orderBy("current_tire").head(MAX_TIRES + 1)]
-    if len(tires) > MAX_TIRES:
-        raise ValueError(f"current_tire has over {MAX_TIRES} values, too many to give each an input")
-    tire = F.col("current_tire")
-    numbers = [*map(F.col, INPUTS), *(tire.eqNullSafe(name) for name in tires)]
-    return split.rows.withColumns(
-        {
-            "dummy_name": F.when(tire.isin(tires), F.concat(F.lit("tire_"), tire)),
-            "inputs": F.array(*(number.cast("float") for number in numbers)),
-            "label": F.col(LABEL).cast("float"),
-        }
+    numbered = write_in_order(seen, ["current_tire"], scratch_path(seen.sparkSession, "tires"), "tire_number")
+    tires, number = Lookup.counted(numbered, ["current_tire"]), F.col("tire_number")
+    dummies = F.transform(F.array_repeat(F.lit(0), tires.size), lambda _, at: number.eqNullSafe(at + 1).cast("float"))
+    return tires.join_to(split.rows, "left", spread_by=LAP_KEY).select(
+        *split.rows.columns,
+        F.when(number.isNotNull(), F.concat(F.lit("tire_"), "current_tire")).alias("dummy_name"),
+        F.concat(F.array(*(F.col(name).cast("float") for name in INPUTS)), dummies).alias("inputs"),
+        F.col(LABEL).cast("float").alias("label"),
     )
 
 
-def train_and_forecast(features: DataFrame, holdout: str | None = None, seed: int = SEED) -> NeuralTrial:
+def train_and_forecast(
+    features: DataFrame, holdout: str | None = None, seed: int = SEED, replicas: int = Settings.replicas
+) -> NeuralTrial:
     """Train the network and forecast one held-out session, by default the latest race."""
     matrix = input_matrix(neural_split(features, holdout))
-    network, history = fit_network(matrix, LAP_KEY, Settings(seed=seed))
+    network, history = fit_network(matrix, LAP_KEY, Settings(seed=seed, replicas=replicas))
     test = matrix.where((F.col("split") == "test") & F.lit(network is not None))
     predicted = network.prediction() if network else F.lit(None).cast("double")
     predictions = materialize(test.select(*LAP_KEY, LABEL, predicted.alias(PREDICTION)), "forecasts")

@@ -107,10 +107,8 @@ def fit_models(
         encoding = fit_encoding(laps, inputs)
         varying = list(compress(inputs, varies))
         stages = [*encoding.stages, _independent_features(inputs, varying, tire_count(encoding))]
-        encoded = PipelineModel(stages).transform(laps)
-        if size == 1:
-            # Trees refuse a categorical input with more values than there are rows, but take it as a number.
-            encoded = encoded.withMetadata("features", {})
+        # Without their metadata the indicators are plain numbers, which split alike and need no least row count.
+        encoded = PipelineModel(stages).transform(laps).withMetadata("features", {})
         fits = [partial(_regressor(kind, label, seed).fit, encoded) for kind in kinds]
         return PipelineModel([*stages, *run_together(train.sparkSession, fits)])
 

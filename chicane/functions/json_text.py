@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chicane.functions import ColumnOrName
+from chicane.functions import ColumnOrName, column
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOSSLESS = {
@@ -19,27 +20,60 @@ _LOSSLESS = {
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _ITEM = f"(?:{_NUMBER}|null|true|false) *+"
-_RESPELLED = rf"(?:(?=-0|-?[0-9]++[.eE]){_NUMBER}|\[ *+(?:{_ITEM}(?:, *+{_ITEM})*+)?\])"
-_UP_TO_RESPELLED = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_RESPELLED}))*+:\s*+)({_RESPELLED})'
+_FLAT_LIST = rf"\[ *+(?:{_ITEM}(?:, *+{_ITEM})*+)?\]"
+_RESPELLED = rf"(?:(?=-0|-?[0-9]++[.eE]){_NUMBER}|{_FLAT_LIST})"
+_NESTING = 32
+_CONTAINER = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}|' * _NESTING + "(?!)" + r")*+[\]}]" * _NESTING
+# A character that valid JSON never holds unescaped.
+_FENCE = "\x01"
+# The name that closes an envelope. No document can know it, and so none can close the envelope itself.
+_SEAL = secrets.token_hex(8)
+
+
+def _up_to_value(value: str) -> str:
+    """Matches on from the last match to the next member with such a value, as groups 1 and 2."""
+    return rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{value}))*+:\s*+)({value})'
+
+
+def _quote_containers(document: Column) -> Column:
+    """Turn each member that is a list or object into a string. An invalid one stays, to fail the document."""
+
+    def quoted(part: Column, place: Column) -> Column:
+        as_text = F.btrim(F.to_json(F.array(part)), F.lit("[]"))
+        return F.when((place % 2 == 1) & F.try_parse_json(part).isNotNull(), as_text).otherwise(part)
+
+    fenced = F.regexp_replace(document, _up_to_value(_CONTAINER), f"$1{_FENCE}$2{_FENCE}")
+    return F.array_join(F.transform(F.split(fenced, _FENCE), quoted), "")
 
 
 def keep_spelling(document: ColumnOrName) -> Column:
-    """Quote the decimals and flat lists of a JSON document, so that they decode to their own text.
+    """Quote the decimals, lists and objects in a document's records, so that they decode to their own text.
 
-    Asked for a string, ``from_json`` would respell ``0.0005`` as ``5.0E-4`` and ``1.50`` as ``1.5``.
+    Asked for a string, ``from_json`` would respell ``0.0005`` as ``5.0E-4`` and ``[1.50, 2]`` as ``[1.5,2]``.
+    Numbers and flat lists only need quotes around them. The rare values that need escaping take a second pass.
     """
-    return F.regexp_replace(document, _UP_TO_RESPELLED, '$1"$2"')
+    document = column(document)
+    needs_escaping = document.rlike(rf":\s*+(?=[\[{{])(?!{_FLAT_LIST})") & ~document.contains(_FENCE)
+    document = F.when(needs_escaping, _quote_containers(document)).otherwise(document)
+    return F.regexp_replace(document, _up_to_value(_RESPELLED), '$1"$2"')
 
 
 def decode_whole(document: ColumnOrName, sql_type: str) -> Column:
     """Decode a document that is exactly one standard JSON value of ``sql_type``; anything else is null.
 
-    ``from_json`` alone ignores text after the first value, and takes a lone object for an array. Placed
-    inside an envelope, the document has to end exactly where the envelope goes on.
+    ``from_json`` alone ignores text after the first value, and takes a lone object for an array. So the
+    document is placed in an envelope, which must come out with just two members: the document and the seal.
+    Spark also reads on after some syntax errors as if a field were mistyped, so those documents are checked again.
     """
-    envelope = F.concat(F.lit('{"value":'), document, F.lit(',"closed":true}'))
-    decoded = F.from_json(envelope, f"value {sql_type}, closed boolean", _STANDARD_JSON)
-    return F.get(F.filter(F.array(decoded), lambda parts: parts["closed"]), 0)["value"]
+    envelope = F.concat(F.lit('{"members":{"value":'), document, F.lit(f',"{_SEAL}":null}}}}'))
+    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": "doubtful"}
+    decoded = F.from_json(envelope, f"members map<string, {sql_type}>, doubtful string", options)
+
+    def sound(parts: Column) -> Column:
+        well_formed = parts["doubtful"].isNull() | F.json_object_keys(parts["doubtful"]).isNotNull()
+        return (F.map_keys(parts["members"]) == F.lit(["value", _SEAL])) & well_formed
+
+    return F.get(F.filter(F.array(decoded), sound), 0)["members"]["value"]
 
 
 def decode_objects(document: ColumnOrName, object_type: str) -> Column:

@@ -98,6 +98,20 @@ def test_only_a_whole_array_of_objects_decodes(spark):
         check(spark, F.array_size(decode_objects(keep_spelling("v"), object_type)), sizes)
 
 
+def test_nothing_may_follow_the_document(spark):
+    tails = ["", ',"x":1', ',"value":[]', ',"value":null', ',"closed":true}', "}}", '},"members":{"value":[]']
+    sizes = {f'[{{"a":1}}]{tail}': None if tail else 1 for tail in tails}
+    check(spark, F.array_size(decode_objects(keep_spelling("v"), "struct<>")), sizes)
+    check(spark, decode_whole("v", "struct<rpm: int>"), {'{"rpm":1}': {"rpm": 1}, '{"rpm":1},"rpm":9': None})
+
+
+def test_lists_of_any_shape_keep_their_spelling(spark):
+    lists = ['[2048, "x", 1.50]', "[[1.50], 2]", "[1,\n\t2]", '["]\\"", "a: [1.0]", "\\u00e9"]', '[{"k": 1.50}]', "{}"]
+    spelled = {f'[{{"a": {text}, "b": 1.50}}]': {"a": text, "b": "1.50"} for text in lists}
+    broken = dict.fromkeys(f'[{{"a": {text}}}]' for text in ('["x" 1]', "[[1,]]", "['x']", '["x"}', '[\x01["x"]\x01]'))
+    check(spark, decode_objects(keep_spelling("v"), "struct<a: string, b: string>")[0], spelled | broken)
+
+
 def test_a_bad_field_spoils_no_other(spark):
     values = ['"1"', "1.0", '[1, {"b": 5}]', "99999999999", "true", '{"b": 7}']
     expected = {f'{{"a": {value}, "b": 2}}': {"a": None, "b": 2} for value in values}

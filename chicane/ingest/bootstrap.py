@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from chicane.operators.keyed import union_all
 from chicane.session import run_together
 from chicane.sources.exports import Exports
-from chicane.sources.layout import DAY, REVISION, Extent
+from chicane.sources.layout import DAY, Extent, live_folders
+from chicane.sources.revisions import REVISION
 from chicane.sources.store import Store
 from chicane.tables import EXPORTED_TABLES, STORE_TABLES, Table
 
+_PARTITIONS_AT_ONCE = 500
+
 
 def fill_table(store: Store, exports: Exports, table: Table) -> int:
     """Store the exported rows that the table lacks, each once. Returns the number of rows read."""
@@ -25,7 +29,7 @@ def fill_table(store: Store, exports: Exports, table: Table) -> int:
 def register_tables(store: Store, prefix: str) -> None:
     """Declare the store's tables in Spark's catalog as ``<prefix>_<namespace>.<table>``, for SQL users.
 
-    They are external tables, with their key as a property. Calling again picks up new partitions. A table
+    They are external tables, with their key as a property. Calling again picks up finished writes. A table
     in which newer rows supersede older ones also gets a view, ``<table>_current``.
     """
     if not prefix.isidentifier():
@@ -43,24 +47,30 @@ def _location(path: str) -> str:
 
 def _register(store: Store, table: Table, prefix: str) -> None:
     name = f"{prefix}_{table.namespace}.{table.name}"
-    partition = f"{DAY} date" if table.by_day else f"{REVISION} int" if table.replaced_by else None
+    partitions = [f"{DAY} date", f"{REVISION} int"] if table.by_day else [f"{REVISION} int"]
     store.spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet
-        {f"PARTITIONED BY ({partition})" if partition else ""}
+        f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet PARTITIONED BY ({", ".join(partitions)})
         {_location(store.path(table))} TBLPROPERTIES ('primary_key' = '{",".join(table.key)}')"""
     )
-    if partition and not store.is_empty(table):
-        store.spark.catalog.recoverPartitions(name)
+    for folders in batched(live_folders(store.spark, table, store.path(table)), _PARTITIONS_AT_ONCE):
+        added = " ".join(_partition(folder.split("/")[-len(partitions) :]) for folder in folders)
+        store.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
     if table.newest or table.replaced_by:
         place = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY {table.newest} DESC)"
         if table.replaced_by:
             place = f"rank() OVER (PARTITION BY {', '.join(table.replaced_by)} ORDER BY {REVISION} DESC)"
         store.spark.sql(
             f"""CREATE OR REPLACE VIEW {name}_current AS SELECT {", ".join(table.columns)}
-            FROM (SELECT *, {place} AS place FROM {name}) WHERE place = 1"""
+            FROM (SELECT *, {place} AS place FROM {name} WHERE {REVISION} >= {min(store.revisions(table), default=0)})
+            WHERE place = 1 AND {table.removal_mark or REVISION} IS NOT NULL"""
         )
 
 
+def _partition(folder_names: list[str]) -> str:
+    values = (f"{column} = '{value}'" for column, value in (name.split("=") for name in folder_names))
+    return f"PARTITION ({', '.join(values)})"
+
+
 def _unregister_tables(store: Store, prefix: str) -> None:
     """Drop the catalog entries. A managed table of the same name is not ours, and would lose its files."""
     catalog = store.spark.catalog

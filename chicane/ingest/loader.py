@@ -100,9 +100,7 @@ def _unknown_drivers(store: Store, batch: Batch) -> Lookup:
 def _insert(store: Store, batch: Batch, endpoint: str, rows: DataFrame) -> DataFrame:
     table = ENDPOINTS[endpoint]
     extent = Extent.of(batch.records[endpoint], table)
-    new = materialize(store.new_rows(table, rows, extent), f"new-{endpoint}")
-    store.append(table, new, extent)
-    return new
+    return store.append_traced(table, store.new_rows(table, rows, extent), extent)
 
 
 def _rejected(records: DataFrame, reason: str, text: Column) -> DataFrame:

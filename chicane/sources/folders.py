@@ -19,6 +19,11 @@ class Folder:
         if not self._system.mkdirs(self._path):
             raise OSError(f"cannot create {self._path}")
 
+    def mark(self, name: str) -> None:
+        """Add an empty file under a name that is still free."""
+        if not self._system.createNewFile(self._new_path(self._path, name)):
+            raise OSError(f"{self._path} already has {name}")
+
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark would read; none if the folder is absent."""
         paths = self._paths(self._system.listStatus(self._path)) if self._system.exists(self._path) else []

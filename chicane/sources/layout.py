@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chicane.functions.times import utc_day
 from chicane.session import cached
 from chicane.sources.folders import Folder
+from chicane.sources.revisions import REVISION, Revisions, revision_of
 from chicane.tables import Table
 
 DAY = "event_day"
-REVISION = "revision"
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 5_000_000
 
@@ -66,42 +66,38 @@ def measured(rows: DataFrame, table: Table, extent: Extent | None = None) -> Ite
         yield batch, Extent.of(batch, table)
 
 
-def arranged(rows: DataFrame, table: Table, extent: Extent, revision: int | None = None) -> DataFrameWriter:
-    """An appending writer that sorts ``rows`` by key, into one folder per UTC day and per revision, if any.
+def write_revision(rows: DataFrame, table: Table, path: str, revision: int, extent: Extent | None) -> None:
+    """Write rows to ``[event_day=<day>/]revision=<n>`` under ``path``. Given their extent, they are sorted by key.
 
     Files cover ranges of the whole key, so a very large day or session is divided among many tasks.
     """
-    rows = rows.select(*table.columns)
-    folders = [DAY] if table.by_day else []
+    order = [DAY, *table.key] if table.by_day else table.key
     if table.by_day:
         rows = rows.withColumn(DAY, utc_day(table.time))
-    rows = rows.repartitionByRange(extent.tasks(rows.sparkSession), *folders, *table.key)
-    if revision is not None:
-        rows = rows.withColumn(REVISION, F.lit(revision))
-        folders.append(REVISION)
-    return appending(rows.sortWithinPartitions(*folders, *table.key)).partitionBy(*folders)
-
-
-def appending(rows: DataFrame) -> DataFrameWriter:
-    """A writer that adds files, none of which shows before all have been written."""
+    if extent:
+        rows = rows.repartitionByRange(extent.tasks(rows.sparkSession), *order)
+    if not table.by_day:
+        (rows.sortWithinPartitions(*order) if extent else rows).write.parquet(f"{path}/{REVISION}={revision}")
+        return
+    writer = rows.withColumn(REVISION, F.lit(revision)).sortWithinPartitions(DAY, REVISION, *table.key).write
     # A write stages its files under its attempt id. With the default id, the files that a killed write left
     # behind would be committed along with this one's.
-    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.parquet(path, "append", partitionBy=[DAY, REVISION])
 
 
-def next_revision(revision_folders: Iterable[str]) -> int:
-    return max(map(_revision_of, revision_folders), default=0) + 1
-
-
-def _revision_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def live_folders(spark: SparkSession, table: Table, path: str) -> list[str]:
+    """The folders of the table's live revisions, oldest first."""
+    live = set(Revisions(spark, path).live())
+    folders = Folder(spark, path).find(f"{DAY}=*/{REVISION}=*" if table.by_day else f"{REVISION}=*")
+    return sorted((folder for folder in folders if revision_of(folder) in live), key=revision_of)
 
 
 @dataclass(frozen=True)
 class DailyTable:
     """A time series in ``<path>/event_day=<day>/revision=<n>``, which is rewritten a whole day at a time.
 
-    A day's newest revision stands. Earlier ones stay on disk, so a rewrite never breaks a running reader.
+    A day's newest finished revision stands. Earlier ones stay on disk, so a rewrite never breaks a reader.
     """
 
     spark: SparkSession
@@ -113,13 +109,11 @@ class DailyTable:
         if not self.table.by_day:
             raise ValueError(f"{self.table.name} is not a time series")
         distinct, extent = rows.dropDuplicates(list(self.table.key)), Extent.of(rows, self.table)
-        arranged(distinct, self.table, extent, next_revision(self._revisions())).parquet(self.path)
+        with Revisions(self.spark, self.path).writing() as revision:
+            write_revision(distinct.select(*self.table.columns), self.table, self.path, revision, extent)
 
     def read(self) -> DataFrame:
         """The current rows with their ``event_day``, a filter on which opens only those days."""
-        newest = {folder.rpartition("/")[0]: folder for folder in sorted(self._revisions(), key=_revision_of)}
+        newest = {folder.rpartition("/")[0]: folder for folder in live_folders(self.spark, self.table, self.path)}
         reader = self.spark.read.schema(f"{self.table.ddl}, {DAY} date").option("basePath", self.path)
         return reader.parquet(*newest.values()).drop(REVISION)
-
-    def _revisions(self) -> list[str]:
-        return Folder(self.spark, self.path).find(f"{DAY}=*/{REVISION}=*")

@@ -1,23 +1,30 @@
 """The store: a folder of keyed Parquet tables that every job can safely write again.
 
-Writes only ever add files. A table takes one writer at a time, and any number of readers.
+Writes only ever add files, and show whole or not at all. A table takes one writer at a time, and any
+number of readers.
 """
 
 from __future__ import annotations
 
 import re
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chicane.operators.keyed import BROADCAST_ROWS, absent_from, newest_per_key, present_in
+from chicane.operators.keyed import BROADCAST_ROWS, absent_from, newest_per_key, present_in, union_all
 from chicane.scratch import scratch_path
+from chicane.session import cached
 from chicane.sources.exports import Exports
 from chicane.sources.folders import Folder
-from chicane.sources.layout import DAY, REVISION, Extent, appending, arranged, measured, next_revision
-from chicane.tables import EXPORTED_TABLES, SESSION_LEDGER, Table
+from chicane.sources.layout import DAY, Extent, measured, write_revision
+from chicane.sources.revisions import REVISION, Revisions
+from chicane.tables import EXPORTED_TABLES, PROGRESS, SESSION_LEDGER, Table
+
+# A table that takes upserts is written anew, as one snapshot, when a read would have to rank more revisions.
+MAX_REVISIONS = 16
 
 
 class Store:
@@ -61,17 +68,20 @@ class Store:
 
     def scan(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """Every row, with repeats and superseded versions. ``days`` limits the day folders opened."""
-        written = self._written(table, days).select(*table.columns)
+        written = self._written(table, self.revisions(table), days).select(*table.columns)
         return self._exports.scan(table).unionByName(written) if self._exported(table) else written
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """One row per key, as of this call: later writes don't show in the result."""
         if table.newest:
             return newest_per_key(self.scan(table), table.key, table.newest)
-        written = self._written(table, days)
-        if table.replaced_by and len(self._entries(table)) > 1:
+        revisions = self.revisions(table)
+        written = self._written(table, revisions, days)
+        if table.replaced_by and len(revisions) > 1:
             age = F.rank().over(Window.partitionBy(*table.replaced_by).orderBy(F.desc(REVISION)))
             written = written.withColumn("_age", age).where("_age = 1")
+        if table.removal_mark:
+            written = written.where(F.isnotnull(table.removal_mark))
         written = written.select(*table.columns)
         return self._exports.read(table).unionByName(written) if self._exported(table) else written
 
@@ -96,22 +106,24 @@ class Store:
         return absent_from(rows, stored, table.key, table.nullable_key)
 
     def is_empty(self, table: Table) -> bool:
-        return not (self._exported(table) or self._entries(table))
+        return not (self._exported(table) or self.revisions(table))
 
     def append(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> None:
         """Write rows without looking at the stored ones, creating the table if it is absent.
 
-        In a table that takes upserts, they form a new revision and supersede what they name. A caller
-        that knows an ``extent`` containing the rows saves caching and measuring them.
+        In a table that takes upserts, they supersede what they name. A caller that knows an ``extent``
+        containing the rows saves caching and measuring them.
         """
-        self.create(table)
-        if not table.clustered:
-            appending(rows.select(*table.columns)).parquet(self.path(table))
-            return
-        revision = next_revision(self._entries(table)) if table.replaced_by else None
-        with measured(rows, table, extent) as (batch, extent):
-            if extent.rows:
-                arranged(batch, table, extent, revision).parquet(self.path(table))
+        self._write(table, rows.select(*table.columns), extent)
+        if table.replaced_by and len(self.revisions(table)) > MAX_REVISIONS:
+            self._write(table, self.read(table), Extent.of(self.scan(table), table), snapshot=True)
+
+    def append_traced(self, table: Table, rows: DataFrame, extent: Extent) -> DataFrame:
+        """Append rows with further columns that say where each came from, and read them back with those.
+
+        Readers of the table do not see the further columns.
+        """
+        return self._written(table, self._write(table, rows, extent), extent.days, rows.schema.toDDL())
 
     def insert_new(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> None:
         """Write the rows whose key is not stored; a stored row wins. Keys in ``rows`` must be unique."""
@@ -122,31 +134,71 @@ class Store:
             if extent.rows:
                 self.append(table, self.new_rows(table, batch, extent), extent)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Write rows that replace the stored ones with the same ``table.replaced_by`` values."""
+    def upsert(self, table: Table, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
+        """Write rows that replace the stored ones with the same ``table.replaced_by`` values.
+
+        The stored rows with the values in ``instead_of`` go in the same step, even if nothing replaces them.
+        """
         if not table.replaced_by:
             raise ValueError(f"{table.name} does not take upserts")
-        self.append(table, rows)
+        if instead_of is None:
+            self.append(table, rows)
+            return
+        if not table.removal_mark:
+            raise ValueError(f"{table.name} does not take removals")
+        with cached(rows.select(*table.columns)) as batch:
+            gone = absent_from(instead_of.select(*table.replaced_by).distinct(), batch, table.replaced_by)
+            self.append(table, union_all([batch, gone]))
+
+    def revisions(self, table: Table) -> list[int]:
+        """The numbers of the writes that make up the table, oldest first."""
+        return Revisions(self.spark, self.path(table)).live()
+
+    def written_after(self, table: Table, revision: int) -> DataFrame:
+        """The rows of all later writes than that."""
+        later = [number for number in self.revisions(table) if number > revision]
+        return self._written(table, later).select(*table.columns)
+
+    def progress(self, job: str) -> dict[str, int]:
+        """Per table name, the last revision that the job has noted as dealt with."""
+        if self.is_empty(PROGRESS):
+            return {}
+        return dict(self.read(PROGRESS).where(F.col("job") == job).select("table_name", "last_revision").collect())
+
+    def note_progress(self, job: str, revisions: Mapping[str, int]) -> None:
+        entries = (F.struct(F.lit(job), F.lit(name), F.lit(number)) for name, number in revisions.items())
+        self.append(PROGRESS, self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*entries))).toDF(*PROGRESS.columns))
+
+    def _write(self, table: Table, rows: DataFrame, extent: Extent | None, snapshot: bool = False) -> list[int]:
+        """Write the rows as a revision, and list its number; none if they are known to be none."""
+        self.create(table)
+        with measured(rows, table, extent) if table.clustered else nullcontext((rows, None)) as (batch, extent):
+            if extent and not extent.rows:
+                return []
+            with Revisions(self.spark, self.path(table)).writing(snapshot) as revision:
+                write_revision(batch, table, self.path(table), revision, extent)
+        return [revision]
 
     def _exported(self, table: Table) -> bool:
         return self._exports is not None and table in (*EXPORTED_TABLES, SESSION_LEDGER)
 
-    def _entries(self, table: Table) -> list[str]:
-        return Folder(self.spark, self.path(table)).names()
-
     def _near(self, table: Table, extent: Extent) -> DataFrame:
         return self.read(table, extent.days).where(extent.bounds)
 
-    def _written(self, table: Table, days: Collection[str] | None) -> DataFrame:
-        folder, entries = self.path(table), self._entries(table)
-        paths = [folder] if entries else []
-        if table.by_day and days is not None:
-            paths = [f"{folder}/{name}" for name in entries if name.removeprefix(f"{DAY}=") in days]
+    def _written(
+        self, table: Table, revisions: Sequence[int], days: Collection[str] | None = None, ddl: str | None = None
+    ) -> DataFrame:
+        folder = self.path(table)
+        paths = [f"{folder}/{REVISION}={number}" for number in revisions]
+        if table.by_day and revisions:
+            names = Folder(self.spark, folder).names()
+            paths = [f"{folder}/{name}" for name in names if days is None or name.removeprefix(f"{DAY}=") in days]
+        schema = f"{ddl or table.ddl}, {REVISION} int"
         if not paths:
-            nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in table.types.items())
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
+            return self.spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("no")).select("no.*").limit(0)
         # Spark takes two reads of one folder for the same data, and would reuse an earlier one's shuffle or
         # cache for a later one. An option that differs tells them apart.
         options = {"basePath": folder, "readId": secrets.token_hex(8)}
-        schema = f"{table.ddl}, {REVISION} int" if table.replaced_by else table.ddl
-        return self.spark.read.schema(schema).options(**options).parquet(*paths)
+        unfinished = sorted(set(range(revisions[0], revisions[-1])) - set(revisions))
+        wanted = F.col(REVISION).between(revisions[0], revisions[-1]) & ~F.col(REVISION).isin(unfinished)
+        return self.spark.read.schema(schema).options(**options).parquet(*paths).where(wanted)

@@ -57,6 +57,11 @@ class Table:
     def nullable_key(self) -> tuple[str, ...]:
         return tuple(name for name in self.key if name not in self.required)
 
+    @property
+    def removal_mark(self) -> str | None:
+        """The required column, if there is one, in which an upsert writes null to remove without replacing."""
+        return next((name for name in self.required if self.replaced_by and name not in self.replaced_by), None)
+
     @property
     def by_day(self) -> bool:
         return self.time in self.key
@@ -155,6 +160,7 @@ API_RESPONSES = Table(
     f"response_id bigint, {_REQUEST}, fetched_at timestamp, status int, retry_after int, body string",
     key=("response_id",),
 )
+REPAIR_RESPONSES = Table("feeds", "repair_responses", API_RESPONSES.ddl, key=API_RESPONSES.key)
 TOPIC_MESSAGES = Table(
     "feeds",
     "topic_messages",
@@ -186,6 +192,15 @@ CHUNK_LEDGER = Table(
     newest="last_ingested",
     clustered=False,
 )
+PROGRESS = Table(
+    "ledgers",
+    "progress",
+    "job string, table_name string, last_revision int",
+    key=("job", "table_name"),
+    newest="last_revision",
+    clustered=False,
+)
+ATTEMPTS = Table("ledgers", "attempts", f"{API_RESPONSES.ddl}, url string", key=("response_id",), clustered=False)
 ANSWERS = Table(
     "ledgers",
     "answers",
@@ -222,6 +237,7 @@ FEATURES = Table(
     time_since_last_box_stop double, session_type string, created_at timestamp""",
     key=LAP_KEY,
     not_null=(*LAP_KEY, "date", "circuit_key"),
+    replaced_by=LAP_KEY,
 )
 PREDICTIONS = Table(
     "features",
@@ -254,6 +270,7 @@ BEST_LAP_SPEED = Table(
     lap_date_start timestamp, next_date_start timestamp, lap_duration double, car_date double,
     speed int""",
     key=(*LAP_KEY, "car_date"),
+    replaced_by=DRIVER_SESSION,
 )
 CIRCUIT_POINTS = Table(
     "marts",
@@ -336,7 +353,7 @@ EXPORTED_TABLES = (MEETINGS, SESSIONS, DRIVERS, *DRIVER_FACTS)
 STORE_TABLES = (
     *EXPORTED_TABLES,
     *(LOCATION, RACE_CONTROL, TEAM_RADIO, WEATHER),
-    *(SESSION_LEDGER, SESSION_LISTINGS, CHUNK_LEDGER, ANSWERS, FAILED_REQUESTS, QUARANTINE),
+    *(SESSION_LEDGER, SESSION_LISTINGS, CHUNK_LEDGER, PROGRESS, ATTEMPTS, ANSWERS, FAILED_REQUESTS, QUARANTINE),
     *(FEATURES, PREDICTIONS),
     *(ROSTER, BEST_LAPS, BEST_LAP_SPEED, CIRCUIT_POINTS),
     *(POSITION_EVENTS, CAR_EVENTS, REJECTED_MESSAGES, POSITION_SPEED, UNMATCHED_POSITIONS),

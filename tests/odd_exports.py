@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import json
 import random
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 
-from tests.support import write_exports
+from tests.support import recorded, write_exports
 
 BIG = 5_000_000_000
 DRIVERS = (1, 7, 44, BIG + 3)
@@ -206,5 +207,21 @@ class Championship:
         }
 
 
+def _repair_responses(tables: dict[str, list[dict]]) -> list[dict]:
+    """A second recording of each driver's first chunk: a stored sample with another speed, and a new one twice."""
+    starts = {}
+    for session in tables["sessions"]:
+        with suppress(TypeError, ValueError):
+            starts[session["session_key"]] = datetime.fromisoformat(session.get("date_start"))
+    attempts = []
+    for (session, driver), sample in {(row["session_key"], row["driver_number"]): row for row in tables["car_data"]}.items():
+        dates = [sample["date"], *[sample["date"] + timedelta(microseconds=7)] * 2]
+        body = [sample | {"date": date.isoformat(), "speed": speed} for speed, date in enumerate(dates)]
+        request = {"endpoint": "car_data", "session_key": session, "driver_number": driver, "date_from": starts.get(session)}
+        attempts += [request | {"status": 503}, request | {"body": [*body, {}]}]
+    return recorded(*attempts)
+
+
 def write_odd_exports(folder: Path, seed: int = 1) -> str:
-    return write_exports(folder, **Championship(seed).tables)
+    tables = Championship(seed).tables
+    return write_exports(folder, **tables, repair_responses=_repair_responses(tables))

@@ -17,9 +17,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from chicane.sources.exports import export_schema
-from chicane.tables import API_RESPONSES, EXPORTED_TABLES, SESSION_LEDGER, TOPIC_MESSAGES
+from chicane.tables import API_RESPONSES, EXPORTED_TABLES, REPAIR_RESPONSES, SESSION_LEDGER, TOPIC_MESSAGES
 
-GIVEN_TABLES = (*EXPORTED_TABLES, SESSION_LEDGER, API_RESPONSES, TOPIC_MESSAGES)
+GIVEN_TABLES = (*EXPORTED_TABLES, SESSION_LEDGER, API_RESPONSES, REPAIR_RESPONSES, TOPIC_MESSAGES)
 START = datetime(2024, 5, 1, 13, 0, tzinfo=UTC)
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -32,6 +32,8 @@ _ARROW_TYPES = {
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -138,3 +140,13 @@ def settings(spark: SparkSession, values: Mapping[str, str | None]) -> Iterator[
         yield
     finally:
         apply(before)
+
+
+@contextmanager
+def killed_while_committing(*table_paths: str) -> Iterator[None]:
+    """Leave the block's writes to the tables as a crash would: with a data file missing and no finishing mark."""
+    before = {file for path in table_paths for file in Path(path).rglob("*")}
+    yield
+    for path in map(Path, table_paths):
+        for file in [max(set(path.rglob("part-*")) - before), *set(path.rglob("*.finished")) - before]:
+            file.unlink()

@@ -16,7 +16,7 @@ from chicane.sources.exports import Exports
 from chicane.sources.layout import DailyTable
 from chicane.sources.store import Store
 from chicane.tables import BEST_LAPS, CIRCUIT_POINTS, DRIVERS, POSITION_SPEED, POSITIONS, STORE_TABLES
-from tests.support import at, frame, rows_of, write_exports
+from tests.support import at, frame, killed_while_committing, rows_of, write_exports
 
 DAY = 86_400
 
@@ -64,7 +64,7 @@ def test_a_lookup_opens_only_the_days_that_it_needs(spark, store):
     store.append(POSITIONS, positions(spark, *(update(1, day * DAY, day) for day in range(3))))
     found = store.lookup(POSITIONS, positions(spark, update(1, DAY, None)))
     assert rows_of(found) == [update(1, DAY, 1)]
-    assert {Path(file).parent.name for file in found.inputFiles()} == {"event_day=2024-05-02"}
+    assert {Path(file).parents[1].name for file in found.inputFiles()} == {"event_day=2024-05-02"}
 
 
 def test_a_time_slice_opens_only_the_days_that_it_spans(spark, store):
@@ -83,17 +83,48 @@ def test_a_failed_write_shows_no_rows(spark, store):
 
 
 def test_files_left_by_a_killed_write_are_never_committed(spark, store):
-    def drivers(number):
-        return frame(spark, DRIVERS.ddl, [{"session_key": 1, "driver_number": number}])
-
-    store.append(DRIVERS, drivers(1))
-    table = Path(store.path(DRIVERS))
-    abandoned = table / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    store.append(POSITIONS, positions(spark, update(1, 0, 1)))
+    table = Path(store.path(POSITIONS))
+    written = next(table.glob("*/*/part-*"))
+    abandoned = table / "_temporary" / "0" / "task_202401010000_0001_m_000000" / written.parent.relative_to(table)
     abandoned.mkdir(parents=True)
-    shutil.copy(next(table.glob("part-*")), abandoned / "part-00000-abandoned.parquet")
-    assert store.scan(DRIVERS).count() == 1
-    store.append(DRIVERS, drivers(2))
-    assert rows_of(store.scan(DRIVERS), "driver_number") == [(1,), (2,)]
+    shutil.copy(written, abandoned / "part-00000-abandoned.parquet")
+    assert store.scan(POSITIONS).count() == 1
+    store.append(POSITIONS, positions(spark, update(2, 0, 1)))
+    assert rows_of(store.scan(POSITIONS), "driver_number") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("table", [POSITIONS, DRIVERS, BEST_LAPS], ids=lambda table: table.name)
+def test_a_half_committed_write_shows_nothing_and_a_rerun_completes_it(spark, store, table):
+    def drivers(*numbers):
+        return frame(spark, table.ddl, [{"session_key": 1, "driver_number": n, "date": at(n * DAY)} for n in numbers])
+
+    store.insert_new(table, drivers(1))
+    with killed_while_committing(store.path(table)):
+        store.insert_new(table, drivers(1, 2, 3))
+    assert rows_of(store.scan(table), "driver_number") == [(1,)]
+    store.insert_new(table, drivers(1, 2, 3))
+    assert rows_of(store.scan(table), "driver_number") == [(1,), (2,), (3,)]
+
+
+def test_a_half_rewritten_day_still_reads_as_before(spark, tmp_path):
+    days = DailyTable(spark, POSITIONS, str(tmp_path / "days"))
+    days.rewrite(positions(spark, update(1, 0, 1), update(1, DAY, 1)))
+    again = positions(spark, update(1, 0, 2), update(1, DAY, 2))
+    with killed_while_committing(days.path):
+        days.rewrite(again)
+    assert rows_of(days.read(), "position") == [(1,), (1,)]
+    days.rewrite(again)
+    assert rows_of(days.read(), "position") == [(2,), (2,)]
+
+
+def test_a_read_opens_few_revisions_however_many_upserts_there_were(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_REVISIONS", 3)
+    for number in range(9):
+        point = frame(spark, CIRCUIT_POINTS.ddl, [{"circuit_key": min(number, 2), "point_order": number}])
+        store.upsert(CIRCUIT_POINTS, point, frame(spark, "circuit_key bigint", [(1,)]) if number == 2 else None)
+        assert len({Path(file).parent for file in store.read(CIRCUIT_POINTS).inputFiles()}) <= 3
+    assert rows_of(store.read(CIRCUIT_POINTS), "circuit_key", "point_order") == [(0, 0), (2, 8)]
 
 
 def test_an_upsert_replaces_a_whole_outline_and_no_other(spark, store):
@@ -139,7 +170,7 @@ def test_bootstrap_can_be_repeated_and_declares_its_tables(spark, store, tmp_pat
     dropped = Path(store.path(POSITIONS))
     assert rows_of(bootstrap(store, exports, "racing", drop_first=True)) == first
     assert spark.table("racing_raw.positions").count() == Store(spark, store.root).read(POSITIONS).count() == 2
-    assert list(dropped.glob("*/part-*"))
+    assert list(dropped.glob("*/*/part-*"))
 
 
 def test_bootstrap_refuses_an_export_without_a_declared_column(spark, store, tmp_path):

@@ -13,10 +13,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chicane.functions.times import in_utc, instant, micros, seconds_between, time_bucket
+from chicane.operators.keyed import Lookup
+from chicane.scratch import materialize
 
 SLICE = timedelta(minutes=1)
 SLOT = "time_slot"
 SLOTS = 256
+ROWS_PER_SLOT = 1_000_000
+
+
+def _slot(time: str, width: timedelta) -> Column:
+    return F.pmod(time_bucket(time, width), F.lit(SLOTS))
+
+
+def crowded_slots(points: DataFrame, on: Sequence[str], time: str, width: timedelta = SLICE) -> Lookup:
+    """The slots of ``interval_join`` that hold over ``ROWS_PER_SLOT`` points of one key, and the parts they need."""
+    counts = points.groupBy(*on, _slot(time, width).alias(SLOT)).count().where(F.col("count") > ROWS_PER_SLOT)
+    parts = counts.select(*on, SLOT, F.ceil(F.col("count") / ROWS_PER_SLOT).alias("_parts"))
+    return Lookup.counted(materialize(parts, "crowded-slots"), [*on, SLOT])
 
 
 def interval_join(
@@ -27,6 +41,8 @@ def interval_join(
     start: str,
     end: str,
     width: timedelta = SLICE,
+    crowded: Lookup | None = None,
+    by_slot: bool = False,
 ) -> DataFrame:
     """Pair each point with the spans of its key for which ``start <= time < end``.
 
@@ -34,7 +50,11 @@ def interval_join(
     repeated for the slots it touches. That spreads a large key and compares a point with nearby spans
     only. The face wraps around, so even a span of centuries is repeated at most ``SLOTS`` times.
 
-    The slot stays in the result as ``SLOT``: grouping by it as well reuses the join's partitioning.
+    A key that grows denser rather than longer needs its ``crowded_slots``. Each of those is divided into
+    equal stretches of time, which get slot numbers of their own that rise with time.
+
+    The slot stays in the result as ``SLOT``. With ``by_slot`` the result is partitioned by key and slot,
+    whichever way Spark joins, so that later steps which group by both need no further shuffle.
     """
     first = time_bucket(start, width)
     last = F.least(time_bucket(end, width), first + (SLOTS - 1))
@@ -43,7 +63,15 @@ def interval_join(
         .withColumn(SLOT, F.explode(F.sequence(first, last)))
         .withColumn(SLOT, F.pmod(SLOT, F.lit(SLOTS)))
     )
-    points = points.withColumn(SLOT, F.pmod(time_bucket(time, width), F.lit(SLOTS)))
+    points = points.withColumn(SLOT, _slot(time, width))
+    if crowded and crowded.size:
+        parts, slot = F.coalesce("_parts", F.lit(1)), F.col(SLOT)
+        part = F.floor(F.pmod(F.unix_micros(time), F.lit(micros(width))) * parts / micros(width))
+        every_part = F.explode(F.sequence(slot, slot + (parts - 1) * SLOTS, F.lit(SLOTS)))
+        points = crowded.join_to(points, "left", [time]).withColumn(SLOT, slot + part * SLOTS).drop("_parts")
+        spans = crowded.join_to(spans, "left", [start]).withColumn(SLOT, every_part).drop("_parts")
+    if by_slot:
+        points = points.repartition(*on, SLOT)
     return points.join(spans, [*on, SLOT]).where((F.col(start) <= F.col(time)) & (F.col(time) < F.col(end)))
 
 
@@ -108,7 +136,8 @@ def slice_changes(
     A change needs two non-null values and is counted in the slice of the second, so ``changes`` adds up
     to the key's total. The row also has ``slice``, ``opening``, ``closing`` and the given aggregates.
     """
-    part = [*key, "slice", *([SLOT] if SLOT in series.columns else [])]
+    in_order = ["slice", SLOT] if SLOT in series.columns else ["slice"]
+    part = [*key, *in_order]
     changed = F.lag(value).over(Window.partitionBy(*part).orderBy(time)) != F.col(value)
     slices = (
         series.withColumn("slice", time_bucket(time, width))
@@ -121,7 +150,7 @@ def slice_changes(
             *aggregates,
         )
     )
-    at_seam = F.lag("closing").over(Window.partitionBy(*key).orderBy("slice")) != F.col("opening")
+    at_seam = F.lag("closing").over(Window.partitionBy(*key).orderBy(*in_order)) != F.col("opening")
     return slices.withColumn("changes", F.col("changes") + F.when(at_seam, 1).otherwise(0))
 
 

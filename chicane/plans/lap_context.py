@@ -66,10 +66,15 @@ def incidents(laps: DataFrame, race_control: DataFrame, team_radio: DataFrame) -
     """
     messages = race_control.select(*SAMPLE_KEY, "category", "flag", "message").distinct().drop("message")
     clips = team_radio.select(*SAMPLE_KEY, F.lit(True).alias("clip"))
-    events = union_all([messages, clips]).withColumnRenamed("driver_number", "concerned")
-    during = interval_join(
-        events, lap_spans(laps), ["session_key"], "date", "date_start", "next_date_start", _INCIDENT_SLICE
-    ).where(F.isnull("concerned") | (F.col("concerned") == F.col("driver_number")))
+    events, spans = union_all([messages, clips]), lap_spans(laps)
+    audiences = {
+        DRIVER_SESSION: events.where(F.isnotnull("driver_number")),
+        ("session_key",): events.where(F.isnull("driver_number")).drop("driver_number"),
+    }
+    during = union_all(
+        interval_join(addressed, spans, key, "date", "date_start", "next_date_start", _INCIDENT_SLICE)
+        for key, addressed in audiences.items()
+    )
     return during.groupBy(*LAP_KEY).agg(
         F.count_if(F.isnull("clip")).alias("messages"),
         F.count_if(F.col("flag") == "YELLOW").alias("yellow_flags"),

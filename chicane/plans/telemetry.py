@@ -12,7 +12,7 @@ from chicane.functions.conditions import Condition, all_of
 from chicane.functions.times import EPOCH, days_before, floor_time
 from chicane.operators.keyed import present_in, union_all
 from chicane.operators.ordering import write_in_order
-from chicane.operators.temporal import interval_join, slice_changes, trailing_slice
+from chicane.operators.temporal import SLOT, crowded_slots, interval_join, slice_changes, trailing_slice
 from chicane.plans.laps import lap_spans
 from chicane.sources.exports import Tables
 from chicane.tables import CAR, CAR_DATA, DRIVER_SESSION, LAP_KEY, POSITION_SPEED, POSITIONS, SAMPLE_KEY
@@ -74,8 +74,15 @@ def position_speed(positions: DataFrame, car_data: DataFrame) -> DataFrame:
 
 
 def lap_telemetry(laps: DataFrame, car_data: DataFrame) -> DataFrame:
-    """How each lap was driven: speed, revs, pedal use and gear changes over the samples in its span."""
-    samples = interval_join(car_data, lap_spans(laps), DRIVER_SESSION, "date", "date_start", "next_date_start")
+    """How each lap was driven: speed, revs, pedal use and gear changes over the samples in its span.
+
+    Samples may repeat. They are shuffled once, and joined, made distinct and summarised where that puts them.
+    """
+    crowded = crowded_slots(car_data, DRIVER_SESSION, "date")
+    samples = interval_join(
+        car_data, lap_spans(laps), DRIVER_SESSION, "date", "date_start", "next_date_start", crowded=crowded, by_slot=True
+    )
+    samples = samples.select(*LAP_KEY, SLOT, "date", "speed", "rpm", "throttle", "brake", "n_gear").distinct()
     partials = [
         F.count("*").alias("samples"),
         F.count("speed").alias("speeds"),

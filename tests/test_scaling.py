@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from chicane.cli import named_queries
-from chicane.operators.temporal import interval_join
+from chicane.duckdb_sql import statement
+from chicane.operators.temporal import crowded_slots, interval_join
 from chicane.plans.features import features_of
 from chicane.sources.exports import Exports
 from chicane.sources.layout import DailyTable
 from chicane.tables import DRIVER_SESSION, POSITIONS
-from tests.support import START, data_folder, physical_plan, settings
+from tests.support import START, assert_same_table, data_folder, physical_plan, run_sql, settings
 
 UNWRITTEN_QUERIES = [
     "endpoint_schema_profile",
@@ -86,6 +87,29 @@ def test_one_car_is_joined_in_many_tasks(spark, one_busy_car):
     assert sum(sizes) == 199_999 and max(sizes) < 50_000
 
 
+def test_one_minute_of_one_car_is_joined_in_many_tasks(spark, one_busy_car, monkeypatch):
+    monkeypatch.setattr("chicane.operators.temporal.ROWS_PER_SLOT", 2000)
+    dense = one_busy_car.withColumn("date", F.expr("timestamp_micros(unix_micros(date) % 7200000000 div 120)"))
+    span = dense.groupBy(*DRIVER_SESSION).agg(F.min("date").alias("since"), F.max("date").alias("until"))
+    with settings(spark, AS_IF_LARGE):
+        crowded = crowded_slots(dense, DRIVER_SESSION, "date")
+        joined = interval_join(dense, span, DRIVER_SESSION, "date", "since", "until", crowded=crowded)
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert crowded.size == 1 and sum(sizes) == 199_999 and max(sizes) < 50_000
+
+
+@pytest.mark.parametrize("large", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_lap_summaries_shuffle_the_samples_once_and_divided_slots_change_nothing(spark, odd_folder, monkeypatch, large):
+    monkeypatch.setattr("chicane.operators.temporal.ROWS_PER_SLOT", 2)
+    with settings(spark, large):
+        summary = named_queries()["lap_telemetry_summary"](spark, odd_folder)
+        keys = re.findall(r"Exchange hashpartitioning\((.*)\)", physical_plan(summary))
+        assert_same_table(summary.toArrow(), run_sql(odd_folder, statement("lap_telemetry_summary")))
+    # When the laps are not broadcast, they are shuffled by slot too.
+    assert sum("time_slot" in key for key in keys) == 1 + bool(large)
+    assert not any("date#" in key or "slice#" in key for key in keys)
+
+
 def test_one_day_is_written_by_many_tasks(spark, one_busy_car, tmp_path, monkeypatch):
     monkeypatch.setattr("chicane.sources.layout.MAX_ROWS_PER_TASK", 25_000)
     days = DailyTable(spark, POSITIONS, str(tmp_path / "days"))

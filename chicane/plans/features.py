@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from chicane.operators.keyed import Lookup, first_per_key
 from chicane.plans.laps import in_stint
 from chicane.scratch import materialize
 from chicane.session import run_together
+from chicane.sources.database import DatabaseTables
 from chicane.sources.exports import Tables
 from chicane.sources.layout import Extent
 from chicane.sources.quarantine import quarantine, rejection
@@ -105,14 +108,27 @@ def _with_race_order(laps: DataFrame) -> DataFrame:
     )
 
 
-def features_of(tables: Tables, only_sessions: Column | None = None) -> DataFrame:
-    """The features of all stored laps, or of the sessions that meet a condition."""
-    sessions = tables.read(SESSIONS)
+def _chosen(tables: Tables, only_sessions: Column | DataFrame) -> Lookup:
+    chosen = tables.read(SESSIONS).where(only_sessions) if isinstance(only_sessions, Column) else only_sessions
+    return Lookup.counted(chosen.select("session_key"), ["session_key"])
+
+
+def features_of(tables: Tables, only_sessions: Column | DataFrame | None = None) -> DataFrame:
+    """The features of all stored laps, or of the sessions that meet a condition or are listed."""
     facts = [tables.read(LAPS), tables.scan(POSITIONS), tables.read(PIT), tables.read(STINTS)]
     if only_sessions is not None:
-        chosen = Lookup.counted(sessions.where(only_sessions).select("session_key"), ["session_key"])
+        chosen = _chosen(tables, only_sessions)
         facts = [chosen.join_to(rows, "left_semi", spread_by=["driver_number"]) for rows in facts]
-    return lap_features(sessions, *facts)
+    return lap_features(tables.read(SESSIONS), *facts)
+
+
+def store_features(features: DataFrame, write: Callable[[DataFrame], None], store: Store) -> None:
+    """Hand the complete rows to ``write`` with their ``created_at``, and quarantine those without date or circuit."""
+    lacking = null_columns(FEATURES.required)
+    complete = features.where(lacking == "").withColumn("created_at", F.current_timestamp())
+    described = rejection(features, FEATURES.name, "null_required", lacking, encode_object(FEATURE_COLUMNS))
+    rejected = features.where(lacking != "").select(*described)
+    run_together(store.spark, [lambda: write(complete), lambda: quarantine(store, rejected)])
 
 
 def build_features(source: Tables, output: Store, only_sessions: Column | None = None) -> DataFrame:
@@ -121,14 +137,12 @@ def build_features(source: Tables, output: Store, only_sessions: Column | None =
     A row without a date or circuit is quarantined, and stored by a later run once it has both.
     """
     features = materialize(features_of(source, only_sessions), "features")
-    lacking = null_columns(FEATURES.required)
-    complete = features.where(lacking == "").withColumn("created_at", F.current_timestamp())
-    described = rejection(features, FEATURES.name, "null_required", lacking, encode_object(FEATURE_COLUMNS))
-    run_together(
-        output.spark,
-        [
-            lambda: output.insert_new(FEATURES, complete, Extent.of(features, FEATURES)),
-            lambda: quarantine(output, features.where(lacking != "").select(*described)),
-        ],
-    )
+    store_features(features, lambda rows: output.insert_new(FEATURES, rows, Extent.of(features, FEATURES)), output)
     return features
+
+
+def build_database_features(database: DatabaseTables, quarantine_store: Store) -> DataFrame:
+    """Compute the features from a database's tables, add the new ones to its features table, and return that."""
+    features = materialize(features_of(database), "features")
+    store_features(features, lambda rows: database.insert_new(FEATURES, rows), quarantine_store)
+    return database.read(FEATURES)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chicane.functions.times import seconds_between
 from chicane.operators.keyed import first_per_key, present_in
 from chicane.operators.ordering import number_by_time
-from chicane.operators.temporal import interval_join
+from chicane.operators.temporal import crowded_slots, interval_join
 from chicane.plans.laps import lap_spans, with_next_start
 from chicane.scratch import materialize
 from chicane.sources.store import Store
@@ -44,8 +44,9 @@ def best_lap_speed(best: DataFrame, car_data: DataFrame) -> DataFrame:
     Samples may repeat: they are made distinct after the join, when only a lap's worth per driver is left.
     """
     samples = car_data.select(*SAMPLE_KEY, "speed")
+    crowded = crowded_slots(samples, DRIVER_SESSION, "date")
     return (
-        interval_join(samples, best, DRIVER_SESSION, "date", "date_start", "next_date_start")
+        interval_join(samples, best, DRIVER_SESSION, "date", "date_start", "next_date_start", crowded=crowded)
         .withColumns({"lap_date_start": F.col("date_start"), "car_date": seconds_between("date_start", "date")})
         .select(*BEST_LAP_SPEED.columns)
         .distinct()
@@ -120,12 +121,14 @@ def build_best_laps(store: Store) -> DataFrame:
     return store.read(BEST_LAPS)
 
 
-def build_speed_traces(store: Store) -> DataFrame:
-    """Add the missing samples of the laps in the best-laps mart to the speed-trace mart, and return that.
+def build_speed_traces(store: Store, best: DataFrame | None = None) -> DataFrame:
+    """Trace the given rows of the best-laps mart, by default all, and return the speed-trace mart.
 
-    The trace of a lap that a refresh has since beaten stays, under its own ``lap_number``.
+    A driver-session's trace is replaced whole, so a beaten lap leaves nothing, even if the new one has no samples.
     """
-    store.insert_new(BEST_LAP_SPEED, best_lap_speed(store.read(BEST_LAPS), store.scan(CAR_DATA)))
+    best = store.read(BEST_LAPS) if best is None else best
+    traces = best_lap_speed(best, store.scan(CAR_DATA))
+    store.upsert(BEST_LAP_SPEED, traces, instead_of=None if store.is_empty(BEST_LAP_SPEED) else best)
     return store.read(BEST_LAP_SPEED)
 
 

@@ -14,7 +14,7 @@ from chicane.ingest.loader import load_endpoints
 from chicane.ingest.records import accepted_records, scan_endpoint
 from chicane.operators.keyed import union_all
 from chicane.operators.temporal import find_gaps
-from chicane.plans import lap_context, laps, marts, quality, races, sessions, telemetry
+from chicane.plans import lap_context, laps, marts, quality, races, refresh, sessions, telemetry
 from chicane.plans.features import build_features, features_of
 from chicane.scratch import materialize, scratch_path
 from chicane.sources.api import RecordedApi
@@ -108,6 +108,11 @@ def best_laps_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return mart.select(*BEST_LAPS.columns, "action").fillna({"action": "kept"})
 
 
+def race_weekend_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Load what is new, bring the features and marts up to date, and report on every driver-session in them."""
+    return refresh.update_after_weekend(RecordedApi.from_exports(spark, folder), Store.working(spark, folder))
+
+
 def best_lap_speed_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Where each driver's best lap gains or loses speed against the session's fastest."""
     best = marts.best_laps(*_read(spark, folder, LAPS))
@@ -217,7 +222,7 @@ def position_speed_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def lap_telemetry_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How each lap with telemetry was driven."""
-    return telemetry.lap_telemetry(*_read(spark, folder, LAPS, CAR_DATA))
+    return telemetry.lap_telemetry(*_read(spark, folder, LAPS), *_scan(spark, folder, CAR_DATA))
 
 
 def race_classification(spark: SparkSession, folder: str) -> DataFrame:

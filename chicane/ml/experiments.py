@@ -20,6 +20,8 @@ from chicane.ml.training import LABEL, complete_laps, training_set
 from chicane.operators.keyed import union_all
 from chicane.scratch import materialize
 from chicane.session import run_together
+from chicane.sources.exports import Tables
+from chicane.tables import FEATURES
 
 log = logging.getLogger(__name__)
 
@@ -77,9 +79,20 @@ def holdout_ensemble(features: DataFrame, holdout: str | None = None, seed: int
     """Forecast one held-out session, by default the latest race, with four models and their mean."""
     split = splits.by_holdout(training_set(features), holdout)
     model = fit_models(split.side("train"), ENSEMBLE, seed=seed) if split.counts["test"] else None
+    return Trial.of(split, model, _score_ensemble(model, split.side("test")), [*ENSEMBLE, "mean"])
+
+
+def _score_ensemble(model: PipelineModel | None, laps: DataFrame) -> DataFrame:
     mean = sum(F.col(prediction_column(kind)) for kind in ENSEMBLE) / len(ENSEMBLE)
-    predictions = score(model, split.side("test"), ENSEMBLE).withColumn(prediction_column("mean"), mean)
-    return Trial.of(split, model, predictions, [*ENSEMBLE, "mean"])
+    return score(model, laps, ENSEMBLE).withColumn(prediction_column("mean"), mean)
+
+
+def train_stored_ensemble(source: Tables, model_folder: str, holdout: str | None = None, seed: int = SEED) -> DataFrame:
+    """Fit the ensemble from the stored features table alone, save it to a new folder, and score both sides."""
+    trial = holdout_ensemble(source.read(FEATURES).drop("created_at"), holdout, seed)
+    if trial.model:
+        trial.model.save(model_folder)
+    return _score_ensemble(trial.model, trial.split.rows)
 
 
 def against_naive_forecasts(trial: Trial) -> DataFrame:

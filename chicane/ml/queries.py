@@ -13,7 +13,7 @@ from chicane.ml.network import fit_network
 from chicane.ml.regression import feature_table, prediction_column
 from chicane.ml.training import LABEL
 from chicane.plans import races
-from chicane.plans.features import features_of
+from chicane.plans.features import build_features, features_of
 from chicane.scratch import materialize, scratch_path
 from chicane.sources.exports import Exports
 from chicane.sources.store import Store
@@ -88,6 +88,15 @@ def holdout_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     return _forecasts(experiments.holdout_ensemble(_features(spark, folder)))
 
 
+def train_from_stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the features; then, from that table alone, fit and save four models and forecast every training lap."""
+    store = Store.working(spark)
+    build_features(Exports(spark, folder), store)
+    scored = experiments.train_stored_ensemble(Store(spark, store.root), scratch_path(spark, "model"))
+    predictions = map(prediction_column, (*experiments.ENSEMBLE, "mean"))
+    return scored.select(*LAP_KEY, "split", "current_lap_time", LABEL, *predictions)
+
+
 def holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The errors on the latest race of the four models, their mean and two naive forecasts."""
     return experiments.against_naive_forecasts(experiments.holdout_ensemble(_features(spark, folder)))

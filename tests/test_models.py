@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from chicane.duckdb_sql import statement
 from chicane.ml import experiments, queries, serving, splits
 from chicane.ml.network import Network, Settings, _descend, fit_network
+from chicane.ml.neural import input_matrix
 from chicane.ml.regression import feature_table, fit_models, score
 from chicane.ml.training import INPUTS, LABEL, model_features, training_set
 from chicane.sources.exports import Exports
 from chicane.streaming.queries import stream_next_lap_forecast
 from chicane.tables import LAP_KEY
 from tests.planted_exports import write_planted_exports
-from tests.support import data_folder, frame, rows_of, run_sql
+from tests.support import data_folder, frame, rows_of, run_sql, settings
 
 KEY = list(LAP_KEY)
 
@@ -240,6 +241,39 @@ def test_averaged_shards_learn_a_curve_and_validation_rows_change_nothing(spark)
     assert shifted.weights == pytest.approx(network.weights, abs=1e-6)
 
 
+def test_more_rows_mean_more_steps_in_sequence(spark):
+    short_rounds = Settings(epochs=1, replicas=2, shard_rows=2500)
+    few, many = (fit_network(curved_rows(spark, 0).limit(rows), ("id",), short_rounds)[0] for rows in (5000, 25_000))
+    assert 4000 <= few.steps * 2 * 64 < 4200 and 20_000 <= many.steps * 2 * 64 < 21_000
+
+
+def test_the_number_of_cores_has_no_say_in_the_weights(spark, monkeypatch):
+    weights = []
+    for cores in (2, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            weights.append(fit_network(curved_rows(spark, 0).repartition(cores), ("id",), Settings(epochs=1))[0].weights)
+    assert weights[0] == pytest.approx(weights[1], abs=1e-9)
+
+
+def test_any_number_of_tyres_gets_inputs(spark):
+    columns = [*(f"id AS {name}" for name in {*KEY, *INPUTS, LABEL}), "format_string('%05d', id) AS current_tire"]
+    matrix = input_matrix(splits.Split.of(spark.range(12_000).selectExpr(*columns, "'train' AS split")))
+    (inputs,) = matrix.where("lap_number = 11000").select("inputs").first()
+    assert inputs[len(INPUTS) :] == [float(number == 11_000) for number in range(12_000)]
+
+
+def test_models_trained_from_the_stored_features_forecast_both_sides(spark, season):
+    found = queries.train_from_stored_features(spark, season).toPandas()
+    assert sorted(found[KEY].itertuples(index=False)) == rows_of(run_sql(season, statement("training_set")), *KEY)
+    assert found[found.split == "test"].session_key.nunique() == 1
+    forecasts = found.filter(like="prediction_")
+    assert found.prediction_mean.to_numpy() == pytest.approx(forecasts.iloc[:, :4].mean(axis=1).to_numpy())
+    train_mean = found[found.split == "train"][LABEL].mean()
+    for _, side in found.groupby("split"):
+        assert all(rmse(side[name], side[LABEL]) < rmse(train_mean, side[LABEL]) / 2 for name in forecasts)
+
+
 @pytest.fixture(scope="module")
 def labels(season):
     """The network's labels on each side of its split, from SQL."""

@@ -73,8 +73,8 @@ def read_arrivals(spark: SparkSession, path: str, schema: str, batches: int = 1)
 class FolderTopics:
     """All topics as one log of Parquet files in arrival order.
 
-    Because the topics are interleaved, two subscribers move through time together, and a join between
-    them holds little state. ``batches`` is the number of steps in which a backlog is read.
+    Because the topics are interleaved, a subscriber moves through them together, so none falls behind and
+    matching them holds little state. ``batches`` is the number of steps in which a backlog is read.
     """
 
     spark: SparkSession
@@ -108,16 +108,26 @@ class FolderTopics:
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Topics on a Kafka cluster. Needs Spark's Kafka connector; ``options`` are passed to it."""
+    """Topics on a Kafka cluster. Needs Spark's Kafka connector; ``options`` are passed to it.
+
+    A subscriber takes at most ``batch_messages`` at a time, or with None all that have arrived.
+    """
 
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     step: timedelta = timedelta(seconds=30)
     pause_seconds: float = 0.0
+    batch_messages: int | None = 10_000_000
 
     def publish(self, rows: DataFrame, payload: Column, then_by: Sequence[str]) -> None:
-        """Tasks send side by side, so order is kept by sending one ``step`` of arrival time after another."""
+        """A backfill is one write, in which each task sends its own stretch of time in order.
+
+        With ``pause_seconds`` it is a paced replay for running subscribers: one ``step`` of time after another.
+        """
+        if not self.pause_seconds:
+            self.send(to_kafka(rows.sort("received_at", *then_by), payload))
+            return
         order = ["step", "received_at", *then_by]
         stepped = rows.withColumn("step", time_bucket("received_at", self.step))
         outbox = materialize(stepped.repartitionByRange(*order).sortWithinPartitions(*order), "outbox")
@@ -130,7 +140,8 @@ class KafkaTopics:
 
     def subscribe(self, *names: str) -> DataFrame:
         selection = {"subscribe": ",".join(names)} if names else {"subscribePattern": ".*"}
-        options = {"startingOffsets": "earliest", **selection, **self._options()}
+        limit = {"maxOffsetsPerTrigger": self.batch_messages} if self.batch_messages else {}
+        options = {"startingOffsets": "earliest", **selection, **limit, **self._options()}
         return from_kafka(self.spark.readStream.format("kafka").options(**options, includeHeaders=True).load())
 
     def _options(self) -> dict[str, str]:

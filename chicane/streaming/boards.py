@@ -53,9 +53,9 @@ def run_speed_windows(
     width: timedelta = SPEED_WINDOW,
 ) -> StreamingQuery:
     """Summarise each car's speed per window of event time. An open window's row is kept up to date."""
+    speeds = feed_events(car_messages, CAR_FEED).select(*DRIVER_SESSION, "event_time", "speed").dropna(subset=["speed"])
     windows = (
-        expiring(feed_events(car_messages, CAR_FEED).dropna(subset=["speed"]), "event_time", slack)
-        .select(*DRIVER_SESSION, "event_time", "speed")
+        expiring(speeds, "event_time", car_messages, slack)
         .distinct()
         .groupBy(*DRIVER_SESSION, F.window("event_time", f"{width.total_seconds()} seconds"))
         .agg(

@@ -4,89 +4,82 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chicane.operators.keyed import absent_from, union_all
-from chicane.sources.folders import Folder
-from chicane.streaming.messages import CAR_FEED, NO_SLACK, POSITION_FEED, Feed, expiring, feed_events
+from chicane.sources.topics import FolderTopics
+from chicane.streaming.messages import CAR_FEED, FEEDS, NO_SLACK, Feed, decode_messages, expiring, feed_events
 from chicane.streaming.runner import Sink, run_stream
 from chicane.tables import CAR, CAR_SECONDS, POSITION_SPEED, UNMATCHED_POSITIONS
 
 CAR_SECOND = [*CAR, "event_second"]
-
-
-def _on_time(messages: DataFrame, feed: Feed, slack: timedelta) -> DataFrame:
-    return expiring(feed_events(messages, feed), "event_second", slack)
+END_TOPIC = "end_of_feeds"
 
 
 def car_seconds(car_messages: DataFrame, slack: timedelta = NO_SLACK) -> DataFrame:
     """The on-time telemetry, thinned to the first sample that arrives for each car and second."""
-    return _on_time(car_messages, CAR_FEED, slack).select(*CAR_SECONDS.columns).dropDuplicates(CAR_SECOND)
+    samples = feed_events(car_messages, CAR_FEED).select(*CAR_SECONDS.columns)
+    return expiring(samples, "event_second", car_messages, slack).dropDuplicates(CAR_SECOND)
+
+
+def _matched_seconds(messages: DataFrame, feeds: tuple[Feed, Feed], slack: timedelta) -> DataFrame:
+    """Per car and second, its distinct ``updates`` and one ``sample``, from one stream of both feeds.
+
+    Unlike a join, this aggregation thins dense or resent telemetry before the shuffle, and keeps one state
+    store in place of six.
+    """
+    is_update, is_sample = (F.col("topic") == feed.topic for feed in feeds)
+    is_end = F.col("topic") == END_TOPIC
+    update = F.struct(F.col("event_time").alias("position_time"), "position")
+    # Led by the batch's time, so that neither a later batch nor a replayed one changes the chosen sample.
+    sample = F.struct(F.current_timestamp().alias("batch_time"), "event_time", "speed")
+    events = (
+        decode_messages(messages, feeds)
+        .where((F.col("verdict") == "ok") | is_end)
+        .select(
+            *CAR,
+            F.when(is_end, F.col("received_at")).otherwise(F.col("event_second")).alias("event_second"),
+            F.when(is_update, update).alias("update"),
+            F.when(is_sample, sample).alias("sample"),
+        )
+    )
+    seconds = expiring(events, "event_second", messages, slack).groupBy(*CAR_SECOND)
+    return seconds.agg(F.collect_set("update").alias("updates"), F.min("sample").alias("sample"))
 
 
 def run_position_speed(
-    position_messages: DataFrame,
-    car_messages: DataFrame,
+    messages: DataFrame,
     sink: Sink,
     checkpoint: str,
     every: str | None = None,
     slack: timedelta = NO_SLACK,
+    feeds: tuple[Feed, Feed] = FEEDS,
 ) -> StreamingQuery:
     """The live job: send each update to ``sink`` with its car's speed in that second, once both have arrived.
 
-    The feeds meet in one aggregation per car and second, which holds that second's updates and a single
-    sample. Unlike a join, it thins dense or resent telemetry before the shuffle, and keeps one state store
-    in place of six. A second that gains a message is sent again whole; the sink ignores the rows it has.
+    ``messages`` carries the topics of both ``feeds``, positions and telemetry. A second that gains a message
+    is sent again whole; the sink ignores the rows it has.
     """
-    update = F.struct(F.col("event_time").alias("position_time"), "position")
-    # Led by the batch's time, so that neither a later batch nor a replayed one changes the chosen sample.
-    sample = F.struct(F.current_timestamp().alias("batch_time"), "event_time", "speed")
-    events = [
-        _on_time(position_messages, POSITION_FEED, slack).select(*CAR_SECOND, update.alias("update")),
-        _on_time(car_messages, CAR_FEED, slack).select(*CAR_SECOND, sample.alias("sample")),
-    ]
-    enriched = (
-        union_all(events)
-        .groupBy(*CAR_SECOND)
-        .agg(F.collect_set("update").alias("updates"), F.min("sample").alias("sample"))
-        .where(F.isnotnull("sample"))
-        .select(*CAR, F.inline("updates"), "sample.speed")
-    )
-    return run_stream(enriched.select(*POSITION_SPEED.columns), sink, checkpoint, every, mode="update")
+    matched = _matched_seconds(messages, feeds, slack).where(F.isnotnull("sample"))
+    enriched = matched.select(*CAR, F.inline("updates"), "sample.speed").select(*POSITION_SPEED.columns)
+    return run_stream(enriched, sink, checkpoint, every, mode="update")
 
 
 def run_unmatched_positions(
-    position_messages: DataFrame,
-    car_messages: DataFrame,
+    messages: DataFrame,
     sink: Sink,
     checkpoint: str,
     every: str | None = None,
     slack: timedelta = NO_SLACK,
+    feeds: tuple[Feed, Feed] = FEEDS,
 ) -> StreamingQuery:
     """Send the updates that have no sample in their second, each as soon as none can arrive in time."""
-    updates = (
-        _on_time(position_messages, POSITION_FEED, slack)
-        .select(*CAR_SECOND, F.col("event_time").alias("position_time"), "position")
-        .distinct()
-    )
-    samples = car_seconds(car_messages, slack).select(*CAR_SECOND, "event_time")
-    unmatched = updates.join(samples, CAR_SECOND, "left").where(F.isnull("event_time"))
+    unmatched = _matched_seconds(messages, feeds, slack).where(F.isnull("sample")).select(*CAR, F.inline("updates"))
     return run_stream(unmatched.select(*UNMATCHED_POSITIONS.columns), sink, checkpoint, every)
 
 
-def flush_unmatched(spark: SparkSession, sink: Sink, checkpoint: str) -> None:
-    """Once the feeds have ended for good, report the updates that a stopped stream was still holding.
-
-    No later message will move its watermark past them, so they are read from its saved state.
-    """
-    commits = Folder(spark, f"{checkpoint}/commits").names()
-    if not commits:
-        return
-    updates, samples = (
-        spark.read.format("statestore").option("joinSide", side).load(checkpoint).select("value.*")
-        for side in ("left", "right")
-    )
-    waiting = absent_from(updates, samples, CAR_SECOND).select(*UNMATCHED_POSITIONS.columns)
-    sink(waiting, max(map(int, commits)) + 1)
+def end_feeds(topics: FolderTopics) -> None:
+    """Announce on ``END_TOPIC`` that no message will ever follow, so that its subscribers stop waiting for any."""
+    last = topics.spark.sql(f"SELECT -1L AS message_id, '{END_TOPIC}' AS topic, timestamp'9999-12-31 23:59:59Z' AS received_at")
+    topics.publish(last, F.lit(None).cast("string"), then_by=[])

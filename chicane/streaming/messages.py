@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -80,14 +81,14 @@ def _decode(messages: DataFrame, feeds: dict[Feed, Column]) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Add the typed fields of each message, going by its topic, and a ``verdict``.
 
     The verdict is the first that applies of ``other_topic``, ``malformed``, ``no_key``, ``late`` and ``ok``.
     Lateness compares a message's arrival with its own date, so it is the same in every replay. A field
     that is not a JSON integer is null, and spoils no other.
     """
-    return _decode(messages, {feed: F.col("topic") == feed.topic for feed in FEEDS})
+    return _decode(messages, {feed: F.col("topic") == feed.topic for feed in feeds})
 
 
 def feed_events(messages: DataFrame, feed: Feed, include_late: bool = False) -> DataFrame:
@@ -110,13 +111,16 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
     )
 
 
-def expiring(events: DataFrame, time: str, slack: timedelta = NO_SLACK) -> DataFrame:
+def expiring(events: DataFrame, time: str, messages: DataFrame, slack: timedelta = NO_SLACK) -> DataFrame:
     """Let state that is keyed by ``time`` be dropped once no on-time message can still add to it.
 
-    The watermark follows arrival time and is applied to ``time``. Were it to follow event time, one
-    message from a car with a clock set ahead would make every other car's messages look late. ``slack``
-    allows for a source whose partitions are read out of step.
+    Two clocks are watched: ``time``, and the arrival of ``messages``, the stream that the events came from.
+    Spark follows the slower, so a car whose clock is set ahead cannot make the others' messages look late.
+    Both run over all the stream's topics, so a quiet topic stops neither. ``slack`` allows for a source whose
+    partitions are read out of step.
     """
-    horizon = LATENESS + SECOND + slack
-    marked = events.withWatermark("received_at", f"{horizon.total_seconds()} seconds")
-    return marked.withMetadata(time, marked.schema["received_at"].metadata).drop("received_at")
+    horizon = f"{(LATENESS + SECOND + slack).total_seconds()} seconds"
+    arrivals = messages.select(F.col("received_at").alias(time)).withWatermark(time, horizon)
+    # No row passes this filter. Because it names the watched column, Spark applies it only after the watermark.
+    only_the_clock = arrivals.where(F.unix_micros(time) < F.unix_seconds(time) * 1_000_000)
+    return events.withWatermark(time, horizon).unionByName(only_the_clock, allowMissingColumns=True)

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chicane.functions.json_text import encode_object
 from chicane.functions.times import days_before, floor_time, in_utc, shift_time
@@ -16,6 +17,7 @@ from chicane.plans.telemetry import FEED_SLICE
 from chicane.sources.exports import Tables
 from chicane.sources.topics import Topics
 from chicane.streaming.messages import FEEDS, Feed
+from chicane.streaming.runner import run_stream
 from chicane.tables import DRIVER_SESSION
 
 
@@ -56,3 +58,14 @@ def publish_history(
 def republish(messages: DataFrame, topics: Topics) -> None:
     """Publish recorded messages again, unchanged and in the order in which they first arrived."""
     topics.publish(messages, F.col("payload"), then_by=["message_id"])
+
+
+def relay(messages: DataFrame, log: Topics, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Copy a stream into one log in order of arrival, for a job that keeps state to read from there.
+
+    A backlog that is read in bounded batches comes partition by partition, so one topic can run far ahead and
+    make the other's messages look late. The relay holds no state, so ``messages`` should be unbounded: each
+    batch is then everything that has arrived, and is sorted across the cluster. A batch that is replayed after
+    a failure repeats its messages, which the live jobs ignore.
+    """
+    return run_stream(messages, lambda batch, _: republish(batch, log), checkpoint, every)

@@ -60,8 +60,8 @@ def _arriving(laps: DataFrame, table: tables.Table, order: Sequence[str]) -> Dat
 
 def _enriched(topics: FolderTopics) -> DataFrame:
     store = Store.working(topics.spark)
-    streams = (topics.subscribe(feed.topic) for feed in FEEDS)
-    enrichment.run_position_speed(*streams, insert_into(store, tables.POSITION_SPEED), _checkpoint(topics.spark))
+    messages = topics.subscribe(*(feed.topic for feed in FEEDS))
+    enrichment.run_position_speed(messages, insert_into(store, tables.POSITION_SPEED), _checkpoint(topics.spark))
     return store.read(tables.POSITION_SPEED)
 
 
@@ -110,10 +110,10 @@ def stream_car_seconds(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_unmatched_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The position updates that the live job loses for lack of telemetry in their second."""
-    store, topics, checkpoint = Store.working(spark), _recorded(spark, folder), _checkpoint(spark)
+    store, topics = Store.working(spark), _recorded(spark, folder)
+    enrichment.end_feeds(topics)
     sink = insert_into(store, tables.UNMATCHED_POSITIONS)
-    enrichment.run_unmatched_positions(*(topics.subscribe(feed.topic) for feed in FEEDS), sink, checkpoint)
-    enrichment.flush_unmatched(spark, sink, checkpoint)
+    enrichment.run_unmatched_positions(topics.subscribe(), sink, _checkpoint(spark))
     return store.read(tables.UNMATCHED_POSITIONS)
 
 

@@ -34,7 +34,7 @@ def drill_live_restart(
 
     def deliver(part: DataFrame, to: Sink) -> None:
         republish(part, topics)
-        run_position_speed(*(topics.subscribe(feed.topic) for feed in FEEDS), to, checkpoint)
+        run_position_speed(topics.subscribe(*(feed.topic for feed in FEEDS)), to, checkpoint)
 
     deliver(messages.where(arrival <= cuts[0]), sink)
     try:

@@ -5,7 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from chicane.plans.features import features_of
+from chicane.plans.features import build_database_features, features_of
 from chicane.sources.calendar import CALENDAR_COLUMNS, read_calendar, write_calendar
 from chicane.sources.database import Database, DatabaseTables, range_predicates
 from chicane.sources.exports import Exports, export_schema
@@ -103,11 +103,15 @@ def test_loosely_typed_database_tables_are_read_with_the_declared_types(spark, d
     assert rows_of(DatabaseTables(database).read(INTERVALS), "gap_ahead") == [("+1 LAP",)]
 
 
-def test_features_from_a_database_equal_those_from_exports(spark, database):
+def test_features_from_a_database_equal_those_from_exports(spark, database, store):
     exports, kept = Exports(spark, data_folder("sf0.001")), DatabaseTables(database)
     for table in (SESSIONS, LAPS, POSITIONS, PIT, STINTS):
         kept.insert_new(table, exports.read(table))
     assert_same_table(features_of(kept).toArrow(), features_of(exports).toArrow())
+    stored = build_database_features(kept, store).toArrow()
+    complete = features_of(exports).dropna(subset=["date", "circuit_key"])
+    assert_same_table(stored.drop_columns("created_at"), complete.toArrow())
+    assert_same_table(build_database_features(kept, store).toArrow(), stored)
 
 
 def test_a_folder_delivers_messages_in_arrival_order(spark, tmp_path):
@@ -130,13 +134,15 @@ def test_unnumbered_messages_are_numbered_after_the_log(spark, tmp_path):
     assert list(log.values()) == [at(n) for n in range(40)]
 
 
-def test_kafka_is_sent_one_step_of_time_after_another(spark, monkeypatch):
+def test_a_paced_replay_is_sent_step_by_step_and_a_backfill_at_once(spark, monkeypatch):
     sent = []
     monkeypatch.setattr(KafkaTopics, "send", lambda _, records: sent.append(rows_of(records, "value")))
     messages = [("a", at(n), str(n)) for n in (900, 31, 0, 30)]
     rows = frame(spark, "topic string, received_at timestamp, n string", messages)
-    KafkaTopics(spark, "broker.invalid:9092").publish(rows, F.col("n"), then_by=["n"])
-    assert sent == [[(b"0",)], [(b"30",), (b"31",)], [(b"900",)]]
+    for pause in (0.001, 0):
+        KafkaTopics(spark, "broker.invalid:9092", pause_seconds=pause).publish(rows, F.col("n"), then_by=["n"])
+    steps = [[(b"0",)], [(b"30",), (b"31",)], [(b"900",)]]
+    assert sent == [*steps, sum(steps, [])]
 
 
 def test_kafka_records_are_unkeyed_and_keep_a_replayed_arrival_time(spark):

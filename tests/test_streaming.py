@@ -14,7 +14,7 @@ from chicane.sources.store import Store
 from chicane.sources.topics import FolderTopics
 from chicane.streaming import boards, enrichment, landing, queries
 from chicane.streaming.messages import CAR_FEED, FEEDS, POSITION_FEED
-from chicane.streaming.publishing import publish_history, republish
+from chicane.streaming.publishing import publish_history, relay, republish
 from chicane.streaming.recovery import drill_live_restart
 from chicane.streaming.runner import insert_into
 from tests.support import at, frame, rows_of, run_sql, settings, text_at, write_exports
@@ -117,7 +117,7 @@ def test_thinning_keeps_one_whole_sample_per_car_and_second(spark, folder):
 
 def test_partners_match_across_runs_up_to_the_lateness_limit_despite_a_wild_clock(wire, store):
     def run():
-        enrichment.run_position_speed(*wire.streams(), insert_into(store, tables.POSITION_SPEED), wire.checkpoint)
+        enrichment.run_position_speed(wire.topics.subscribe(), insert_into(store, tables.POSITION_SPEED), wire.checkpoint)
 
     wire.send(update(1.1, 3), update(2, 4), update(1e8, 5, received=61.9), sample(2e8, 1, received=61.9))
     run()
@@ -129,7 +129,7 @@ def test_partners_match_across_runs_up_to_the_lateness_limit_despite_a_wild_cloc
 
 def test_a_running_job_picks_up_messages_as_they_are_published(wire, store):
     sink = insert_into(store, tables.POSITION_SPEED)
-    query = enrichment.run_position_speed(*wire.streams(), sink, wire.checkpoint, every="100 milliseconds")
+    query = enrichment.run_position_speed(wire.topics.subscribe(), sink, wire.checkpoint, every="100 milliseconds")
     try:
         for start in (0, 2000):
             wire.send(*(make(start + 100 * n, n) for n in range(20) for make in (update, sample)))
@@ -143,24 +143,52 @@ def test_state_does_not_outlive_the_lateness_limit(wire, store):
     held, sink = [], insert_into(store, tables.POSITION_SPEED)
     for start in (0, 300, 600):
         wire.send(*(make(start + tenth / 10, 1) for tenth in range(100) for make in (update, sample)))
-        query = enrichment.run_position_speed(*wire.streams(), sink, wire.checkpoint)
+        query = enrichment.run_position_speed(wire.topics.subscribe(), sink, wire.checkpoint)
         held.append(sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators))
     assert held == [10, 10, 10]
     assert store.scan(tables.POSITION_SPEED).count() == 300
 
 
+@pytest.mark.parametrize(("quiet", "busy"), [(update, sample), (sample, update)])
+def test_state_stays_flat_while_one_topic_is_quiet(wire, store, quiet, busy):
+    held, sink = [], insert_into(store, tables.POSITION_SPEED)
+    wire.send(quiet(0, 1))
+    for start in (0, 600, 1200):
+        wire.send(*(busy(start + second, 1) for second in range(10)))
+        query = enrichment.run_position_speed(wire.topics.subscribe(), sink, wire.checkpoint)
+        held.append(query.lastProgress.stateOperators[0].numRowsTotal)
+    assert held == [10, 10, 10]
+
+
+def test_unmatched_updates_are_reported_during_a_telemetry_outage(wire, store):
+    wire.send(sample(0, 100), *(update(60 * minute, minute) for minute in range(21)))
+    sink = insert_into(store, tables.UNMATCHED_POSITIONS)
+    enrichment.run_unmatched_positions(wire.topics.subscribe(), sink, wire.checkpoint)
+    assert rows_of(store.scan(tables.UNMATCHED_POSITIONS), "position") == [(minute,) for minute in range(1, 19)]
+
+
+def test_a_topic_whose_backlog_comes_last_loses_nothing_behind_the_relay(spark, wire, store, tmp_path):
+    for make in (update, sample):
+        wire.send(*(make(100 * n, n) for n in range(20)))
+    log = FolderTopics(spark, str(tmp_path / "log"), batches=4)
+    relay(spark.readStream.schema(tables.TOPIC_MESSAGES.ddl).parquet(wire.topics.path), log, str(tmp_path / "relay"))
+    enrichment.run_position_speed(log.subscribe(), insert_into(store, tables.POSITION_SPEED), wire.checkpoint)
+    assert store.scan(tables.POSITION_SPEED).count() == 20
+
+
 def test_an_update_is_reported_unmatched_only_once_its_sample_cannot_come(spark, wire, store):
     sink = insert_into(store, tables.UNMATCHED_POSITIONS)
 
     def reported_after(*events):
         wire.send(*events)
-        enrichment.run_unmatched_positions(*wire.streams(), sink, wire.checkpoint)
+        enrichment.run_unmatched_positions(wire.topics.subscribe(), sink, wire.checkpoint)
         return rows_of(store.scan(tables.UNMATCHED_POSITIONS), "position")
 
     assert reported_after(update(1, 1), update(2, 2), sample(50, 0)) == []
     assert reported_after(sample(2.5, None, received=60), update(200, 3), update(201, 4), sample(201, 0)) == [(1,)]
+    enrichment.end_feeds(wire.topics)
     for _ in range(2):
-        enrichment.flush_unmatched(spark, sink, wire.checkpoint)
+        enrichment.run_unmatched_positions(wire.topics.subscribe(), sink, wire.checkpoint)
     assert rows_of(store.scan(tables.UNMATCHED_POSITIONS), "position") == [(1,), (3,)]
 
 

@@ -6,7 +6,10 @@ import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,14 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chicane import tables
+from chicane.functions.conditions import Condition
 from chicane.ingest import bootstrap, incremental, profile, telemetry
 from chicane.ingest import queries as ingest_queries
 from chicane.ingest.ledger import SESSION_ENDPOINTS
 from chicane.ml import experiments, neural, serving
 from chicane.ml import queries as ml_queries
+from chicane.ml.network import Settings
 from chicane.ml.splits import SEED
 from chicane.ml.training import training_set
-from chicane.plans import features, marts
+from chicane.plans import features, marts, refresh
 from chicane.plans import queries as plan_queries
 from chicane.session import build_session
 from chicane.sources.api import ENDPOINTS, Api, RecordedApi
@@ -52,18 +57,35 @@ def _store(spark: SparkSession, args: Namespace) -> Store:
     return Store(spark, args.store, args.exports)
 
 
-def _api(spark: SparkSession, args: Namespace) -> Api:
+@contextmanager
+def _api(spark: SparkSession, args: Namespace) -> Iterator[Api]:
+    """The source for one run. If the run fails, the next one takes up the answers that it has landed."""
     if args.api_url:
-        return LiveApi(spark, args.api_url, args.connections)
-    return RecordedApi.from_exports(spark, args.recorded)
+        api = LiveApi(spark, args.api_url, args.connections, Store(spark, args.store) if args.store else None)
+    else:
+        api = RecordedApi.from_exports(spark, args.recorded)
+    yield api
+    api.finish()
 
 
-def _topics(spark: SparkSession, args: Namespace, pause_seconds: float = 0.0) -> Topics:
+def _topics(spark: SparkSession, args: Namespace) -> Topics:
     if args.kafka:
-        return KafkaTopics(spark, args.kafka, pause_seconds=pause_seconds)
+        return KafkaTopics(spark, args.kafka, pause_seconds=args.pause)
     return FolderTopics(spark, args.topic_folder)
 
 
+def _conditions(terms: Sequence[Sequence[str]]) -> dict[str, list[Condition]]:
+    """Group ``endpoint field comparison value`` terms. A value is a number or a time if it spells one."""
+    conditions = defaultdict(list)
+    for endpoint, name, comparison, text in terms:
+        for read in (int, float, datetime.fromisoformat, str):
+            with suppress(ValueError):
+                value = read(text)
+                break
+        conditions[endpoint].append(Condition(name, comparison, value))
+    return conditions
+
+
 def _database(spark: SparkSession, settings_file: str) -> DatabaseTables:
     settings = json.loads(Path(settings_file).read_text(encoding="utf-8"))
     names = settings.pop("tables", {})
@@ -81,26 +103,45 @@ def _bootstrap(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch recent meetings, their sessions, and the session tables that the ledger lacks."""
-    report = incremental.load_new_sessions(_api(spark, args), _store(spark, args), args.tables)
+    with _api(spark, args) as api:
+        report = incremental.load_new_sessions(api, _store(spark, args), args.tables)
     return report.groupBy("table_name", "outcome").sum("fetched", "rejected", "inserted").sort("table_name", "outcome")
 
 
 def _load_series(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch a high-volume table for the race drivers who have none of it."""
     chunk = timedelta(minutes=args.chunk_minutes) or None
-    load = telemetry.load_race_series(_api(spark, args), _store(spark, args), args.table, chunk, args.repair)
+    with _api(spark, args) as api:
+        load = telemetry.load_race_series(api, _store(spark, args), args.table, chunk, args.repair)
+    return load.batch.answers.groupBy("outcome").count()
+
+
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch again the chunks in which a race driver's stored series falls silent."""
+    chunk, hole = timedelta(minutes=args.chunk_minutes), timedelta(seconds=args.hole_seconds)
+    with _api(spark, args) as api:
+        load = telemetry.repair_holes(api, _store(spark, args), args.table, chunk, hole)
     return load.batch.answers.groupBy("outcome").count()
 
 
+def _update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load what is new, and bring the features and marts of the changed sessions up to date."""
+    with _api(spark, args) as api:
+        return refresh.update_after_weekend(api, _store(spark, args))
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch one table again for some sessions, whatever the ledger says."""
-    load = incremental.backfill(_api(spark, args), _store(spark, args), args.table, args.sessions)
+    with _api(spark, args) as api:
+        load = incremental.backfill(api, _store(spark, args), args.table, args.sessions)
     return load.new_rows(args.table).groupBy("session_key").count()
 
 
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Infer every endpoint's schema, and write it as CREATE TABLE statements."""
-    return profile.write_create_statements(_api(spark, args).fetch_all(args.tables), args.output).drop("ddl")
+    """Infer every endpoint's schema from the records that meet its conditions, and write CREATE TABLE statements."""
+    conditions = ({} if args.all_records else profile.DISCOVERY_CONDITIONS) | _conditions(args.where)
+    with _api(spark, args) as api:
+        return profile.profile_matching(profile.fetch_matching(api, args.tables, conditions), conditions, args.output)
 
 
 def _features(spark: SparkSession, args: Namespace) -> None:
@@ -133,14 +174,18 @@ def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
             return experiments.cross_validate(laps, seed=args.seed)
         case "boosting":
             return experiments.boosting_curve(laps, args.seed)
-    return neural.history_table(spark, neural.train_and_forecast(laps, args.holdout, args.seed).history)
+    return neural.history_table(spark, neural.train_and_forecast(laps, args.holdout, args.seed, args.replicas).history)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
-    """Fit a linear model of the next or the current lap's time, and save it."""
+    """Fit the ensemble, or a linear model of the next or the current lap's time, and save it."""
+    if args.target == "ensemble":
+        if experiments.train_stored_ensemble(_source(spark, args), args.model, args.holdout, args.seed).isEmpty():
+            raise SystemExit("the features table has no laps to train on, or none to hold out")
+        return
     laps = _source(spark, args).read(tables.FEATURES)
     if args.target == "current-lap":
-        model = experiments.current_lap_baseline(laps, args.model).model
+        model = experiments.current_lap_baseline(laps, args.model, args.seed).model
     else:
         model = serving.save_next_lap_model(training_set(laps), args.model)
     if model is None:
@@ -154,17 +199,22 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Replay stored positions and telemetry onto their topics, in 30-second slices."""
-    publishing.publish_history(_source(spark, args), _topics(spark, args, args.pause), period=args.period)
+    publishing.publish_history(_source(spark, args), _topics(spark, args), period=args.period)
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Enrich each live position update with the car's speed in the same second."""
-    topics = _topics(spark, args)
+    feeds = replace(POSITION_FEED, topic=args.position_topic), replace(CAR_FEED, topic=args.car_topic)
+    names = [feed.topic for feed in feeds]
+    log = FolderTopics(spark, args.topic_folder or f"{args.checkpoint}/log")
+    if args.kafka:
+        arrived = KafkaTopics(spark, args.kafka, batch_messages=None).subscribe(*names)
+        publishing.relay(arrived, log, f"{args.checkpoint}/relay", args.every)
     output = _database(spark, args.to_database) if args.to_database else _store(spark, args)
-    streams = topics.subscribe(args.position_topic), topics.subscribe(args.car_topic)
-    sink = runner.insert_into(output, tables.POSITION_SPEED)
-    slack = timedelta(seconds=args.slack)
-    enrichment.run_position_speed(*streams, sink, args.checkpoint, args.every, slack).awaitTermination()
+    sink, slack = runner.insert_into(output, tables.POSITION_SPEED), timedelta(seconds=args.slack)
+    enrichment.run_position_speed(log.subscribe(*names), sink, f"{args.checkpoint}/match", args.every, slack, feeds)
+    if args.every:
+        spark.streams.awaitAnyTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -210,6 +260,12 @@ def _parser() -> ArgumentParser:
     option("--chunk-minutes", type=float, default=10, help="the time that one request spans; 0 for all of it")
     option("--repair", action="store_true", help="fetch the empty chunks of the drivers who have some rows")
 
+    option = command("repair", _repair, store, api)
+    option("table", choices=("car_data", "location"))
+    option("--chunk-minutes", type=float, default=10, help="the time that one request spans")
+    option("--hole-seconds", type=float, default=30, help="the longest silence that needs no repair")
+    command("update", _update, store, api)
+
     option = command("backfill", _backfill, store, api)
     option("table", choices=ENDPOINTS, metavar="table")
     option("sessions", nargs="+", type=int)
@@ -217,6 +273,10 @@ def _parser() -> ArgumentParser:
     option = command("profile", _profile, api)
     option("--tables", nargs="+", default=list(ENDPOINTS), metavar="TABLE")
     option("--output", required=True, help="a new folder for the statements")
+    terms = ("TABLE", "FIELD", "COMPARISON", "VALUE")
+    option("--where", nargs=4, action="append", default=[], metavar=terms, help="replaces a table's usual conditions")
+    option("--all-records", action="store_true", help="drop the usual conditions")
+    option("--store", help="a store in which to land the answers, so that an interrupted run can resume")
 
     option = command("features", _features, store, source, sink)
     option("--sessions", nargs="+", type=int, metavar="KEY", help="compute only these sessions")
@@ -226,9 +286,12 @@ def _parser() -> ArgumentParser:
     option("experiment", choices=("compare", "ensemble", "folds", "boosting", "network"))
     option("--holdout", help="the session that the ensemble or network is tested on; by default the latest race")
     option("--seed", type=int, default=SEED)
+    option("--replicas", type=int, default=Settings.replicas, help="the copies of the network that train side by side")
 
     option = command("train", _train, store, source, model)
-    option("--target", choices=("next-lap", "current-lap"), default="next-lap")
+    option("--target", choices=("next-lap", "current-lap", "ensemble"), default="next-lap")
+    option("--holdout", help="the session that the ensemble is tested on; by default the latest race")
+    option("--seed", type=int, default=SEED)
     command("score", _score, store, source, model)
 
     option = command("publish", _publish, store, source, topics)

@@ -2,6 +2,7 @@
 
 Each lies in the ``sql`` folder beside its query, and expects the exports as views under their own names.
 A line ``-- uses: a, b`` makes the statements of those names available to it as common table expressions.
+With ``a as b``, the statement ``a`` stands in for the view ``b`` in all that follow.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ def _text(name: str) -> str:
 def _used_by(sql: str) -> dict[str, str]:
     used = {}
     for line in re.findall(r"^-- uses: (.+)$", sql, re.MULTILINE):
-        for name in line.split(", "):
-            used |= _used_by(_text(name)) | {name: _text(name)}
+        for name, _, alias in (entry.partition(" as ") for entry in line.split(", ")):
+            used |= _used_by(_text(name)) | {alias or name: _text(name)}
     return used
 
 

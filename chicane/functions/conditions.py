@@ -29,9 +29,10 @@ class Condition:
         if self.comparison not in _COMPARISONS:
             raise ValueError(f"unknown comparison {self.comparison!r}; use one of {list(_COMPARISONS)}")
 
-    def as_column(self) -> Column:
+    def as_column(self, subject: Column | None = None) -> Column:
+        """The comparison, made on ``subject`` if that stands in for the named column."""
         value = instant(self.value) if isinstance(self.value, datetime) else F.lit(self.value)
-        return _COMPARISONS[self.comparison](F.col(self.name), value)
+        return _COMPARISONS[self.comparison](F.col(self.name) if subject is None else subject, value)
 
     def as_query(self) -> str:
         text = self.value.isoformat() if isinstance(self.value, datetime) else str(self.value)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chicane.functions.conditions import Condition
 from chicane.functions.json_text import decode_objects, keep_spelling
-from chicane.functions.values import classify_value, unify_kinds
+from chicane.functions.values import classify_value, parse_as, unify_kinds
 from chicane.ingest.records import RECORD_ID
-from chicane.operators.keyed import first_per_key
+from chicane.operators.keyed import first_per_key, union_all
 from chicane.scratch import materialize
-from chicane.sources.api import OK
+from chicane.sources.api import API_FIELDS, ENDPOINTS, OK, Api
 
 FIELD = ("endpoint", "field_name")
 SAMPLE_SIZE = 50
@@ -21,6 +23,23 @@ SQL_TYPES = {"INT": "INTEGER", "FLOAT": "REAL", "DATE": "DATE", "TEXT": "TEXT"}
 _VOTES = {kind: f"{kind.lower()}_votes" for kind in SQL_TYPES}
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
+# The conditions by which schema discovery narrows the larger endpoints to some telling records.
+DISCOVERY_CONDITIONS = {
+    "car_data": (Condition("speed", ">=", 315), Condition("drs", "=", 12)),
+    "intervals": (Condition("interval", "<", 0.005),),
+    "laps": (Condition("lap_number", "=", 8),),
+    "meetings": (Condition("year", "=", 2023),),
+    "pit": (Condition("pit_duration", "<", 26),),
+    "position": (Condition("position", "=", 3),),
+    "race_control": (
+        Condition("flag", "=", "BLACK AND WHITE"),
+        Condition("date", ">=", datetime(2023, 1, 1, tzinfo=UTC)),
+        Condition("date", "<", datetime(2023, 9, 1, tzinfo=UTC)),
+    ),
+    "sessions": (Condition("session_name", "=", "Sprint"), Condition("year", "=", 2023)),
+    "stints": (Condition("tyre_age_at_start", ">=", 3), Condition("lap_end", "=", 20)),
+    "weather": (Condition("wind_direction", ">=", 130), Condition("track_temperature", ">=", 52)),
+}
 
 
 def untyped_records(answers: DataFrame) -> DataFrame:
@@ -62,12 +81,12 @@ def infer_types(answers: DataFrame) -> DataFrame:
     )
 
 
-def create_statements(answers: DataFrame) -> DataFrame:
+def create_statements(records: DataFrame) -> DataFrame:
     """One CREATE TABLE statement per endpoint, with its fields in order of first appearance."""
     # Within an answer a field's place fits one integer, which keeps the large aggregation hash-based.
     place = F.shiftleft(F.col("record_index").cast("bigint"), 32) + F.col("field_index")
     fields = (
-        _count_votes(untyped_records(answers), [*FIELD, "response_id"], [F.min(place).alias("place")])
+        _count_votes(records, [*FIELD, "response_id"], [F.min(place).alias("place")])
         .groupBy(*FIELD)
         .agg(
             *(F.sum(name).alias(name) for name in _VOTES.values()),
@@ -86,11 +105,44 @@ def create_statements(answers: DataFrame) -> DataFrame:
 
 def write_create_statements(answers: DataFrame, folder: str) -> DataFrame:
     """Write the statements as text to a new folder, and return them."""
-    statements = materialize(create_statements(answers), "statements")
+    return _write_statements(untyped_records(answers), folder)
+
+
+def _write_statements(records: DataFrame, folder: str) -> DataFrame:
+    statements = materialize(create_statements(records), "statements")
     statements.sortWithinPartitions("endpoint").select("ddl").write.text(folder)
     return statements
 
 
+def _meets(endpoint: str, condition: Condition) -> Column:
+    """Compare a field as its declared type. Text and undeclared fields are read as the constant's type."""
+    sql_type = ENDPOINTS[endpoint].types.get(condition.name, "string") if endpoint in ENDPOINTS else "string"
+    if sql_type == "string" and not isinstance(condition.value, str):
+        sql_type = "timestamp" if isinstance(condition.value, datetime) else "double"
+    return condition.as_column(parse_as(F.col("fields")[API_FIELDS.get(condition.name, condition.name)], sql_type))
+
+
+def fetch_matching(api: Api, endpoints: Sequence[str], conditions: Mapping[str, Sequence[Condition]]) -> DataFrame:
+    """Ask for each endpoint under its own conditions."""
+    return union_all(api.fetch_all([endpoint], conditions.get(endpoint, ())) for endpoint in endpoints)
+
+
+def profile_matching(answers: DataFrame, conditions: Mapping[str, Sequence[Condition]], folder: str) -> DataFrame:
+    """Infer each endpoint's fields from the records that meet its conditions, and write its statement to a new folder.
+
+    An endpoint without conditions is judged on all its records. One that failed or has no match is left out.
+    """
+    matches = F.lit(True)
+    for endpoint, own in conditions.items():
+        for condition in own:
+            matches &= (F.col("endpoint") != endpoint) | _meets(endpoint, condition)
+    records = materialize(untyped_records(answers).where(matches), "matching")
+    _write_statements(records, folder)
+    matched = records.groupBy("endpoint").agg(F.count("*").alias("matched_records"))
+    votes = _count_votes(records).join(matched, "endpoint")
+    return votes.select(*FIELD, "matched_records", *_VOTES.values(), _inferred_type().alias("inferred_type"))
+
+
 def sample_drift(answers: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """Compare the types that each endpoint's first records give with those that all its records give."""
     records = untyped_records(answers)

@@ -7,21 +7,20 @@ the cluster's shared folder; the exports are only read.
 from __future__ import annotations
 
 import uuid
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chicane import tables
-from chicane.functions.conditions import Condition, all_of
+from chicane.functions.conditions import all_of
 from chicane.ingest import ledger, profile
 from chicane.ingest.bootstrap import bootstrap, fill_table
 from chicane.ingest.incremental import RECENT_MEETINGS, backfill, list_sessions, load_new_sessions
 from chicane.ingest.loader import Load, load_endpoints
 from chicane.ingest.records import accepted_records, scan_endpoint
 from chicane.ingest.recovery import LOADED_ENDPOINTS, drill_load_restart
-from chicane.ingest.telemetry import load_race_series, plan_repairs, plan_requests
+from chicane.ingest.telemetry import load_race_series, plan_repairs, plan_requests, repair_holes
 from chicane.operators.keyed import union_all
 from chicane.scratch import materialize, scratch_path
 from chicane.session import run_together
@@ -137,6 +136,12 @@ def telemetry_repair_plan(spark: SparkSession, folder: str) -> DataFrame:
     return plan_repairs(Store.working(spark, folder), "car_data")
 
 
+def telemetry_repair_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch again the chunks in which a race driver's stored telemetry has holes, and return the new rows."""
+    api = RecordedApi.from_exports(spark, folder, tables.REPAIR_RESPONSES)
+    return repair_holes(api, Store.working(spark, folder), "car_data").new_rows("car_data")
+
+
 def api_request_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per endpoint, how its requests ended and how much retrying and waiting they took."""
     return request_health(RecordedApi.from_exports(spark, folder).answers())
@@ -149,11 +154,7 @@ def load_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def filtered_api_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The black-and-white warning flags shown from January to August 2023, straight from the API."""
-    conditions = [
-        Condition("flag", "=", "BLACK AND WHITE"),
-        Condition("date", ">=", datetime(2023, 1, 1, tzinfo=UTC)),
-        Condition("date", "<", datetime(2023, 9, 1, tzinfo=UTC)),
-    ]
+    conditions = profile.DISCOVERY_CONDITIONS["race_control"]
     return scan_endpoint(RecordedApi.from_exports(spark, folder), "race_control", conditions).drop("sector")
 
 
@@ -162,6 +163,12 @@ def endpoint_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile.infer_types(RecordedApi.from_exports(spark, folder).answers())
 
 
+def conditional_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The inferred type of every field, judged on the records that meet their endpoint's own conditions."""
+    answers = RecordedApi.from_exports(spark, folder).answers()
+    return profile.profile_matching(answers, profile.DISCOVERY_CONDITIONS, scratch_path(spark, "ddl"))
+
+
 def endpoint_schema_ddl(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return a CREATE TABLE statement for every endpoint."""
     answers = RecordedApi.from_exports(spark, folder).answers()

@@ -11,13 +11,13 @@ from chicane.functions.racing import is_main_race
 from chicane.functions.times import shift_time, time_bucket, time_grid
 from chicane.ingest.loader import Load, load_requests
 from chicane.operators.keyed import absent_from, present_in, union_all
-from chicane.operators.temporal import interval_join
+from chicane.operators.temporal import find_gaps, interval_join
 from chicane.scratch import materialize
-from chicane.sources.api import ENDPOINTS, Api, request_url, requests_for
+from chicane.sources.api import CHUNK, ENDPOINTS, Api, request_url, requests_for
 from chicane.sources.store import Store
 from chicane.tables import CAR, CHUNK_LEDGER, DRIVER_SESSION, DRIVERS, SESSIONS
 
-CHUNK = timedelta(minutes=10)
+HOLE = timedelta(seconds=30)
 _CHUNK_PARAMETERS = (*DRIVER_SESSION, "date_from", "date_to")
 
 
@@ -60,6 +60,25 @@ def plan_repairs(store: Store, endpoint: str, chunk: timedelta = CHUNK) -> DataF
     return absent_from(chunks, union_all([filled, logged]), [*CAR, "date_from"])
 
 
+def plan_hole_repairs(store: Store, endpoint: str, chunk: timedelta = CHUNK, hole: timedelta = HOLE) -> DataFrame:
+    """The requests for the chunks that overlap a hole in the series of a race driver who has some of it stored.
+
+    A hole is a silence of more than ``hole`` among the stored rows and the session's start and end.
+    """
+    series = store.scan(ENDPOINTS[endpoint])
+    units = materialize(present_in(_race_drivers(store), series.select(*CAR).distinct(), CAR), "units")
+    ends = units.select(*DRIVER_SESSION, F.explode(F.array("date_start", "date_end")).alias("date")).dropna()
+    holes = find_gaps(series.select(*ends.columns).union(ends), DRIVER_SESSION, "date", hole).alias("hole")
+    same_car = [F.col(f"chunk.{name}") == F.col(f"hole.{name}") for name in DRIVER_SESSION]
+    overlap = F.expr("date_from < gap_end AND gap_start < date_to")
+    return _chunks(units, endpoint, chunk).alias("chunk").join(holes, [*same_car, overlap], "left_semi")
+
+
+def repair_holes(api: Api, store: Store, endpoint: str, chunk: timedelta = CHUNK, hole: timedelta = HOLE) -> Load:
+    """Fetch the chunks of ``plan_hole_repairs`` again, whatever the ledger says, and store their new rows."""
+    return _load_plan(api, store, endpoint, plan_hole_repairs(store, endpoint, chunk, hole))
+
+
 def load_race_series(
     api: Api, store: Store, endpoint: str, chunk: timedelta | None = CHUNK, repair: bool = False
 ) -> Load:
@@ -70,6 +89,10 @@ def load_race_series(
     if repair and not chunk:
         raise ValueError("a repair needs a chunk length")
     plan = plan_repairs(store, endpoint, chunk) if repair else plan_requests(store, endpoint, chunk)
+    return _load_plan(api, store, endpoint, plan)
+
+
+def _load_plan(api: Api, store: Store, endpoint: str, plan: DataFrame) -> Load:
     plan = materialize(plan.drop("url"), "plan")
     load = load_requests(api, store, requests_for(plan, "endpoint", _CHUNK_PARAMETERS), [endpoint])
     done = present_in(plan, load.loaded_requests(), [*DRIVER_SESSION, "date_from"], nullable=["date_from"])

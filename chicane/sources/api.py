@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -42,6 +43,8 @@ API_FIELDS = {"gap_ahead": "interval"}
 
 PARAMETERS = ("page_number", "meeting_key", "session_key", "driver_number", "date_from")
 REQUEST = ("endpoint", *PARAMETERS)
+# The time that one request for a dense series spans.
+CHUNK = timedelta(minutes=10)
 OUTCOMES = ("loaded", "empty", "malformed", "refused", "exhausted")
 OK = 200
 RATE_LIMITED = 429
@@ -68,6 +71,9 @@ class Api(Protocol):
     def fetch_all(self, endpoints: Sequence[str], conditions: Sequence[Condition] = ()) -> DataFrame:
         """Answers that hold at least every record of the endpoints that meets the conditions."""
 
+    def finish(self) -> None:
+        """End a run. Until then a source may answer a repeated request from what it has landed."""
+
 
 def _url_time(time: ColumnOrName) -> Column:
     return F.url_encode(F.concat(F.translate(clock_text(utc_clock(time)), " ", "T"), F.lit("+00:00")))
@@ -153,8 +159,8 @@ class RecordedApi:
     policy: RetryPolicy = RetryPolicy()
 
     @classmethod
-    def from_exports(cls, spark: SparkSession, folder: str) -> RecordedApi:
-        return cls(Exports(spark, folder).raw(tables.API_RESPONSES))
+    def from_exports(cls, spark: SparkSession, folder: str, table: tables.Table = tables.API_RESPONSES) -> RecordedApi:
+        return cls(Exports(spark, folder).raw(table))
 
     def answers(self) -> DataFrame:
         """The answer to every recorded request, whatever its endpoint."""
@@ -166,5 +172,8 @@ class RecordedApi:
     def fetch_all(self, endpoints: Sequence[str], conditions: Sequence[Condition] = ()) -> DataFrame:
         return settle(self._of(endpoints), self.policy)
 
+    def finish(self) -> None:
+        """A recording keeps nothing from one request to the next."""
+
     def _of(self, endpoints: Sequence[str]) -> DataFrame:
         return self.attempts.where(F.col("endpoint").isin(*endpoints))

@@ -10,8 +10,9 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from email.utils import parsedate_to_datetime
-from functools import partial
+from functools import cached_property, partial
 from http.client import HTTPException
+from itertools import count
 from math import ceil
 from typing import NamedTuple
 
@@ -20,11 +21,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chicane.functions.conditions import Condition
-from chicane.scratch import scratch_path
-from chicane.session import cached
+from chicane.functions.conditions import Condition, all_of
+from chicane.functions.json_text import decode_objects
+from chicane.functions.times import shift_time, time_grid
+from chicane.functions.values import parse_as
+from chicane.operators.keyed import absent_from, present_in, union_all
+from chicane.scratch import materialize
 from chicane.sources.api import (
     API_FIELDS,
+    CHUNK,
+    ENDPOINTS,
     RATE_LIMITED,
     REQUEST,
     SERVER_ERRORS,
@@ -32,7 +38,8 @@ from chicane.sources.api import (
     requests_for,
     settle,
 )
-from chicane.tables import API_RESPONSES
+from chicane.sources.store import Store
+from chicane.tables import ATTEMPTS, CAR, DRIVER_SESSION
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,6 +48,9 @@ _ATTEMPT = pa.schema(
     {"fetched_at": pa.timestamp("us", "UTC"), "status": pa.int32(), "retry_after": pa.int32(), "body": pa.string()}
 )
 _ATTEMPT_DDL = "fetched_at timestamp, status int, retry_after int, body string"
+_JOB = "live_api"
+# An attempt's id is its wave's starting millisecond, followed by this many bits for its number in the wave.
+_WAVE_BITS = 21
 
 
 class Reply(NamedTuple):
@@ -75,6 +85,7 @@ def http_get(url: str, timeout: float = 30.0) -> Reply:
 
 def _attempt_all(
     batches: Iterator[pa.RecordBatch],
+    base_url: str,
     get: Callable[[str], Reply],
     sleep: Callable[[float], None],
     attempts: int,
@@ -83,9 +94,9 @@ def _attempt_all(
     """Work through a task's requests one at a time, handing over each attempt as soon as it ends."""
     for batch in batches:
         for index, url in enumerate(batch["url"].to_pylist()):
-            request = batch.slice(index, 1).drop_columns(["url"])
+            request = batch.slice(index, 1)
             for number in range(1, attempts + 1):
-                status, retry_after, body = get(url)
+                status, retry_after, body = get(f"{base_url.rstrip('/')}/{url}")
                 values = zip((datetime.now(UTC), status, retry_after, body), _ATTEMPT.types)
                 yield pa.record_batch(
                     [*request.columns, *(pa.array([value], kind) for value, kind in values)],
@@ -101,14 +112,16 @@ def _attempt_all(
 class LiveApi:
     """Answers requests over HTTP, with at most ``connections`` of them open across the cluster.
 
-    The attempts are written to the shared folder before anything reads them, so later steps never repeat
-    a request. Requests go out in waves of about ``requests_per_task`` per connection. A task that is lost
-    asks again for just that share, and only one copy of it is kept.
+    Requests go out in waves of about ``requests_per_task`` per connection, and each wave lands in ``store``
+    before anything reads it. A task that is lost asks again for just its share. Until ``finish`` ends the run,
+    a request that has landed is never made again, even by a new process. Without a store, the waves land in the
+    shared folder and serve this object only.
     """
 
     spark: SparkSession
     base_url: str
     connections: int = 4
+    store: Store | None = None
     requests_per_task: int = 1000
     policy: RetryPolicy = RetryPolicy()
     get: Callable[[str], Reply] = http_get
@@ -116,26 +129,75 @@ class LiveApi:
 
     def record(self, requests: DataFrame) -> DataFrame:
         """Make the requests and return every attempt, in the form that ``RecordedApi`` replays."""
-        url = F.concat(F.lit(f"{self.base_url.rstrip('/')}/"), "url").alias("url")
-        work = partial(_attempt_all, get=self.get, sleep=self.sleep, **asdict(self.policy))
-        schema = f"{requests.select(*REQUEST).schema.toDDL()}, {_ATTEMPT_DDL}"
-        path = scratch_path(self.spark, "attempts")
-        with cached(requests.select(*REQUEST, url).distinct()) as owed:
-            waves = ceil(owed.count() / (self.connections * self.requests_per_task)) or 1
-            for wave in range(waves):
-                in_wave = F.pmod(F.xxhash64("url"), F.lit(waves)) == wave
-                shares = owed.where(in_wave).repartition(self.connections, "url")
-                response_id = F.monotonically_increasing_id() * waves + wave
-                shares.mapInArrow(work, schema).withColumn("response_id", response_id).write.parquet(path, "append")
-        return self.spark.read.schema(API_RESPONSES.ddl).parquet(path)
+        wanted = materialize(requests.select(*REQUEST, "url").distinct(), "requests")
+        owed = materialize(absent_from(wanted, self._landed(), ["url"]), "owed")
+        waves = ceil(owed.count() / (self.connections * self.requests_per_task))
+        for wave in range(waves):
+            self._land(owed.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == wave))
+        return present_in(self._landed(), wanted, ["url"])
 
     def fetch(self, requests: DataFrame, endpoints: Sequence[str]) -> DataFrame:
         return settle(self.record(requests), self.policy)
 
     def fetch_all(self, endpoints: Sequence[str], conditions: Sequence[Condition] = ()) -> DataFrame:
-        """One request per endpoint, with the conditions in its URL so that the server filters."""
-        renamed = (replace(each, name=API_FIELDS.get(each.name, each.name)) for each in conditions)
-        query = "&".join(condition.as_query() for condition in renamed)
-        names = self.spark.range(1).select(F.explode(F.lit(list(endpoints))).alias("endpoint"))
-        url = F.concat("endpoint", F.lit(f"?{query}" if query else ""))
-        return self.fetch(requests_for(names, "endpoint", ()).withColumn("url", url), endpoints)
+        """Ask for each endpoint in its own small units, with the conditions in every URL so that the server filters.
+
+        Meetings come page by page. They lead to the sessions, and those to their drivers and chunks of time.
+        """
+        return union_all(self._scan(endpoint, conditions) for endpoint in endpoints)
+
+    def finish(self) -> None:
+        self._landing.note_progress(_JOB, {ATTEMPTS.name: max(self._landing.revisions(ATTEMPTS), default=0)})
+
+    @cached_property
+    def _landing(self) -> Store:
+        return self.store or Store.working(self.spark)
+
+    def _landed(self) -> DataFrame:
+        return self._landing.written_after(ATTEMPTS, self._landing.progress(_JOB).get(ATTEMPTS.name, 0))
+
+    def _land(self, wave: DataFrame) -> None:
+        work = partial(_attempt_all, base_url=self.base_url, get=self.get, sleep=self.sleep, **asdict(self.policy))
+        attempts = wave.repartition(self.connections, "url").mapInArrow(work, f"{wave.schema.toDDL()}, {_ATTEMPT_DDL}")
+        # The low 33 bits of that id count a task's rows.
+        number = F.monotonically_increasing_id() % 2**33 * self.connections + F.spark_partition_id()
+        first_id = time.time_ns() // 1_000_000 << _WAVE_BITS
+        self._landing.append(ATTEMPTS, attempts.withColumn("response_id", first_id + number))
+
+    def _scan(self, endpoint: str, conditions: Sequence[Condition]) -> DataFrame:
+        if endpoint == "meetings":
+            return self._walk_pages(endpoint, conditions)
+        if endpoint == "sessions":
+            units = self._listed("meetings", ["meeting_key"], conditions)
+        elif endpoint in ("intervals", "car_data", "location"):
+            units = self._listed("drivers", DRIVER_SESSION, conditions)
+        else:
+            units = self._listed("sessions", ["session_key"], conditions)
+        if endpoint in ("car_data", "location"):
+            spans = self._listed("sessions", ["session_key", "date_start", "date_end"], conditions)
+            chunks = spans.select("session_key", F.explode(time_grid("date_start", "date_end", CHUNK)).alias("date_from"))
+            units = units.join(chunks, "session_key").withColumn("date_to", shift_time("date_from", CHUNK))
+        return self._ask(endpoint, units, conditions)
+
+    def _ask(self, endpoint: str, units: DataFrame, conditions: Sequence[Condition]) -> DataFrame:
+        terms = (replace(each, name=API_FIELDS.get(each.name, each.name)).as_query() for each in conditions)
+        url = F.concat_ws("&", "url", *map(F.lit, terms))
+        return self.fetch(requests_for(units, F.lit(endpoint), units.columns).withColumn("url", url), [endpoint])
+
+    def _walk_pages(self, endpoint: str, conditions: Sequence[Condition]) -> DataFrame:
+        """Ask for some pages at a time until none of them brings anything new. One failed page ends nothing."""
+        step, known = max(self.connections, 2), 0
+        for last in count(step, step):
+            answers = self._ask(endpoint, self.spark.range(1, last + 1).toDF("page_number"), conditions)
+            known, before = answers.where(F.col("outcome") == "loaded").select(F.md5("body")).distinct().count(), known
+            if known == before:
+                return answers
+
+    def _listed(self, endpoint: str, columns: Sequence[str], conditions: Sequence[Condition]) -> DataFrame:
+        """The distinct values of some of an endpoint's columns, narrowed by the conditions on its keys."""
+        types = ENDPOINTS[endpoint].types
+        on_keys = [each for each in conditions if each.name in CAR and each.name in types]
+        loaded = self._scan(endpoint, on_keys).where(F.col("outcome") == "loaded")
+        sent = loaded.select(F.explode(decode_objects("body", "map<string, string>")).alias("sent"))
+        typed = sent.select(*(parse_as(F.col("sent")[name], types[name]).alias(name) for name in columns))
+        return typed.where(all_of(each for each in on_keys if each.name in columns)).dropna().distinct()

@@ -34,7 +34,7 @@ from chicane.tables import (
     SESSION_LEDGER,
     SESSIONS,
 )
-from tests.support import at, frame, recorded, rows_of, text_at, write_exports
+from tests.support import at, frame, killed_while_committing, recorded, rows_of, text_at, write_exports
 
 CAR = {"session_key": 1, "driver_number": 7, "meeting_key": 10}
 RACE = {"session_key": 1, "meeting_key": 10, "session_name": "Race", "circuit_key": 5}
@@ -202,7 +202,7 @@ def scripted_api(spark, journal, script):
     def get(url):
         note(url)
         seen[url] += 1
-        return script[url.removeprefix("https://timing.invalid/v1/")][seen[url] - 1]
+        return script.get(url.removeprefix("https://timing.invalid/v1/"), [Reply(404)])[seen[url] - 1]
 
     return LiveApi(spark, "https://timing.invalid/v1/", connections=2, get=get, sleep=note)
 
@@ -226,14 +226,57 @@ def test_the_live_api_backs_off_and_lands_each_answer_once(spark, tmp_path, requ
     journal = (tmp_path / "journal").read_text().split()
     assert sorted(int(line) for line in journal if line.isdigit()) == [2, 4, 4, 6, 7, 8]
     assert len(journal) == 9 + 6
-    assert len(answers.inputFiles()) <= api.connections * waves
+    assert 0 < sum("/attempts/" in file for file in answers.inputFiles()) <= api.connections * waves
 
 
-def test_a_scan_sends_its_conditions_to_the_live_api(spark, tmp_path):
-    body = json.dumps([CAR | {"speed": 320}, CAR | {"speed": 100}])
-    api = scripted_api(spark, tmp_path / "journal", {"car_data?session_key=1&speed>=315": [Reply(200, body=body)]})
+def test_a_restart_repeats_no_landed_request_and_a_new_run_asks_again_under_new_ids(spark, store, tmp_path):
+    def started():
+        return replace(scripted_api(spark, tmp_path / "journal", {}), store=Store(spark, store.root))
+
+    def fetch(*sessions):
+        requests = requests_for(frame(spark, "session_key bigint", zip(sessions)), F.lit("pit"), ["session_key"])
+        return set(rows_of(started().fetch(requests, ["pit"]), "response_id"))
+
+    interrupted, resumed = fetch(1, 2), fetch(1, 2, 3)
+    assert interrupted < resumed and len((tmp_path / "journal").read_text().split()) == 3
+    started().finish()
+    assert len(fetch(1, 2, 3) - resumed) == 3 and len((tmp_path / "journal").read_text().split()) == 6
+
+
+def test_a_scan_walks_the_pages_and_sends_its_conditions_with_every_chunk(spark, tmp_path):
+    chunk = "date>=2024-05-01T13%3A{}%3A00%2B00%3A00&date<2024-05-01T13%3A{}%3A00%2B00%3A00"
+    samples = f"car_data?session_key=1&driver_number=7&{chunk}&session_key=1&speed>=315"
+    answers = {
+        "meetings?page_number=1": [{"meeting_key": 9}],
+        "meetings?page_number=3": [{"meeting_key": 10}],
+        "sessions?meeting_key=10&session_key=1": [RACE | {"date_start": text_at(0), "date_end": text_at(600)}],
+        "drivers?session_key=1&session_key=1": [CAR],
+        samples.format("00", "10"): [CAR | {"speed": 320}, CAR | {"speed": 100}],
+        samples.format("10", "20"): [CAR | {"speed": 330}],
+    }
+    api = scripted_api(spark, tmp_path / "journal", {url: [Reply(200, body=json.dumps(body))] for url, body in answers.items()})
     rows = scan_endpoint(api, "car_data", [Condition("session_key", "=", 1), Condition("speed", ">=", 315)])
-    assert rows_of(rows, "speed") == [(320,)]
+    assert rows_of(rows, "speed") == [(320,), (330,)]
+    assert set(Counter((tmp_path / "journal").read_text().split()).values()) == {1}
+
+
+def test_loads_that_were_killed_while_committing_are_completed_by_an_ordinary_rerun(spark, race_store):
+    points = [CAR | {"date": text_at(seconds)} for seconds in (1, 86_400)]
+    api = api_of(
+        spark,
+        {"endpoint": "location", "session_key": 1, "driver_number": 7, "date_from": at(0), "body": points},
+        {"endpoint": "sessions", "meeting_key": 11, "body": [{"session_key": n, "meeting_key": 11} for n in (2, 3)]},
+    )
+
+    def load():
+        load_race_series(api, race_store, "location")
+        list_sessions(api, race_store, frame(spark, "meeting_key bigint", [(11,)]))
+
+    with killed_while_committing(race_store.path(LOCATION), race_store.path(SESSIONS)):
+        load()
+    assert (race_store.scan(LOCATION).count(), race_store.scan(SESSIONS).count()) == (0, 1)
+    load()
+    assert (race_store.scan(LOCATION).count(), race_store.scan(SESSIONS).count()) == (2, 3)
 
 
 def test_http_failures_become_replies(monkeypatch):

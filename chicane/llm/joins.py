@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chicane.operators.keyed import BROADCAST_ROWS
 from chicane.session import SHUFFLE_PARTITIONS
 
 KEY_TYPE = "struct<id:bigint,hash:bigint>"
@@ -35,6 +36,12 @@ def unwrapped(rows: DataFrame, results: Mapping[str, Column] | None = None) -> D
     return rows.select(*own, *(value.alias(name) for name, value in added.items()))
 
 
+def broadcast_if_few(facts: DataFrame, entries: Column | int = 1) -> DataFrame:
+    """Spare the texts a shuffle if a stored table's narrow ``entries`` are counted and found to be few."""
+    total = facts.agg(F.sum(F.lit(entries))).first()[0] or 0
+    return F.broadcast(facts) if total <= BROADCAST_ROWS else facts
+
+
 def salted_join(rows: DataFrame, facts: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join with the rows of each key dealt over all partitions by ``spread_by``.
 

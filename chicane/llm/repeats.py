@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chicane.llm.joins import KEY_TYPE, document_key, unwrapped, wrapped
+from chicane.llm.joins import KEY_TYPE, broadcast_if_few, document_key, unwrapped, wrapped
 from chicane.llm.suffix_index import SuffixIndex
 from chicane.llm.suffixes import DEPTH, sample_suffixes
 from chicane.llm.workspace import Workspace, keep
@@ -133,7 +133,7 @@ def _with_spans(documents: DataFrame, length: int, batches: int) -> DataFrame:
         for batch in range(batches):
             index.add_suffixes(suffixes.where(F.col("batch") == batch))
         spans = repeated_spans(documents, index)
-    rows = wrapped(documents, key=document_key()).join(spans, "key", "left")
+    rows = wrapped(documents, key=document_key()).join(broadcast_if_few(spans, F.size("spans")), "key", "left")
     data = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
     return rows.withColumns({"data": data, "spans": F.coalesce("spans", F.array())})
 

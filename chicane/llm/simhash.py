@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chicane.llm.batches import each_as_bytes
 from chicane.llm.components import EDGE_TYPE, connected_components, contract
-from chicane.llm.joins import document_key, salted_join, unwrapped, wrapped
+from chicane.llm.joins import broadcast_if_few, document_key, salted_join, unwrapped, wrapped
 from chicane.llm.workspace import Workspace, keep
 
 SHINGLE_WORDS = 3
@@ -176,7 +176,7 @@ def drop_near_duplicates(
     verdicts = in_groups.groupBy("key", F.expr("key = leader").alias("stays")).count()
     verdicts = keep(verdicts.where("NOT stays OR count > 1").drop("count"), "verdicts")
     rows, repeated = wrapped(documents, key=document_key()), verdicts.where("stays")
-    kept = rows.join(verdicts, "key", "left_anti")
+    kept = rows.join(broadcast_if_few(verdicts), "key", "left_anti")
     if not repeated.isEmpty():
         kept = kept.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
     return unwrapped(kept)

@@ -76,12 +76,10 @@ def likeness(tree: Column, other: Column) -> Column:
     It is 1 for equal roots, and 0 if no paragraph is shared.
     """
 
-    def shared(own: Column) -> Column:
-        return _once(
-            _leaves(other), lambda theirs: 2 * _weight(F.array_intersect(own, theirs)) / (_weight(own) + _weight(theirs))
-        )
+    def shared(both: Column) -> Column:
+        return 2 * _weight(F.array_intersect(both[0], both[1])) / (_weight(both[0]) + _weight(both[1]))
 
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(_once(_leaves(tree), shared))
+    return F.when(tree["root"] == other["root"], 1.0).otherwise(_once(F.array(_leaves(tree), _leaves(other)), shared))
 
 
 def _unshared(nodes: DataFrame) -> DataFrame:

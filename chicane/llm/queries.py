@@ -94,13 +94,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc_writing.write_archives(read_table(spark, folder, "pages"), path, datetime.now(UTC))
     records = keep(warc_reading.read_records(spark, path), "records", partition_by=["record_type"])
     page_id = warc_reading.metadata_field("metadata", warc_writing.PAGE_ID_FIELD).cast("long")
+    measures = ("payload_bytes", "payload_digest")
     captures = warc_reading.assemble_captures(records).select(
-        "record_id", "record_type", "refers_to", page_id.alias("page_id"), "response.payload_bytes", "response.payload_digest"
+        "record_id", "record_type", "refers_to", page_id.alias("page_id"), *(f"response.{name}" for name in measures)
     )
-    resolved = warc_reading.resolve_revisits(keep(captures, "captures"), "page_id", "payload_bytes", "payload_digest")
+    resolved = warc_reading.resolve_revisits(keep(captures, "captures"), "page_id", *measures)
     return resolved.select(
         "page_id",
-        *(F.coalesce(f"original.{name}", name).alias(name) for name in ("payload_bytes", "payload_digest")),
+        *(F.coalesce(f"original.{name}", name).alias(name) for name in measures),
         "record_type",
         F.col("original.page_id").alias("refers_to"),
     )

@@ -34,13 +34,9 @@ def _pieces(documents: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """The text of each place. A document meets all its places in one row, so it is shuffled only once."""
     listed = places.groupBy("key").agg(F.collect_set(F.struct("start", "windows", "lead", "periods")).alias("places"))
     texts = documents.select(document_key().alias("key"), F.col("text").cast("binary").alias("data"))
-    return (
-        texts.join(listed, "key")
-        .select("key", "data", F.inline("places"))
-        .selectExpr(
-            "key", "start", "lead", "periods > 1 AS repeated", f"substr(data, start + 1, windows + {length - 1}) AS text"
-        )
-    )
+    placed = texts.join(listed, "key").select("key", "data", F.inline("places"))
+    text = F.substring("data", F.col("start") + 1, F.col("windows") + length - 1)
+    return placed.select("key", "start", "lead", (F.col("periods") > 1).alias("repeated"), text.alias("text"))
 
 
 def _narrowed(pieces: DataFrame, width: int, length: int) -> DataFrame:
@@ -116,7 +112,8 @@ def repeated_spans(documents: DataFrame, index: SuffixIndex) -> DataFrame:
         pieces = _pieces(documents, places, length)
         for width in reversed(widths):
             ranged = _narrowed(pieces, width, length).repartitionByRange("core", F.xxhash64("text"), "key", "start")
-            compared = work.table(ranged.sortWithinPartitions("core", "text").mapInArrow(_compare_neighbours, _COMPARED))
+            in_order = ranged.sortWithinPartitions("core", "text")
+            compared = work.table(in_order.mapInArrow(_compare_neighbours, _COMPARED))
             spans.append(compared.where("found"))
             pieces = compared.where(F.col("text").isNotNull())
         # What remains are single windows from the ends of batches, at most one copy per batch.
@@ -149,6 +146,10 @@ def _outside_spans(move: Callable[[Column, int], Column]) -> Column:
     return F.array_join(F.zip_with(starts, ends, gap), "")
 
 
+def _text_of(span: Column) -> Column:
+    return F.substring("data", span["start"] + 1, span["end"] - span["start"]).cast("string")
+
+
 def _to_character_boundary(position: Column, step: int) -> Column:
     moved = position + 3 * step
     for place in (position + 2 * step, position + step, position):
@@ -168,10 +169,18 @@ def find_repeats(documents: DataFrame, length: int = MIN_LENGTH, batches: int =
     return unwrapped(_with_spans(documents, length, batches), {"spans": F.col("spans"), "kept": kept})
 
 
-def remove_repeats(documents: DataFrame, length: int = MIN_LENGTH, batches: int = BATCHES) -> DataFrame:
-    """Every document, with the spans of ``find_repeats`` cut out of its ``text``.
+def remove_repeats(
+    documents: DataFrame,
+    length: int = MIN_LENGTH,
+    batches: int = BATCHES,
+    only: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """Every document, with the spans of ``find_repeats`` cut out of its ``text``; or ``only`` those whose text passes.
 
     A character that a span covers in part goes whole, so the text stays valid. A null text stays null.
     """
+    rows = _with_spans(documents, length, batches)
+    if only:
+        rows = rows.withColumn("spans", F.filter("spans", lambda span: only(_text_of(span))))
     text = F.when(F.size("spans") > 0, _outside_spans(_to_character_boundary)).otherwise(F.col("row.text"))
-    return unwrapped(_with_spans(documents, length, batches), {"text": text})
+    return unwrapped(rows, {"text": text})

@@ -136,9 +136,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Per document its key, id, fingerprint and component, and in groups of several the ``leader``'s key."""
-    hashed = documents.select(document_key().alias("key"), "doc_id", simhash("text", shingle_words).alias("fingerprint"))
-    hashed = keep(hashed, "fingerprints")
-    summary = [F.min("component_id").alias("component_id"), F.min("leader").alias("leader"), F.sum("rows").alias("rows")]
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    hashed = keep(documents.select(document_key().alias("key"), "doc_id", fingerprint), "fingerprints")
+    summary = [*(F.min(name).alias(name) for name in ("component_id", "leader")), F.sum("rows").alias("rows")]
     with Workspace(documents.sparkSession) as work:
         alone = hashed.selectExpr("fingerprint", "doc_id AS component_id", "key AS leader", "1 AS rows")
         nodes = work.table(alone.groupBy("fingerprint").agg(*summary))

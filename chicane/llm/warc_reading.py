@@ -136,9 +136,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     read several times, so it should be a stored result of ``read_records``.
     """
     captures = records.where(F.col("record_type").isin("response", "revisit", "resource"))
-    text = F.make_valid_utf8(F.col("payload").cast("string"))
+    text = F.make_valid_utf8(F.col("payload").cast("string")).alias("text")
     companions = records.where(F.col("record_type").isin("request", "metadata")).select(
-        "record_id", "record_type", "concurrent_to", F.struct("record_id", "http_head", text.alias("text")).alias("content")
+        "record_id", "record_type", "concurrent_to", F.struct("record_id", "http_head", text).alias("content")
     )
     naming = companions.select(F.explode("concurrent_to").alias("capture"), "record_type", "content")
     named = captures.select(F.col("record_id").alias("capture"), F.explode("concurrent_to").alias("record_id"))

@@ -39,7 +39,7 @@ def _record_id(capture: Column, role: str) -> Column:
 
 def _fields(fields: Mapping[str, Column | str]) -> Column:
     """Header lines. A field whose value is null is left out."""
-    lines = (F.concat(F.lit(f"{name}: "), F.lit(value).cast("string"), F.lit(_LINE_END)) for name, value in fields.items())
+    lines = (F.concat(F.lit(f"{name}: "), F.lit(value), F.lit(_LINE_END)) for name, value in fields.items())
     return F.concat_ws("", *lines)
 
 
@@ -93,8 +93,9 @@ def _records(captures: DataFrame, date: str) -> DataFrame:
     }
 
     def record(role: str) -> Column:
-        common = {"WARC-Type": role, "WARC-Record-ID": _record_id(capture, role), "WARC-Date": date, "WARC-Target-URI": uri}
-        return _message("WARC/1.1", common | headers[role] | {"Content-Length": F.octet_length(role)}, F.col(role))
+        own = {"WARC-Type": role, "WARC-Record-ID": _record_id(capture, role)} | headers[role]
+        common = {"WARC-Date": date, "WARC-Target-URI": uri, "Content-Length": F.octet_length(role)}
+        return _message("WARC/1.1", own | common, F.col(role))
 
     return captures.withColumns(blocks).select(F.concat_ws(2 * _LINE_END, *map(record, blocks)))
 

@@ -36,6 +36,15 @@ def test_every_stage_takes_effect_on_what_the_one_before_it_kept(spark):
     assert ids(row for row in packed if row["piece"] == 0) == ids(mixed)
 
 
+def test_passages_go_by_their_words_or_bytes_and_stock_phrases_stay(spark):
+    many_words, long, phrase = " ".join(f"w{n:03}" for n in range(51)), prose(1, 99).replace(" ", "_"), prose(2, 48)
+    assert len(many_words) < len(phrase) < 400 < len(long)
+    texts = [f"{mark}{many_words}{mark}{long}{mark}{phrase}{mark}" for mark in "<>"]
+    docs = frame(spark, COLUMNS, [(number, text, "en", "a", 0) for number, text in enumerate([*texts, long])])
+    trimmed = corpus_pipeline.remove_repeated_passages(spark, docs, "")
+    assert rows_of(trimmed, "text") == [(f"{mark * 3}{phrase}{mark}",) for mark in "<>"]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     frame(spark, COLUMNS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []

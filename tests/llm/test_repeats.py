@@ -107,7 +107,7 @@ def test_an_index_grows_across_sessions_and_ignores_an_interrupted_batch(spark,
     assert found == {doc_id: expected[text][0] for doc_id, text in rows if expected[text][0]}
 
 
-@pytest.mark.parametrize("text", [prose(10, 40_000), "a" * 250_000, "tick tock " * 25_000], ids=["prose", "run", "beat"])
+@pytest.mark.parametrize("text", [prose(10, 40_000), "a" * 250_000, "tic toc " * 30_000], ids=lambda text: text[:4])
 def test_few_suffixes_stand_for_all_windows(spark, text):
     places = [row["place"] for row in dicts(sample_suffixes(documents(spark, [(1, text)]), 400))]
     assert sum(place["windows"] * place["periods"] for place in places) == len(text) - 399

@@ -118,7 +118,8 @@ def test_odd_documents_come_back_out_of_their_sequences(spark):
     packed = pack_pieces(cut_pieces(with_clashing_columns(documents(spark, rows * 2)), end_id=2, capacity=16), 16)
     sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in dicts(assemble_sequences(packed))}
     restored = defaultdict(list)
-    for doc_id, _, sequence, offset, length in rows_of(packed, "doc_id", "piece", "sequence_id", "offset", "length")[::2]:
+    pieces = rows_of(packed, "doc_id", "piece", "sequence_id", "offset", "length")
+    for doc_id, _, sequence, offset, length in pieces[::2]:
         restored[doc_id] += sequences[sequence][offset : offset + length].tolist()
     assert restored == {doc_id: [*plain_ids(text), 2] for doc_id, text in rows}
 

@@ -24,13 +24,14 @@ def size_and_digest(html):
 
 
 def record(kind, name, block, *fields):
-    lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID:\r\n <{name}>", *fields, f"Content-Length: {len(block)}"]
+    lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID:\r\n <{name}>", *fields]
+    lines.append(f"Content-Length: {len(block)}")
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def test_the_sample_pages_survive_the_round_trip(spark):
-    expected = sorted((row["page_id"], *size_and_digest(row["html"]), "response", None) for row in sample_table("pages"))
-    assert rows_of(queries.archived_pages(spark, data_folder("sf0.01"))) == expected
+    expected = [(row["page_id"], *size_and_digest(row["html"]), "response", None) for row in sample_table("pages")]
+    assert rows_of(queries.archived_pages(spark, data_folder("sf0.01"))) == sorted(expected)
 
 
 def test_equal_payloads_revisit_the_largest_page_and_odd_ones_stay_whole(spark, tmp_path):
@@ -81,7 +82,8 @@ def test_foreign_records_are_joined_in_both_directions_and_across_files(spark, t
     (tmp_path / "b.warc").write_bytes(b"".join(plain) + record("request", "orphan", b"") + b"WARC/1.0\r\ncut short")
 
     records = read_records(spark, str(tmp_path))
-    assert rows_of(records.where("record_type = 'damaged'"), "file", "payload") == [("b.warc", b"WARC/1.0\r\ncut short")]
+    damaged = records.where("record_type = 'damaged'")
+    assert rows_of(damaged, "file", "payload") == [("b.warc", b"WARC/1.0\r\ncut short")]
     joined, alone = sorted(dicts(assemble_captures(records)), key=lambda capture: capture["record_id"])
     assert (joined["response"]["status"], joined["response"]["payload"]) == (404, payload)
     assert joined["requests"] == [{"record_id": "<q1>", "http_head": "GET / HTTP/1.1", "text": ""}]

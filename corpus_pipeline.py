@@ -6,7 +6,7 @@ last return the columns that they were given. An empty table passes through ever
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chicane.llm import mixing, packing, repeats, simhash
@@ -16,6 +16,9 @@ from chicane.llm.queries import END_OF_DOCUMENT, cycling_weights, read_table
 from chicane.llm.workspace import keep
 
 MIN_LANGUAGE_SCORE = 0.5
+PASSAGE_WORDS = 50
+# So many words, of four letters and a space each, are the shortest repeat that is searched for.
+SHORTEST_PASSAGE_BYTES = 5 * PASSAGE_WORDS
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +39,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated passage, count ``n_chars`` anew, and drop the documents that have no text left."""
-    trimmed = repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return trimmed.where("n_chars > 0")
+    """Cut out every repeated passage of over 50 words or of 400 bytes. Shorter stock phrases stay.
+
+    ``n_chars`` is counted anew, and documents that have no text left are dropped.
+    """
+
+    def is_passage(text: Column) -> Column:
+        return (F.octet_length(text) >= repeats.MIN_LENGTH) | (mixing.word_count(text) > PASSAGE_WORDS)
+
+    trimmed = repeats.remove_repeats(docs, SHORTEST_PASSAGE_BYTES, only=is_passage)
+    return trimmed.withColumn("n_chars", F.length("text").cast("long")).where("n_chars > 0")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
@@ -42,10 +44,9 @@ class Folder:
         """When an entry was last changed, in milliseconds since the epoch."""
         return self._system.getFileStatus(self._new_path(self._path, name)).getModificationTime()
 
-    def set_modified(self, name: str, millis: int) -> None:
-        self._system.setTimes(self._new_path(self._path, name), millis, -1)
-        if self.modified(name) != millis:
-            raise OSError(f"the file system of {self._path} does not let modification times be set")
+    def touch(self, name: str) -> None:
+        """Date an entry now. An object store ignores this, but dates an entry anew when it is moved."""
+        self._system.setTimes(self._new_path(self._path, name), time.time_ns() // 1_000_000, -1)
 
     def move(self, name: str, new_name: str) -> None:
         """Move an entry to a place within the folder that is still free."""

@@ -38,17 +38,21 @@ def write_arrivals(rows: DataFrame, path: str, order: Sequence[str], columns: Se
     """Add rows to a folder so that a file stream takes them in ``order``, after those already there.
 
     ``columns`` are computed after the sort, which keeps wide values out of the shuffle. A file stream goes
-    by modification time, so the files are written out of its sight, stamped, and moved in one by one.
+    by modification time, so the files are written out of its sight and then brought in one after another.
     """
     spark, staging = rows.sparkSession, f"_staging/{uuid.uuid4().hex}"
     ordered = rows.repartitionByRange(shuffle_width(spark), *order).sortWithinPartitions(*order)
     ordered.select(*columns).write.option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(f"{path}/{staging}")
 
     folder = Folder(spark, path)
-    latest = max([int(time.time()), *(folder.modified(name) // 1000 for name in folder.names())])
-    for second, name in enumerate(sorted(Folder(spark, f"{path}/{staging}").names(), key=_file_order), latest + 1):
-        folder.set_modified(f"{staging}/{name}", second * 1000)
-        folder.move(f"{staging}/{name}", name)
+    latest = max(map(folder.modified, folder.names()[-1:]), default=0)
+    files = sorted(Folder(spark, f"{path}/{staging}").names(), key=_file_order)
+    for number, name in enumerate(files, len(folder.names())):
+        # Wait until the file system, which may count whole seconds only, can tell this file from the last.
+        time.sleep(max((latest + (1 if latest % 1000 else 1000)) / 1000 - time.time(), 0))
+        folder.touch(f"{staging}/{name}")
+        folder.move(f"{staging}/{name}", published := f"{number:012d}.parquet")
+        latest = folder.modified(published)
 
 
 def _file_order(name: str) -> tuple[int, int, str]:

@@ -1,5 +1,7 @@
 """CSV files, JDBC through an embedded database, and topics. The rows are made up for these tests."""
 
+import os
+import time
 import uuid
 
 import pytest
@@ -9,6 +11,7 @@ from chicane.plans.features import build_database_features, features_of
 from chicane.sources.calendar import CALENDAR_COLUMNS, read_calendar, write_calendar
 from chicane.sources.database import Database, DatabaseTables, range_predicates
 from chicane.sources.exports import Exports, export_schema
+from chicane.sources.folders import Folder
 from chicane.sources.topics import FolderTopics, KafkaTopics, from_kafka, to_kafka
 from chicane.streaming.publishing import republish
 from chicane.streaming.runner import run_stream
@@ -114,14 +117,24 @@ def test_features_from_a_database_equal_those_from_exports(spark, database, stor
     assert_same_table(build_database_features(kept, store).toArrow(), stored)
 
 
-def test_a_folder_delivers_messages_in_arrival_order(spark, tmp_path):
+@pytest.mark.parametrize("whole_seconds", [False, True], ids=["disk", "object store"])
+def test_a_folder_delivers_messages_in_arrival_order(spark, tmp_path, monkeypatch, whole_seconds):
+    def move_like_an_object_store(_, name, new_name):
+        moved = (tmp_path / "topics" / name).rename(tmp_path / "topics" / new_name)
+        os.utime(moved, (int(time.time()),) * 2)
+
+    if whole_seconds:
+        monkeypatch.setattr(Folder, "touch", lambda *_: None)
+        monkeypatch.setattr(Folder, "move", move_like_an_object_store)
+        monkeypatch.setattr("chicane.sources.topics.shuffle_width", lambda _: 2)
     topics = FolderTopics(spark, str(tmp_path / "topics"), batches=5)
     messages = frame(spark, TOPIC_MESSAGES.ddl, [(n, "ab"[n % 2], at(n // 3), "{}") for n in reversed(range(200))])
     republish(messages.where("message_id < 100"), topics)
     republish(messages.where("message_id >= 100"), topics)
-    batches = []
+    batches, published = [], time.time()
     run_stream(topics.subscribe("a"), lambda rows, _: batches.append(rows_of(rows, "message_id")), str(tmp_path / "ck"))
     assert len(batches) > 3
+    assert all(file.stat().st_mtime <= published for file in tmp_path.glob("topics/*.parquet"))
     assert [number for batch in batches for (number,) in batch] == list(range(0, 200, 2))
 
 

@@ -78,9 +78,9 @@ def lap_telemetry(laps: DataFrame, car_data: DataFrame) -> DataFrame:
 
     Samples may repeat. They are shuffled once, and joined, made distinct and summarised where that puts them.
     """
-    crowded = crowded_slots(car_data, DRIVER_SESSION, "date")
+    spans, crowded = lap_spans(laps), crowded_slots(car_data, DRIVER_SESSION, "date")
     samples = interval_join(
-        car_data, lap_spans(laps), DRIVER_SESSION, "date", "date_start", "next_date_start", crowded=crowded, by_slot=True
+        car_data, spans, DRIVER_SESSION, "date", "date_start", "next_date_start", crowded=crowded, by_slot=True
     )
     samples = samples.select(*LAP_KEY, SLOT, "date", "speed", "rpm", "throttle", "brake", "n_gear").distinct()
     partials = [

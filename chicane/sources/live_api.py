@@ -175,7 +175,8 @@ class LiveApi:
             units = self._listed("sessions", ["session_key"], conditions)
         if endpoint in ("car_data", "location"):
             spans = self._listed("sessions", ["session_key", "date_start", "date_end"], conditions)
-            chunks = spans.select("session_key", F.explode(time_grid("date_start", "date_end", CHUNK)).alias("date_from"))
+            starts = time_grid("date_start", "date_end", CHUNK)
+            chunks = spans.select("session_key", F.explode(starts).alias("date_from"))
             units = units.join(chunks, "session_key").withColumn("date_to", shift_time("date_from", CHUNK))
         return self._ask(endpoint, units, conditions)
 

@@ -81,5 +81,6 @@ def run_unmatched_positions(
 
 def end_feeds(topics: FolderTopics) -> None:
     """Announce on ``END_TOPIC`` that no message will ever follow, so that its subscribers stop waiting for any."""
-    last = topics.spark.sql(f"SELECT -1L AS message_id, '{END_TOPIC}' AS topic, timestamp'9999-12-31 23:59:59Z' AS received_at")
+    end_of_time = "timestamp'9999-12-31 23:59:59Z'"
+    last = topics.spark.sql(f"SELECT -1L AS message_id, '{END_TOPIC}' AS topic, {end_of_time} AS received_at")
     topics.publish(last, F.lit(None).cast("string"), then_by=[])

@@ -213,11 +213,11 @@ def _repair_responses(tables: dict[str, list[dict]]) -> list[dict]:
     for session in tables["sessions"]:
         with suppress(TypeError, ValueError):
             starts[session["session_key"]] = datetime.fromisoformat(session.get("date_start"))
-    attempts = []
-    for (session, driver), sample in {(row["session_key"], row["driver_number"]): row for row in tables["car_data"]}.items():
+    attempts, samples = [], {(row["session_key"], row["driver_number"]): row for row in tables["car_data"]}
+    for (session, driver), sample in samples.items():
         dates = [sample["date"], *[sample["date"] + timedelta(microseconds=7)] * 2]
         body = [sample | {"date": date.isoformat(), "speed": speed} for speed, date in enumerate(dates)]
-        request = {"endpoint": "car_data", "session_key": session, "driver_number": driver, "date_from": starts.get(session)}
+        request = dict(endpoint="car_data", session_key=session, driver_number=driver, date_from=starts.get(session))
         attempts += [request | {"status": 503}, request | {"body": [*body, {}]}]
     return recorded(*attempts)
 

@@ -254,7 +254,8 @@ def test_a_scan_walks_the_pages_and_sends_its_conditions_with_every_chunk(spark,
         samples.format("00", "10"): [CAR | {"speed": 320}, CAR | {"speed": 100}],
         samples.format("10", "20"): [CAR | {"speed": 330}],
     }
-    api = scripted_api(spark, tmp_path / "journal", {url: [Reply(200, body=json.dumps(body))] for url, body in answers.items()})
+    script = {url: [Reply(200, body=json.dumps(body))] for url, body in answers.items()}
+    api = scripted_api(spark, tmp_path / "journal", script)
     rows = scan_endpoint(api, "car_data", [Condition("session_key", "=", 1), Condition("speed", ">=", 315)])
     assert rows_of(rows, "speed") == [(320,), (330,)]
     assert set(Counter((tmp_path / "journal").read_text().split()).values()) == {1}

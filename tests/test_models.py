@@ -252,7 +252,8 @@ def test_the_number_of_cores_has_no_say_in_the_weights(spark, monkeypatch):
     for cores in (2, 8):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         with settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
-            weights.append(fit_network(curved_rows(spark, 0).repartition(cores), ("id",), Settings(epochs=1))[0].weights)
+            network, _ = fit_network(curved_rows(spark, 0).repartition(cores), ("id",), Settings(epochs=1))
+        weights.append(network.weights)
     assert weights[0] == pytest.approx(weights[1], abs=1e-9)
 
 

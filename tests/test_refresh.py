@@ -32,7 +32,8 @@ def test_after_a_weekend_every_table_equals_a_rebuild(spark, odd_folder):
     assert_equal_to_a_rebuild(store)
 
     def counted(name):
-        return +Counter({(str(session), driver): n for session, driver, n in rows_of(report, *tables.DRIVER_SESSION, name)})
+        counts = rows_of(report, *tables.DRIVER_SESSION, name)
+        return Counter({(str(session), driver): count for session, driver, count in counts})
 
     given = rows_of(run_sql(odd_folder, statement("lap_features")), *tables.DRIVER_SESSION, "date", "circuit_key")
     assert counted("features_before") == Counter(row[:2] for row in given if None not in row)
@@ -42,18 +43,20 @@ def test_after_a_weekend_every_table_equals_a_rebuild(spark, odd_folder):
 
 def test_a_beaten_lap_leaves_no_trace_even_if_the_refresh_had_to_be_restarted(spark, tmp_path, monkeypatch):
     cars = [{"session_key": session, "driver_number": driver} for session, driver in ((1, 7), (1, 8), (2, 7))]
+    slow = [{"lap_number": number, "date_start": text_at(90 * number), "lap_duration": 90.0} for number in (2, 3)]
+    fast = [{"lap_number": number, "date_start": at(90 * number), "lap_duration": 80.0} for number in (4, 5)]
     folder = write_exports(
         tmp_path,
         sessions=[{"session_key": key, "meeting_key": 10, "circuit_key": 5} for key in (1, 2)],
         stints=[car | {"stint_number": 1, "lap_start": 2, "lap_end": 9} for car in cars],
-        laps=[car | {"lap_number": n, "date_start": text_at(90 * n), "lap_duration": 90.0} for car in cars for n in (2, 3)],
+        laps=[car | lap for car in cars for lap in slow],
         car_data=[car | {"date": at(200), "speed": 1} for car in cars] + [cars[0] | {"date": at(400), "speed": 2}],
     )
     store = Store.working(spark, folder)
     refresh_derived_tables(store)
     untouched = rows_of(store.read(tables.FEATURES).where("session_key = '2'"))
 
-    faster = [car | {"lap_number": n, "date_start": at(90 * n), "lap_duration": 80.0} for car in cars[:2] for n in (4, 5)]
+    faster = [car | lap for car in cars[:2] for lap in fast]
     store.insert_new(tables.LAPS, frame(spark, tables.LAPS.ddl, faster))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(marts, "build_speed_traces", lambda *_: 1 / 0)

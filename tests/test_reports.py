@@ -32,7 +32,7 @@ def message(number, sent, received):
     return {"message_id": number, "topic": "position_topic", "received_at": at(received), "payload": payload}
 
 
-LAP = "session_key driver_number lap_number date_start lap_duration duration_sector_1 duration_sector_2 duration_sector_3"
+SECTORS = "duration_sector_1 duration_sector_2 duration_sector_3"
 WEEKEND = {
     "sessions": rows(
         "session_key session_name session_type",
@@ -52,7 +52,7 @@ WEEKEND = {
     ),
     "laps": dated(
         rows(
-            LAP,
+            f"session_key driver_number lap_number date_start lap_duration {SECTORS}",
             (RACE, 7, 1, None, None, 29.0, None, None),
             *[(RACE, 7, 2, 100, 90.0, 30.0, 30.5, 29.5)] * 2,
             (RACE, 7, 3, 190, 92.0, 31.0, 30.25, 30.75),
@@ -70,7 +70,15 @@ WEEKEND = {
         (8, 1, 2, 2, "soft"),
         (8, 2, 4, None, "HARD"),
     ),
-    "pit": dated(rows("driver_number date lap_number pit_duration", (7, 150, 2, 22.0), (7, 160, 2, 30.0), (7, 170, 3, None), (8, 150, 2, 22.0))),
+    "pit": dated(
+        rows(
+            "driver_number date lap_number pit_duration",
+            (7, 150, 2, 22.0),
+            (7, 160, 2, 30.0),
+            (7, 170, 3, None),
+            (8, 150, 2, 22.0),
+        )
+    ),
     "positions": dated(rows("driver_number date position", (7, -5, 2), (7, 100, None), (7, 180, 1), (8, 150, 1))),
     "intervals": dated(rows("driver_number date gap_to_leader", (7, 100, "+1.25"), (7, 150, "+2 LAPS"), (8, 102, "1"))),
     "car_data": dated(
@@ -86,9 +94,19 @@ WEEKEND = {
             (8, 102, 300, None, 0, 0, 3),
         )
     ),
-    "ingestion_logs": dated(rows("table_name last_ingested session_key", ("laps", 1), ("laps", 2), ("pit", 3, QUALIFYING)), "last_ingested"),
+    "ingestion_logs": rows(
+        "table_name last_ingested session_key", ("laps", at(1), RACE), ("laps", at(2), RACE), ("pit", at(3), QUALIFYING)
+    ),
     "api_responses": recorded(
-        answer("location", "driver_number date x y z", (7, 101, 3, 4, None), (7, 100, 1, 2, 9), (7, 102, None, 1, 1), (7, 190, 5, 5, 5), (8, 101, 6, 6, 6)),
+        answer(
+            "location",
+            "driver_number date x y z",
+            (7, 101, 3, 4, None),
+            (7, 100, 1, 2, 9),
+            (7, 102, None, 1, 1),
+            (7, 190, 5, 5, 5),
+            (8, 101, 6, 6, 6),
+        ),
         {"endpoint": "weather", "session_key": RACE, "status": 429, "retry_after": 7},
         answer("weather", "date air_temperature rainfall", (101, 20.5, 1), (101, 99.0, 0), (190, None, 0)),
         answer(
@@ -193,10 +211,10 @@ def test_a_report_has_the_rows_worked_out_by_hand(reports, name):
 
 
 def test_tyre_wear_has_an_exact_median_over_race_laps(spark):
-    columns = "session_key string, session_type string, current_tire string, current_lap_time double, next_lap_time double"
+    ddl = "session_key string, session_type string, current_tire string, current_lap_time double, next_lap_time double"
     laps = [("1", "Race", "SOFT", 90, 89), ("1", "Race", "SOFT", 90, 91), ("2", "Race", "SOFT", 92, 94)]
     laps += [("2", "Race", "SOFT", 92, 102), ("2", "Race", "soft", 95, 95), ("3", "Practice", "SOFT", 70, 99)]
-    found = tyre_degradation(frame(spark, columns, laps).selectExpr("*", "'5' AS circuit_key", "3 AS laps_on_current_tire"))
+    found = tyre_degradation(frame(spark, ddl, laps).selectExpr("*", "'5' AS circuit_key", "3 AS laps_on_current_tire"))
     assert rows_of(found) == [("5", "SOFT", 3, 4, 2, 91, 3, 1.5), ("5", "soft", 3, 1, 1, 95, 0, 0)]
 
 

@@ -117,7 +117,8 @@ def test_thinning_keeps_one_whole_sample_per_car_and_second(spark, folder):
 
 def test_partners_match_across_runs_up_to_the_lateness_limit_despite_a_wild_clock(wire, store):
     def run():
-        enrichment.run_position_speed(wire.topics.subscribe(), insert_into(store, tables.POSITION_SPEED), wire.checkpoint)
+        sink = insert_into(store, tables.POSITION_SPEED)
+        enrichment.run_position_speed(wire.topics.subscribe(), sink, wire.checkpoint)
 
     wire.send(update(1.1, 3), update(2, 4), update(1e8, 5, received=61.9), sample(2e8, 1, received=61.9))
     run()

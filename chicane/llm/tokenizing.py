@@ -23,7 +23,8 @@ from chicane.llm.batches import binary_array, joined_ranges, offsets_of, text_bu
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 BOUNDARY = r"(?<=\S)(?= )"
 BYTES_AT_ONCE = 1 << 23
-CACHE_BYTES = 1 << 24
+# Under a million words, beyond which the hash table that looks them up takes four times the memory.
+CACHE_BYTES = 10_000_000
 # The last byte but one of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 _WORDS_PER_CALL = 256
@@ -95,7 +96,7 @@ class Encoder:
         """Forget the latest words once the memory is full. The frequent ones tend to come first."""
         offsets = text_buffer(self._words)[1]
         if offsets[-1] > self._cache_bytes:
-            kept = np.searchsorted(offsets, self._cache_bytes * 3 // 4, "right") - 1
+            kept = np.searchsorted(offsets, self._cache_bytes * 7 // 8, "right") - 1
             self._words, self._id_offsets = self._words[:kept], self._id_offsets[: kept + 1]
             self._ids = self._ids[: self._id_offsets[-1]]
 

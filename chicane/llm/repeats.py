@@ -100,9 +100,8 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
-def repeated_spans(documents: DataFrame, index: SuffixIndex) -> DataFrame:
-    """The ``key`` of each document that has repeats, and its ``spans``. The index must hold just these documents."""
-    places, length = index.matches(), index.length
+def repeated_spans(documents: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """The ``key`` and ``spans`` of each document that has repeats, given the matches of an index of just these."""
     spans = [places.where("periods > 1").withColumn("end", F.expr(f"start + periods * windows + {length - 1}"))]
     widths = [1]
     while widths[-1] <= length - DEPTH:
@@ -124,12 +123,14 @@ def repeated_spans(documents: DataFrame, index: SuffixIndex) -> DataFrame:
 def _with_spans(documents: DataFrame, length: int, batches: int) -> DataFrame:
     spark = documents.sparkSession
     with Workspace(spark) as work:
-        index = SuffixIndex(spark, work.new_path(), length, shuffle_width(spark))
-        suffixes = sample_suffixes(documents, length).withColumn("batch", F.pmod(F.hash("place.key"), F.lit(batches)))
-        suffixes = work.table(suffixes, partition_by=["batch"])
-        for batch in range(batches):
-            index.add_suffixes(suffixes.where(F.col("batch") == batch))
-        spans = repeated_spans(documents, index)
+        with Workspace(spark) as indexing:
+            index = SuffixIndex(spark, indexing.new_path(), length, shuffle_width(spark))
+            batch = F.pmod(F.hash("place.key"), F.lit(batches))
+            suffixes = indexing.table(sample_suffixes(documents, length).withColumn("batch", batch), ["batch"])
+            for number in range(batches):
+                index.add_suffixes(suffixes.where(F.col("batch") == number))
+            matches = work.table(index.matches())
+        spans = repeated_spans(documents, matches, length)
     rows = wrapped(documents, key=document_key()).join(broadcast_if_few(spans, F.size("spans")), "key", "left")
     data = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
     return rows.withColumns({"data": data, "spans": F.coalesce("spans", F.array())})

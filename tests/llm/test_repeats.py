@@ -103,7 +103,8 @@ def test_an_index_grows_across_sessions_and_ignores_an_interrupted_batch(spark,
     assert "Exchange" not in physical_plan(merge_scan(*reopen().levels()))
 
     expected = brute_force([text for _, text in rows], 48)
-    found = {row["key"]["id"]: row["spans"] for row in dicts(repeated_spans(documents(spark, rows), reopen()))}
+    spans = repeated_spans(documents(spark, rows), reopen().matches(), 48)
+    found = {row["key"]["id"]: row["spans"] for row in dicts(spans)}
     assert found == {doc_id: expected[text][0] for doc_id, text in rows if expected[text][0]}
 
 

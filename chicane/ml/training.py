@@ -61,7 +61,7 @@ def _with_personal_best(features: DataFrame) -> DataFrame:
     """
     laps = features.withColumn("season", utc_year("date"))
     bests = laps.where(_usable()).groupBy(*_PACE_GROUP).agg(F.min("current_lap_time").alias("min_lap_time"))
-    return Lookup.counted(bests, _PACE_GROUP).join_to(laps, "left", spread_by=LAP_KEY)
+    return Lookup.counted(materialize(bests, "personal-bests"), _PACE_GROUP).join_to(laps, "left", spread_by=LAP_KEY)
 
 
 def _within(factor: float) -> Column:

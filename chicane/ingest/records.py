@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chicane.functions.conditions import Condition, all_of
@@ -19,30 +18,38 @@ from chicane.functions.values import parse_as
 from chicane.operators.constraints import null_columns
 from chicane.operators.keyed import first_per_key, union_all
 from chicane.scratch import materialize
-from chicane.session import run_together
-from chicane.sources.api import API_FIELDS, ENDPOINTS, OK, Api
+from chicane.sources.api import API_FIELDS, ENDPOINTS, OK, Api, judged
 from chicane.tables import DRIVER_SESSION
 
 RECORD_ID = ("response_id", "record_index")
+_ANSWERS = "answers"
 
 
-def _parsed(answers: DataFrame, endpoint: str) -> DataFrame:
-    """An endpoint's typed records. Those that lack a required column keep what was sent in ``keyless_text``.
+def _types(endpoints: Sequence[str]) -> dict[str, str]:
+    """The columns of all the endpoints. One name has one type throughout the API."""
+    return {name: sql_type for endpoint in endpoints for name, sql_type in ENDPOINTS[endpoint].types.items()}
 
-    Every field is first read as text, so that one bad field spoils no other.
-    """
+
+def _field(name: str) -> str:
+    return f"`{API_FIELDS.get(name, name)}`"
+
+
+def _sent_records(endpoints: Sequence[str]) -> Column:
+    """The records in a successful answer. Every field is read as text, so that one bad field spoils no other."""
+    types, body = _types(endpoints), F.when(F.col("status") == OK, F.col("body"))
+    fields = ", ".join(f"{_field(name)}: string" for name in types)
+    return decode_objects(keep_spelling(body) if "string" in types.values() else body, f"struct<{fields}>")
+
+
+def _typed(endpoints: Sequence[str]) -> list[Column]:
+    return [parse_as(f"sent.{_field(name)}", sql_type).alias(name) for name, sql_type in _types(endpoints).items()]
+
+
+def _keyless_text(endpoint: str) -> Column:
+    """What was sent, for a record of this endpoint that lacks a required column."""
     table = ENDPOINTS[endpoint]
-    fields = {name: f"`{API_FIELDS.get(name, name)}`" for name in table.columns}
-    body = keep_spelling("body") if "string" in table.types.values() else "body"
-    objects = decode_objects(body, f"struct<{', '.join(f'{field}: string' for field in fields.values())}>")
-    typed = (parse_as(f"sent.{fields[name]}", sql_type).alias(name) for name, sql_type in table.types.items())
-    return (
-        answers.where((F.col("endpoint") == endpoint) & (F.col("status") == OK))
-        .select("response_id", F.posexplode(objects).alias("record_index", "sent"))
-        .select(*RECORD_ID, *typed, "sent")
-        .withColumn("keyless_text", F.when(null_columns(table.required) != "", F.to_json("sent")))
-        .drop("sent")
-    )
+    sent = F.expr(f"to_json(struct({', '.join(f'sent.{_field(name)}' for name in table.columns)}))")
+    return F.when((F.col("part") == endpoint) & (null_columns(table.required) != ""), sent)
 
 
 def accepted_records(records: DataFrame, endpoint: str) -> DataFrame:
@@ -57,21 +64,44 @@ def scan_endpoint(api: Api, endpoint: str, conditions: Sequence[Condition] = ())
 
     The conditions go to the API, and are checked again on what it sends.
     """
-    return _parsed(api.fetch_all([endpoint], conditions), endpoint).drop("keyless_text").where(all_of(conditions))
+    sent = F.posexplode(_sent_records([endpoint])).alias("record_index", "sent")
+    records = api.fetch_all([endpoint], conditions).select("response_id", sent)
+    return records.select(*RECORD_ID, *_typed([endpoint])).where(all_of(conditions))
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Answers and, per endpoint, their records: parsed once, and kept in the shared folder."""
+    """Answers without their bodies and, per endpoint, their records, in one table in the shared folder."""
 
     answers: DataFrame
     records: dict[str, DataFrame]
 
     @classmethod
     def land(cls, answers: DataFrame, endpoints: Sequence[str]) -> Batch:
-        answers = materialize(answers, "answers", partition_by=["endpoint"])
-        parses = (partial(materialize, _parsed(answers, endpoint), endpoint) for endpoint in endpoints)
-        return cls(answers, dict(zip(endpoints, run_together(answers.sparkSession, parses))))
+        """Parse each body once, and write its answer, judged by that parse, as one row ahead of its records."""
+        described = answers.drop("body").columns
+        parsed = answers.withColumn("objects", F.explode(F.array(_sent_records(endpoints))))
+        entries = F.array_prepend(F.coalesce("objects", F.array()), None)
+        is_answer = F.isnull("sent")
+        rows = (
+            judged(parsed, F.array_size("objects"))
+            .select(F.struct(*described).alias("answer"), F.posexplode(entries).alias("place", "sent"))
+            .select(
+                F.when(is_answer, _ANSWERS).otherwise(F.col("answer.endpoint")).alias("part"),
+                "answer.response_id",
+                (F.col("place") - 1).alias("record_index"),
+                F.when(is_answer, F.col("answer")).alias("answer"),
+                "sent",
+                *_typed(endpoints),
+            )
+            .withColumn("keyless_text", F.coalesce(*map(_keyless_text, endpoints)))
+        )
+        landed = materialize(rows.drop("sent"), "batch", partition_by=["part"])
+        records = {
+            name: landed.where(F.col("part") == name).selectExpr(*RECORD_ID, *ENDPOINTS[name].columns, "keyless_text")
+            for name in endpoints
+        }
+        return cls(landed.where(F.col("part") == _ANSWERS).select("answer.*"), records)
 
     def accepted(self, endpoint: str) -> DataFrame:
         return accepted_records(self.records[endpoint], endpoint)

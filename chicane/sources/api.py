@@ -104,15 +104,32 @@ def requests_for(units: DataFrame, endpoint: ColumnOrName, parameters: Sequence[
     ).distinct()
 
 
+def _is_retried(status: Column) -> Column:
+    return status.isNull() | (status == RATE_LIMITED) | status.between(SERVER_ERRORS[0], SERVER_ERRORS[-1])
+
+
+def judged(answers: DataFrame, size: Column) -> DataFrame:
+    """Set ``outcome`` and ``records``, given the number of objects in each body, or null if it is no such array.
+
+    The outcome is ``exhausted`` if the last usable attempt would still be retried, ``refused`` for any other
+    failure status, and else ``malformed``, ``empty`` or ``loaded``.
+    """
+    outcome = (
+        F.when(_is_retried(F.col("status")), "exhausted")
+        .when(F.col("status") != OK, "refused")
+        .when(size.isNull(), "malformed")
+        .when(size == 0, "empty")
+        .otherwise("loaded")
+    )
+    return answers.withColumns({"outcome": outcome, "records": F.coalesce(size, F.lit(0)).cast("bigint")})
+
+
 def settle(attempts: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
     """Reduce recorded attempts to one answer per request, by the retry policy.
 
-    The outcome is ``exhausted`` if the last usable attempt would still be retried, ``refused`` for any
-    other failure status, ``malformed`` if the body is no array of objects, and else ``empty`` or
-    ``loaded``. Attempts after the one that ended the request are ignored.
+    Attempts after the one that ended the request are ignored. Bodies are parsed only if the outcome is read.
     """
-    status, number = F.col("status"), F.col("attempts")
-    retried = status.isNull() | (status == RATE_LIMITED) | status.between(SERVER_ERRORS[0], SERVER_ERRORS[-1])
+    status, number, retried = F.col("status"), F.col("attempts"), _is_retried(F.col("status"))
     wait = F.coalesce(F.when(status == RATE_LIMITED, F.col("retry_after")), number * policy.backoff_seconds)
     in_order = Window.partitionBy(*REQUEST).orderBy("response_id")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -129,15 +146,7 @@ def settle(attempts: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFram
         .where("_reached AND _final")
         .withColumn("_size", F.array_size(decode_objects(F.when(status == OK, F.col("body")), "struct<>")))
     )
-    outcome = (
-        F.when(retried, "exhausted")
-        .when(status != OK, "refused")
-        .when(F.isnull("_size"), "malformed")
-        .when(F.col("_size") == 0, "empty")
-        .otherwise("loaded")
-    )
-    records = F.coalesce("_size", F.lit(0)).cast("bigint")
-    return answers.withColumns({"outcome": outcome, "records": records}).select(*tables.ANSWERS.columns)
+    return judged(answers, F.col("_size")).select(*tables.ANSWERS.columns)
 
 
 def request_health(answers: DataFrame) -> DataFrame:

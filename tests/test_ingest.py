@@ -19,7 +19,8 @@ from chicane.ingest.loader import load_endpoints
 from chicane.ingest.records import scan_endpoint
 from chicane.ingest.recovery import LedgerOutage, StoreWithoutLedger
 from chicane.ingest.telemetry import load_race_series
-from chicane.sources.api import RecordedApi, requests_for
+from chicane.scratch import materialize
+from chicane.sources.api import ENDPOINTS, RecordedApi, requests_for
 from chicane.sources.live_api import LiveApi, Reply, http_get, retry_after_seconds
 from chicane.sources.store import Store
 from chicane.tables import (
@@ -34,7 +35,7 @@ from chicane.tables import (
     SESSION_LEDGER,
     SESSIONS,
 )
-from tests.support import at, frame, killed_while_committing, recorded, rows_of, text_at, write_exports
+from tests.support import at, frame, killed_while_committing, physical_plan, recorded, rows_of, text_at, write_exports
 
 CAR = {"session_key": 1, "driver_number": 7, "meeting_key": 10}
 RACE = {"session_key": 1, "meeting_key": 10, "session_name": "Race", "circuit_key": 5}
@@ -105,6 +106,21 @@ def test_the_main_load_logs_only_what_it_loaded_and_asks_again_for_the_rest(seas
     assert rows_of(store.scan(LAPS), "lap_number", "st_speed") == [(1, None), (2, 312)]
 
 
+def test_a_load_parses_each_body_once_and_keeps_one_copy_on_the_way(season, store, monkeypatch):
+    plans = []
+
+    def watched(rows, *args, **options):
+        plans.append(physical_plan(rows))
+        return materialize(rows, *args, **options)
+
+    for module in ("records", "loader"):
+        monkeypatch.setattr(f"chicane.ingest.{module}.materialize", watched)
+    assert load_endpoints(season, store, ["drivers", "laps"]).new_rows("laps").count() == 3
+    assert [plan.count("from_json") for plan in plans] == [1]
+    declared = {column for table in ENDPOINTS.values() for column in table.types.items()}
+    assert len(declared) == len(dict(declared))
+
+
 def test_a_load_stopped_before_its_ledger_entry_is_finished_by_a_restart(spark, season, store):
     with pytest.raises(LedgerOutage):
         load_new_sessions(season, StoreWithoutLedger(spark, store.root))

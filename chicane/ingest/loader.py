@@ -20,7 +20,6 @@ from chicane.operators.keyed import Lookup, absent_from, union_all
 from chicane.scratch import materialize
 from chicane.session import run_together
 from chicane.sources.api import ENDPOINTS, PARAMETERS, REQUEST, Api, request_url
-from chicane.sources.layout import Extent
 from chicane.sources.quarantine import quarantine, rejection
 from chicane.sources.store import Store
 from chicane.tables import DRIVER_SESSION, DRIVERS, FAILED_REQUESTS
@@ -98,9 +97,8 @@ def _unknown_drivers(store: Store, batch: Batch) -> Lookup:
 
 
 def _insert(store: Store, batch: Batch, endpoint: str, rows: DataFrame) -> DataFrame:
-    table = ENDPOINTS[endpoint]
-    extent = Extent.of(batch.records[endpoint], table)
-    return store.append_traced(table, store.new_rows(table, rows, extent), extent)
+    table, extent = ENDPOINTS[endpoint], batch.extents[endpoint]
+    return store.append_traced(table, store.new_rows(table, rows, extent, among=batch.records[endpoint]), extent)
 
 
 def _rejected(records: DataFrame, reason: str, text: Column) -> DataFrame:

@@ -19,6 +19,7 @@ from chicane.operators.constraints import null_columns
 from chicane.operators.keyed import first_per_key, union_all
 from chicane.scratch import materialize
 from chicane.sources.api import API_FIELDS, ENDPOINTS, OK, Api, judged
+from chicane.sources.layout import Extent
 from chicane.tables import DRIVER_SESSION
 
 RECORD_ID = ("response_id", "record_index")
@@ -75,6 +76,7 @@ class Batch:
 
     answers: DataFrame
     records: dict[str, DataFrame]
+    extents: dict[str, Extent]
 
     @classmethod
     def land(cls, answers: DataFrame, endpoints: Sequence[str]) -> Batch:
@@ -101,7 +103,9 @@ class Batch:
             name: landed.where(F.col("part") == name).selectExpr(*RECORD_ID, *ENDPOINTS[name].columns, "keyless_text")
             for name in endpoints
         }
-        return cls(landed.where(F.col("part") == _ANSWERS).select("answer.*"), records)
+        measured = landed.agg(*(Extent.measures(ENDPOINTS[name], F.col("part") == name) for name in endpoints)).first()
+        extents = {name: Extent.from_measures(each, ENDPOINTS[name]) for name, each in zip(endpoints, measured)}
+        return cls(landed.where(F.col("part") == _ANSWERS).select("answer.*"), records, extents)
 
     def accepted(self, endpoint: str) -> DataFrame:
         return accepted_records(self.records[endpoint], endpoint)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
@@ -38,13 +38,23 @@ class Extent:
 
     @classmethod
     def of(cls, batch: DataFrame, table: Table) -> Extent:
-        lead = table.key[0]
-        measures = [F.count("*"), F.min(lead), F.max(lead)]
+        return cls.from_measures(batch.agg(cls.measures(table)).collect()[0][0], table)
+
+    @staticmethod
+    def measures(table: Table, only: Column | bool = True) -> Column:
+        """The aggregate behind an extent, over ``only`` some rows if the extents of several tables share a pass."""
+        lead = F.when(F.lit(only), F.col(table.key[0]))
+        measures = [F.count_if(F.lit(only)), F.min(lead), F.max(lead)]
         if table.by_day:
-            time = F.unix_micros(table.time)
-            measures += [F.min(time), F.max(time), F.collect_set(utc_day(table.time)).cast("array<string>")]
-        rows, least, greatest, *times = batch.agg(*measures).collect()[0]
-        bounds = F.col(lead).between(F.lit(least), F.lit(greatest))
+            time = F.when(F.lit(only), F.col(table.time))
+            days = F.collect_set(utc_day(time)).cast("array<string>")
+            measures += [F.min(F.unix_micros(time)), F.max(F.unix_micros(time)), days]
+        return F.struct(*measures)
+
+    @classmethod
+    def from_measures(cls, measures: Sequence, table: Table) -> Extent:
+        rows, least, greatest, *times = measures
+        bounds = F.col(table.key[0]).between(F.lit(least), F.lit(greatest))
         if not (rows and times):
             return cls(rows, frozenset(), bounds)
         first, last = (F.timestamp_micros(F.lit(time)) for time in times[:2])

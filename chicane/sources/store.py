@@ -94,15 +94,19 @@ class Store:
         extent = extent or Extent.of(wanted, table)
         keys = wanted.select(*table.key)
         keys = F.broadcast(keys) if extent.rows <= BROADCAST_ROWS else keys
-        return present_in(self._near(table, extent), keys, table.key, table.nullable_key)
+        return present_in(self.read(table, extent.days).where(extent.bounds), keys, table.key, table.nullable_key)
 
-    def new_rows(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> DataFrame:
-        """The rows whose key is not stored."""
+    def new_rows(
+        self, table: Table, rows: DataFrame, extent: Extent | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows whose key is not stored. ``among`` may name cheaper rows, within ``extent``, that have all keys."""
         if self.is_empty(table):
             return rows
         extent = extent or Extent.of(rows, table)
-        small = extent.rows <= BROADCAST_ROWS
-        stored = self.lookup(table, rows, extent) if small else self._near(table, extent)
+        # Repeats do no harm here, so the table is ranked only if a later revision can have removed a key.
+        stored = (self.read if table.removal_mark else self.scan)(table, extent.days).where(extent.bounds)
+        if extent.rows <= BROADCAST_ROWS:
+            stored = present_in(stored, F.broadcast((among or rows).select(*table.key)), table.key, table.nullable_key)
         return absent_from(rows, stored, table.key, table.nullable_key)
 
     def is_empty(self, table: Table) -> bool:
@@ -182,9 +186,6 @@ class Store:
     def _exported(self, table: Table) -> bool:
         return self._exports is not None and table in (*EXPORTED_TABLES, SESSION_LEDGER)
 
-    def _near(self, table: Table, extent: Extent) -> DataFrame:
-        return self.read(table, extent.days).where(extent.bounds)
-
     def _written(
         self, table: Table, revisions: Sequence[int], days: Collection[str] | None = None, ddl: str | None = None
     ) -> DataFrame:
@@ -195,7 +196,7 @@ class Store:
             paths = [f"{folder}/{name}" for name in names if days is None or name.removeprefix(f"{DAY}=") in days]
         schema = f"{ddl or table.ddl}, {REVISION} int"
         if not paths:
-            return self.spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("no")).select("no.*").limit(0)
+            return self.spark.createDataFrame([], schema).limit(0)
         # Spark takes two reads of one folder for the same data, and would reuse an earlier one's shuffle or
         # cache for a later one. An option that differs tells them apart.
         options = {"basePath": folder, "readId": secrets.token_hex(8)}

@@ -178,5 +178,5 @@ def drop_near_duplicates(
     rows, repeated = wrapped(documents, key=document_key()), verdicts.where("stays")
     kept = rows.join(broadcast_if_few(verdicts), "key", "left_anti")
     if not repeated.isEmpty():
-        kept = kept.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+        kept = kept.unionByName(rows.join(broadcast_if_few(repeated), "key", "left_semi").dropDuplicates(["key"]))
     return unwrapped(kept)

@@ -18,26 +18,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chicane.llm.suffixes import PLACE_FIELDS, sample_suffixes
-from chicane.llm.workspace import COMPRESSION, Workspace, releasing_shuffles
+from chicane.llm.workspace import COMPRESSION, RELEASE_SHUFFLES, Workspace, switched_on
 from chicane.operators.keyed import union_all
 from chicane.sources.folders import Folder
 
+# Lets Spark merge two sorted tables as they lie, where it would otherwise sort each bucket again.
+TRUST_STORED_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 _PLACE = f"place struct<{PLACE_FIELDS}>"
-_LEVEL = f"prefix binary, occurrences long, {_PLACE}"
+_LEVEL = f"prefix binary, {_PLACE}"
 
 
-def _collapse(suffixes: DataFrame) -> DataFrame:
-    """One row per prefix. Only a suffix that is still alone needs its place; the others have been reported."""
-    occurrences = F.sum("occurrences")
-    place = F.when(occurrences == 1, F.first("place"))
-    return suffixes.groupBy("prefix").agg(occurrences.alias("occurrences"), place.alias("place"))
+def suffix_array(suffixes: DataFrame) -> DataFrame:
+    """One row per prefix. Only a suffix that is still alone keeps its ``place``; the others have been reported."""
+    return suffixes.groupBy("prefix").agg(F.when(F.sum("place.periods") == 1, F.first("place")).alias("place"))
+
+
+def _side_by_side(newer: DataFrame, older: DataFrame, how: str) -> DataFrame:
+    return newer.hint("merge").alias("newer").join(older.alias("older"), F.expr("newer.prefix = older.prefix"), how)
+
+
+def merge_scan(newer: DataFrame, older: DataFrame) -> DataFrame:
+    """The ``place`` of each suffix, in either array, that was alone in it and has a match in the other."""
+    places = F.array_compact(F.array("newer.place", "older.place"))
+    return _side_by_side(newer, older, "inner").select(F.explode(places).alias("place"))
+
+
+def merge(newer: DataFrame, older: DataFrame) -> DataFrame:
+    """The suffix array of both arrays' documents."""
+    alone = F.isnull("newer.prefix") | F.isnull("older.prefix")
+    return _side_by_side(newer, older, "full").select(
+        F.coalesce("newer.prefix", "older.prefix").alias("prefix"),
+        F.when(alone, F.coalesce("newer.place", "older.place")).alias("place"),
+    )
 
 
 class SuffixIndex:
     """The index in a folder, which any later session can open and extend. It takes one writer at a time.
 
     It finds matches of ``length`` bytes. ``buckets`` is the number of tasks that scan or merge a level.
-    Both are part of the folder's name, so opening it with other values starts a separate index.
+    Both are part of the folder's name, so opening it with other values starts a separate index. Levels that
+    have been merged into a larger one stay on disk, but are not read again.
     """
 
     def __init__(self, spark: SparkSession, path: str, length: int, buckets: int):
@@ -75,19 +95,16 @@ class SuffixIndex:
         """Like ``add``, for a stored result of ``sample_suffixes``."""
         folder = f"{self._path}/batch-{len(self._batches):09d}-{uuid.uuid4().hex[:8]}"
         levels, sizes = self.levels(), self.level_sizes
-        with releasing_shuffles(self._spark):
-            counted = suffixes.withColumn("occurrences", F.col("place.periods"))
-            array = self._write_level(_collapse(counted).repartition(self._buckets, "prefix"), f"{folder}/level-1")
+        with switched_on(self._spark, RELEASE_SHUFFLES, TRUST_STORED_ORDER):
+            array = self._write_level(suffix_array(suffixes).repartition(self._buckets, "prefix"), f"{folder}/level-1")
 
-            merged, size = [array], 1
+            carried, size = array, 1
             while sizes and sizes[-1] == size:
                 size += sizes.pop()
-                merged.append(levels[len(sizes)])
-            if size > 1:
-                self._write_level(_collapse(union_all(merged)), f"{folder}/level-{size}")
+                carried = self._write_level(merge(carried, levels[len(sizes)]), f"{folder}/level-{size}")
 
             # Read without its buckets, the array is shuffled too, which lets Spark split a hot prefix.
-            shared = self._spark.read.schema(_LEVEL).parquet(f"{folder}/level-1").where("occurrences > 1")
+            shared = self._spark.read.schema(_LEVEL).parquet(f"{folder}/level-1").where("place IS NULL")
             within = suffixes.join(shared, "prefix", "left_semi").select("place")
             found = union_all([within, *(merge_scan(array, level) for level in levels)])
             found.hint("rebalance").write.parquet(f"{folder}/matches", compression=COMPRESSION)
@@ -114,10 +131,3 @@ class SuffixIndex:
         with self._table_name() as name:
             self._spark.sql(f"CREATE TABLE {name} ({_LEVEL}) USING parquet {layout} LOCATION '{location}'")
             return self._spark.table(name)
-
-
-def merge_scan(array: DataFrame, level: DataFrame) -> DataFrame:
-    """The ``place`` of each suffix, in either array, that was alone in it and has a match in the other."""
-    older = level.select("prefix", F.col("place").alias("older"))
-    both = array.hint("merge").join(older, "prefix")
-    return both.select(F.explode(F.array_compact(F.array("place", "older"))).alias("place"))

@@ -11,25 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chicane.scratch import scratch_path
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Lets Spark free a query's shuffle files when it ends, rather than at some later garbage collection.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 COMPRESSION = "zstd"
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free a query's shuffle files when it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def switched_on(spark: SparkSession, *settings: str) -> Iterator[None]:
+    """Turn on session settings inside the block."""
+    changed = [name for name in settings if spark.conf.get(name) != "true"]
+    for name in changed:
+        spark.conf.set(name, True)
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name in changed:
+            spark.conf.set(name, False)
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
-    with releasing_shuffles(spark):
+    with switched_on(spark, RELEASE_SHUFFLES):
         rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -8,7 +8,7 @@ import pytest
 
 from chicane.llm import queries
 from chicane.llm.repeats import find_repeats, remove_repeats, repeated_spans
-from chicane.llm.suffix_index import SuffixIndex, merge_scan
+from chicane.llm.suffix_index import TRUST_STORED_ORDER, SuffixIndex, merge, merge_scan
 from chicane.llm.suffixes import sample_suffixes
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -96,11 +96,13 @@ def test_an_index_grows_across_sessions_and_ignores_an_interrupted_batch(spark,
     reopen().add(documents(spark, rows[:15]))
     next(tmp_path.glob("*/batch-*/matches/_SUCCESS")).unlink()
     sizes = [reopen().level_sizes]
-    for first in (0, 15, 30):
-        reopen().add(documents(spark, rows[first : first + 15]))
+    for first in range(0, 45, 9):
+        reopen().add(documents(spark, rows[first : first + 9]))
         sizes.append(reopen().level_sizes)
-    assert sizes == [[], [1], [2], [2, 1]]
-    assert "Exchange" not in physical_plan(merge_scan(*reopen().levels()))
+    assert sizes == [[], [1], [2], [2, 1], [4], [4, 1]]
+    with settings(spark, {TRUST_STORED_ORDER: "true"}):
+        for step in (merge_scan, merge):
+            assert not re.findall("Exchange|Sort ", physical_plan(step(*reopen().levels())))
 
     expected = brute_force([text for _, text in rows], 48)
     spans = repeated_spans(documents(spark, rows), reopen().matches(), 48)

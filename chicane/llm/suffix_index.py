@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chicane.llm.suffixes import PLACE_FIELDS, sample_suffixes
-from chicane.llm.workspace import COMPRESSION, RELEASE_SHUFFLES, Workspace, switched_on
+from chicane.llm.workspace import COMPRESSION, FRUGAL, Workspace, session_settings
 from chicane.operators.keyed import union_all
 from chicane.sources.folders import Folder
 
 # Lets Spark merge two sorted tables as they lie, where it would otherwise sort each bucket again.
-TRUST_STORED_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+TRUST_STORED_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 _PLACE = f"place struct<{PLACE_FIELDS}>"
 _LEVEL = f"prefix binary, {_PLACE}"
 
@@ -95,7 +95,7 @@ class SuffixIndex:
         """Like ``add``, for a stored result of ``sample_suffixes``."""
         folder = f"{self._path}/batch-{len(self._batches):09d}-{uuid.uuid4().hex[:8]}"
         levels, sizes = self.levels(), self.level_sizes
-        with switched_on(self._spark, RELEASE_SHUFFLES, TRUST_STORED_ORDER):
+        with session_settings(self._spark, FRUGAL | TRUST_STORED_ORDER):
             array = self._write_level(suffix_array(suffixes).repartition(self._buckets, "prefix"), f"{folder}/level-1")
 
             carried, size = array, 1

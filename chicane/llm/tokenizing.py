@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from chicane.llm.batches import binary_array, joined_ranges, offsets_of, text_buffer
+from chicane.llm.batches import binary_array, offsets_of, text_buffer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 BOUNDARY = r"(?<=\S)(?= )"
@@ -61,8 +61,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that bound each text's."""
         words, text_bounds = self._look_up(texts)
-        counts = np.diff(self._id_offsets)[words]
-        return self._ids[joined_ranges(self._id_offsets[words], counts)], offsets_of(counts)[text_bounds]
+        ids = pa.ListArray.from_arrays(self._id_offsets, self._ids).take(words)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[text_bounds].astype(np.int64)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
@@ -77,6 +77,7 @@ class Encoder:
         self._trim()
         word_offsets = _word_offsets(data, text_offsets)
         coded = pa.chunked_array([self._words, binary_array(data, word_offsets)]).dictionary_encode().chunks[-1]
+        pa.default_memory_pool().release_unused()
         self._learn(coded.dictionary[len(self._words) :])
         self._words = coded.dictionary
         return coded.indices.to_numpy(), np.searchsorted(word_offsets, text_offsets)

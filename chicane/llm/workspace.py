@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
 from typing import Self
@@ -11,27 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chicane.scratch import scratch_path
 
-# Lets Spark free a query's shuffle files when it ends, rather than at some later garbage collection.
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 COMPRESSION = "zstd"
+FRUGAL = {
+    # Frees a query's shuffle files when it ends, rather than at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 
 
 @contextmanager
-def switched_on(spark: SparkSession, *settings: str) -> Iterator[None]:
-    """Turn on session settings inside the block."""
-    changed = [name for name in settings if spark.conf.get(name) != "true"]
-    for name in changed:
-        spark.conf.set(name, True)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings inside the block, except those that the session has set for itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in changed:
-            spark.conf.set(name, False)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
-    with switched_on(spark, RELEASE_SHUFFLES):
+    with session_settings(spark, FRUGAL):
         rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)
 

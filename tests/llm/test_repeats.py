@@ -100,7 +100,7 @@ def test_an_index_grows_across_sessions_and_ignores_an_interrupted_batch(spark,
         reopen().add(documents(spark, rows[first : first + 9]))
         sizes.append(reopen().level_sizes)
     assert sizes == [[], [1], [2], [2, 1], [4], [4, 1]]
-    with settings(spark, {TRUST_STORED_ORDER: "true"}):
+    with settings(spark, TRUST_STORED_ORDER):
         for step in (merge_scan, merge):
             assert not re.findall("Exchange|Sort ", physical_plan(step(*reopen().levels())))
 

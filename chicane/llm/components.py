@@ -1,8 +1,8 @@
 """Connected components of a graph too large for one machine.
 
 Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce and Beyond",
-2014), and every task also contracts the edges that it happens to hold. No node's edges are gathered in
-one place, so a component of any size or shape spreads over all tasks.
+2014), and every task also contracts the edges that it happens to hold. Edges are dealt to tasks by both
+their ends, so a task's share is bounded whatever the size or shape of a component.
 """
 
 from __future__ import annotations
@@ -72,15 +72,16 @@ def _are_stars(edges: DataFrame) -> bool:
     return not roles.where("roles > 1").count()
 
 
-def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
+def connected_components(edges: DataFrame, work: Workspace, edges_per_task: int = _EDGES_AT_ONCE) -> DataFrame:
     """Each ``node`` that can reach a smaller one, with ``root``, the smallest that it can reach.
 
     ``edges`` has two long columns. Their direction, repeats, loops and rows with a null make no difference.
-    The result reads a table of ``work``.
+    The more edges a task holds, the fewer steps are needed. The result reads a table of ``work``.
     """
-    edges = edges.toDF("node", "parent").dropna()
+    edges = work.table(edges.toDF("node", "parent").dropna())
+    tasks = edges.count() // edges_per_task + 1
     while True:
-        edges = work.table(edges.distinct().mapInArrow(_contract_partition, EDGE_TYPE))
+        edges = work.table(edges.distinct().coalesce(tasks).mapInArrow(_contract_partition, EDGE_TYPE))
         if _are_stars(edges):
             return edges.toDF("node", "root")
         edges = _small_star(work.table(_large_star(edges)))

@@ -74,7 +74,8 @@ def test_components_of_a_long_path_and_a_large_star_spread_over_tasks(spark):
     edges = [*zip(path, path[1:]), *((5000, leaf) for leaf in range(1000, 2000)), (7000, 7000)]
     roots = smallest_reachable({node for edge in edges for node in edge}, edges)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), Workspace(spark) as work:
-        found = rows_of(connected_components(frame(spark, "a bigint, b bigint", [*edges, (None, 1)]), work))
+        graph = frame(spark, "a bigint, b bigint", [*edges, (None, 1)])
+        found = rows_of(connected_components(graph, work, edges_per_task=200))
     assert found == sorted((node, root) for node, root in roots.items() if node != root)
 
 

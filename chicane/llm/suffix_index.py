@@ -24,6 +24,8 @@ from chicane.sources.folders import Folder
 
 # Lets Spark merge two sorted tables as they lie, where it would otherwise sort each bucket again.
 TRUST_STORED_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+# Matches are a small share of the suffixes, and have no prefix.
+_BUCKETS_PER_MATCH_FILE = 16
 _PLACE = f"place struct<{PLACE_FIELDS}>"
 _LEVEL = f"prefix binary, {_PLACE}"
 
@@ -107,7 +109,8 @@ class SuffixIndex:
             shared = self._spark.read.schema(_LEVEL).parquet(f"{folder}/level-1").where("place IS NULL")
             within = suffixes.join(shared, "prefix", "left_semi").select("place")
             found = union_all([within, *(merge_scan(array, level) for level in levels)])
-            found.hint("rebalance").write.parquet(f"{folder}/matches", compression=COMPRESSION)
+            files = self._buckets // _BUCKETS_PER_MATCH_FILE + 1
+            found.repartition(files).write.parquet(f"{folder}/matches", compression=COMPRESSION)
         self._batches.append(folder)
 
     @contextmanager

@@ -92,7 +92,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, and report each page's capture as it is read back from them."""
     path = scratch_path(spark, "archives")
     warc_writing.write_archives(read_table(spark, folder, "pages"), path, datetime.now(UTC))
-    records = keep(warc_reading.read_records(spark, path), "records", partition_by=["record_type"])
+    # The report needs only the size and digest that the reader takes of each page, so the pages go no further.
+    fields_only = F.when(F.col("record_type") == "metadata", F.col("payload"))
+    records = warc_reading.read_records(spark, path).withColumn("payload", fields_only)
+    records = keep(records, "records", partition_by=["record_type"])
     page_id = warc_reading.metadata_field("metadata", warc_writing.PAGE_ID_FIELD).cast("long")
     measures = ("payload_bytes", "payload_digest")
     captures = warc_reading.assemble_captures(records).select(

@@ -151,7 +151,6 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     gathered = gathered.agg(of_type("request").alias("requests"), of_type("metadata").alias("metadata"))
     status = F.regexp_extract("http_head", r"^\S+ (\d{3})", 1).try_cast("int").alias("status")
     content = F.struct(status, "http_head", "payload", "payload_bytes", "payload_digest", "stated_digest")
-    # Nested only after the join, so that payloads are not shuffled for a reader who does not select them.
     return captures.drop("requests", "metadata").join(gathered, "record_id", "left").select(
         *("record_id", "record_type", "date", "target_uri", "refers_to"),
         content.alias("response"),

@@ -1,18 +1,22 @@
 """Writing web pages as WARC 1.1 archives, with each distinct payload stored once.
 
-Records are composed by SQL functions and written by Spark's own text writer. So archives can go to any file
-system that Spark reaches, and a task that is run again leaves no second copy.
+Records are composed by SQL functions, and each is compressed as a gzip member of its own, as the standard
+recommends, so that archive tools can read one from its offset. Spark's own text writer stores the bytes. So
+archives can go to any file system that Spark reaches, and a task that is run again leaves no second copy.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chicane.llm.workspace import keep
+from chicane.llm.batches import each_as_bytes
+from chicane.llm.workspace import FRUGAL, keep, session_settings
 from chicane.operators.keyed import Lookup
 from chicane.sources.folders import Folder
 
@@ -20,6 +24,9 @@ PAGE_ID_FIELD = "page-id"
 UNKNOWN_URI = "about:blank"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LINE_END = "\r\n"
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+# A gzip member ends with its size, highest byte last, so this is the last byte of any that holds under 16 MB.
+_MEMBER_END = b"\0"
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _RFC_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -95,15 +102,36 @@ def _records(captures: DataFrame, date: str) -> DataFrame:
     def record(role: str) -> Column:
         own = {"WARC-Type": role, "WARC-Record-ID": _record_id(capture, role)} | headers[role]
         common = {"WARC-Date": date, "WARC-Target-URI": uri, "Content-Length": F.octet_length(role)}
-        return _message("WARC/1.1", own | common, F.col(role))
+        return F.concat(_message("WARC/1.1", own | common, F.col(role)), F.lit(2 * _LINE_END)).alias(role)
 
-    return captures.withColumns(blocks).select(F.concat_ws(2 * _LINE_END, *map(record, blocks)))
+    return captures.withColumns(blocks).select(*map(record, blocks))
+
+
+def _gzip_members(records: DataFrame, level: int) -> DataFrame:
+    """Each row's records as one member each, less the closing ``_MEMBER_END``, which the writer adds to every row."""
+
+    def members(*row: bytes) -> bytes:
+        packed = b"".join(zlib.compress(record, level, _GZIP_FORMAT) for record in row)
+        if not packed.endswith(_MEMBER_END):
+            packed += zlib.compress(b"", level, _GZIP_FORMAT)
+        return packed.removesuffix(_MEMBER_END)
+
+    @F.arrow_udf("binary")
+    def compress(request: pa.Array, response: pa.Array, metadata: pa.Array) -> pa.Array:
+        return pa.array(map(members, *map(each_as_bytes, (request, response, metadata))), pa.binary())
+
+    return records.select(compress(*(F.col(role).cast("binary") for role in records.columns)).cast("string"))
 
 
 def write_archives(
-    pages: DataFrame, path: str, captured_at: datetime, min_revisit_bytes: int = 0, pages_per_file: int = 50_000
+    pages: DataFrame,
+    path: str,
+    captured_at: datetime,
+    min_revisit_bytes: int = 0,
+    pages_per_file: int = 50_000,
+    level: int = zlib.Z_BEST_SPEED,
 ) -> None:
-    """Write ``page_id``, ``url`` and ``html`` to a new folder of ``.warc.gz`` files, each compressed as a whole.
+    """Write ``page_id``, ``url`` and ``html`` to a new folder of ``.warc.gz`` files, compressed at zlib's ``level``.
 
     A page becomes a request, a response, and a metadata record with its id. Of pages with equal payloads of at
     least ``min_revisit_bytes``, only that with the largest id is a response, and the others are revisits of it.
@@ -112,9 +140,10 @@ def write_archives(
     A null id is the smallest, and is left out of the metadata. A repeated row repeats its records.
     """
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    writer = _records(_captures(pages, date, min_revisit_bytes), date).write
-    writer = writer.option("maxRecordsPerFile", pages_per_file).option("zlib.compress.level", "BEST_SPEED")
-    writer.text(path, compression="gzip", lineSep=2 * _LINE_END)
+    records = _records(_captures(pages, date, min_revisit_bytes), date)
+    writer = _gzip_members(records, level).write.option("maxRecordsPerFile", pages_per_file)
+    with session_settings(pages.sparkSession, FRUGAL):
+        writer.text(path, compression="none", lineSep=_MEMBER_END.decode())
     folder = Folder(pages.sparkSession, path)
     for name in folder.names():
-        folder.move(name, name.removesuffix(".txt.gz") + ".warc.gz")
+        folder.move(name, name.removesuffix(".txt") + ".warc.gz")

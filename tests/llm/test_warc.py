@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import random
 import re
+import zlib
 from datetime import UTC, datetime
 
 import pytest
@@ -69,6 +70,26 @@ def test_archives_are_standard_gzip_files_and_small_payloads_are_not_revisited(s
     assert text.count("Content-Length: 38\r\n\r\nGET /p?q HTTP/1.1\r\nHost: h.example\r\n\r\n\r\n\r\n") == 4
 
 
+def gzip_members(data):
+    while data:
+        member = zlib.decompressobj(wbits=31)
+        yield member.decompress(data)
+        assert member.eof
+        data = member.unused_data
+
+
+@pytest.mark.parametrize("url_bytes", [1, 1 << 24], ids=["short records", "records of over 16 MB"])
+def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path, url_bytes):
+    pages = [(1, "u" * url_bytes, "日本\x00"), (2, "https://a.example/", prose(2, 9000)), (3, None, None)]
+    write_archives(frame(spark, PAGES, pages).coalesce(1), str(tmp_path / "out"), datetime(2024, 5, 1, tzinfo=UTC))
+    (archive,) = tmp_path.glob("out/*.warc.gz")
+    found = [list(split_records([member])) for member in gzip_members(archive.read_bytes()) if member]
+    kinds = [re.search(rb"WARC-Type: (\w+)", header)[1] for ((header, _),) in found]
+    assert kinds == [b"request", b"response", b"metadata"] * 3
+    read = read_records(spark, str(tmp_path / "out")).where("record_type IN ('response', 'damaged')")
+    assert rows_of(read, "payload_bytes", "payload_digest") == sorted(size_and_digest(html) for *_, html in pages)
+
+
 def test_foreign_records_are_joined_in_both_directions_and_across_files(spark, tmp_path):
     http, payload = "Content-Type: application/http", bytes(random.Random(1).choices(b"\r\n\r\n\xff\x00", k=300_000))
     compressed = [

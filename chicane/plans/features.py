@@ -28,14 +28,11 @@ FEATURE_COLUMNS = [name for name in FEATURES.columns if name != "created_at"]
 def lap_features(
     sessions: DataFrame, laps: DataFrame, positions: DataFrame, pit: DataFrame, stints: DataFrame
 ) -> DataFrame:
-    """Compute the features. Every input but ``positions`` must hold each key once.
+    """Compute the features. ``sessions`` and ``stints`` must hold each key once; the other rows may repeat.
 
     Stops and positions are reduced before they meet the laps, so a second stop never doubles a lap. The
     windows span one driver's laps in a session, or one lap's drivers, and never a whole session.
     """
-    stops = pit.groupBy(*LAP_KEY).agg(
-        F.count("pit_duration").alias("box_stops"), F.min_by("pit_duration", "date").alias("box_stop_time")
-    )
     grid = positions.groupBy(*DRIVER_SESSION).agg(F.min_by("position", "date").alias("first_position"))
     venues = sessions.select("session_key", "circuit_key", "session_type", F.col("date_start").alias("session_start"))
     tyres = (
@@ -43,20 +40,33 @@ def lap_features(
         .join(venues, "session_key", "left")
         .join(grid, list(DRIVER_SESSION), "left")
     )
-    timed = laps.select(
-        *LAP_KEY,
+    features = _with_stops(laps, pit).transform(_on_tyres, tyres).transform(_with_pace).transform(_with_race_order)
+    return features.selectExpr(*(f"TRY_CAST({name} AS {FEATURES.types[name]}) AS {name}" for name in FEATURE_COLUMNS))
+
+
+def _with_stops(laps: DataFrame, pit: DataFrame) -> DataFrame:
+    """Each lap once, with its number of timed stops and the length of its first stop.
+
+    Both tables are gathered into one set per driver-session, so copies collapse before the shuffle. That one
+    shuffle then serves this join, that of the tyres, and all the windows up to the race order.
+    """
+    lap = F.struct(
+        "lap_number",
         "date_start",
         F.col("lap_duration").alias("current_lap_time"),
         *(F.col(f"duration_sector_{n}").alias(f"sector_{n}_time") for n in (1, 2, 3)),
     )
-    features = (
-        timed.join(stops, list(LAP_KEY), "left")
-        .fillna({"box_stops": 0})
-        .transform(_on_tyres, tyres)
-        .transform(_with_pace)
-        .transform(_with_race_order)
+    stop = F.struct("date", "lap_number", "pit_duration")
+    driven = laps.groupBy(*DRIVER_SESSION).agg(F.collect_set(lap).alias("laps"))
+    stops = pit.groupBy(*DRIVER_SESSION).agg(F.sort_array(F.collect_set(stop)).alias("stops"))
+    durations = F.filter("stops", lambda each: each["lap_number"] == F.col("lap_number"))["pit_duration"]
+    timed_stops = F.coalesce(F.array_size(F.array_compact(durations)), F.lit(0))
+    return (
+        driven.join(stops, list(DRIVER_SESSION), "left")
+        .select(*DRIVER_SESSION, "stops", F.inline("laps"))
+        .withColumns({"box_stops": timed_stops, "box_stop_time": F.get(durations, 0)})
+        .drop("stops")
     )
-    return features.selectExpr(*(f"TRY_CAST({name} AS {FEATURES.types[name]}) AS {name}" for name in FEATURE_COLUMNS))
 
 
 def _on_tyres(laps: DataFrame, tyres: DataFrame) -> DataFrame:
@@ -67,9 +77,7 @@ def _on_tyres(laps: DataFrame, tyres: DataFrame) -> DataFrame:
     first_lap_date = F.when(F.col("lap_number") == F.col("lap_start"), F.col("date"))
     stint_start = F.max(first_lap_date).over(Window.partitionBy(*STINTS.key))
     covered = (
-        # One shuffle by driver-session serves this join and all the windows up to the race order.
-        laps.repartition(*DRIVER_SESSION)
-        .join(tyres, list(DRIVER_SESSION))
+        laps.join(tyres, list(DRIVER_SESSION))
         .where(in_stint())
         .withColumn("date", lap_start_time("lap_number", "date_start", "session_start"))
         .withColumns(
@@ -115,7 +123,7 @@ def _chosen(tables: Tables, only_sessions: Column | DataFrame) -> Lookup:
 
 def features_of(tables: Tables, only_sessions: Column | DataFrame | None = None) -> DataFrame:
     """The features of all stored laps, or of the sessions that meet a condition or are listed."""
-    facts = [tables.read(LAPS), tables.scan(POSITIONS), tables.read(PIT), tables.read(STINTS)]
+    facts = [tables.scan(LAPS), tables.scan(POSITIONS), tables.scan(PIT), tables.read(STINTS)]
     if only_sessions is not None:
         chosen = _chosen(tables, only_sessions)
         facts = [chosen.join_to(rows, "left_semi", spread_by=["driver_number"]) for rows in facts]

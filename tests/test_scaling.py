@@ -54,6 +54,13 @@ def test_no_plan_needs_one_task_a_broadcast_or_python(spark, name):
     assert not re.findall("SinglePartition|Broadcast|CartesianProduct|EvalPython", plan)
 
 
+def test_the_features_shuffle_laps_only_by_driver_session_and_for_the_race_order(spark):
+    with settings(spark, AS_IF_LARGE):
+        plan = physical_plan(features_of(Exports(spark, data_folder("sf0.001"))))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", plan)
+    assert len(shuffles) <= 8 and sum("lap_number" in keys for keys in shuffles) == 1
+
+
 def test_the_features_read_only_the_columns_that_they_use(spark):
     with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = physical_plan(features_of(Exports(spark, data_folder("sf0.001"))))

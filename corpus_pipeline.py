@@ -17,8 +17,8 @@ from chicane.llm.workspace import keep
 
 MIN_LANGUAGE_SCORE = 0.5
 PASSAGE_WORDS = 50
-# So many words, of four letters and a space each, are the shortest repeat that is searched for.
-SHORTEST_PASSAGE_BYTES = 5 * PASSAGE_WORDS
+# No passage is shorter than one more word than that, of one byte each, with a space between them.
+SHORTEST_PASSAGE_BYTES = 2 * PASSAGE_WORDS + 1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

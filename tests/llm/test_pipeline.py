@@ -1,4 +1,5 @@
 from pathlib import Path
+from string import ascii_letters
 
 import pytest
 
@@ -45,6 +46,17 @@ def test_passages_go_by_their_words_or_bytes_and_stock_phrases_stay(spark):
     assert rows_of(trimmed, "text") == [(f"{mark * 3}{phrase}{mark}",) for mark in "<>"]
 
 
+def test_passages_of_the_shortest_words_go_from_51_words_on(spark):
+    # These runs of letters and numbers are made up for the test.
+    shortest, longer = " ".join(ascii_letters[:51]), " ".join(str(n) for n in range(100, 162))
+    phrase = " ".join(str(n) for n in range(10, 60))
+    assert [(len(run.split()), len(run)) for run in (shortest, longer, phrase)] == [(51, 101), (62, 247), (50, 149)]
+    texts = [f"{mark}{shortest}{mark}{longer}{mark}{phrase}{mark}" for mark in "<>"]
+    docs = frame(spark, COLUMNS, [(number, text, "en", "a", 0) for number, text in enumerate([*texts, shortest])])
+    trimmed = corpus_pipeline.remove_repeated_passages(spark, docs, "")
+    assert rows_of(trimmed, "text") == [(f"{mark * 3}{phrase}{mark}",) for mark in "<>"]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     frame(spark, COLUMNS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []

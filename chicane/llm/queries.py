@@ -92,15 +92,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, and report each page's capture as it is read back from them."""
     path = scratch_path(spark, "archives")
     warc_writing.write_archives(read_table(spark, folder, "pages"), path, datetime.now(UTC))
-    # The report needs only the size and digest that the reader takes of each page, so the pages go no further.
-    fields_only = F.when(F.col("record_type") == "metadata", F.col("payload"))
-    records = warc_reading.read_records(spark, path).withColumn("payload", fields_only)
-    records = keep(records, "records", partition_by=["record_type"])
+    # The pages go into the join straight from the archives, which spares the disk a second copy of them.
+    records = warc_reading.read_records(spark, path)
+    links = keep(warc_reading.record_links(records), "links", partition_by=["record_type"])
     page_id = warc_reading.metadata_field("metadata", warc_writing.PAGE_ID_FIELD).cast("long")
-    measures = ("payload_bytes", "payload_digest")
-    captures = warc_reading.assemble_captures(records).select(
-        "record_id", "record_type", "refers_to", page_id.alias("page_id"), *(f"response.{name}" for name in measures)
-    )
+    payload = F.col("response.payload")
+    measures = {
+        "payload_bytes": F.octet_length(payload).cast("long"),
+        "payload_digest": warc_writing.base32(F.sha1(payload)),
+    }
+    captures = warc_reading.assemble_captures(records, links).withColumns(measures)
+    captures = captures.select("record_id", "record_type", "refers_to", page_id.alias("page_id"), *measures)
     resolved = warc_reading.resolve_revisits(keep(captures, "captures"), "page_id", *measures)
     return resolved.select(
         "page_id",

@@ -19,6 +19,8 @@ from chicane.llm.batches import text_buffer
 from chicane.llm.joins import salted_join
 
 DAMAGED = "damaged"
+_CAPTURES = ("response", "revisit", "resource")
+_COMPANIONS = ("request", "metadata")
 _RECORD = pa.schema(
     {
         "file": pa.string(),
@@ -127,21 +129,26 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return streamed.union(plain).mapInArrow(_parse_files, from_arrow_schema(_RECORD))
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def record_links(records: DataFrame) -> DataFrame:
+    """Each record's id, type and ``concurrent_to``, and the ``content`` that a request or metadata record adds."""
+    text = F.make_valid_utf8(F.col("payload").cast("string")).alias("text")
+    content = F.when(F.col("record_type").isin(*_COMPANIONS), F.struct("record_id", "http_head", text))
+    return records.select("record_id", "record_type", "concurrent_to", content.alias("content"))
+
+
+def assemble_captures(records: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """One row per response, revisit or resource, with the ``requests`` and ``metadata`` concurrent to it.
 
     Either record may name the other in WARC-Concurrent-To, and they may lie in different files. The capture's
     own content is in ``response``. A capture without companions has empty arrays, a repeated companion is listed
     once, a repeated capture as often as it came, and a companion without a capture not at all. ``records`` is
-    read several times, so it should be a stored result of ``read_records``.
+    read once if ``links`` is its stored ``record_links``. Otherwise it is read several times, and should be stored.
     """
-    captures = records.where(F.col("record_type").isin("response", "revisit", "resource"))
-    text = F.make_valid_utf8(F.col("payload").cast("string")).alias("text")
-    companions = records.where(F.col("record_type").isin("request", "metadata")).select(
-        "record_id", "record_type", "concurrent_to", F.struct("record_id", "http_head", text).alias("content")
-    )
+    links = record_links(records) if links is None else links
+    captures, linked = (rows.where(F.col("record_type").isin(*_CAPTURES)) for rows in (records, links))
+    companions = links.where(F.col("record_type").isin(*_COMPANIONS))
     naming = companions.select(F.explode("concurrent_to").alias("capture"), "record_type", "content")
-    named = captures.select(F.col("record_id").alias("capture"), F.explode("concurrent_to").alias("record_id"))
+    named = linked.select(F.col("record_id").alias("capture"), F.explode("concurrent_to").alias("record_id"))
     named = named.join(companions, "record_id").select(*naming.columns)
 
     def of_type(kind: str) -> Column:

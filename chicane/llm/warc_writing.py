@@ -32,7 +32,7 @@ _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _RFC_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def _base32(sha1: Column) -> Column:
+def base32(sha1: Column) -> Column:
     """Forty hexadecimal digits in base 32, ten at a time."""
     parts = (F.lpad(F.conv(F.substring(sha1, first, 10), 16, 32), 8, "0") for first in range(1, 41, 10))
     return F.translate(F.concat(*parts), _SPARK_DIGITS, _RFC_DIGITS)
@@ -91,7 +91,7 @@ def _records(captures: DataFrame, date: str) -> DataFrame:
         "request": linked | {"Content-Type": "application/http; msgtype=request"},
         "response": {
             "WARC-Type": F.when(revisits, "revisit").otherwise("response"),
-            "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32(F.col("sha1"))),
+            "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32(F.col("sha1"))),
             "WARC-Refers-To": _record_id(F.col("original"), "response"),
             "WARC-Profile": F.when(revisits, REVISIT_PROFILE),
             "Content-Type": "application/http; msgtype=response",

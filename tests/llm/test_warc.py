@@ -9,8 +9,9 @@ import zlib
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from chicane.llm import queries
+from chicane.llm import queries, warc_reading
 from chicane.llm.warc_reading import assemble_captures, read_records, split_records
 from chicane.llm.warc_writing import write_archives
 from tests.llm.corpora import dicts, prose, sample_table, with_clashing_columns
@@ -54,6 +55,19 @@ def test_equal_payloads_revisit_the_largest_page_and_odd_ones_stay_whole(spark,
     ]
 
 
+def test_the_report_measures_the_pages_that_the_assembled_captures_hold(spark, tmp_path, monkeypatch):
+    def with_marked_pages(*tables):
+        marked = F.col("response").withField("payload", F.concat("response.payload", F.lit(b"!")))
+        return assemble_captures(*tables).withColumn("response", marked)
+
+    monkeypatch.setattr(warc_reading, "assemble_captures", with_marked_pages)
+    pages = [(1, "https://a.example/", "<p>日本</p>"), (2, "https://b.example/", "same"), (3, None, "same")]
+    frame(spark, PAGES, pages).write.parquet(str(tmp_path / "pages.parquet"))
+    assert rows_of(queries.archived_pages(spark, str(tmp_path)), "page_id", "payload_bytes", "payload_digest") == [
+        (page_id, *size_and_digest(f"{html}!")) for page_id, _, html in pages
+    ]
+
+
 def test_no_pages_make_no_captures(spark, tmp_path):
     frame(spark, PAGES, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert rows_of(queries.archived_pages(spark, str(tmp_path))) == []

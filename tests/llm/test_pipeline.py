@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from chicane.llm.workspace import Workspace, keep
 from tests.llm.corpora import assert_clashing_columns_kept, dicts, prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of, written_frames
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -70,3 +70,12 @@ def test_a_workspace_removes_its_own_tables_even_after_a_failure(spark):
         assert folder.exists()
         raise ZeroDivisionError
     assert not folder.exists() and lasting.count() == 3
+
+
+def test_the_search_for_near_copies_broadcasts_nothing(spark):
+    docs = frame(spark, COLUMNS, [(number, prose(number % 3, 60), "en", "a", None) for number in range(6)])
+    with written_frames(spark) as frames:
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    [search] = [plan for plan in map(physical_plan, frames) if "wildcard" in plan]
+    assert "Broadcast" not in search
+    assert rows_of(kept, "doc_id") == [(0,), (1,), (2,)]

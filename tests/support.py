@@ -10,11 +10,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from chicane.sources.exports import export_schema
 from chicane.tables import API_RESPONSES, EXPORTED_TABLES, REPAIR_RESPONSES, SESSION_LEDGER, TOPIC_MESSAGES
@@ -123,6 +124,20 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_frames(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Gather the frames that are written inside the block."""
+    kind, frames = type(spark.range(0)), []
+    writer = kind.write.fget
+
+    def noted(rows: DataFrame) -> DataFrameWriter:
+        frames.append(rows)
+        return writer(rows)
+
+    with patch.object(kind, "write", property(noted)):
+        yield frames
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str | None]) -> Iterator[None]:
     """Change session settings inside the block; None unsets one."""

@@ -19,7 +19,7 @@ from tests.llm.corpora import (
     sample_table,
     with_clashing_columns,
 )
-from tests.support import data_folder, frame, rows_of, settings
+from tests.support import data_folder, frame, physical_plan, rows_of, settings
 
 
 def plain_simhash(text):
@@ -105,3 +105,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_variants_are_not_broadcast_however_small_the_stored_fingerprints_look(spark):
+    with Workspace(spark) as work:
+        stored = work.table(spark.range(1000).selectExpr("xxhash64(id) AS fingerprint"))
+        assert "Broadcast" not in physical_plan(link_fingerprints(stored))

@@ -10,6 +10,7 @@ from chicane.llm import queries
 from chicane.llm.repeats import find_repeats, remove_repeats, repeated_spans
 from chicane.llm.suffix_index import TRUST_STORED_ORDER, SuffixIndex, merge, merge_scan
 from chicane.llm.suffixes import sample_suffixes
+from chicane.llm.workspace import Workspace
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -115,3 +116,23 @@ def test_few_suffixes_stand_for_all_windows(spark, text):
     places = [row["place"] for row in dicts(sample_suffixes(documents(spark, [(1, text)]), 400))]
     assert sum(place["windows"] * place["periods"] for place in places) == len(text) - 399
     assert len(places) < len(text) / 150
+
+
+@pytest.mark.parametrize("length", [101, 400])
+def test_near_copies_are_settled_where_they_first_meet(spark, monkeypatch, length):
+    rng, texts = random.Random(length), []
+    for number in range(120):
+        words = prose(number % 30, 400, "ä b ç d e 日 \x00").split(" ")
+        texts.append(" ".join("edit" if rng.random() < 0.01 else word for word in words))
+    table, passed_on = Workspace.table, []
+
+    def counted(work, rows, *partition_by):
+        stored = table(work, rows, *partition_by)
+        if "found" in stored.columns:
+            passed_on.append(stored.where("text IS NOT NULL").count())
+        return stored
+
+    monkeypatch.setattr(Workspace, "table", counted)
+    found = dicts(find_repeats(documents(spark, enumerate(texts)), length, batches=1))
+    assert {row["text"]: (row["spans"], row["kept"]) for row in found} == brute_force(texts, length)
+    assert max(passed_on) < len(texts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.json_text import encode_object
 from chicane.operators.constraints import key_health, missing_parents
-from chicane.operators.keyed import Lookup, union_all
+from chicane.operators.keyed import Lookup, in_bounded_tasks, union_all
 from chicane.plans.laps import in_stint, join_stints
 from chicane.scratch import materialize
 from chicane.sources.exports import Exports, Tables
@@ -17,6 +17,7 @@ from chicane.sources.quarantine import quarantine, rejection
 from chicane.sources.store import Store
 from chicane.tables import DRIVER_SESSION, FOREIGN_KEYS, LAP_KEY, ForeignKey, Table
 
+ORPHANS_PER_TASK = 100_000
 _LINK = ("child_table", "parent_table")
 _KEY_PARTS = ("meeting_key", "session_key", "driver_number")
 
@@ -45,7 +46,8 @@ def quarantine_orphans(source: Tables, output: Store, foreign_keys: Sequence[For
     """Quarantine the distinct rows whose parent is missing, and count them per missing key.
 
     The missing keys are found from the key columns alone. Whole rows are then read only from the tables
-    that have orphans, and are not shuffled unless very many keys are missing.
+    that have orphans, and only the orphans are shuffled unless very many keys are missing. They are dealt by
+    their content, so that all the rows of one missing session never meet in one task.
     """
     missing = union_all(
         missing_parents(source.scan(link.child), source.scan(link.parent), link.parent.key).select(*_key_parts(link))
@@ -65,9 +67,10 @@ def quarantine_orphans(source: Tables, output: Store, foreign_keys: Sequence[For
         return rows.select(F.struct(*_key_parts(link)).alias("missing"), *described)
 
     found = union_all(orphans(link) for link in foreign_keys if (link.child.name, link.parent.name) in broken)
-    found = materialize(found.distinct(), "orphans")
+    found = materialize(found, "orphans")
+    found = in_bounded_tasks(found, ["record"], found.count(), ORPHANS_PER_TASK)
     quarantine(output, found.drop("missing"))
-    return found.select("missing.*").groupBy(*_LINK, *_KEY_PARTS).agg(F.count("*").alias("orphans"))
+    return found.distinct().select("missing.*").groupBy(*_LINK, *_KEY_PARTS).agg(F.count("*").alias("orphans"))
 
 
 def lap_join_audit(laps: DataFrame, stints: DataFrame, pit: DataFrame) -> DataFrame:

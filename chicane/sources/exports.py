@@ -9,12 +9,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from chicane.functions.values import parse_as
-from chicane.operators.keyed import newest_per_key
+from chicane.operators.keyed import in_bounded_tasks, newest_per_key
 from chicane.session import shuffle_width
+from chicane.sources.folders import Folder
 from chicane.tables import MEETINGS, SESSIONS, Table
 
 # Columns that the exports hold as text, whatever their type in the store.
 TEXT_COLUMNS = ("date_start", "date_end", "is_pit_out_lap")
+# A task that drops copies holds all its rows, and this much Parquet is about half a million samples.
+FILE_BYTES_PER_TASK = 4 * 2**20
 _WITHOUT_REPEATS = (MEETINGS, SESSIONS)
 
 
@@ -40,6 +43,11 @@ def export_schema(table: Table) -> str:
     )
 
 
+def has_copies(table: Table) -> bool:
+    """Whether the table's export can repeat a key, in rows of which any one stands for all."""
+    return not table.newest and table not in _WITHOUT_REPEATS
+
+
 def with_store_types(exported: DataFrame, table: Table) -> DataFrame:
     """Parse the columns that an export holds as text; unreadable text becomes null."""
     texts = [name for name in TEXT_COLUMNS if name in exported.columns]
@@ -56,6 +64,11 @@ class Exports:
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
+    def size(self, table: Table) -> int:
+        """The bytes in the export's files."""
+        paths = Folder(self.spark, self.folder).find(f"{table.name}.parquet")
+        return sum(Folder(self.spark, path).size() for path in paths)
+
     def check_columns(self, table: Table) -> None:
         """Refuse an export that lacks a declared column, which would otherwise be read as nulls."""
         table.check_columns(self.spark.read.parquet(self.path(table)).columns, self.path(table))
@@ -78,4 +91,6 @@ class Exports:
         rows = self.scan(table)
         if table.newest:
             return newest_per_key(rows, table.key, table.newest)
-        return rows if table in _WITHOUT_REPEATS else rows.dropDuplicates(list(table.key))
+        if not has_copies(table):
+            return rows
+        return in_bounded_tasks(rows, table.key, self.size(table), FILE_BYTES_PER_TASK).dropDuplicates(list(table.key))

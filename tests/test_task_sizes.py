@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 from chicane.plans.quality import quarantine_orphans
 from chicane.sources.exports import Exports
-from chicane.tables import QUARANTINE
-from tests.support import at, rows_of, write_exports
+from chicane.tables import CAR_DATA, QUARANTINE
+from tests.support import at, physical_plan, rows_of, write_exports
 
 ONE_CAR = {"session_key": 1, "driver_number": 2, "meeting_key": 3}
 SAMPLES = [ONE_CAR | {"date": at(second), "speed": second} for second in range(2000)]
@@ -22,3 +22,12 @@ def test_the_orphans_of_one_car_are_dealt_over_tasks_and_counted_once(spark, sto
     assert counts == [("drivers", 2000), ("meetings", 2000)]
     assert store.read(QUARANTINE).count() == 4000
     assert largest(store.read(QUARANTINE), F.input_file_name()) <= 500
+
+
+def test_a_larger_export_drops_its_copies_in_more_tasks(spark, tmp_path, monkeypatch):
+    exports = Exports(spark, write_exports(tmp_path, car_data=SAMPLES * 2))
+    monkeypatch.setattr("chicane.sources.exports.FILE_BYTES_PER_TASK", exports.size(CAR_DATA) // 20)
+    samples = exports.read(CAR_DATA)
+    assert "Aggregate" not in physical_plan(samples).partition("Exchange")[2]
+    assert rows_of(samples, "speed") == list(zip(range(2000)))
+    assert largest(samples, F.spark_partition_id()) <= 150

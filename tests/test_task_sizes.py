@@ -1,11 +1,14 @@
 """What one task holds must not grow with the tables. All rows here are made up for the tests."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from chicane.plans.quality import quarantine_orphans
 from chicane.sources.exports import Exports
+from chicane.streaming.queries import replay_position_speed
 from chicane.tables import CAR_DATA, QUARANTINE
-from tests.support import at, physical_plan, rows_of, write_exports
+from tests.support import at, physical_plan, rows_of, write_exports, written_frames
 
 ONE_CAR = {"session_key": 1, "driver_number": 2, "meeting_key": 3}
 SAMPLES = [ONE_CAR | {"date": at(second), "speed": second} for second in range(2000)]
@@ -31,3 +34,14 @@ def test_a_larger_export_drops_its_copies_in_more_tasks(spark, tmp_path, monkeyp
     assert "Aggregate" not in physical_plan(samples).partition("Exchange")[2]
     assert rows_of(samples, "speed") == list(zip(range(2000)))
     assert largest(samples, F.spark_partition_id()) <= 150
+
+
+def test_a_replay_holds_no_rows_before_it_has_dealt_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chicane.sources.exports.FILE_BYTES_PER_TASK", 1000)
+    updates = [ONE_CAR | {"date": at(second), "position": 1} for second in (30, 31.5, 500)]
+    folder = write_exports(tmp_path, car_data=SAMPLES[:100] * 2, positions=updates * 2)
+    with written_frames(spark) as frames:
+        enriched = replay_position_speed(spark, folder)
+    assert rows_of(enriched, "position_time", "speed") == [(at(30), 30), (at(31.5), 31)]
+    steps = " ".join(re.findall("Aggregate|Exchange|FileScan", physical_plan(frames[0])))
+    assert steps.count("Exchange FileScan") == steps.count("FileScan") == 2

@@ -19,7 +19,7 @@ from chicane.tables import Table
 
 DAY = "event_day"
 MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 5_000_000
+MAX_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class Extent:
         return cls(rows, frozenset(times[2]), bounds & F.col(table.time).between(first, last))
 
     def tasks(self, spark: SparkSession) -> int:
-        """How many tasks should write the batch: enough to bound a file's size and to use the cores."""
+        """How many tasks should write the batch: enough to bound the rows that each holds and to use the cores."""
         useful = max(len(self.days), self.rows // MIN_ROWS_PER_TASK, 1)
         return max(ceil(self.rows / MAX_ROWS_PER_TASK), min(useful, spark.sparkContext.defaultParallelism))
 
@@ -76,16 +76,21 @@ def measured(rows: DataFrame, table: Table, extent: Extent | None = None) -> Ite
         yield batch, Extent.of(batch, table)
 
 
-def write_revision(rows: DataFrame, table: Table, path: str, revision: int, extent: Extent | None) -> None:
+def write_revision(
+    rows: DataFrame, table: Table, path: str, revision: int, extent: Extent | None, distinct: bool = False
+) -> None:
     """Write rows to ``[event_day=<day>/]revision=<n>`` under ``path``. Given their extent, they are sorted by key.
 
-    Files cover ranges of the whole key, so a very large day or session is divided among many tasks.
+    Files cover ranges of the whole key, so a very large day or session is divided among many tasks. With
+    ``distinct``, one row of each key is written; the copies meet in their range, so this costs no further shuffle.
     """
     order = [DAY, *table.key] if table.by_day else table.key
     if table.by_day:
         rows = rows.withColumn(DAY, utc_day(table.time))
     if extent:
         rows = rows.repartitionByRange(extent.tasks(rows.sparkSession), *order)
+    if distinct:
+        rows = rows.dropDuplicates(list(order))
     if not table.by_day:
         (rows.sortWithinPartitions(*order) if extent else rows).write.parquet(f"{path}/{REVISION}={revision}")
         return
@@ -118,9 +123,9 @@ class DailyTable:
         """Replace each day that occurs in ``rows`` by its distinct rows. Other days are left as they are."""
         if not self.table.by_day:
             raise ValueError(f"{self.table.name} is not a time series")
-        distinct, extent = rows.dropDuplicates(list(self.table.key)), Extent.of(rows, self.table)
+        rows, extent = rows.select(*self.table.columns), Extent.of(rows, self.table)
         with Revisions(self.spark, self.path).writing() as revision:
-            write_revision(distinct.select(*self.table.columns), self.table, self.path, revision, extent)
+            write_revision(rows, self.table, self.path, revision, extent, distinct=True)
 
     def read(self) -> DataFrame:
         """The current rows with their ``event_day``, a filter on which opens only those days."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from chicane.plans.quality import quarantine_orphans
 from chicane.sources.exports import Exports
+from chicane.sources.layout import DailyTable
 from chicane.streaming.queries import replay_position_speed
 from chicane.tables import CAR_DATA, QUARANTINE
 from tests.support import at, physical_plan, rows_of, write_exports, written_frames
@@ -45,3 +46,12 @@ def test_a_replay_holds_no_rows_before_it_has_dealt_them(spark, tmp_path, monkey
     assert rows_of(enriched, "position_time", "speed") == [(at(30), 30), (at(31.5), 31)]
     steps = " ".join(re.findall("Aggregate|Exchange|FileScan", physical_plan(frames[0])))
     assert steps.count("Exchange FileScan") == steps.count("FileScan") == 2
+
+
+def test_a_day_is_rewritten_without_its_copies_in_one_shuffle(spark, tmp_path):
+    exports = Exports(spark, write_exports(tmp_path / "exports", car_data=SAMPLES * 2))
+    days = DailyTable(spark, CAR_DATA, str(tmp_path / "days"))
+    with written_frames(spark) as frames:
+        days.rewrite(exports.scan(CAR_DATA))
+    assert not re.findall("Aggregate|Exchange", physical_plan(*frames).partition("Exchange")[2])
+    assert rows_of(days.read(), "speed") == list(zip(range(2000)))

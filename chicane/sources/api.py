@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +20,7 @@ from chicane.functions import ColumnOrName, column
 from chicane.functions.conditions import Condition
 from chicane.functions.json_text import decode_objects
 from chicane.functions.times import clock_text, utc_clock
-from chicane.operators.keyed import present_in
+from chicane.operators.keyed import in_bounded_tasks, present_in
 from chicane.sources.exports import Exports
 
 # The endpoints of the API, and the table whose rows each one serves.
@@ -49,6 +50,8 @@ OUTCOMES = ("loaded", "empty", "malformed", "refused", "exhausted")
 OK = 200
 RATE_LIMITED = 429
 SERVER_ERRORS = range(500, 600)
+# The task that lands answers sorts all their records, which take several times the room of their JSON.
+BODY_BYTES_PER_TASK = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -176,13 +179,22 @@ class RecordedApi:
         return settle(self.attempts, self.policy)
 
     def fetch(self, requests: DataFrame, endpoints: Sequence[str]) -> DataFrame:
-        return settle(present_in(self._of(endpoints), requests, REQUEST, PARAMETERS), self.policy)
+        return self._settled(present_in(self._of(endpoints), requests, REQUEST, PARAMETERS), endpoints)
 
     def fetch_all(self, endpoints: Sequence[str], conditions: Sequence[Condition] = ()) -> DataFrame:
-        return settle(self._of(endpoints), self.policy)
+        return self._settled(self._of(endpoints), endpoints)
 
     def finish(self) -> None:
         """A recording keeps nothing from one request to the next."""
 
+    @cached_property
+    def _body_bytes(self) -> dict[str, int | None]:
+        return dict(self._of(list(ENDPOINTS)).groupBy("endpoint").agg(F.sum(F.octet_length("body"))).collect())
+
+    def _settled(self, attempts: DataFrame, endpoints: Sequence[str]) -> DataFrame:
+        """The answers, in as many tasks as it takes to parse all that is recorded of the endpoints."""
+        size = sum(self._body_bytes.get(name) or 0 for name in endpoints)
+        return in_bounded_tasks(settle(attempts, self.policy), ["response_id"], size, BODY_BYTES_PER_TASK)
+
     def _of(self, endpoints: Sequence[str]) -> DataFrame:
         return self.attempts.where(F.col("endpoint").isin(*endpoints))

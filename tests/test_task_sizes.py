@@ -4,12 +4,14 @@ import re
 
 from pyspark.sql import functions as F
 
+from chicane.ingest.records import Batch
 from chicane.plans.quality import quarantine_orphans
+from chicane.sources.api import RecordedApi
 from chicane.sources.exports import Exports
 from chicane.sources.layout import DailyTable
 from chicane.streaming.queries import replay_position_speed
 from chicane.tables import CAR_DATA, QUARANTINE
-from tests.support import at, physical_plan, rows_of, write_exports, written_frames
+from tests.support import at, physical_plan, recorded, rows_of, text_at, write_exports, written_frames
 
 ONE_CAR = {"session_key": 1, "driver_number": 2, "meeting_key": 3}
 SAMPLES = [ONE_CAR | {"date": at(second), "speed": second} for second in range(2000)]
@@ -55,3 +57,13 @@ def test_a_day_is_rewritten_without_its_copies_in_one_shuffle(spark, tmp_path):
         days.rewrite(exports.scan(CAR_DATA))
     assert not re.findall("Aggregate|Exchange", physical_plan(*frames).partition("Exchange")[2])
     assert rows_of(days.read(), "speed") == list(zip(range(2000)))
+
+
+def test_more_text_in_the_answers_is_landed_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chicane.sources.api.BODY_BYTES_PER_TASK", 20_000)
+    records = [ONE_CAR | {"date": text_at(second)} for second in range(2000)]
+    chunks = ({"endpoint": "car_data", "date_from": at(n), "body": records[n : n + 5]} for n in range(0, 2000, 5))
+    api = RecordedApi.from_exports(spark, write_exports(tmp_path, api_responses=recorded(*chunks)))
+    batch = Batch.land(api.fetch_all(["car_data"]), ["car_data"])
+    assert rows_of(batch.verdicts(), "verdict") == [("accepted",)] * 2000
+    assert largest(batch.records["car_data"], F.input_file_name()) <= 400

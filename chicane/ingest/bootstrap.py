@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chicane.operators.keyed import union_all
 from chicane.session import run_together
-from chicane.sources.exports import Exports
+from chicane.sources.exports import Exports, has_copies
 from chicane.sources.layout import DAY, Extent, live_folders
 from chicane.sources.revisions import REVISION
 from chicane.sources.store import Store
@@ -21,8 +21,12 @@ _PARTITIONS_AT_ONCE = 500
 
 def fill_table(store: Store, exports: Exports, table: Table) -> int:
     """Store the exported rows that the table lacks, each once. Returns the number of rows read."""
-    extent = Extent.of(exports.scan(table), table)
-    store.insert_new(table, exports.read(table), extent)
+    rows = exports.scan(table)
+    extent = Extent.of(rows, table)
+    if has_copies(table) and store.is_empty(table):
+        store.append_distinct(table, rows, extent)
+    else:
+        store.insert_new(table, exports.read(table), extent)
     return extent.rows
 
 

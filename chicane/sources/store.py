@@ -122,6 +122,10 @@ class Store:
         if table.replaced_by and len(self.revisions(table)) > MAX_REVISIONS:
             self._write(table, self.read(table), Extent.of(self.scan(table), table), snapshot=True)
 
+    def append_distinct(self, table: Table, rows: DataFrame, extent: Extent) -> None:
+        """Write any one row of each key without looking at the stored ones. The rows are shuffled only once."""
+        self._write(table, rows.select(*table.columns), extent, distinct=True)
+
     def append_traced(self, table: Table, rows: DataFrame, extent: Extent) -> DataFrame:
         """Append rows with further columns that say where each came from, and read them back with those.
 
@@ -173,14 +177,16 @@ class Store:
         entries = (F.struct(F.lit(job), F.lit(name), F.lit(number)) for name, number in revisions.items())
         self.append(PROGRESS, self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*entries))).toDF(*PROGRESS.columns))
 
-    def _write(self, table: Table, rows: DataFrame, extent: Extent | None, snapshot: bool = False) -> list[int]:
+    def _write(
+        self, table: Table, rows: DataFrame, extent: Extent | None, snapshot: bool = False, distinct: bool = False
+    ) -> list[int]:
         """Write the rows as a revision, and list its number; none if they are known to be none."""
         self.create(table)
         with measured(rows, table, extent) if table.clustered else nullcontext((rows, None)) as (batch, extent):
             if extent and not extent.rows:
                 return []
             with Revisions(self.spark, self.path(table)).writing(snapshot) as revision:
-                write_revision(batch, table, self.path(table), revision, extent)
+                write_revision(batch, table, self.path(table), revision, extent, distinct)
         return [revision]
 
     def _exported(self, table: Table) -> bool:

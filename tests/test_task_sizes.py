@@ -4,13 +4,14 @@ import re
 
 from pyspark.sql import functions as F
 
+from chicane.ingest.bootstrap import fill_table
 from chicane.ingest.records import Batch
 from chicane.plans.quality import quarantine_orphans
 from chicane.sources.api import RecordedApi
 from chicane.sources.exports import Exports
 from chicane.sources.layout import DailyTable
 from chicane.streaming.queries import replay_position_speed
-from chicane.tables import CAR_DATA, QUARANTINE
+from chicane.tables import CAR_DATA, LAPS, QUARANTINE
 from tests.support import at, physical_plan, recorded, rows_of, text_at, write_exports, written_frames
 
 ONE_CAR = {"session_key": 1, "driver_number": 2, "meeting_key": 3}
@@ -67,3 +68,13 @@ def test_more_text_in_the_answers_is_landed_by_more_tasks(spark, tmp_path, monke
     batch = Batch.land(api.fetch_all(["car_data"]), ["car_data"])
     assert rows_of(batch.verdicts(), "verdict") == [("accepted",)] * 2000
     assert largest(batch.records["car_data"], F.input_file_name()) <= 400
+
+
+def test_an_empty_table_is_filled_in_one_shuffle_and_only_once(spark, store, tmp_path):
+    laps = [ONE_CAR | {"lap_number": number, "segments_sector_1": f"[{number}]"} for number in range(50)]
+    exports = Exports(spark, write_exports(tmp_path / "exports", laps=laps * 2))
+    with written_frames(spark) as frames:
+        assert fill_table(store, exports, LAPS) == 100
+    assert physical_plan(*frames).count("Exchange") == 1
+    fill_table(store, exports, LAPS)
+    assert rows_of(store.scan(LAPS), "lap_number", "segments_sector_1") == [(n, f"[{n}]") for n in range(50)]

@@ -76,21 +76,28 @@ def measured(rows: DataFrame, table: Table, extent: Extent | None = None) -> Ite
         yield batch, Extent.of(batch, table)
 
 
+def _distinct_in_ranges(rows: DataFrame, order: Sequence[str], tasks: int) -> DataFrame:
+    # The key is one struct, or Spark would leave a constant part out of the grouping and then shuffle again.
+    others = [name for name in rows.columns if name not in order]
+    ranged = rows.select(F.struct(*order).alias("_key"), *others).repartitionByRange(tasks, "_key")
+    return ranged.dropDuplicates(["_key"]).select("_key.*", *others).select(*rows.columns)
+
+
 def write_revision(
     rows: DataFrame, table: Table, path: str, revision: int, extent: Extent | None, distinct: bool = False
 ) -> None:
     """Write rows to ``[event_day=<day>/]revision=<n>`` under ``path``. Given their extent, they are sorted by key.
 
     Files cover ranges of the whole key, so a very large day or session is divided among many tasks. With
-    ``distinct``, one row of each key is written; the copies meet in their range, so this costs no further shuffle.
+    ``distinct``, which needs the extent, one row of each key is written. That costs no further shuffle.
     """
     order = [DAY, *table.key] if table.by_day else table.key
     if table.by_day:
         rows = rows.withColumn(DAY, utc_day(table.time))
-    if extent:
-        rows = rows.repartitionByRange(extent.tasks(rows.sparkSession), *order)
     if distinct:
-        rows = rows.dropDuplicates(list(order))
+        rows = _distinct_in_ranges(rows, order, extent.tasks(rows.sparkSession))
+    elif extent:
+        rows = rows.repartitionByRange(extent.tasks(rows.sparkSession), *order)
     if not table.by_day:
         (rows.sortWithinPartitions(*order) if extent else rows).write.parquet(f"{path}/{REVISION}={revision}")
         return

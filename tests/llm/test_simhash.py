@@ -19,7 +19,7 @@ from tests.llm.corpora import (
     sample_table,
     with_clashing_columns,
 )
-from tests.support import data_folder, frame, physical_plan, rows_of, settings
+from tests.support import data_folder, frame, physical_plan, rows_of, settings, written_frames
 
 
 def plain_simhash(text):
@@ -111,3 +111,21 @@ def test_variants_are_not_broadcast_however_small_the_stored_fingerprints_look(s
     with Workspace(spark) as work:
         stored = work.table(spark.range(1000).selectExpr("xxhash64(id) AS fingerprint"))
         assert "Broadcast" not in physical_plan(link_fingerprints(stored))
+
+
+def test_no_step_of_grouping_broadcasts_a_table_that_grows_with_the_corpus(spark):
+    twins = documents(spark, [(number, prose(number // 2, 30)) for number in range(20)])
+    with written_frames(spark) as frames:
+        groups = near_duplicate_groups(twins)
+    assert not any("Broadcast" in physical_plan(step) for step in (*frames, groups))
+    assert rows_of(groups, "doc_id", "component_id") == [(number, number // 2 * 2) for number in range(20)]
+
+
+def test_no_step_towards_components_broadcasts_the_edges(spark):
+    path = frame(spark, "a bigint, b bigint", zip(range(12), range(1, 13)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), Workspace(spark) as work:
+        with written_frames(spark) as frames:
+            roots = connected_components(path, work, edges_per_task=8)
+        plans = "".join(map(physical_plan, frames))
+        assert "Join" in plans and "Broadcast" not in plans
+        assert rows_of(roots) == [(node, 0) for node in range(1, 13)]

@@ -23,7 +23,8 @@ from chicane.sources.folders import Folder
 from chicane.tables import TOPIC_MESSAGES
 
 MESSAGES_PER_FILE = 1_000_000
-_FULL_FILE_BYTES = 32 * 2**20
+# About as many as one task sorts when publishing, and as one core takes in a batch when subscribing.
+MESSAGES_PER_TASK = 500_000
 
 
 class Topics(Protocol):
@@ -37,11 +38,13 @@ class Topics(Protocol):
 def write_arrivals(rows: DataFrame, path: str, order: Sequence[str], columns: Sequence[Column | str]) -> None:
     """Add rows to a folder so that a file stream takes them in ``order``, after those already there.
 
+    The rows are counted first, so that more rows are sorted by more tasks rather than by larger ones.
     ``columns`` are computed after the sort, which keeps wide values out of the shuffle. A file stream goes
     by modification time, so the files are written out of its sight and then brought in one after another.
     """
     spark, staging = rows.sparkSession, f"_staging/{uuid.uuid4().hex}"
-    ordered = rows.repartitionByRange(shuffle_width(spark), *order).sortWithinPartitions(*order)
+    tasks = max(ceil(rows.count() / MESSAGES_PER_TASK), shuffle_width(spark))
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     ordered.select(*columns).write.option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(f"{path}/{staging}")
 
     folder = Folder(spark, path)
@@ -63,14 +66,18 @@ def _file_order(name: str) -> tuple[int, int, str]:
 def read_arrivals(spark: SparkSession, path: str, schema: str, batches: int = 1) -> DataFrame:
     """Stream a folder of Parquet files, taking those now present in about ``batches`` batches or more.
 
-    A batch holds no more than a full file's worth for each task, which bounds the state that it can add.
+    A long backlog comes in batches of about ``MESSAGES_PER_TASK`` rows for each core. That bounds the state
+    that a batch can add to an executor, which holds all its partitions' state at once, however many they are.
     """
     folder = Folder(spark, path)
     folder.create()
-    files, tasks = len(folder.names()), shuffle_width(spark)
-    files_per_task = max(_FULL_FILE_BYTES * files // max(folder.size(), 1), 1)
-    per_batch = min(ceil(files / batches), tasks * files_per_task) or tasks
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+    files, cores = len(folder.names()), min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+    backlog = spark.read.schema(schema).parquet(path).count() if files else 0
+    room, reader = cores * MESSAGES_PER_TASK, spark.readStream.schema(schema)
+    if backlog > batches * room:
+        # By bytes, because one log can hold both the large files of a backfill and the small ones of a live feed.
+        return reader.option("maxBytesPerTrigger", ceil(folder.size() * room / backlog)).parquet(path)
+    return reader.option("maxFilesPerTrigger", ceil(files / batches) or cores).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -10,9 +10,12 @@ from chicane.plans.quality import quarantine_orphans
 from chicane.sources.api import RecordedApi
 from chicane.sources.exports import Exports
 from chicane.sources.layout import DailyTable
+from chicane.sources.topics import FolderTopics
+from chicane.streaming.publishing import republish
 from chicane.streaming.queries import replay_position_speed
+from chicane.streaming.runner import run_stream
 from chicane.tables import CAR_DATA, LAPS, QUARANTINE
-from tests.support import at, physical_plan, recorded, rows_of, text_at, write_exports, written_frames
+from tests.support import at, physical_plan, recorded, rows_of, settings, text_at, write_exports, written_frames
 
 ONE_CAR = {"session_key": 1, "driver_number": 2, "meeting_key": 3}
 SAMPLES = [ONE_CAR | {"date": at(second), "speed": second} for second in range(2000)]
@@ -78,3 +81,37 @@ def test_an_empty_table_is_filled_in_one_shuffle_and_only_once(spark, store, tmp
     assert physical_plan(*frames).count("Exchange") == 1
     fill_table(store, exports, LAPS)
     assert rows_of(store.scan(LAPS), "lap_number", "segments_sector_1") == [(n, f"[{n}]") for n in range(50)]
+
+
+def simultaneous_messages(spark, first, end):
+    columns = {"topic": F.lit("a"), "received_at": F.lit(at(0)), "payload": F.lit("{}")}
+    return spark.range(first, end).toDF("message_id").withColumns(columns)
+
+
+def test_more_messages_are_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chicane.sources.topics.MESSAGES_PER_TASK", 100)
+    topics = FolderTopics(spark, str(tmp_path))
+    republish(simultaneous_messages(spark, 0, 4000), topics)
+    assert rows_of(topics.messages(), "message_id") == list(zip(range(4000)))
+    assert largest(topics.messages(), F.input_file_name()) <= 150
+
+
+def test_a_longer_backlog_is_read_in_more_batches_and_in_order(spark, tmp_path, monkeypatch):
+    topics, batches = FolderTopics(spark, str(tmp_path / "topics")), []
+    monkeypatch.setattr("chicane.sources.topics.MESSAGES_PER_TASK", 100)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        for first in range(0, 1000, 200):
+            republish(simultaneous_messages(spark, first, first + 200), topics)
+        stream = topics.subscribe().select("message_id")
+        run_stream(stream, lambda rows, _: batches.append(rows_of(rows)), str(tmp_path / "checkpoint"))
+    assert [number for batch in batches for (number,) in batch] == list(range(1000))
+    assert max(map(len, batches)) <= 250
+
+
+def test_a_replay_matches_across_batches_that_divide_a_slice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chicane.sources.topics.MESSAGES_PER_TASK", 3)
+    updates = [ONE_CAR | {"date": at(second + 0.5), "position": 1} for second in range(1, 5)]
+    folder = write_exports(tmp_path, car_data=SAMPLES[1:5], positions=updates)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        enriched = replay_position_speed(spark, folder)
+    assert rows_of(enriched, "position_time", "speed") == [(at(second + 0.5), second) for second in range(1, 5)]

@@ -38,6 +38,12 @@ def brute_force(texts, length):
     return result
 
 
+def whole_characters_outside(text, spans):
+    data = text.encode()
+    gaps = zip([0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(data)])
+    return "".join(data[start:end].decode(errors="ignore") for start, end in gaps)
+
+
 def patchwork(count, seed):
     """Texts stitched from overlapping stretches of one source, most of them near the shortest match."""
     rng, source = random.Random(seed), prose(seed, 500, "ä b ç d e 日")
@@ -74,10 +80,35 @@ def test_the_sample_corpus_equals_brute_force(spark):
     wanted = []
     for row in table:
         (spans, kept), size = expected[row["text"]], len(row["text"].encode())
-        wanted.append((row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        left = whole_characters_outside(row["text"], spans)
+        wanted.append((row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), left))
     assert rows_of(queries.repeated_passages(spark, data_folder("sf0.01"))) == sorted(wanted)
 
 
+def test_the_report_ends_with_the_text_that_is_left(spark, tmp_path):
+    passage, short = prose(11, 200)[:400], prose(12, 200)[:399]
+    # Made-up texts, and what is left of each. The repeat in the last two begins and ends inside a character.
+    cases = [
+        (f"<{passage}>", "<>"),
+        (f"[{passage}]", "[]"),
+        (passage, ""),
+        (f"<{short}>", f"<{short}>"),
+        (f"[{short}]", f"[{short}]"),
+        (None, ""),
+        (f"oneé{passage}é1", "one1"),
+        (f"twoũ{passage}è2", "two2"),
+    ]
+    texts = [text for text, _ in cases]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_passages(spark, str(tmp_path))
+    assert report.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    expected, wanted = brute_force(texts, 400), []
+    for doc_id, (text, left) in enumerate(cases):
+        (spans, kept), size = expected[text], len((text or "").encode())
+        wanted.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), left))
+    assert rows_of(report) == wanted
+
+
 def test_removal_never_leaves_part_of_a_character(spark):
     passage = prose(8, 20)
     # The last byte of "é" is that of "ũ", and the first of "é" that of "è".
